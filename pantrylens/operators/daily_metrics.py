@@ -32,7 +32,7 @@ def classify(activity: DataFrame, view: str = VIEW, search: str = SEARCH) -> Dat
     )
 
 
-def tally(classified: DataFrame) -> DataFrame:
+def tally(classified: DataFrame, *finer_keys: str) -> DataFrame:
     """Sum the rows per day and session, and the views per day and recipe. Searches count once per id."""
     of_recipe = F.col("of_recipe")
     subjects = F.when(F.col("recipe_id").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
@@ -42,6 +42,7 @@ def tally(classified: DataFrame) -> DataFrame:
             "day",
             F.when(~of_recipe, F.col("session_id")).alias("session_id"),
             F.when(of_recipe, F.col("recipe_id")).alias("recipe_id"),
+            *finer_keys,
         )
         .agg(
             F.count("*").alias("deliveries"),

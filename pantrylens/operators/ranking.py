@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +61,17 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, rank: str)
     return rows.withColumn("_level", level).join(ranks, "_level").drop("_level")
 
 
+def numbered(rows: DataFrame, order: Sequence[ColumnOrName], number: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, by a distributed sort and one offset per sorted partition."""
+    ordered = materialize(rows.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))
+    # These ids hold the partition in their upper bits, and count its rows in the lower 33.
+    partition = F.shiftright(number, 33)
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
+    start = F.lit(starts)[partition.cast("int")]
+    return ordered.withColumn(number, start + F.col(number) - F.shiftleft(partition, 33))
+
+
 def at_rank(rank: str, position: int, value: ColumnOrName) -> Column:
     """The aggregate that picks ``value`` from the group's row at one rank; null if there is none."""
     return F.max(F.when(F.col(rank) == position, as_column(value)))

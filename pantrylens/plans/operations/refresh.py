@@ -80,19 +80,19 @@ class StoredDailyActivity:
         version = begun.index(name)
         if version >= self._report.next_version():
             with Scratch(self._spark) as scratch:
-                self._add(scratch.keep(classify(activity)), version, scratch)
+                self._add(scratch.keep(tally(classify(activity), "search_id")), version, scratch)
 
     def _begun(self) -> list[str]:
         return [unquote(entry.partition("-")[2]) for entry in self._loads.names()]
 
-    def _add(self, events: DataFrame, version: int, scratch: Scratch) -> None:
+    def _add(self, load: DataFrame, version: int, scratch: Scratch) -> None:
         """Every step reads the state from before this load, so any of them can be repeated."""
-        searches = events.select("search_id", "day", "session_id").dropna(subset="search_id")
+        searches = load.select("search_id", "day", "session_id").dropna(subset="search_id")
         counted_before = self._searches.read(before=version, matching=searches.select("search_id"))
         corrections = counted_before.select("day", "session_id", F.lit(-1).alias("searches"))
 
-        old = scratch.keep(self._tallies.read(before=version, matching=events.select(*SUBJECT)))
-        parts = old.unionByName(tally(events)).unionByName(corrections, allowMissingColumns=True)
+        old = scratch.keep(self._tallies.read(before=version, matching=load.select(*SUBJECT)))
+        parts = old.unionByName(load.drop("search_id")).unionByName(corrections, allowMissingColumns=True)
         new = scratch.keep(merge_tallies(parts))
 
         # Views only grow, so a day's top recipe is the stored one or one that this load touched.
@@ -100,6 +100,6 @@ class StoredDailyActivity:
         stored = self._report.read(matching=new.select("day")).select(*taken_back.columns)
         days = sum_by_day(stored.union(taken_back).union(contributions(new)))
 
-        self._searches.commit(searches.distinct(), version)
+        self._searches.commit(searches, version)
         self._tallies.commit(new, version)
         self._report.commit(days.select(*metric_columns(), "recipe_views", *DAY_SUMS), version)
