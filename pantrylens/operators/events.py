@@ -49,8 +49,8 @@ def search_term() -> Column:
 
 def with_payload(activity: DataFrame, shape: StructType | MapType) -> DataFrame:
     """Add ``payload``, parsed once per row; it is null unless ``event_details`` is a valid JSON object."""
-    parsed = activity.withColumn("payload", evaluated_once(parse_enclosed("event_details", shape)))
-    return parsed.withColumn("payload", enclosed_object("payload"))
+    parsed = activity.withColumn("payload", parse_enclosed("event_details", shape))
+    return parsed.withColumn("payload", evaluated_once(enclosed_object("payload")))
 
 
 def with_fields(activity: DataFrame, *fields: str) -> DataFrame:

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _POINTER_JUMPS = 2
+
+# PageRank chains some steps per written table, which saves shuffling the links again. Spark cannot split
+# a hot key inside such a chain, so a graph in which one node has very many links goes step by step.
 _STEPS_PER_PASS = 6
+_MOST_LINKS_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,10 +77,11 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
         links.selectExpr("stack(2, source, bigint(weight), target, 0L) as (node, weight)")
         .dropna()
         .groupBy("node")
-        .agg(F.sum("weight").alias("outgoing"))
+        .agg(F.sum("weight").alias("outgoing"), F.count_if(F.col("weight") > 0).alias("links"))
         .withColumn("id", F.monotonically_increasing_id()),
         size=F.count("*"),
-        dead_ends=F.count_if(F.col("outgoing") == 0),
+        dead_ends=F.count_if(F.col("links") == 0),
+        most_links=F.max("links"),
     )
     if not graph["size"]:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -84,9 +89,10 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     moves = materialize(_moves(links, nodes))
     scores = nodes.select("id", F.lit(1.0).alias("score"))
     total, stranded = graph["size"], graph["dead_ends"]
+    steps = _STEPS_PER_PASS if graph["most_links"] <= _MOST_LINKS_PER_TASK else 1
     while True:
         jump = ((1 - damping) * total + damping * stranded) / graph["size"]
-        for _ in range(_STEPS_PER_PASS):
+        for _ in range(steps):
             scores = _step(scores, moves, damping, jump)
         scores, walk = materialize_measured(
             scores,
@@ -101,8 +107,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
 
 def _moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The links between node ids with their probabilities, and a weightless loop that keeps each node."""
-    sources = nodes.toDF("source", "outgoing", "from_id")
-    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("to_id"))
+    sources = nodes.selectExpr("node as source", "id as from_id", "outgoing")
+    targets = nodes.selectExpr("node as target", "id as to_id")
     followed = (
         links.join(sources, "source")
         .join(targets, "target")
@@ -113,7 +119,7 @@ def _moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _step(scores: DataFrame, moves: DataFrame, damping: float, jump: float) -> DataFrame:
     return (
-        moves.join(scores.select(F.col("id").alias("from_id"), "score"), "from_id")
+        moves.join(scores.selectExpr("id as from_id", "score").hint("merge"), "from_id")
         .groupBy(F.col("to_id").alias("id"))
         .agg(
             (jump + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),

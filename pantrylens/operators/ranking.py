@@ -61,9 +61,17 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, rank: str)
     return rows.withColumn("_level", level).join(ranks, "_level").drop("_level")
 
 
+def with_precedence(rows: DataFrame, order: Sequence[ColumnOrName], precedence: str) -> DataFrame:
+    """Give every row a distinct ``bigint`` that rises along ``order``, with gaps.
+
+    Later steps can then compare and aggregate one number instead of sorting on several texts.
+    """
+    return materialize(rows.orderBy(*order).withColumn(precedence, F.monotonically_increasing_id()))
+
+
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], number: str) -> DataFrame:
     """Number all rows from 1 in ``order``, by a distributed sort and one offset per sorted partition."""
-    ordered = materialize(rows.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))
+    ordered = with_precedence(rows, order, number)
     # These ids hold the partition in their upper bits, and count its rows in the lower 33.
     partition = F.shiftright(number, 33)
     sizes = dict(ordered.groupBy(partition).count().collect())

@@ -51,16 +51,19 @@ def sliced_window(
     group = Window.partitionBy(*keys).orderBy("_slice")
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = {
+        name: fold.aggregate(name).over(earlier_slices if name in before else all_slices)
+        for name, fold in folds.items()
+    }
+    # A seed that stands for no rows is left out. Counting rows also stops Spark from skipping a
+    # ``distinct`` below this branch, which would compute ``rows`` again instead of reusing their shuffle.
+    stands_for_rows = F.sum("_rows").over(all_slices if overall else earlier_slices) > 0
     seeds = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-        .withColumns(
-            {
-                name: fold.aggregate(name).over(earlier_slices if name in before else all_slices)
-                for name, fold in folds.items()
-            }
-        )
-        .withColumn("_is_seed", F.lit(True))
+        .agg(F.count("*").alias("_rows"), *(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+        .withColumns(carried | {"_is_seed": stands_for_rows})
+        .where("_is_seed")
+        .drop("_rows")
     )
 
     earlier_rows = (

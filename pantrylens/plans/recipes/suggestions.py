@@ -13,7 +13,6 @@ from pantrylens.operators.itemsets import empty_subsets, grow
 from pantrylens.operators.places import PLACE, address_places, place_names
 from pantrylens.operators.preferences import (
     active_counts,
-    active_tags,
     answers,
     customer_tag_sets,
     first_recipe_by_tag,
@@ -22,9 +21,12 @@ from pantrylens.operators.preferences import (
     recipe_tag_sets,
     with_first_recipe,
 )
-from pantrylens.operators.ranking import top_per_group
+from pantrylens.operators.ranking import top_per_group, with_precedence
+from pantrylens.operators.sliced import Fold, sliced_window
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.scratch import materialize, materialize_measured
+from pantrylens.sources.scratch import materialize
+
+_RECIPES_PER_SLICE = 10_000
 
 
 def report_recipe_suggestion(spark: SparkSession, source: Source, *, n: int = 3) -> DataFrame:
@@ -94,12 +96,8 @@ def best_recipe_for_preferences(spark: SparkSession, source: Source, *, n: int =
     wishes = customers.select("preferences").distinct().withColumn("subset", _subsets_of_preferences(n))
     wanted = materialize(wishes.select("subset").distinct())
 
-    # Sorting once turns the tie-break into a number, whose minimum needs no sort per subset.
-    recipes = materialize(
-        recipe_tag_sets(tables["recipe"])
-        .orderBy(F.asc_nulls_last("recipe_name"), "recipe_id")
-        .withColumn("precedence", F.monotonically_increasing_id())
-    )
+    by_name = [F.asc_nulls_last("recipe_name"), "recipe_id"]
+    recipes = with_precedence(recipe_tag_sets(tables["recipe"]), by_name, "precedence")
     levels = [empty_subsets(recipes.select("precedence", "tags"))]
     for _ in range(n):
         levels.append(grow(levels[-1], wanted))
@@ -117,34 +115,47 @@ def best_recipe_for_preferences(spark: SparkSession, source: Source, *, n: int =
     )
 
 
-def unseen_recipe_suggestion(spark: SparkSession, source: Source, *, shortlist: int = 4) -> DataFrame:
+def unseen_recipe_suggestion(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest to each customer the most viewed recipe that fits one of their tags and is new to them.
 
-    Customers are first tried on a ``shortlist`` of each tag's most viewed recipes. Those who have seen
-    too much of one are tried again on longer lists, so the cost follows what each has seen.
+    In a tag's ranking by views, the first unseen recipe is either at the top or right after a seen
+    one. Only those are tried, so the cost follows what a customer has seen, not the catalogue.
     """
     tables = Tables(spark, source)
-    views = recipe_views(tables["website_activity"]).select("event_id", "customer_id", "recipe_id")
-    seen = materialize(views.distinct().groupBy("customer_id", "recipe_id").agg(F.count("*").alias("views")))
-    popularity = seen.groupBy("recipe_id").agg(F.sum("views").alias("view_count"))
-    catalogue = materialize(
-        recipe_tag_sets(tables["recipe"])
-        .join(popularity, "recipe_id", "left")
-        .select("recipe_id", F.explode("tags").alias("tag"), "view_count")
-        .fillna(0)
+    views = recipe_views(tables["website_activity"]).groupBy("customer_id", "recipe_id")
+    viewed = materialize(views.agg(F.count_distinct("event_id").alias("views")))
+    popularity = viewed.groupBy("recipe_id").agg(F.sum("views").alias("view_count"))
+    recipes = with_precedence(
+        recipe_tag_sets(tables["recipe"].drop("recipe_name")).join(popularity, "recipe_id", "left").fillna(0),
+        [F.desc("view_count"), "recipe_id"],
+        "recipe",
     )
-    tastes = materialize(active_tags(tables["customer_survey"], tables["recipe_tags"]).distinct())
-
-    settled, pending = [], tastes
-    while True:
-        tried, found = materialize_measured(
-            _best_unseen(pending, catalogue, seen, shortlist), unsettled=F.count_if("look_further")
+    rankings = materialize(
+        sliced_window(
+            recipes.select("recipe", F.explode("tags").alias("tag")),
+            ["tag"],
+            F.floor(F.col("recipe") / _RECIPES_PER_SLICE),
+            ["recipe"],
+            before={"follows": Fold(F.max, "recipe")},
         )
-        settled.append(tried.where("not look_further").drop("look_further"))
-        if not found["unsettled"]:
-            return reduce(DataFrame.unionByName, settled)
-        pending = tastes.join(tried.where("look_further"), "customer_id", "left_semi")
-        shortlist *= 8
+    )
+    customers = materialize(customer_tag_sets(tables["customer_survey"], tables["recipe_tags"]))
+    seen = viewed.join(customers.toDF("customer_id", "wishes"), "customer_id").join(recipes, "recipe_id")
+
+    at_the_top = customers.withColumn("tag", F.explode("tags")).join(rankings.where("follows is null"), "tag")
+    after_seen = seen.selectExpr(
+        "customer_id", "recipe as follows", "explode(array_intersect(tags, wishes)) as tag"
+    ).join(rankings, ["follows", "tag"])
+    pair = ["customer_id", "recipe"]
+    best = (
+        at_the_top.select(*pair)
+        .union(after_seen.select(*pair))
+        .join(seen.select(*pair), pair, "left_anti")
+        .unionByName(customers.select("customer_id"), allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(F.min("recipe").alias("recipe"))
+    )
+    return best.join(recipes, "recipe", "left").select("customer_id", "recipe_id", "view_count")
 
 
 def _subsets_of_preferences(n: int) -> Column:
@@ -155,20 +166,3 @@ def _subsets_of_preferences(n: int) -> Column:
         for picks in combinations(range(n), size)
     ]
     return F.explode(F.array_compact(F.array(*subsets)))
-
-
-def _best_unseen(tastes: DataFrame, catalogue: DataFrame, seen: DataFrame, shortlist: int) -> DataFrame:
-    """Each customer's best unseen recipe among the shortlists of their tags.
-
-    A list's last recipe competes even if it was seen, standing in for all that follow it. If it
-    wins, a better recipe may lie beyond the list, and the customer is marked ``look_further``.
-    """
-    most_viewed = [F.desc_nulls_last("view_count"), "recipe_id"]
-    shortlists = materialize(top_per_group(catalogue, ["tag"], most_viewed, shortlist, "position"))
-    candidates = (
-        tastes.join(shortlists, "tag", "left")
-        .join(seen, ["customer_id", "recipe_id"], "left")
-        .where(F.col("views").isNull() | (F.col("position") == shortlist))
-        .select("customer_id", "recipe_id", "view_count", F.col("views").isNotNull().alias("look_further"))
-    )
-    return top_per_group(candidates, ["customer_id"], most_viewed)
