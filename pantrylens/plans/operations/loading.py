@@ -10,7 +10,7 @@ from pantrylens.functions.times import day_of
 from pantrylens.operators.events import with_payload
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.folders import Folder
-from pantrylens.sources.scratch import materialize
+from pantrylens.sources.scratch import materialize, materialize_counted
 from pantrylens.sources.sinks import Output, output_folder, write_atomically
 
 CLEAN_COLUMNS = ["event_id", "session_id", "customer_id", "event_timestamp", "day", "event", "recipe_id"]
@@ -69,6 +69,8 @@ def _append_new(events: DataFrame, table: Folder, *partitions: str) -> None:
         stored = table.spark.read.schema(events.schema).parquet(table.path)
         for column in partitions:
             stored = stored.where(F.col(column).between(*events.agg(F.min(column), F.max(column)).first()))
-        events = events.join(stored, "event_id", "left_anti")
+        events, new_events = materialize_counted(events.join(stored, "event_id", "left_anti"))
+        if not new_events:
+            return
     # Rebalancing gives a small day one file, and spreads a very busy day over many tasks.
     events.hint("rebalance", *partitions).write.partitionBy(*partitions).mode("append").parquet(table.path)

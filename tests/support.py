@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pantrylens import plain_sql
 from pantrylens.sources.tables import COLUMNS, schema_of
 
 DUCKDB_TYPES = {
@@ -62,6 +63,14 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, sql: str, *statements: str) -> list[tuple]:
+    """Run SQL over the tables in ``folder`` and the named plain SQL statements."""
+    connection = duckdb_over(folder)
+    for name in statements:
+        connection.sql(plain_sql.statement(name)).create(name)
+    return connection.sql(sql).fetchall()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows equally often, with a tolerance for floating-point numbers."""
     actual, expected = sorted_rows(actual), sorted_rows(expected)
@@ -78,6 +87,10 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
