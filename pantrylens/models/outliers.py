@@ -9,7 +9,7 @@ from pantrylens.functions.text import lower_key
 from pantrylens.functions.times import seconds_between
 from pantrylens.operators.events import along_sessions, is_view, latest, session_events, with_fields
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.scratch import materialize_measured
+from pantrylens.sources.scratch import materialize, materialize_measured
 
 # The kinds of event that are told apart besides views; any other name counts as "other".
 _KINDS = ("pageview", "search", "save_recipe", "error")
@@ -76,7 +76,7 @@ def _surprises(steps: DataFrame, column: str, aspect: str) -> DataFrame:
     say = F.col("steps") * F.least(F.lit(1.0), _FULL_SAY_EVENTS / F.col("event_count"))
     context = Window.partitionBy("follows")
     share, surprise = F.col("share"), -F.log("share")
-    return (
+    return materialize(
         steps.groupBy("follows", column)
         .agg(F.sum(say).alias("say"))
         .withColumn("share", F.col("say") / F.sum("say").over(context))

@@ -1,4 +1,4 @@
-"""Whether a visitor will view a recipe, judged from how they arrive."""
+"""Whether a visitor will view a recipe, predicted from how they arrive."""
 
 from __future__ import annotations
 

@@ -71,14 +71,14 @@ def infer_preferences(
     if hold_out_every:
         stated = stated.where(F.col("customer_id") % hold_out_every != 0)
     stated, counted = materialize_measured(stated, customers=F.count("*"))
-    tag_shares = stated.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    stated_tags = materialize(stated.select(F.explode("tags").alias("tag")).groupBy("tag").count())
     viewed = materialize(_known_views(tables).select("customer_id", "recipe_id").distinct())
 
     surveyed_views = viewed.join(stated, "customer_id")
     carried = recipe_tag_sets(tables["recipe"]).select("recipe_id", F.explode("tags").alias("tag"))
     votes = (
         surveyed_views.select("recipe_id", F.explode("tags").alias("tag"), F.lit(1.0).alias("votes"))
-        .unionByName(carried.join(tag_shares, "tag", "left_semi").withColumn("votes", F.lit(_CARRIED_TAG_VOTES)))
+        .unionByName(carried.join(stated_tags, "tag", "left_semi").withColumn("votes", F.lit(_CARRIED_TAG_VOTES)))
         .groupBy("recipe_id", "tag")
         .agg(F.sum("votes").alias("votes"))
     )
@@ -91,7 +91,7 @@ def infer_preferences(
     unsurveyed = viewed.join(stated, "customer_id", "left_anti")
     common = [
         F.struct(F.lit(tag).alias("tag"), F.lit(customers / counted["customers"] / _SHRINKAGE).alias("score"))
-        for tag, customers in tag_shares.orderBy(F.desc("count"), "tag").take(n)
+        for tag, customers in stated_tags.orderBy(F.desc("count"), "tag").take(n)
     ]
     fallback = F.inline(F.array(*common).cast("array<struct<tag:string,score:double>>"))
     scores = (

@@ -43,16 +43,16 @@ def _cluster(tastes: DataFrame, segments: int, tolerance: float) -> DataFrame:
     assigned = tastes.withColumn("segment", F.array_position(F.lit(seeds), F.col("tags")).cast("int"))
     assigned, counts = materialize_measured(assigned, **_sizes("segment", numbers))
     while True:
-        judged, counts = materialize_measured(
-            _judge(assigned, [counts[f"size_{number}"] for number in numbers]),
+        compared, counts = materialize_measured(
+            _compare_with_means(assigned, [counts[f"size_{number}"] for number in numbers]),
             misplaced=F.sum(F.when(F.col("closest") != F.col("segment"), F.col("weight")).otherwise(0)),
             unplaced=F.count_if(F.col("segment") == 0),
             total=F.sum("weight"),
             **_sizes("closest", numbers),
         )
         if not counts["unplaced"] and counts["misplaced"] <= tolerance * counts["total"]:
-            return judged
-        assigned = judged.withColumn("segment", F.col("closest"))
+            return compared
+        assigned = compared.withColumn("segment", F.col("closest"))
         for number in numbers:
             if not counts[f"size_{number}"]:
                 assigned, counts = materialize_measured(_refill(assigned, number), **_sizes("segment", numbers))
@@ -62,7 +62,7 @@ def _sizes(segment: str, numbers: range) -> dict[str, Column]:
     return {f"size_{number}": F.sum(F.when(F.col(segment) == number, F.col("weight"))) for number in numbers}
 
 
-def _judge(assigned: DataFrame, sizes: list[int]) -> DataFrame:
+def _compare_with_means(assigned: DataFrame, sizes: list[int]) -> DataFrame:
     """Add each set's ``misfit`` in its own segment, and the ``closest`` segment; a tie keeps it in its own."""
     entries = assigned.select("tags", "weight", "segment", F.explode("tags").alias("tag"))
     means = {

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.operators.ranking import top_per_group
-from pantrylens.operators.sliced import count_of, with_group_totals
+from pantrylens.operators.sliced import count_of, spread, with_group_totals
 from pantrylens.sources.scratch import materialize, materialize_measured
 
 _MIN_SHARED = 2
@@ -40,9 +40,8 @@ def top_partners(memberships: DataFrame, n: int, long_group: int = 1000) -> Data
 
 def _short_group_pairs(memberships: DataFrame) -> DataFrame:
     """Count each pair in one direction, then mirror the counts."""
-    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        memberships.repartition(partitions, "group")
+        spread(memberships, "group")
         .groupBy("group")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("items", F.posexplode("items").alias("at", "low"))

@@ -45,7 +45,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     first = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a"))
-    merged = (
+    merged = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("into"))
         .groupBy("node")
         .agg(F.min_by("into", F.xxhash64("into", F.lit(seed))).alias("into"))

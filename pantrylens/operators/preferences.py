@@ -53,7 +53,7 @@ def preference_names(n: int) -> list[str]:
 
 def first_recipe_by_tag(recipes: DataFrame) -> DataFrame:
     """For every trimmed tag, as ``pref_1``, the alphabetically first ``recipe_name`` that carries it."""
-    return (
+    return materialize(
         recipes.select("recipe_name", F.explode("tag_list").alias("entry"))
         .groupBy(F.trim("entry").alias("pref_1"))
         .agg(F.min("recipe_name").alias("recipe_name"))

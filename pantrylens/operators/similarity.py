@@ -1,80 +1,52 @@
-"""Self-joins of tag sets by Jaccard similarity.
+"""An exact self-join of tag sets by Jaccard similarity.
 
 Equal sets are merged first, so copies of a recipe cost nothing until the result is written out.
-Each distinct set then gets signatures such that similar sets share one. Only sets that meet under a
-signature are compared, and every reported similarity is exact.
+
+With tags ordered from rare to common, two sets that share o tags have their first k shared ones among
+all but their last o - k. The k-tag combinations of that prefix are a set's signatures, and only sets
+that meet under a signature are compared (the k-wise prefix filter; Wang and others, 2016). Unlike
+single tags, such combinations stay rare even if a few hundred tags describe millions of recipes.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.operators.sliced import Fold, count_of, with_group_totals
-from pantrylens.sources.scratch import materialize, materialize_counted
+from pantrylens.operators.sliced import Fold, count_of, spread, with_group_totals
+from pantrylens.sources.scratch import materialize
 
-# How many tags make a signature, by the size of a pair's smaller set. Longer signatures are more
-# selective, but a long set has too many of them.
-_SIGNATURE_LENGTHS = ((24, 4), (48, 3), (160, 2))
+# How many tags make a signature, by the size of a pair's smaller set; beyond the last size, one does.
+# Longer signatures are more selective, but a long set has too many of them.
+_SIGNATURE_LENGTHS = {24: 4, 48: 3, 160: 2}
 
 _COPIES_PER_BLOCK = 512
-_MINHASH_RECALL = 0.99
 
 
 def similar_pairs(tag_sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of rows (``id``, ``tags``) with a similarity of at least ``threshold``.
+    """All pairs of rows (``id``, sorted distinct ``tags``) with a similarity of at least ``threshold``.
 
     The result has ``id_a`` before ``id_b``, ``shared_tags`` and ``similarity``.
-
-    With tags ordered from rare to common, two sets that share o tags have their first k shared ones
-    among all but their last o - k. The signatures are the k-tag combinations of that prefix (the
-    k-wise prefix filter of Wang and others, 2016), which stay selective when single tags are common.
-    """
-    ratio = _ratio(threshold)
-    return _join(tag_sets, ratio, lambda sets, _: _prefix_candidates(sets, ratio))
-
-
-def approx_similar_pairs(tag_sets: DataFrame, threshold: float) -> DataFrame:
-    """Like :func:`similar_pairs` by banded MinHash, whose cost does not rise as the threshold falls.
-
-    A pair right at the threshold is found with a probability of 99%, closer pairs more surely, and
-    equal sets always. The hashes are fixed, so the same input gives the same pairs.
     """
-    return _join(tag_sets, _ratio(threshold), lambda sets, count: _minhash_candidates(sets, count, threshold))
-
-
-def _ratio(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
-    return Fraction(threshold).limit_denominator(1000)
-
+    ratio = Fraction(threshold).limit_denominator(1000)
 
-def _join(
-    tag_sets: DataFrame, ratio: Fraction, find_candidates: Callable[[DataFrame, int], DataFrame]
-) -> DataFrame:
     tagged = tag_sets.select("id", "tags").where(F.size("tags") > 0)
-    members = materialize(
-        with_group_totals(tagged, ["tags"], "id", set_id=Fold(F.min, "id"), copies=count_of())
-    )
-    sets, set_count = materialize_counted(_rarest_first(members.where("id = set_id")))
-
-    def side(suffix: str) -> DataFrame:
-        return sets.select(*(F.col(name).alias(f"{name}_{suffix}") for name in sets.columns))
+    members = materialize(with_group_totals(tagged, ["tags"], "id", set_id=Fold(F.min, "id"), copies=count_of()))
+    sets = materialize(_rarest_first(members.where("id = set_id")))
 
     with_itself = sets.where("copies > 1").selectExpr("number as number_a", "number as number_b")
     either = F.size("tags_a") + F.size("tags_b") - F.col("shared_tags")
     similar_sets = (
-        find_candidates(sets, set_count)
-        .distinct()
+        _candidates(sets, ratio)
         .unionByName(with_itself)
-        .join(side("a"), "number_a")
-        .join(side("b"), "number_b")
+        .join(_as_side(sets, "a"), "number_a")
+        .join(_as_side(sets, "b"), "number_b")
         .withColumn("shared_tags", F.size(F.array_intersect("tags_a", "tags_b")))
-        .where(F.col("shared_tags") * ratio.denominator >= either * ratio.numerator)
+        .where(F.col("shared_tags") >= _share_of(either, ratio))
         .withColumn("similarity", F.col("shared_tags") / either)
     )
     pairs = _expand_copies(_expand_copies(similar_sets, members, "a"), members, "b")
@@ -83,80 +55,69 @@ def _join(
     )
 
 
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
+
+
+def _share_of(size: Column, share: Fraction) -> Column:
+    """The fewest tags that make up ``share`` of ``size``."""
+    return F.ceil(size * share.numerator / share.denominator).cast("int")
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Give each set a ``number``, its ``tags`` as codes from rare to common, and their texts' ``hashes``."""
+    """Give each set a ``number``, and replace its ``tags`` by codes in the order from rare to common."""
     entries = sets.select("set_id", "copies", F.explode("tags").alias("tag"))
     vocabulary = materialize(entries.groupBy("tag").count().withColumn("code", F.monotonically_increasing_id()))
-    return (
+    coded = (
         entries.join(vocabulary, "tag")
         .groupBy("set_id", "copies")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("tags"),
-            F.collect_list(F.xxhash64("tag")).alias("hashes"),
-        )
-        .repartition(sets.sparkSession.sparkContext.defaultParallelism, "set_id")
-        .withColumn("number", F.monotonically_increasing_id())
+        .agg(F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("tags"))
     )
+    return spread(coded, "set_id").withColumn("number", F.monotonically_increasing_id())
 
 
-def _prefix_candidates(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    def times(fraction: Fraction) -> Column:
-        return F.ceil(F.col("size") * fraction.numerator / fraction.denominator).cast("int")
+def _candidates(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The distinct pairs of set numbers that share a signature and are close enough in size."""
 
     def signature_length(smaller_size: Column) -> Column:
-        length = F.lit(1)
-        for largest_size, tags in reversed(_SIGNATURE_LENGTHS):
-            length = F.when(smaller_size <= largest_size, tags).otherwise(length)
-        return F.least(length, F.ceil(smaller_size * ratio.numerator / ratio.denominator).cast("int"))
+        by_size = (F.when(smaller_size <= size, length) for size, length in _SIGNATURE_LENGTHS.items())
+        return F.least(F.coalesce(*by_size, F.lit(1)), _share_of(smaller_size, ratio))
 
     # A set shares at least t of its tags with a smaller partner, and 2t / (1 + t) with a larger one.
+    size = F.col("size")
     sized = sets.select("number", "tags", F.size("tags").alias("size"))
     as_smaller = sized.withColumns(
-        {"overlap": times(2 * ratio / (1 + ratio)), "length": signature_length(F.col("size"))}
+        {"overlap": _share_of(size, 2 * ratio / (1 + ratio)), "length": signature_length(size)}
     )
-    partner_lengths = F.array_distinct(F.transform(F.sequence(times(ratio), "size"), signature_length))
-    as_larger = sized.withColumn("overlap", times(ratio)).withColumn("length", F.explode(partner_lengths))
+    partner_lengths = F.array_distinct(F.transform(F.sequence("overlap", size), signature_length))
+    as_larger = sized.withColumn("overlap", _share_of(size, ratio)).withColumn("length", F.explode(partner_lengths))
     return (
-        _signatures(as_smaller)
-        .toDF("signature", "number_a", "size_a")
-        .join(_signatures(as_larger).toDF("signature", "number_b", "size_b"), "signature")
+        _signatures(as_smaller, "a")
+        .join(_signatures(as_larger, "b"), "signature")
         .where("size_a < size_b or (size_a = size_b and number_a < number_b)")
-        .where(F.col("size_a") * ratio.denominator >= F.col("size_b") * ratio.numerator)
+        .where(F.col("size_a") >= _share_of(F.col("size_b"), ratio))
         .select("number_a", "number_b")
+        .distinct()
     )
 
 
-def _signatures(sets: DataFrame) -> DataFrame:
+def _signatures(sets: DataFrame, side: str) -> DataFrame:
     """Hash every choice of ``length`` tags that skips no more tags than the ``overlap`` allows."""
     chosen = sets.withColumns({"signature": F.xxhash64("length"), "skipped": F.lit(0)})
-    for step in range(max(tags for _, tags in _SIGNATURE_LENGTHS)):
-        more = F.col("length") > step
-        skips = F.when(more, F.expr("sequence(skipped, greatest(size - overlap, 0))"))
-        tag = F.when(more, F.get("tags", F.col("skipped") + step))
-        chosen = chosen.withColumn("skipped", F.explode(skips.otherwise(F.array("skipped"))))
+    for step in range(max(_SIGNATURE_LENGTHS.values())):
+        needs_more = F.col("length") > step
+        most_skipped = F.when(needs_more, F.col("size") - F.col("overlap")).otherwise(F.col("skipped"))
+        tag = F.when(needs_more, F.get("tags", F.col("skipped") + step))
+        chosen = chosen.withColumn("skipped", F.explode(F.sequence("skipped", most_skipped)))
         chosen = chosen.withColumn("signature", F.xxhash64("signature", tag))
     # Spark estimates generated rows at the size of their input, so it must not choose to broadcast them.
-    return chosen.select("signature", "number", "size").hint("merge")
-
-
-def _minhash_candidates(sets: DataFrame, set_count: int, threshold: float) -> DataFrame:
-    # Longer bands keep chance meetings in proportion to the catalogue; more bands restore the recall.
-    band_length = max(2, math.ceil(math.log10(set_count + 1)))
-    miss = max(1 - threshold**band_length, 1 - _MINHASH_RECALL)
-    bands = math.ceil(math.log(1 - _MINHASH_RECALL) / math.log(miss))
-
-    minima = (F.expr(f"array_min(transform(hashes, h -> xxhash64(h, band, {row})))") for row in range(band_length))
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    buckets = banded.select(F.xxhash64("band", *minima).alias("signature"), "number").hint("merge")
-    pairs = buckets.toDF("signature", "number_a").join(buckets.toDF("signature", "number_b"), "signature")
-    return pairs.where("number_a < number_b").select("number_a", "number_b")
+    return chosen.selectExpr("signature", f"number as number_{side}", f"size as size_{side}").hint("merge")
 
 
 def _expand_copies(pairs: DataFrame, members: DataFrame, side: str) -> DataFrame:
     """Replace one side's set by its members, block by block so that many copies spread over many tasks."""
     keys = [f"set_id_{side}", "block"]
     blocks = F.ceil(F.col(f"copies_{side}") / _COPIES_PER_BLOCK)
-    listed = members.select(*(F.col(name).alias(f"{name}_{side}") for name in ("id", "set_id", "copies")))
-    listed = listed.withColumn("block", F.pmod(F.xxhash64(f"id_{side}"), blocks)).drop(f"copies_{side}")
-    spread = pairs.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return spread.join(listed, keys).drop("block")
+    listed = _as_side(members, side).withColumn("block", F.pmod(F.xxhash64(f"id_{side}"), blocks))
+    per_block = pairs.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return spread(per_block, *keys).join(listed.select(*keys, f"id_{side}"), keys).drop("block")

@@ -82,7 +82,12 @@ def sliced_window(
 
 def slice_count(rows: DataFrame) -> int:
     """A number of slices that spreads one group evenly over the session's shuffle partitions."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * _shuffle_partitions(rows)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to fan out over all shuffle partitions, which Spark would merge as too small."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def salt(rows: DataFrame, *columns: ColumnOrName) -> Column:
@@ -93,3 +98,7 @@ def salt(rows: DataFrame, *columns: ColumnOrName) -> Column:
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Fold) -> DataFrame:
     """Put aggregates of each group on all its rows, salting the group by the column ``spread_by``."""
     return sliced_window(rows, keys, salt(rows, spread_by), overall=totals)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -36,6 +36,5 @@ def _text(name: str) -> str:
 
 def _used_by(name: str) -> list[str]:
     """The statements that one uses, directly or not, each after those that it needs itself."""
-    declared = _USES.search(_text(name))
-    direct = declared[1].split(", ") if declared else []
+    direct = (other for line in _USES.findall(_text(name)) for other in line.split(", "))
     return list(dict.fromkeys(needed for other in direct for needed in [*_used_by(other), other]))

@@ -35,7 +35,7 @@ def daily_session_duration(spark: SparkSession, source: Source) -> DataFrame:
     """Give the mean seconds of the sessions that start on each day; rows without a session form one."""
     return (
         Tables(spark, source)["website_activity"]
-        .dropna(subset="event_timestamp")
+        .where("event_timestamp is not null")
         .groupBy("session_id")
         .agg(*span_columns())
         .groupBy(day_of("session_start").alias("day"))

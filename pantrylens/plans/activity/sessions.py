@@ -69,6 +69,19 @@ def events_with_session_context(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def identify_signed_out_events(spark: SparkSession, source: Source) -> DataFrame:
+    """Credit signed-out events to the customer who signs in elsewhere in their session.
+
+    A session with several customers, such as a kiosk's, gives no clue and is left out.
+    """
+    events = along_sessions(
+        session_events(Tables(spark, source)["website_activity"], "customer_id"),
+        overall={"lowest": Fold(F.min, "customer_id"), "highest": Fold(F.max, "customer_id")},
+    )
+    identified = events.where("customer_id is null and lowest = highest")
+    return identified.selectExpr("event_id", "session_id", "lowest as customer_id")
+
+
 def split_visits(spark: SparkSession, source: Source, *, pause_seconds: int = 1800) -> DataFrame:
     """Cut sessions into visits at longer pauses, so that idle tabs and kiosks do not distort durations.
 

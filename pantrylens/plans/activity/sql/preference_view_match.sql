@@ -1,5 +1,5 @@
 -- uses: carried_tags, dated_views, wanted_tags
-WITH judged AS (
+WITH flagged AS (
     SELECT day, EXISTS (
         SELECT 1 FROM wanted_tags JOIN carried_tags USING (tag)
         WHERE wanted_tags.customer_id = seen.customer_id AND carried_tags.recipe_id = seen.recipe_id
@@ -8,5 +8,5 @@ WITH judged AS (
 )
 SELECT day, count(*) AS view_count, count(*) FILTER (fits) AS matching_views,
     matching_views / view_count AS match_rate
-FROM judged
+FROM flagged
 GROUP BY day

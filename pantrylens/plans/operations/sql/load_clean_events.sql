@@ -1,5 +1,5 @@
 -- uses: typed_deliveries
-WITH judged AS (
+WITH flagged AS (
     SELECT day, CASE
         WHEN row_number() OVER (PARTITION BY event_id) > 1 THEN 'duplicate'
         WHEN day IS NULL THEN 'no_timestamp'
@@ -8,4 +8,4 @@ WITH judged AS (
     END AS status
     FROM typed_deliveries
 )
-SELECT day, status, count(*) AS row_count FROM judged GROUP BY ALL
+SELECT day, status, count(*) AS row_count FROM flagged GROUP BY ALL

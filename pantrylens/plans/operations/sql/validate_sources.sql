@@ -1,5 +1,5 @@
 -- uses: cleaned_addresses, cleaned_suppliers, lookup_rows, typed_deliveries
-WITH judged (check_name, failed) AS (
+WITH flagged (check_name, failed) AS (
     SELECT 'customer_without_address', NOT EXISTS (FROM customer_address a WHERE a.customer_id = c.customer_id)
     FROM customer_data c
     UNION ALL
@@ -35,5 +35,5 @@ WITH judged (check_name, failed) AS (
         ('event_without_timestamp'), ('event_unreadable_payload')
 )
 SELECT check_name, count(failed) AS rows_checked, count(*) FILTER (failed) AS rows_failed
-FROM checks LEFT JOIN judged USING (check_name)
+FROM checks LEFT JOIN flagged USING (check_name)
 GROUP BY ALL

@@ -74,5 +74,5 @@ def top_parts_by_priority(spark: SparkSession, source: Source, *, n: int = 3) ->
     """Summarize and lay side by side the dearest line items of every customer and order priority."""
     tables = Tables(spark, source)
     keys = ["customer_key", "priority"]
-    orders = order_headers(tables["orders"]).dropna(subset=keys)
+    orders = order_headers(tables["orders"]).where("customer_key is not null and priority is not null")
     return top_lines_side_by_side(with_lines(orders, tables["lineitem"]), keys, n)

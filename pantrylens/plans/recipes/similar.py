@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.operators.preferences import recipe_tag_sets
-from pantrylens.operators.similarity import approx_similar_pairs, similar_pairs
+from pantrylens.operators.similarity import similar_pairs
 from pantrylens.sources import Source, Tables
 
-_RECIPE_IDS = {"id_a": "recipe_id_a", "id_b": "recipe_id_b"}
-
 
 def similar_recipes(spark: SparkSession, source: Source, *, threshold: float = 0.8) -> DataFrame:
     """Find all pairs of recipes with nearly the same tags, as likely variants of one dish."""
-    return similar_pairs(_tag_sets(spark, source), threshold).withColumnsRenamed(_RECIPE_IDS)
+    tag_sets = recipe_tag_sets(Tables(spark, source)["recipe"]).withColumnRenamed("recipe_id", "id")
+    return similar_pairs(tag_sets, threshold).withColumnsRenamed({"id_a": "recipe_id_a", "id_b": "recipe_id_b"})
 
 
 def approx_similar_recipes(spark: SparkSession, source: Source, *, threshold: float = 0.6) -> DataFrame:
-    """Find nearly all pairs of recipes with broadly similar tags, as substitutes for each other."""
-    pairs = approx_similar_pairs(_tag_sets(spark, source), threshold)
-    return pairs.withColumnsRenamed(_RECIPE_IDS).drop("shared_tags")
-
+    """Find the pairs of recipes with broadly similar tags, as substitutes for each other.
 
-def _tag_sets(spark: SparkSession, source: Source) -> DataFrame:
-    return recipe_tag_sets(Tables(spark, source)["recipe"]).selectExpr("recipe_id as id", "tags")
+    Substitutes could do with most pairs, but none is missed: on lists of a dozen tags the exact
+    signature join costs less than MinHash bands would.
+    """
+    return similar_recipes(spark, source, threshold=threshold).drop("shared_tags")

@@ -106,7 +106,8 @@ def best_recipe_for_preferences(spark: SparkSession, source: Source, *, n: int =
 
     granted = wishes.join(first_carriers, "subset").withColumn("matched_count", F.size("subset"))
     best = top_per_group(granted, ["preferences"], [F.desc("matched_count"), "precedence"])
-    return customers.join(best.join(recipes, "precedence"), "preferences", "left").select(
+    suggestions = materialize(best.join(recipes, "precedence").drop("subset", "tags"))
+    return customers.join(suggestions, "preferences", "left").select(
         "customer_id",
         F.size("preferences").alias("preference_count"),
         "recipe_id",

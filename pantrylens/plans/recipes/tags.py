@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.operators.itemsets import (
@@ -15,7 +15,9 @@ from pantrylens.operators.itemsets import (
     subset_weights,
     weighted_tag_sets,
 )
+from pantrylens.operators.places import PLACE, customer_places, place_names
 from pantrylens.operators.preferences import active_tags, customer_tag_sets, recipe_tag_sets
+from pantrylens.operators.ranking import top_per_group
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.scratch import materialize_measured
 
@@ -85,6 +87,29 @@ def frequent_preference_sets(
     )
 
 
+def regional_tastes(spark: SparkSession, source: Source, *, n: int = 5, min_customers: int = 5) -> DataFrame:
+    """Find the tags that each state's customers want more often than customers overall, to vary the menu.
+
+    Customers count in every state in which they have a known address. ``lift`` is the tag's share of
+    the state's wishes over its share of all wishes.
+    """
+    tables = Tables(spark, source)
+    residents = customer_places(tables["customer_address"]).join(place_names(tables["us_cities"]), PLACE)
+    wishes, counted = materialize_measured(
+        residents.select("customer_id", "state")
+        .distinct()
+        .join(customer_tag_sets(tables["customer_survey"], tables["recipe_tags"]), "customer_id")
+        .select("state", F.explode("tags").alias("tag"))
+        .groupBy("state", "tag")
+        .agg(F.count("*").alias("customer_count")),
+        total=F.sum("customer_count"),
+    )
+    in_state, for_tag = (F.sum("customer_count").over(Window.partitionBy(key)) for key in ("state", "tag"))
+    lift = F.col("customer_count").cast("double") * counted["total"] / (in_state.cast("double") * for_tag)
+    favoured = wishes.withColumn("lift", lift).where((F.col("lift") > 1) & (F.col("customer_count") >= min_customers))
+    return top_per_group(favoured, ["state"], [F.desc("lift"), "tag"], n, "taste_rank")
+
+
 def _distinct_tastes(tables: Tables) -> tuple[DataFrame, int]:
     """The customers' distinct tag sets with their weights, and the number of customers with a tag."""
     tag_sets = customer_tag_sets(tables["customer_survey"], tables["recipe_tags"])

@@ -17,7 +17,6 @@ from pantrylens.operators.preferences import (
 from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.suppliers import CLOSEST_FIRST, closest_by_place
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.scratch import materialize
 from pantrylens.sources.sinks import Output, UpsertTable, output_folder
 from pantrylens.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -55,7 +54,7 @@ def stream_recipe_suggestion(
     preferences = ", ".join(f"{name} string" for name in preference_names(n))
     schema = f"customer_id bigint, {preferences}, recipe_name string, leading array<string>"
     table = UpsertTable(folder / "table", schema, ["customer_id"])
-    first_recipes = materialize(first_recipe_by_tag(tables["recipe"]))
+    first_recipes = first_recipe_by_tag(tables["recipe"])
 
     def store(survey: DataFrame, number: int) -> None:
         stored = table.read(matching=survey.select("customer_id"))

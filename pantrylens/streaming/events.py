@@ -161,14 +161,14 @@ def stream_abandoned_searches(
                 .agg(F.max("last_view").alias("last_view"), F.min("next_view").alias("next_view"))
             )
             still_open = searches.read(matching=touched).where("not answered").drop("answered")
-            judged = (
+            updated = (
                 still_open.unionByName(events.where("not is_view").drop("is_view"))
                 .distinct()
                 .join(bounds, key)
                 .withColumn("answered", F.coalesce(in_time, F.lit(False)))
             )
             view_bounds.commit(bounds.dropna(how="all", subset=["last_view", "next_view"]), number)
-            searches.commit(judged, number)
+            searches.commit(updated, number)
 
     activity = with_fields(in_sessions(_activity(Tables(spark, source), pace)), "event", "query")
     arrivals = activity.where(is_search() | is_view()).select(

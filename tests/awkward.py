@@ -113,11 +113,13 @@ def _recipes(random: Random) -> list[tuple]:
 def _payload(random: Random, recipe_ids: list[str]) -> str | None:
     if random.random() < 0.05:
         return random.choice(BROKEN_PAYLOADS)
+    query = random.choice(["pie", " Pie ", 'a "quoted" crêpe', "stew", "stéws", " ", None])
     fields = {
         "previous": {"event": "view_recipe", "recipe_id": "r1"},
         "event": random.choice(EVENT_NAMES),
         "recipe_id": random.choice(recipe_ids + 12 * ["r5"] + [7, "gone", None]),
-        "query": random.choice(["pie", " Pie ", 'a "quoted" crêpe', "stew", " ", None]),
+        "query": query,
+        "results": 12 if query in ("pie", "stew") else 0,
         "referrer": random.choice(["ad", "mail"]),
         "flags": random.choice([[1], True, 1.5]),
     }

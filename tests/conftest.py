@@ -44,7 +44,7 @@ def sample(data_dir: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large_sample(data_dir: Path) -> str:
-    """Realistic tables, large enough to judge estimates and models."""
+    """Realistic tables, large enough to assess estimates and models."""
     return str(data_dir / "sf0.1")
 
 

@@ -20,7 +20,9 @@ EXACT_REACH = """
     SELECT tag, count(DISTINCT session_id), count(DISTINCT customer_id)
     FROM typed_events JOIN carried_tags USING (recipe_id) WHERE is_view GROUP BY tag
 """
-DURATIONS = "SELECT session_start::DATE, list(duration_seconds ORDER BY duration_seconds) FROM session_lengths GROUP BY 1"
+DURATIONS = """
+    SELECT session_start::DATE, list(duration_seconds ORDER BY duration_seconds) FROM session_lengths GROUP BY 1
+"""
 EXACT_TERMS = "SELECT term, count(*) FROM typed_deliveries WHERE is_search AND term <> '' GROUP BY term"
 
 

@@ -57,8 +57,8 @@ def test_slots_start_at_or_before_their_timestamps(spark):
 
 def test_only_plain_points_in_range_are_readable(spark):
     readable = {"POINT(1 -2.5)": (1, -2.5), "  point ( -180   90 ) ": (-180, 90)}
-    unreadable = ["POINT(180.1 0)", "POINT(0 91)", "POINT(1e1 2)", "POINT(+1 2)", "POINT(1\t2)", "POINT(1 2)\n", "", None]
-    expected = readable | dict.fromkeys(unreadable)
+    unreadable = ["POINT(180.1 0)", "POINT(0 91)", "POINT(1e1 2)", "POINT(+1 2)", "POINT(1\t2)", "POINT(1 2)\n"]
+    expected = readable | dict.fromkeys([*unreadable, "", None])
     assert mapped(spark, "string", expected, geo.decode_point) == expected
 
 

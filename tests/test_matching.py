@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, permutations
@@ -11,11 +10,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from pantrylens import plain_sql
 from pantrylens.operators import similarity
 from pantrylens.operators.cooccurrence import top_partners
 from pantrylens.operators.spelling import closest_spellings
 from pantrylens.plans.recipes.similar import approx_similar_recipes
-from tests.support import assert_same_rows, frame, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -69,26 +69,15 @@ def as_frame(spark, tag_sets):
     return frame(spark, "id string, tags array<string>", [(name, sorted(tags)) for name, tags in tag_sets.items()])
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
+@pytest.mark.parametrize("threshold", [0.5, 0.6, 0.8, 1])
 def test_similar_pairs_are_all_found(spark, monkeypatch, tag_sets, threshold):
     monkeypatch.setattr(similarity, "_COPIES_PER_BLOCK", 3)
     assert_same_rows(similarity.similar_pairs(as_frame(spark, tag_sets), threshold), true_pairs(tag_sets, threshold))
 
 
-def test_approximate_pairs_are_true_nearly_complete_and_repeatable(spark, tag_sets):
-    expected = set(true_pairs(tag_sets, 0.6))
-    found = rows_of(similarity.approx_similar_pairs(as_frame(spark, tag_sets), 0.6))
-    assert {pair for pair in expected if pair[3] == 1} <= set(found) <= expected
-    assert len(set(found)) == len(found) >= 0.95 * len(expected)
-    assert_same_rows(similarity.approx_similar_pairs(as_frame(spark, tag_sets).repartition(5), 0.6), found)
-
-
-def test_approx_similar_recipes_misses_few_pairs(spark, large_sample):
-    sql = "SELECT * EXCLUDE (shared_tags) FROM recipe_similarities WHERE similarity >= 0.6"
-    expected = set(sql_rows(large_sample, sql, "recipe_similarities"))
-    found = set(rows_of(approx_similar_recipes(spark, large_sample)))
-    assert found <= expected
-    assert len(expected - found) <= math.ceil(len(expected) / 50)
+def test_substitutes_are_all_found_in_a_larger_catalogue(spark, large_sample):
+    substitutes = approx_similar_recipes(spark, large_sample)
+    assert_matches_sql(substitutes, large_sample, plain_sql.statement("approx_similar_recipes"))
 
 
 @pytest.mark.parametrize("long_group", [1, 6, 30, 1000])

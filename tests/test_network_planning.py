@@ -111,7 +111,7 @@ def test_depots_follow_twenty_steps_of_spherical_k_means(spark, sample):
 def test_depots_of_two_towns(spark, tmp_path, east, west, depots, expected):
     source = write_source(
         tmp_path,
-        us_cities=[("East", "AA", f"POINT({east} 0)"), ("West", "AA", f"POINT({west} 0)"), ("Empty", "AA", "POINT(0 9)")],
+        us_cities=[(name, "AA", f"POINT({lon} 0)") for name, lon in [("East", east), ("West", west), ("Empty", 9)]],
         customer_address=[(1, None, "east", "AA"), (2, 1, "West ", "AA"), (3, 1, None, "AA")],
     )
     assert_same_rows(depot_centres(spark, source, depots=depots), expected)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -112,20 +111,18 @@ def test_regional_customers_take_other_towns_and_hubs(spark, tmp_path):
 
 
 def test_daily_activity_weighs_sessions_and_follows_them_over_midnight(spark, tmp_path):
+    search, view = '{"event":"search"}', '{"event":"view_recipe","recipe_id":"%s"}'
     events = [
-        ("s1", "01 10:00:00", "search", None),
-        ("s1", "01 10:00:10", "search", None),
-        ("s1", "01 10:00:20", "view_recipe", "r1"),
-        ("s1", "01 10:00:30", "view_recipe", "r1"),
-        ("s2", "01 23:59:50", "view_recipe", "r2"),
-        ("s2", "02 00:00:10", "search", None),
-        ("s3", "01 12:00:00", "search", None),
+        ("s1", datetime(2024, 1, 1, 10, 0, 0), search),
+        ("s1", datetime(2024, 1, 1, 10, 0, 10), search),
+        ("s1", datetime(2024, 1, 1, 10, 0, 20), view % "r1"),
+        ("s1", datetime(2024, 1, 1, 10, 0, 30), view % "r1"),
+        ("s2", datetime(2024, 1, 1, 23, 59, 50), view % "r2"),
+        ("s2", datetime(2024, 1, 2, 0, 0, 10), search),
+        ("s3", datetime(2024, 1, 1, 12, 0, 0), search),
+        ("s4", None, None),
     ]
-    activity = [
-        (number, session, datetime.fromisoformat(f"2024-01-{at}"), json.dumps({"event": name, "recipe_id": recipe}), None)
-        for number, (session, at, name, recipe) in enumerate(events)
-    ]
-    source = write_source(tmp_path, website_activity=[*activity, (99, "s4", None, None, None)])
+    source = write_source(tmp_path, website_activity=[(number, *event, None) for number, event in enumerate(events)])
     assert rows_of(report_daily_activity(spark, source)) == [
         (date(2024, 1, 1), 3, pytest.approx(50 / 3), pytest.approx(17 / 9), "r1"),
         (date(2024, 1, 2), 1, None, 1.0, None),

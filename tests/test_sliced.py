@@ -22,11 +22,9 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, physical_
 def rows(spark):
     random = Random(3)
     values = [None, 0, 0, 0, -7, 5, 10**12, 10**12 + 1, *range(20)]
-    return frame(
-        spark,
-        "id bigint, key string, value bigint",
-        [(number, random.choice(["hot", "hot", None, f"k{number % 40}"]), random.choice(values)) for number in range(400)],
-    )
+    keys = [*40 * ["hot"], *20 * [None], *(f"k{number}" for number in range(40))]
+    made = [(number, random.choice(keys), random.choice(values)) for number in range(400)]
+    return frame(spark, "id bigint, key string, value bigint", made)
 
 
 @pytest.fixture(scope="module")
