@@ -11,7 +11,7 @@ from pantrylens.operators.events import with_payload
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.folders import Folder
 from pantrylens.sources.scratch import materialize, materialize_counted
-from pantrylens.sources.sinks import Output, output_folder, write_atomically
+from pantrylens.sources.sinks import Output, output_folder, spanned_by, write_atomically
 
 CLEAN_COLUMNS = ["event_id", "session_id", "customer_id", "event_timestamp", "day", "event", "recipe_id"]
 
@@ -68,7 +68,7 @@ def _append_new(events: DataFrame, table: Folder, *partitions: str) -> None:
     if table.exists():
         stored = table.spark.read.schema(events.schema).parquet(table.path)
         for column in partitions:
-            stored = stored.where(F.col(column).between(*events.agg(F.min(column), F.max(column)).first()))
+            stored = stored.where(spanned_by(events, column))
         events, new_events = materialize_counted(events.join(stored, "event_id", "left_anti"))
         if not new_events:
             return

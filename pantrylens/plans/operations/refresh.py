@@ -21,7 +21,7 @@ from pantrylens.operators.daily_metrics import (
 )
 from pantrylens.sources.folders import Folder
 from pantrylens.sources.scratch import Scratch
-from pantrylens.sources.sinks import Output, UpsertTable, output_folder
+from pantrylens.sources.sinks import Output, UpsertTable, output_folder, spanned_by
 
 _SEARCHES = "search_id bigint, day date, session_id string"
 _TALLIES = """day date, session_id string, recipe_id string, deliveries bigint, views bigint, searches bigint,
@@ -88,7 +88,8 @@ class StoredDailyActivity:
     def _add(self, load: DataFrame, version: int, scratch: Scratch) -> None:
         """Every step reads the state from before this load, so any of them can be repeated."""
         searches = load.select("search_id", "day", "session_id").dropna(subset="search_id")
-        counted_before = self._searches.read(before=version, matching=searches.select("search_id"))
+        stored_searches = self._searches.read(before=version, matching=searches.select("search_id"))
+        counted_before = stored_searches.where(spanned_by(searches, "search_id"))
         corrections = counted_before.select("day", "session_id", F.lit(-1).alias("searches"))
 
         old = scratch.keep(self._tallies.read(before=version, matching=load.select(*SUBJECT)))

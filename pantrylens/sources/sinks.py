@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.sources.folders import Folder
@@ -38,6 +38,11 @@ def write_atomically(rows: DataFrame, parent: Folder, name: str) -> None:
     staging.rename(target)
 
 
+def spanned_by(rows: DataFrame, column: str) -> Column:
+    """The filter for the range that ``column`` has in ``rows``, by which a scan skips older stored data."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 class _Batch(NamedTuple):
     version: int
     is_snapshot: bool

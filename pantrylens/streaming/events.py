@@ -19,7 +19,7 @@ from pantrylens.operators.events import (
 from pantrylens.operators.preferences import recipe_tag_sets
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.scratch import Scratch
-from pantrylens.sources.sinks import Output, UpsertTable, output_folder
+from pantrylens.sources.sinks import Output, UpsertTable, output_folder, spanned_by
 from pantrylens.streaming.runner import CATCH_UP, Pace, run_stream
 
 _VIEWS = """event_id bigint, session_id string, customer_id bigint, event_timestamp timestamp_ntz,
@@ -54,18 +54,23 @@ def stream_daily_activity(
     folder = output_folder(spark, output, "daily-activity")
     table = UpsertTable(folder / "table", _DAYS, ["day"])
     activity = _activity(Tables(spark, source), pace).where("event_timestamp is not null")
-    new_sessions = activity.select(day_of("event_timestamp").alias("day"), "session_id").dropDuplicates()
+    subjects = activity.select(day_of("event_timestamp").alias("day"), "session_id").unionByName(
+        recipe_views(activity).select("day", "recipe_id"), allowMissingColumns=True
+    )
+    # In a stream the current timestamp is that of the batch, so it tells which sessions are new today.
+    # Unlike ``dropDuplicates``, an aggregation combines a busy session's rows before the shuffle.
     totals = (
-        new_sessions.unionByName(recipe_views(activity).select("day", "recipe_id"), allowMissingColumns=True)
-        .groupBy("day", "recipe_id")
-        .agg(F.count("session_id").alias("session_count"), F.count("recipe_id").alias("recipe_views"))
+        subjects.withColumn("batch_time", F.current_timestamp())
+        .groupBy("day", "session_id", "recipe_id")
+        .agg(F.count("recipe_id").alias("recipe_views"), F.expr("min(batch_time) = max(batch_time) as is_new"))
     )
 
     def store(changed: DataFrame, number: int) -> None:
-        # Totals only grow, so a day's best is the stored one or one that just changed.
-        contenders = changed.unionByName(table.read(matching=changed.select("day")))
-        days = contenders.groupBy("day").agg(F.max("session_count").alias("session_count"), *most_viewed())
-        table.commit(days, number)
+        stored = table.read(matching=changed.select("day"))
+        added = changed.withColumn("session_count", F.expr("bigint(is_new and session_id is not null)"))
+        # Views only grow, so a day's top recipe is the stored one or one that just changed.
+        days = stored.union(added.select(*stored.columns)).groupBy("day")
+        table.commit(days.agg(F.sum("session_count").alias("session_count"), *most_viewed()), number)
 
     run_stream(totals, folder, pace, store)
     return table.read()
@@ -145,7 +150,7 @@ def stream_abandoned_searches(
     Time is cut into slots as long as the patience. Whether a search is answered then depends on two
     timestamps only: the session's last view in the same slot, and its first view in the next.
     """
-    folder, key = output_folder(spark, output, "abandoned-searches"), ["session_id", "slot"]
+    folder, key = output_folder(spark, output, "abandoned-searches"), ["slot", "session_id"]
     searches = UpsertTable(folder / "table", _SEARCHES, [*key, "event_id"])
     view_bounds = UpsertTable(folder / "view-bounds", _VIEW_BOUNDS, key)
     at = F.col("event_timestamp")
@@ -153,14 +158,14 @@ def stream_abandoned_searches(
 
     def store(events: DataFrame, number: int) -> None:
         seen = _view_bounds(events)
-        touched = seen.select(*key)
+        touched, in_range = seen.select(*key), spanned_by(seen, "slot")
         with Scratch(spark) as scratch:
             bounds = scratch.keep(
-                seen.union(view_bounds.read(before=number, matching=touched))
+                seen.union(view_bounds.read(before=number, matching=touched).where(in_range))
                 .groupBy(*key)
                 .agg(F.max("last_view").alias("last_view"), F.min("next_view").alias("next_view"))
             )
-            still_open = searches.read(matching=touched).where("not answered").drop("answered")
+            still_open = searches.read(matching=touched).where(in_range & ~F.col("answered")).drop("answered")
             updated = (
                 still_open.unionByName(events.where("not is_view").drop("is_view"))
                 .distinct()
