@@ -5,16 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from pantrylens.catalog import jobs, summary
 from pantrylens.plans.operations.refresh import refresh_daily_activity
 from pantrylens.session import build_session
-from pantrylens.sources import SchemaError
+from pantrylens.sources import SchemaError, Tables
 from pantrylens.sources.folders import Folder
 from pantrylens.sources.sinks import write_atomically
-from pantrylens.sources.tables import schema_of
+from pantrylens.sources.tables import COLUMNS, schema_of
 from pantrylens.streaming.runner import Pace
 
 
@@ -80,6 +83,7 @@ def _run(options: argparse.Namespace) -> None:
         raise argparse.ArgumentError(None, f"{options.job} takes {accepted or 'no parameters'}, not {unknown}")
 
     spark = build_session()
+    _warn_of_faulty_tables(spark, options.input)
     result = job(spark, options.input, **parameters)
     if options.output and not writes_itself:
         write_atomically(result, Folder(spark, options.output), options.job)
@@ -87,12 +91,17 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _warn_of_faulty_tables(spark: SparkSession, folder: str) -> None:
+    """Jobs read by the declared schemas, under which a missing column would pass as a column of nulls."""
+    entries = Folder(spark, folder).names()
+    present = {name: columns for name, columns in COLUMNS.items() if f"{name}.parquet" in entries}
+    for problem in Tables(spark, folder).problems(present):
+        print(f"warning: {problem}", file=sys.stderr)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     inbox = Folder(spark, options.loads)
-    loads = {
-        name: spark.read.schema(schema_of("website_activity")).parquet((inbox / name).path)
-        for name in inbox.names()
-        if not name.startswith(("_", "."))
-    }
+    reader = spark.read.schema(schema_of("website_activity"))
+    loads = {name: reader.parquet((inbox / name).path) for name in inbox.names()}
     refresh_daily_activity(spark, loads, output=options.output).orderBy("day", ascending=False).show()

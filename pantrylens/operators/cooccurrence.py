@@ -1,7 +1,7 @@
 """For each item, the other items with which it shares most groups.
 
-Pairing the items of a group is quadratic in its size, so it is done for short groups only. Long
-groups, such as a kiosk session that has seen the whole catalogue, still count in full, by two facts:
+Pairing the items of a group is quadratic in its size. The longest groups, such as a kiosk session that
+has seen the whole catalogue, are therefore not paired out. They still count in full, by two facts:
 
 * Items that lie in exactly the same long groups are interchangeable there. Of such a class, only the
   first few items can be anyone's best partners on long groups alone.
@@ -11,75 +11,85 @@ groups, such as a kiosk session that has seen the whole catalogue, still count i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.sliced import count_of, spread, with_group_totals
-from pantrylens.sources.scratch import materialize, materialize_measured
+from pantrylens.sources.scratch import materialize
 
 _MIN_SHARED = 2
 
+# An item's long groups are the bits of one number. Any further ones are paired like the short ones.
+_MASK_BITS = 63
+
 
 def top_partners(memberships: DataFrame, n: int, long_group: int = 1000) -> DataFrame:
     """Give each ``item`` its ``n`` best ``partner`` items with ``shared`` groups, at least two, by ``rank``.
 
     ``memberships`` has the columns ``group`` and ``item``. Ties go to the smaller partner.
-    ``long_group`` is the size beyond which a group is not paired; it does not affect the result.
+    ``long_group`` is the size beyond which a group counts as long; it does not affect the result.
     """
     sized = with_group_totals(memberships.distinct(), ["group"], "item", size=count_of())
-    is_long = F.col("size") > long_group
-    sized, found = materialize_measured(sized.where("size > 1"), in_long_groups=F.count_if(is_long))
+    sized = materialize(sized.where("size > 1"))
+    long_groups = sized.where(F.col("size") > long_group).select("group", "size").distinct()
+    longest = [row["group"] for row in long_groups.orderBy(F.desc("size")).take(_MASK_BITS)]
 
-    pairs = _short_group_pairs(sized.where(~is_long))
-    if found["in_long_groups"]:
-        pairs = _add_long_groups(pairs, sized.where(is_long), n)
+    pairs = _count_pairs(sized.where(~F.col("group").isin(longest)), long_group)
+    if longest:
+        pairs = _add_long_groups(pairs, _masks(sized, longest), n)
     frequent = pairs.where(F.col("shared") >= _MIN_SHARED)
     return top_per_group(frequent, ["item"], [F.desc("shared"), "partner"], n, "rank")
 
 
-def _short_group_pairs(memberships: DataFrame) -> DataFrame:
-    """Count each pair in one direction, then mirror the counts."""
+def _count_pairs(memberships: DataFrame, block_size: int) -> DataFrame:
+    """Count each pair in one direction, a block of partners per task, and then mirror the counts."""
+    keys, blocks = ["group", "block"], F.ceil(F.col("size") / block_size)
+    lows = memberships.select("group", F.explode(F.sequence(F.lit(0), blocks - 1)), "item").toDF(*keys, "low")
+    highs = memberships.select("group", F.pmod(F.xxhash64("item"), blocks), "item").toDF(*keys, "high")
     return (
-        spread(memberships, "group")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("at", "low"))
-        .select("low", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("high"))
+        spread(lows, *keys)
+        .join(spread(highs, *keys).hint("merge"), keys)
+        .where("low < high")
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared"))
         .selectExpr("stack(2, low, high, high, low) as (item, partner)", "shared")
     )
 
 
-def _add_long_groups(pairs: DataFrame, memberships: DataFrame, n: int) -> DataFrame:
+def _masks(memberships: DataFrame, longest: Sequence) -> DataFrame:
+    """Each item's ``mask`` of long groups, in which the longest group is the lowest bit."""
+    listed = memberships.withColumn("position", F.array_position(F.lit(longest), F.col("group")))
+    mask = F.expr("bit_or(shiftleft(1L, int(position) - 1)) as mask")
+    return materialize(listed.where("position > 0").groupBy("item").agg(mask))
+
+
+def _add_long_groups(pairs: DataFrame, masks: DataFrame, n: int) -> DataFrame:
     """Add the pairs that may win on long groups alone, and every pair's count of shared long groups."""
-    longest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
-    classes = materialize(memberships.groupBy("item").agg(longest_first.alias("groups")))
+    eligible = masks.where(F.bit_count("mask") >= _MIN_SHARED)
+    all_but_longest = f"explode(filter(sequence(0, {_MASK_BITS - 1}), b -> getbit(mask & (mask - 1), b) = 1)) as bit"
+    in_common = F.expr("bit_count(coalesce(mask & partner_mask, 0))")
 
-    eligible = classes.where(F.size("groups") >= _MIN_SHARED)
-    all_but_longest = F.explode(F.expr("slice(groups, 2, size(groups))")).alias("group")
-    representatives = top_per_group(eligible, ["groups"], ["item"], n + 1).select(
-        F.col("item").alias("partner"), F.col("groups").alias("partner_groups"), all_but_longest
-    )
-    in_common = F.size(F.array_intersect("groups", "partner_groups"))
+    # One more than n, because an item is among the best partners of its own class.
+    representatives = top_per_group(eligible, ["mask"], ["item"], n + 1)
     meetings = (
-        eligible.select("groups")
-        .distinct()
-        .select("groups", all_but_longest)
-        .join(representatives, "group")
-        .select("groups", "partner", in_common.alias("shared"))
+        spread(eligible.select("mask").distinct(), "mask")
+        .selectExpr("mask", all_but_longest)
+        .join(representatives.selectExpr("item as partner", "mask as partner_mask", all_but_longest), "bit")
+        .select("mask", "partner", in_common.alias("shared"))
+        .where(F.col("shared") >= _MIN_SHARED)
         .distinct()
     )
-    # One more than n, because an item is among the best partners of its own class.
-    best = materialize(top_per_group(meetings, ["groups"], [F.desc("shared"), "partner"], n + 1))
-    contenders = eligible.join(best, "groups").where("item != partner")
+    best = materialize(top_per_group(meetings, ["mask"], [F.desc("shared"), "partner"], n + 1))
+    contenders = eligible.join(best, "mask").where("item != partner")
 
     return (
         pairs.unionByName(contenders.select("item", "partner", F.lit(0).alias("shared")))
         .groupBy("item", "partner")
         .agg(F.sum("shared").alias("in_short"))
-        .join(classes, "item", "left")
-        .join(classes.toDF("partner", "partner_groups"), "partner", "left")
-        .select("item", "partner", (F.col("in_short") + F.greatest(in_common, F.lit(0))).alias("shared"))
+        .join(masks, "item", "left")
+        .join(masks.toDF("partner", "partner_mask"), "partner", "left")
+        .select("item", "partner", (F.col("in_short") + in_common).alias("shared"))
     )

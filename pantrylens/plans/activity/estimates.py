@@ -20,7 +20,7 @@ from pantrylens.sources.sinks import Output, UpsertTable, output_folder
 
 _LOG2_SKETCH_SIZE = 14
 _QUANTILE_ACCURACY = 2000
-_TERM_SHARDS = 64
+_TASKS_PER_MERGE = 512
 
 
 def approx_period_sessions(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
@@ -32,8 +32,10 @@ def approx_period_sessions(spark: SparkSession, source: Source, *, output: Outpu
     store = UpsertTable(output_folder(spark, output, "session-sketches"), "day date, sketch binary", ["day"])
     sketches = (
         in_sessions(Tables(spark, source)["website_activity"])
-        .groupBy(day_of("event_timestamp").alias("day"))
+        .withColumn("task_group", _task_group())
+        .groupBy(day_of("event_timestamp").alias("day"), "task_group")
         .agg(_sketch("session_id").alias("sketch"))
+        .drop("task_group")
     )
     merged = sketches.unionByName(store.read()).groupBy("day").agg(_union("sketch").alias("sketch"))
     store.commit(merged, store.next_version())
@@ -60,8 +62,11 @@ def approx_tag_reach(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     return (
         recipe_views(tables["website_activity"])
-        .groupBy("recipe_id")
+        .withColumn("task_group", _task_group())
+        .groupBy("recipe_id", "task_group")
         .agg(_sketch("session_id").alias("sessions"), _sketch("customer_id").alias("customers"))
+        .groupBy("recipe_id")
+        .agg(_union("sessions").alias("sessions"), _union("customers").alias("customers"))
         .join(recipe_tag_sets(tables["recipe"]), "recipe_id")
         .withColumn("tag", F.explode("tags"))
         .groupBy("tag")
@@ -95,15 +100,23 @@ def approx_top_search_terms(spark: SparkSession, source: Source, *, min_share: f
     return (
         searches.select(search_term().alias("term"))
         .where("term != ''")
-        .groupBy(F.pmod(F.xxhash64("term"), F.lit(_TERM_SHARDS)))
-        .agg(F.count("*").alias("searches"), F.expr(f"approx_top_k(term, {most_terms}, {tracked})").alias("top"))
-        .agg(F.sum("searches").alias("searches"), F.flatten(F.collect_list("top")).alias("top"))
-        .select("searches", F.inline("top").alias("term", "search_count"))
+        .withColumn("task_group", _task_group())
+        .groupBy("task_group")
+        .agg(F.count("*").alias("searches"), F.expr(f"approx_top_k_accumulate(term, {tracked}) as sketch"))
+        # Spark cannot combine zero sketches, which an aggregate without a group would ask of an empty task.
+        .groupBy(F.lit(True))
+        .agg(F.sum("searches").alias("searches"), F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"))
+        .selectExpr("searches", f"inline(approx_top_k_estimate(sketch, {most_terms})) as (term, search_count)")
         .where(F.col("search_count") >= (min_share - margin) * F.col("searches"))
         .drop("searches")
     )
 
 
+def _task_group() -> Column:
+    """A key by which sketches are merged in two steps, so that no task gets one from every scan task."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+
+
 def _sketch(column: str) -> Column:
     # Hashing first makes an empty text count as a value; the sketch would skip it.
     return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _LOG2_SKETCH_SIZE)

@@ -11,7 +11,7 @@ from pantrylens.operators.events import with_payload
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.folders import Folder
 from pantrylens.sources.scratch import materialize, materialize_counted
-from pantrylens.sources.sinks import Output, output_folder, spanned_by, write_atomically
+from pantrylens.sources.sinks import Output, append_files, output_folder, spanned_by, write_atomically
 
 CLEAN_COLUMNS = ["event_id", "session_id", "customer_id", "event_timestamp", "day", "event", "recipe_id"]
 
@@ -37,8 +37,8 @@ def load_clean_events(spark: SparkSession, source: Source, *, output: Output = N
         .groupBy(*CLEAN_COLUMNS, "status", F.when(~is_loaded, F.col("event_details")).alias("event_details"))
         .agg(F.count("*").alias("deliveries"))
     )
-    _append_new(events.where(is_loaded).select(*CLEAN_COLUMNS), folder / "clean", "day")
-    _append_new(events.where(~is_loaded).select(*raw.columns, "status"), folder / "quarantine")
+    _append_new(events.where(is_loaded).select(*CLEAN_COLUMNS), folder, "clean", "day")
+    _append_new(events.where(~is_loaded).select(*raw.columns, "status"), folder, "quarantine")
     return (
         events.selectExpr("day", "stack(2, status, 1L, 'duplicate', deliveries - 1) as (status, counted)")
         .groupBy("day", "status")
@@ -63,8 +63,9 @@ def sample_sessions(
     return sample.groupBy("session_id").agg(F.count("*").alias("row_count"))
 
 
-def _append_new(events: DataFrame, table: Folder, *partitions: str) -> None:
+def _append_new(events: DataFrame, folder: Folder, name: str, *partitions: str) -> None:
     """Append the events that the table lacks, looking only into the partitions that they belong to."""
+    table = folder / name
     if table.exists():
         stored = table.spark.read.schema(events.schema).parquet(table.path)
         for column in partitions:
@@ -73,4 +74,4 @@ def _append_new(events: DataFrame, table: Folder, *partitions: str) -> None:
         if not new_events:
             return
     # Rebalancing gives a small day one file, and spreads a very busy day over many tasks.
-    events.hint("rebalance", *partitions).write.partitionBy(*partitions).mode("append").parquet(table.path)
+    append_files(events.hint("rebalance", *partitions), folder, name, *partitions)

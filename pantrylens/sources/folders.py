@@ -28,12 +28,20 @@ class Folder:
         self._files.mkdirs(self._location)
 
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        """The names of the folder's entries, without those that Spark treats as hidden; none if it is missing."""
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def rename(self, target: Folder) -> None:
         """Give the folder a new path, which must be free."""
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def merge_into(self, target: Folder) -> None:
+        """Move the folder's data files, whose names must be unique, to the same places under ``target``."""
+        if not target.exists():
+            self.rename(target)
+            return
+        for name in self.names():
+            (self / name).merge_into(target / name)

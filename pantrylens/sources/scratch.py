@@ -41,11 +41,13 @@ def unique_path(spark: SparkSession, label: str) -> str:
 class Scratch(Folder):
     """A new folder for intermediate tables: the only kind of folder that this library ever removes.
 
-    It goes when the application ends or, used as a context manager, at the end of the block.
+    It lies in the shared folder, or under a hidden name ``inside`` another. It goes when the application
+    ends or, used as a context manager, at the end of the block.
     """
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, unique_path(spark, "scratch"))
+    def __init__(self, spark: SparkSession, inside: Folder | None = None):
+        path = f"{inside.path}/_scratch-{uuid.uuid4().hex}" if inside else unique_path(spark, "scratch")
+        super().__init__(spark, path)
         self.create()
         self._files.deleteOnExit(self._location)
 

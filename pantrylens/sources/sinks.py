@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.sources.folders import Folder
-from pantrylens.sources.scratch import small_table, unique_path
+from pantrylens.sources.scratch import Scratch, small_table, unique_path
 
 Output = str | os.PathLike | None
 
@@ -31,11 +30,22 @@ def output_folder(spark: SparkSession, output: Output, label: str) -> Folder:
 
 def write_atomically(rows: DataFrame, parent: Folder, name: str) -> None:
     """Write ``rows`` as the new Parquet folder ``parent/name``, which appears whole or not at all."""
-    target, staging = parent / name, parent / f"_staging-{name}-{uuid.uuid4().hex}"
+    target = parent / name
     if target.exists():
         raise FileExistsError(target.path)
-    rows.write.parquet(staging.path)
-    staging.rename(target)
+    with Scratch(parent.spark, inside=parent) as scratch:
+        rows.write.parquet((scratch / name).path)
+        (scratch / name).rename(target)
+
+
+def append_files(rows: DataFrame, parent: Folder, name: str, *partitions: str) -> None:
+    """Add ``rows`` to the Parquet folder ``parent/name`` as whole files.
+
+    Spark's append mode would also publish whatever a killed earlier job left in the table's folder.
+    """
+    with Scratch(parent.spark, inside=parent) as scratch:
+        rows.write.partitionBy(*partitions).parquet((scratch / name).path)
+        (scratch / name).merge_into(parent / name)
 
 
 def spanned_by(rows: DataFrame, column: str) -> Column:

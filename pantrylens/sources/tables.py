@@ -97,7 +97,12 @@ class Tables:
         return reader.schema(schema_of(name)).parquet(self._path("{" + name + "}"))
 
     def require(self, needed: Mapping[str, Iterable[str]]) -> None:
-        """Raise a :class:`SchemaError` that lists each needed column that is absent or of another type."""
+        """Raise a :class:`SchemaError` that lists all :meth:`problems`, if there are any."""
+        if problems := self.problems(needed):
+            raise SchemaError("; ".join(problems))
+
+    def problems(self, needed: Mapping[str, Iterable[str]]) -> list[str]:
+        """Describe each needed table that cannot be read, and each column that is absent or of another type."""
         problems = []
         for name, columns in needed.items():
             try:
@@ -110,8 +115,7 @@ class Tables:
                 for column in columns
                 if stored.get(column) != COLUMNS[name][column]
             ]
-        if problems:
-            raise SchemaError("; ".join(problems))
+        return problems
 
     def _path(self, name: str) -> str:
         return f"{os.fspath(self._source).rstrip('/')}/{name}.parquet"

@@ -40,3 +40,9 @@ def test_refresh_applies_the_loads_in_a_folder(sample, tmp_path, capsys):
     shutil.copy(f"{sample}/website_activity.parquet", tmp_path / "loads" / "first.parquet")
     cli.main(["refresh", "--loads", str(tmp_path / "loads"), "--output", str(tmp_path / "report")])
     assert "2024-03-31" in capsys.readouterr().out
+
+
+def test_run_warns_of_a_missing_column(spark, tmp_path, capsys):
+    spark.range(1).toDF("customer_id").write.parquet(str(tmp_path / "customer_data.parquet"))
+    cli.main(["run", "trimmed_emails", "--input", str(tmp_path)])
+    assert "customer_data.email is missing" in capsys.readouterr().err

@@ -83,7 +83,7 @@ def test_substitutes_are_all_found_in_a_larger_catalogue(spark, large_sample):
 @pytest.mark.parametrize("long_group", [1, 6, 30, 1000])
 def test_top_partners_do_not_depend_on_which_groups_count_as_long(spark, long_group):
     random = Random(4)
-    sizes = [90, 80, 50, 25, 20, *(random.randrange(1, 9) for _ in range(60))]
+    sizes = [90, 80, 50, 25, 20, *(random.randrange(1, 9) for _ in range(90))]
     groups = [random.sample(range(100), size) for size in sizes]
     shared = Counter(pair for group in groups for pair in permutations(group, 2))
     expected = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pantrylens.plans.operations.loading import CLEAN_COLUMNS, load_clean_events
 from pantrylens.plans.operations.quality import PREVIEW_ROWS, preview_tables
 from pantrylens.plans.operations.refresh import refresh_daily_activity
 from pantrylens.sources import SchemaError, Tables
+from pantrylens.sources.folders import Folder
 from pantrylens.sources.sinks import UpsertTable
 from pantrylens.sources.tables import COLUMNS
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -71,6 +73,23 @@ def test_overlapping_and_repeated_loads_store_each_event_once(spark, awkward, ac
     assert (tmp_path / "clean" / "day=2024-03-10").is_dir()
 
 
+def test_a_load_that_stops_halfway_through_its_files_is_completed_by_the_next(spark, awkward, tmp_path):
+    (tmp_path / "clean").mkdir()
+    rename, calls = Folder.rename, count(1)
+
+    def stop_at_the_fifth_day(folder, target):
+        if next(calls) == 5:
+            raise OSError("stopped by the test")
+        rename(folder, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "rename", stop_at_the_fifth_day)
+        load_clean_events(spark, awkward, output=tmp_path)
+    load_clean_events(spark, awkward, output=tmp_path)
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    assert_same_rows(clean.select(*CLEAN_COLUMNS), sql_rows(awkward, CLEAN, "typed_events"))
+
+
 def test_loading_the_same_input_again_adds_no_file(spark, awkward, tmp_path):
     load_clean_events(spark, awkward, output=tmp_path)
     files = set(tmp_path.rglob("*"))
