@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +13,7 @@ from pantrylens.sources.scratch import materialize_measured, small_table
 
 _HOUR_SECONDS = 3600
 _WEEK_HOURS = 168
+_WEEKS_FOR_A_TREND = 4
 
 
 def hourly_session_forecast(spark: SparkSession, source: Source, *, weeks: int = 8) -> DataFrame:
@@ -44,14 +43,18 @@ def hourly_session_forecast(spark: SparkSession, source: Source, *, weeks: int =
 
 
 def forecast_week(history: np.ndarray) -> np.ndarray:
-    """The next row of a weeks-by-hours table: the weekly totals' trend, spread by each hour's usual share.
+    """The next row of a weeks-by-hours table: the last week's level plus the usual change, by each hour's share.
 
-    Trend and shares are medians, so that an outage or a campaign in one week does not carry over.
+    Shares, levels and the change are all medians, so an outage or a campaign does not carry over.
+    Only the last week sets the level, so a lasting shift is followed at once.
     """
-    totals = history.sum(axis=1)
-    if not totals.any():
-        return np.zeros(history.shape[1])
-    slopes = [(totals[late] - totals[early]) / (late - early) for early, late in combinations(range(len(totals)), 2)]
-    level = np.median(totals + np.median(slopes or [0]) * np.arange(len(totals), 0, -1))
-    busy = totals > 0
-    return max(level, 0) * np.median(history[busy] / totals[busy, None], axis=0)
+    weeks = history[history.any(axis=1)]
+    if not len(weeks):
+        return np.zeros(_WEEK_HOURS)
+    totals = weeks.sum(axis=1, keepdims=True)
+    days = weeks.reshape(len(weeks), 7, 24).sum(axis=2)
+    day_shares = np.median(days / totals, axis=0)
+    open_days = day_shares > 0
+    levels = np.median(days[:, open_days] / day_shares[open_days] if open_days.any() else totals, axis=1)
+    change = np.median(np.diff(levels)) if len(levels) >= _WEEKS_FOR_A_TREND else 0
+    return max(levels[-1] + change, 0) * np.median(weeks / totals, axis=0)

@@ -15,9 +15,6 @@ from pantrylens.operators.events import SEARCH, VIEW, is_named, with_fields
 SUBJECT = ["session_id", "recipe_id"]
 DAY_SUMS = ["sessions", "starts", "seconds", "weight", "weighted_searches"]
 
-# Products of a large session's rows, views and searches do not fit 64 bits.
-WEIGHT_TYPE = "decimal(38,0)"
-
 
 def classify(activity: DataFrame, view: str = VIEW, search: str = SEARCH) -> DataFrame:
     """Reduce each row to what is tallied; only views keep a ``recipe_id``, and searches a ``search_id``."""
@@ -80,7 +77,8 @@ def contributions(tallies: DataFrame) -> DataFrame:
     )
     is_session = F.col("recipe_id").isNull()
     starts_today = is_session & (day_of("start") == F.col("day"))
-    weight = F.when(F.col("session_id").isNotNull(), F.col("deliveries").cast(WEIGHT_TYPE) * F.col("all_views"))
+    # The product of a large session's rows, views and searches would overflow a bigint.
+    weight = F.when(F.col("session_id").isNotNull(), F.col("deliveries").cast("double") * F.col("all_views"))
     return whole.select(
         "day",
         F.col("session_id").isNotNull().cast("bigint").alias("sessions"),
@@ -109,7 +107,7 @@ def metric_columns() -> list[Column]:
     metrics = {
         "session_count": F.col("sessions"),
         "avg_session_duration": F.try_divide("seconds", "starts"),
-        "avg_search_count": F.try_divide(F.col("weighted_searches").cast("double"), "weight"),
+        "avg_search_count": F.try_divide("weighted_searches", "weight"),
         "recipe_id": F.col("recipe_id"),
     }
     dated = F.col("day").isNotNull()

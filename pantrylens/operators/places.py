@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pantrylens.functions import ColumnOrName, evaluated_once
 from pantrylens.functions.geo import decode_point, hub_miles_between
 from pantrylens.functions.text import upper_key
+from pantrylens.sources.scratch import materialize
 
 PLACE = ["city", "state"]
 POINT = ["lon", "lat"]
@@ -99,29 +100,26 @@ def in_places(places: Sequence[Place], city_key: CityKey = upper_key) -> Column:
     return reduce(operator.or_, (matches(Place(*place)) for place in places), F.lit(False))
 
 
-def with_hub(rows: DataFrame, cities: DataFrame, hub: Place, city_key: CityKey = upper_key) -> DataFrame:
-    """Add the point of a hub as ``hub_lon`` and ``hub_lat``.
+def with_hub(places: DataFrame, lookup: DataFrame, hub: Place, city_key: CityKey = upper_key) -> DataFrame:
+    """Add the point of a hub to ``places`` as ``hub_lon`` and ``hub_lat``; both tables are :func:`place_rows`.
 
-    A hub is joined to the lookup like any other place, so one that is listed twice doubles the rows,
-    and one that is not listed leaves none.
+    A place gets a copy per row that ``lookup`` has for the hub, so a hub that is listed twice doubles
+    the rows, and one that is not listed leaves none. Do this before places meet their addresses.
     """
-    hub_rows = place_rows(cities, city_key).where(in_places([hub], city_key))
-    return (
-        rows.withColumn("hub", evaluated_once(city_key(F.lit(Place(*hub).city))))
-        .join(hub_rows.selectExpr("city as hub", "lon as hub_lon", "lat as hub_lat"), "hub")
-        .drop("hub")
-    )
+    hub_rows = lookup.where(in_places([hub], city_key)).selectExpr("city as hub", "lon as hub_lon", "lat as hub_lat")
+    named = places.withColumn("hub", evaluated_once(city_key(F.lit(Place(*hub).city))))
+    return named.join(hub_rows, "hub").drop("hub")
 
 
-def with_hub_distances(
-    located: DataFrame, cities: DataFrame, hubs: Mapping[str, Place], city_key: CityKey = upper_key
+def hub_distances(
+    places: DataFrame, lookup: DataFrame, hubs: Mapping[str, Place], city_key: CityKey = upper_key
 ) -> DataFrame:
-    """Add ``<name>_distance_miles`` for every hub to rows with ``lon`` and ``lat``."""
+    """Replace the coordinates of ``places`` by ``<name>_distance_miles`` for every hub."""
     distance = hub_miles_between(("lon", "lat"), ("hub_lon", "hub_lat"))
     for name, hub in hubs.items():
-        beside_hub = with_hub(located, cities, hub, city_key)
-        located = beside_hub.select(*located.columns, distance.alias(f"{name}_distance_miles"))
-    return located
+        beside_hub = with_hub(places, lookup, hub, city_key)
+        places = beside_hub.select(*places.columns, distance.alias(f"{name}_distance_miles"))
+    return materialize(places.drop(*POINT))
 
 
 def _place(city: str, state: str, city_key: CityKey = upper_key) -> list[Column]:

@@ -8,15 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.text import full_name, title_key
-from pantrylens.operators.places import (
-    PLACE,
-    POINT,
-    Place,
-    address_places,
-    in_places,
-    place_rows,
-    with_hub_distances,
-)
+from pantrylens.operators.places import PLACE, POINT, Place, address_places, hub_distances, in_places, place_rows
 from pantrylens.operators.preferences import active_counts
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.scratch import materialize
@@ -50,23 +42,23 @@ def report_regional_customers(
     left out.
     """
     tables = Tables(spark, source)
-    residents = addresses_in_towns(spark, source, towns=towns)
+    lookup = place_rows(tables["us_cities"], title_key)
+    distances = hub_distances(lookup.where(in_places(towns, title_key)), lookup, hubs, title_key)
+    residents = address_places(tables["customer_address"], title_key).join(distances, PLACE)
+    # Customers are joined one to one first, so that one with very many addresses is hot in a single join.
     customers = materialize(
-        active_counts(tables["customer_survey"])
-        .join(residents.select("customer_id").distinct(), "customer_id")
+        residents.select("customer_id")
+        .distinct()
+        .join(active_counts(tables["customer_survey"]), "customer_id")
         .join(tables["customer_data"], "customer_id")
         .select("customer_id", full_name("first_name", "last_name").alias("customer_name"), "food_pref_count")
     )
-    return (
-        with_hub_distances(residents, tables["us_cities"], hubs, title_key)
-        .join(customers, "customer_id")
-        .select(
-            "customer_name",
-            F.col("city").alias("customer_city"),
-            F.col("state").alias("customer_state"),
-            "food_pref_count",
-            *(f"{name}_distance_miles" for name in hubs),
-        )
+    return residents.join(customers, "customer_id").select(
+        "customer_name",
+        F.col("city").alias("customer_city"),
+        F.col("state").alias("customer_state"),
+        "food_pref_count",
+        *distances.drop(*PLACE).columns,
     )
 
 
@@ -85,5 +77,5 @@ def distance_to_anchors(
 ) -> DataFrame:
     """Give every address in a known place its whole miles to each hub, once per matching lookup row."""
     tables = Tables(spark, source)
-    located = address_places(tables["customer_address"]).join(place_rows(tables["us_cities"]), PLACE)
-    return with_hub_distances(located, tables["us_cities"], hubs).drop(*PLACE, *POINT)
+    lookup = place_rows(tables["us_cities"])
+    return address_places(tables["customer_address"]).join(hub_distances(lookup, lookup, hubs), PLACE).drop(*PLACE)

@@ -15,6 +15,7 @@ from pantrylens.operators.places import PLACE, POINT, Place, address_places, pla
 from pantrylens.operators.preferences import recipe_tag_sets
 from pantrylens.plans.delivery.regions import MAIN_HUB
 from pantrylens.sources import Source, Tables
+from pantrylens.sources.scratch import materialize
 
 
 def upper_case_places(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,9 +103,10 @@ def address_points(spark: SparkSession, source: Source) -> DataFrame:
 def metres_to_hub(spark: SparkSession, source: Source, *, hub: Place = MAIN_HUB) -> DataFrame:
     """Give every address in a known place its great-circle distance to a hub, to the centimetre."""
     tables = Tables(spark, source)
-    located = address_places(tables["customer_address"]).join(place_rows(tables["us_cities"]), PLACE)
+    lookup = place_rows(tables["us_cities"])
     metres = F.round(metres_between(("lon", "lat"), ("hub_lon", "hub_lat")), 2)
-    return with_hub(located, tables["us_cities"], hub).select("address_id", metres.alias("metres"))
+    distances = materialize(with_hub(lookup, lookup, hub).select(*PLACE, metres.alias("metres")))
+    return address_places(tables["customer_address"]).join(distances, PLACE).select("address_id", "metres")
 
 
 def mile_conversions(spark: SparkSession, source: Source, *, hub: Place = MAIN_HUB) -> DataFrame:

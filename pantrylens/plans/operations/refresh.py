@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pantrylens.operators.daily_metrics import (
     DAY_SUMS,
     SUBJECT,
-    WEIGHT_TYPE,
     classify,
     contributions,
     merge_tallies,
@@ -26,9 +25,9 @@ from pantrylens.sources.sinks import Output, UpsertTable, output_folder, spanned
 _SEARCHES = "search_id bigint, day date, session_id string"
 _TALLIES = """day date, session_id string, recipe_id string, deliveries bigint, views bigint, searches bigint,
     first_seen timestamp_ntz, last_seen timestamp_ntz"""
-_REPORT = f"""day date, session_count bigint, avg_session_duration double, avg_search_count double,
+_REPORT = """day date, session_count bigint, avg_session_duration double, avg_search_count double,
     recipe_id string, recipe_views bigint, sessions bigint, starts bigint, seconds bigint,
-    weight {WEIGHT_TYPE}, weighted_searches {WEIGHT_TYPE}"""
+    weight double, weighted_searches double"""
 
 
 def refresh_daily_activity(
