@@ -3,6 +3,8 @@
 This is deferred acceptance (Gale and Shapley, 1962), with all proposals of a pass made at once. Each
 supplier keeps its best applicants; the others move on to the closest supplier that would still take
 them. Both sides prefer the shorter distance and then the smaller id, so the result is unique.
+
+The passes follow the longest chain of suppliers that fill up after one another, not the customer count.
 """
 
 from __future__ import annotations
@@ -17,10 +19,9 @@ from pantrylens.operators.places import PLACE
 from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.sliced import count_of, slice_count, sliced_window
 from pantrylens.operators.suppliers import CLOSEST_FIRST, closest_to_places
-from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured
+from pantrylens.sources.scratch import materialize, materialize_measured
 
-_APPLICANT = ["customer_id", "id_band", "homes"]
-_APPLICATION = [*_APPLICANT, "supplier_id", "distance_miles"]
+_RESULT = ["customer_id", "supplier_id", "distance_miles"]
 
 
 def stable_assignment(
@@ -36,36 +37,35 @@ def stable_assignment(
     """
     if headroom < 1:
         raise ValueError("headroom below 1 leaves some customers without a supplier")
+    homes = materialize(homes.join(points, PLACE, "left_semi").select("customer_id", *PLACE).distinct())
     points = materialize(points.join(homes.select(*PLACE).distinct(), PLACE, "left_semi"))
     sites = materialize(sites)
+    customer_count = homes.select("customer_id").distinct().count()
     supplier_count = sites.select("supplier_id").distinct().count()
-    applicants, customer_count = materialize_counted(
-        homes.join(points, PLACE, "left_semi")
-        .groupBy("customer_id")
-        .agg(F.collect_set(F.struct(*PLACE)).alias("homes"))
-    )
     options = _options(points, sites, shortlist, supplier_count)
     if not supplier_count or not customer_count:
-        return homes.join(options, PLACE).select("customer_id", "supplier_id", "distance_miles")
+        return homes.join(options, PLACE).select(*_RESULT)
 
     capacity = math.ceil(headroom * customer_count / supplier_count)
     out_of_options = F.col("supplier_id").isNull()
     accepted = ~out_of_options & (F.col("ahead") < capacity)
-    applications = _apply(_with_id_bands(applicants), options)
+    homes = _with_id_bands(homes)
+    applications = _apply(homes, options)
     while True:
         queues, waiting = materialize_measured(
             _queue_up(applications), rejected=F.count_if(~accepted), stuck=F.count_if(out_of_options)
         )
         if not waiting["rejected"]:
-            return queues.select("customer_id", "supplier_id", "distance_miles")
+            return queues.select(*_RESULT)
         if waiting["stuck"]:
             shortlist *= 4
-            places = materialize(queues.where(out_of_options).select(F.inline("homes")).distinct())
+            stuck = homes.join(queues.where(out_of_options), "customer_id", "left_semi")
+            places = materialize(stuck.select(*PLACE).distinct())
             longer = _options(points.join(places, PLACE, "left_semi"), sites, shortlist, supplier_count)
             options = materialize(options.join(places, PLACE, "left_anti").unionByName(longer))
-        last_seats = queues.where(F.col("ahead") == capacity - 1)
-        moved = _apply(queues.where(~accepted), options, last_seats)
-        applications = queues.where(accepted).select(*_APPLICATION).unionByName(moved)
+        rejected = homes.join(queues.where(~accepted), "customer_id", "left_semi")
+        moved = _apply(rejected, options, last_seats=queues.where(F.col("ahead") == capacity - 1))
+        applications = queues.where(accepted).drop("ahead").unionByName(moved)
 
 
 def _options(points: DataFrame, sites: DataFrame, shortlist: int, supplier_count: int) -> DataFrame:
@@ -76,29 +76,27 @@ def _options(points: DataFrame, sites: DataFrame, shortlist: int, supplier_count
     return closest.select(*PLACE, *CLOSEST_FIRST, list_end.alias("list_end"))
 
 
-def _with_id_bands(applicants: DataFrame) -> DataFrame:
+def _with_id_bands(homes: DataFrame) -> DataFrame:
     """Cut the customer ids into even ranges, by which a whole town in one queue is sliced."""
-    bands = slice_count(applicants)
+    bands = slice_count(homes)
     cutter = QuantileDiscretizer(
         inputCol="customer_id", outputCol="id_band", numBuckets=bands, relativeError=0.5 / bands
     )
-    return cutter.fit(applicants).transform(applicants)
+    return cutter.fit(homes).transform(homes)
+
 
+def _apply(homes: DataFrame, options: DataFrame, last_seats: DataFrame | None = None) -> DataFrame:
+    """Send each customer to the closest supplier that has room or prefers them to its last customer.
 
-def _apply(applicants: DataFrame, options: DataFrame, last_seats: DataFrame | None = None) -> DataFrame:
-    """Send each applicant to the closest supplier that has room or prefers them to its last customer."""
-    choices = applicants.select("customer_id", F.inline("homes")).join(options, PLACE)
+    The supplier is null for those who reach the end of a list first, since a closer one may lie beyond it.
+    """
+    choices = homes.join(options, PLACE)
     if last_seats is not None:
         claim = F.struct("distance_miles", "customer_id")
         choices = choices.join(last_seats.select("supplier_id", claim.alias("last")), "supplier_id", "left")
         choices = choices.where(F.col("list_end") | F.col("last").isNull() | (claim < F.col("last")))
     best = top_per_group(choices, ["customer_id"], [*CLOSEST_FIRST, "list_end"])
-    chosen = F.when(~F.col("list_end"), F.col("supplier_id"))
-    return (
-        applicants.select(*_APPLICANT)
-        .join(best.withColumn("supplier_id", chosen), "customer_id")
-        .select(*_APPLICATION)
-    )
+    return best.selectExpr("customer_id", "id_band", "if(list_end, null, supplier_id) as supplier_id", "distance_miles")
 
 
 def _queue_up(applications: DataFrame) -> DataFrame:

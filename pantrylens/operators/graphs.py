@@ -14,6 +14,9 @@ _POINTER_JUMPS = 2
 _STEPS_PER_PASS = 6
 _MOST_LINKS_PER_TASK = 100_000
 
+# A relative change this small may come from the order of summing alone, and would never die down.
+_SUMMING_NOISE = 1e-10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``bigint`` edges ``a``-``b`` with a node of its ``component``.
@@ -64,7 +67,7 @@ def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Give each ``node`` its ``score``: the share of time that a random walker spends there.
 
-    ``links`` has one row per ``source`` and ``target`` with a ``weight``. Every node must occur as a
+    ``links`` has one row per ``source`` and other ``target`` with a ``weight``. Every node must occur as a
     target; a row with a null source declares one without linking to it. A walker follows a link with
     probability ``damping``, and otherwise, or at a dead end, jumps to any node.
 
@@ -98,7 +101,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
             scores,
             total=F.sum("score"),
             stranded=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
-            change=F.max(F.abs(F.col("score") - F.col("previous"))),
+            change=F.max(F.abs(F.col("score") - F.col("previous")) - _SUMMING_NOISE * F.col("score")),
         )
         total, stranded = walk["total"], walk["stranded"]
         if 2 * walk["change"] <= tolerance * (jump - walk["change"]):
