@@ -14,6 +14,9 @@ ANY_FIELDS = MapType(StringType(), VariantType())
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# JSON types by the first letters of Spark's name for a variant's type. All other types are numbers.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
+
 
 def text_fields(names: Iterable[str]) -> StructType:
     """The shape that reads the named top-level keys as text, and whole numbers as their digits."""
@@ -36,12 +39,6 @@ def enclosed_object(parsed: ColumnOrName) -> Column:
 
 def json_type(variant: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    kind = F.substring(F.schema_of_variant(variant), 1, 3)
-    return (
-        F.when(kind == "STR", "string")
-        .when(kind == "BOO", "boolean")
-        .when(kind == "OBJ", "object")
-        .when(kind == "ARR", "array")
-        .when(kind != "VOI", "number")
-        .otherwise("null")
-    )
+    prefix = F.coalesce(F.substring(F.schema_of_variant(variant), 1, 3), F.lit("VOI"))
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return F.coalesce(F.try_element_at(names, prefix), F.lit("number"))

@@ -33,11 +33,11 @@ def session_view_propensity(spark: SparkSession, source: Source, *, scored_days:
         with_fields(in_sessions(Tables(spark, source)["website_activity"]), *_PAYLOAD_TRAITS)
         .groupBy("session_id")
         .agg(
-            F.unix_date(day_of(F.min("event_timestamp"))).alias("start"),
-            F.min_by(F.struct(*_traits()), position()).alias("arrival"),
+            F.min_by(F.struct("event_timestamp", "customer_id", *_PAYLOAD_TRAITS), position()).alias("first"),
             (F.max(F.when(is_view(), position())) > F.min(position())).alias("viewed"),
         )
-        .fillna(False, ["viewed"]),
+        .select("session_id", F.coalesce("viewed", F.lit(False)).alias("viewed"), "first.*")
+        .select("session_id", "viewed", F.unix_date(day_of("event_timestamp")).alias("start"), _arrival()),
         cutoff=F.max("start") - scored_days,
     )
     is_scored = F.col("start") > calendar["cutoff"]
@@ -68,11 +68,12 @@ def _fit(sessions: DataFrame) -> Column:
     return sum((F.coalesce(effect, F.lit(0.0)) for effect in looked_up), F.lit(model.intercept))
 
 
-def _traits() -> list[Column]:
-    """What is known when an event arrives, as category numbers."""
+def _arrival() -> Column:
+    """What is known when an event arrives, as a struct of category numbers."""
     traits = {name: lower_key(name) for name in _PAYLOAD_TRAITS} | {
         "signed_in": F.col("customer_id").isNotNull(),
         "quarter_of_day": F.floor(F.hour("event_timestamp") / 6),
-        "weekend": F.weekday("day") >= 5,
+        "weekend": F.weekday(day_of("event_timestamp")) >= 5,
     }
-    return [F.pmod(F.hash(value), F.lit(_BUCKETS_PER_TRAIT)).alias(name) for name, value in traits.items()]
+    buckets = (F.pmod(F.hash(value), F.lit(_BUCKETS_PER_TRAIT)).alias(name) for name, value in traits.items())
+    return F.struct(*buckets).alias("arrival")

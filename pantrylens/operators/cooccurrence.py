@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.operators.ranking import top_per_group
-from pantrylens.operators.sliced import count_of, spread, with_group_totals
+from pantrylens.operators.sliced import spread
 from pantrylens.sources.scratch import materialize
 
 _MIN_SHARED = 2
@@ -32,21 +32,22 @@ def top_partners(memberships: DataFrame, n: int, long_group: int = 1000) -> Data
     ``memberships`` has the columns ``group`` and ``item``. Ties go to the smaller partner.
     ``long_group`` is the size beyond which a group counts as long; it does not affect the result.
     """
-    sized = with_group_totals(memberships.distinct(), ["group"], "item", size=count_of())
-    sized = materialize(sized.where("size > 1"))
-    long_groups = sized.where(F.col("size") > long_group).select("group", "size").distinct()
+    memberships = materialize(memberships.distinct())
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    long_groups = materialize(sizes.where(F.col("size") > long_group))
     longest = [row["group"] for row in long_groups.orderBy(F.desc("size")).take(_MASK_BITS)]
 
-    pairs = _count_pairs(sized.where(~F.col("group").isin(longest)), long_group)
+    paired_out = memberships.where(~F.col("group").isin(longest)).join(long_groups, "group", "left")
+    pairs = _count_pairs(paired_out, blocks=F.coalesce(F.ceil(F.col("size") / long_group), F.lit(1)))
     if longest:
-        pairs = _add_long_groups(pairs, _masks(sized, longest), n)
+        pairs = _add_long_groups(pairs, _masks(memberships, longest), n)
     frequent = pairs.where(F.col("shared") >= _MIN_SHARED)
     return top_per_group(frequent, ["item"], [F.desc("shared"), "partner"], n, "rank")
 
 
-def _count_pairs(memberships: DataFrame, block_size: int) -> DataFrame:
+def _count_pairs(memberships: DataFrame, blocks: Column) -> DataFrame:
     """Count each pair in one direction, a block of partners per task, and then mirror the counts."""
-    keys, blocks = ["group", "block"], F.ceil(F.col("size") / block_size)
+    keys = ["group", "block"]
     lows = memberships.select("group", F.explode(F.sequence(F.lit(0), blocks - 1)), "item").toDF(*keys, "low")
     highs = memberships.select("group", F.pmod(F.xxhash64("item"), blocks), "item").toDF(*keys, "high")
     return (

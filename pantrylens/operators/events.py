@@ -61,7 +61,13 @@ def with_fields(activity: DataFrame, *fields: str) -> DataFrame:
 
 def recipe_views(activity: DataFrame) -> DataFrame:
     """The deliveries of recipe views, with their ``day`` and the payload's ``recipe_id``."""
-    return with_fields(activity, "event", "recipe_id").where(is_view())
+    return with_fields(_may_mention(activity, "recipe"), "event", "recipe_id").where(is_view())
+
+
+def worded_searches(activity: DataFrame, *fields: str) -> DataFrame:
+    """The deliveries of searches whose cleaned ``term`` is not empty, with further payload ``fields``."""
+    events = with_fields(_may_mention(activity, SEARCH), "event", "query", *fields)
+    return events.withColumn("term", search_term()).where("term != ''")
 
 
 def in_sessions(activity: DataFrame) -> DataFrame:
@@ -123,3 +129,9 @@ def recipe_links(activity: DataFrame) -> DataFrame:
         .groupBy(source.alias("source"), F.col("recipe_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
+
+
+def _may_mention(activity: DataFrame, word: str) -> DataFrame:
+    """Spare the parser the payloads that hold neither ``word`` nor an escape that could be hiding it."""
+    payload = F.col("event_details")
+    return activity.where(F.lower(payload).contains(word) | payload.contains("\\"))

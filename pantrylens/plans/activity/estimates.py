@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.times import day_of
-from pantrylens.operators.events import in_sessions, recipe_views, search_term, session_spans, with_fields
+from pantrylens.operators.events import in_sessions, recipe_views, session_spans, worded_searches
 from pantrylens.operators.preferences import recipe_tag_sets
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.sinks import Output, UpsertTable, output_folder
@@ -96,10 +96,8 @@ def approx_top_search_terms(spark: SparkSession, source: Source, *, min_share: f
     """
     margin = min_share / 10
     most_terms, tracked = math.ceil(1 / (min_share - 2 * margin)), math.ceil(4 / margin)
-    searches = with_fields(Tables(spark, source)["website_activity"], "event", "query")
     return (
-        searches.select(search_term().alias("term"))
-        .where("term != ''")
+        worded_searches(Tables(spark, source)["website_activity"])
         .withColumn("task_group", _task_group())
         .groupBy("task_group")
         .agg(F.count("*").alias("searches"), F.expr(f"approx_top_k_accumulate(term, {tracked}) as sketch"))

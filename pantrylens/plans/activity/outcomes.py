@@ -6,15 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.text import lower_key
-from pantrylens.operators.events import (
-    SAVE,
-    in_sessions,
-    is_named,
-    is_view,
-    position,
-    search_term,
-    with_fields,
-)
+from pantrylens.operators.events import SAVE, in_sessions, is_named, is_view, position, with_fields, worded_searches
 from pantrylens.operators.spelling import closest_spellings
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.scratch import materialize
@@ -66,10 +58,8 @@ def fruitless_searches(spark: SparkSession, source: Source, *, max_edits: int =
 
     ``suggestion`` is the closest term that does find recipes. Without one, the dish may be missing.
     """
-    events = with_fields(Tables(spark, source)["website_activity"], "event", "query", "results")
     terms = materialize(
-        events.withColumn("term", search_term())
-        .where("term != ''")
+        worded_searches(Tables(spark, source)["website_activity"], "results")
         .groupBy("term")
         .agg(
             F.count_distinct("event_id").alias("search_count"),

@@ -67,9 +67,10 @@ def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
         "customer_id", _trait("first_name", "last_name", *PLACE)
     )
     traits = materialize(by_email.union(by_name).where(F.forall("trait", lambda text: text != "")))
-    linked = with_group_totals(traits, ["trait"], "customer_id", first=Fold(F.min, "customer_id"))
+    holders = traits.groupBy("trait").agg(F.min("customer_id").alias("first"), F.count("*").alias("holders"))
+    linked = traits.join(materialize(holders.where("holders > 1")), "trait")
 
-    components = materialize(connected_components(linked.selectExpr("customer_id as a", "first as b")))
+    components = connected_components(linked.selectExpr("customer_id as a", "first as b"))
     groups = with_group_totals(components, ["component"], "node", smallest=Fold(F.min, "node"), size=count_of())
     return accounts.join(groups, F.col("customer_id") == F.col("node"), "left").selectExpr(
         "customer_id", "coalesce(smallest, customer_id) as group_id", "coalesce(size, 1) as group_size"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pantrylens.functions import geo, numbers, text, times
-from pantrylens.operators.events import is_view, with_fields
+from pantrylens.operators.events import is_view, recipe_views, with_fields
 from tests.support import frame, physical_plan, rows_of, settings
 
 
@@ -17,6 +17,11 @@ def mapped(spark, kind, values, function):
     return dict(zip(values, (row[0] for row in rows.select(function("value")).collect())))
 
 
+def events_of(spark, payloads):
+    schema = "sent string, event_details string, event_timestamp timestamp_ntz"
+    return frame(spark, schema, [(payload, payload, None) for payload in payloads])
+
+
 def test_keys_trim_plain_spaces_only(spark):
     expected = {" étang ": "ÉTANG", "gary\t": "GARY\t", "gary ": "GARY ", "straße": "STRASSE", None: None}
     assert mapped(spark, "string", expected, text.upper_key) == expected
@@ -99,8 +104,14 @@ def test_payload_fields_need_one_valid_json_object(spark):
         '{"recipe_id":"r1"},{}': None,
         '[{"recipe_id":"r1"}]': None,
     }
-    activity = frame(spark, "event_details string, event_timestamp timestamp_ntz", [(key, None) for key in expected])
-    assert dict(rows_of(with_fields(activity, "recipe_id").select("event_details", "recipe_id"))) == expected
+    parsed = with_fields(events_of(spark, expected), "recipe_id")
+    assert dict(rows_of(parsed.select("sent", "recipe_id"))) == expected
+
+
+def test_views_are_found_however_their_name_is_written(spark):
+    views = ['{"event":"VIEW\\nRECIPE"}', '{"event":"view_re\\u0063ipe"}', '{"event":"View\U0001f345Recipe"}']
+    others = ['{"event":"pageview"}', '{"event":"save_recipe"}', '{"previous":{"event":"view_recipe"}}', None]
+    assert [row.sent for row in recipe_views(events_of(spark, views + others)).collect()] == views
 
 
 def test_a_filter_on_a_field_does_not_parse_the_payload_again(spark, sample):

@@ -28,7 +28,9 @@ def solved_pagerank(links: list[tuple]) -> dict[str, float]:
     return dict(zip(nodes, visits / visits.sum()))
 
 
-def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
+@pytest.mark.parametrize("leftover_edges", [0, 500])
+def test_components_of_a_long_chain_a_star_and_small_pieces(spark, monkeypatch, leftover_edges):
+    monkeypatch.setattr(graphs, "_LEFTOVER_EDGES", leftover_edges)
     chain, star = list(range(3000)), list(range(-500, -1))
     pieces = [[10_000 + 3 * number + step for step in range(3)] for number in range(100)]
     edges = [*pairwise(chain), *((star[7], leaf) for leaf in star), (50_000, 50_000)]
