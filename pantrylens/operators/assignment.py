@@ -4,7 +4,8 @@ This is deferred acceptance (Gale and Shapley, 1962), with all proposals of a pa
 supplier keeps its best applicants; the others move on to the closest supplier that would still take
 them. Both sides prefer the shorter distance and then the smaller id, so the result is unique.
 
-The passes follow the longest chain of suppliers that fill up after one another, not the customer count.
+A town that fills many suppliers would take a pass for each of them. Its *crowd*, the customers who live
+there only, all rank the suppliers alike, so they are instead dealt out along that ranking by id.
 """
 
 from __future__ import annotations
@@ -12,34 +13,35 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.operators.places import PLACE
 from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.sliced import count_of, slice_count, sliced_window
 from pantrylens.operators.suppliers import CLOSEST_FIRST, closest_to_places
-from pantrylens.sources.scratch import materialize, materialize_measured
+from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _RESULT = ["customer_id", "supplier_id", "distance_miles"]
 
 
 def stable_assignment(
-    homes: DataFrame, points: DataFrame, sites: DataFrame, headroom: float, shortlist: int = 16
+    homes: DataFrame, points: DataFrame, sites: DataFrame, headroom: float, shortlist: int = 16, crowd_size: float = 8
 ) -> DataFrame:
     """Give each ``customer_id`` of ``homes`` a ``supplier_id`` and its ``distance_miles``.
 
     ``homes`` names the customers' places, ``points`` locates the places and ``sites`` the suppliers.
     A supplier takes ``headroom`` times the mean number of customers, rounded up.
 
-    Places start with a ``shortlist`` of their closest suppliers. When a customer runs through one,
-    it is lengthened for that customer's places, so its length affects the cost but not the result.
+    The other two parameters affect the cost but not the result. Places start with a ``shortlist`` of
+    their closest suppliers, which is lengthened where a customer runs through it. A town has a crowd
+    if its customers would fill more than ``crowd_size`` suppliers.
     """
     if headroom < 1:
         raise ValueError("headroom below 1 leaves some customers without a supplier")
     homes = materialize(homes.join(points, PLACE, "left_semi").select("customer_id", *PLACE).distinct())
-    points = materialize(points.join(homes.select(*PLACE).distinct(), PLACE, "left_semi"))
-    sites = materialize(sites)
+    towns = homes.groupBy(*PLACE).agg(F.count("*").alias("residents"))
+    points, sites = materialize(points.join(towns, PLACE, "left_semi")), materialize(sites)
     customer_count = homes.select("customer_id").distinct().count()
     supplier_count = sites.select("supplier_id").distinct().count()
     options = _options(points, sites, shortlist, supplier_count)
@@ -47,13 +49,13 @@ def stable_assignment(
         return homes.join(options, PLACE).select(*_RESULT)
 
     capacity = math.ceil(headroom * customer_count / supplier_count)
-    out_of_options = F.col("supplier_id").isNull()
-    accepted = ~out_of_options & (F.col("ahead") < capacity)
     homes = _with_id_bands(homes)
+    crowds = _crowds(homes, towns.where(F.col("residents") > crowd_size * capacity))
+    out_of_options = F.col("supplier_id").isNull()
     applications = _apply(homes, options)
     while True:
         queues, waiting = materialize_measured(
-            _queue_up(applications), rejected=F.count_if(~accepted), stuck=F.count_if(out_of_options)
+            _queue_up(applications, capacity), rejected=F.count_if("rejected"), stuck=F.count_if(out_of_options)
         )
         if not waiting["rejected"]:
             return queues.select(*_RESULT)
@@ -63,17 +65,22 @@ def stable_assignment(
             places = materialize(stuck.select(*PLACE).distinct())
             longer = _options(points.join(places, PLACE, "left_semi"), sites, shortlist, supplier_count)
             options = materialize(options.join(places, PLACE, "left_anti").unionByName(longer))
-        rejected = homes.join(queues.where(~accepted), "customer_id", "left_semi")
-        moved = _apply(rejected, options, last_seats=queues.where(F.col("ahead") == capacity - 1))
-        applications = queues.where(accepted).drop("ahead").unionByName(moved)
+
+        individuals = queues if crowds is None else queues.join(crowds, "customer_id", "left_anti")
+        rejected = homes.join(individuals.where("rejected"), "customer_id", "left_semi")
+        moved = _apply(rejected, options, last_seats=queues.where("has_last_seat"))
+        applications = moved.union(individuals.where("not rejected").select(*moved.columns))
+        if crowds is not None:
+            applications = applications.union(_deal(crowds, options, queues, capacity))
 
 
 def _options(points: DataFrame, sites: DataFrame, shortlist: int, supplier_count: int) -> DataFrame:
-    """Each place's closest suppliers. Where there are more, a copy of the last marks the ``list_end``."""
+    """Each place's closest suppliers in ``turn``. Where there are more, a copy of the last marks the ``list_end``."""
     closest = closest_to_places(points, sites, min(shortlist, max(supplier_count, 1)))
     is_cut_off = (F.col("supplier_rank") == shortlist) & F.lit(shortlist < supplier_count)
     list_end = F.explode(F.when(is_cut_off, F.lit([False, True])).otherwise(F.lit([False])))
-    return closest.select(*PLACE, *CLOSEST_FIRST, list_end.alias("list_end"))
+    marked = closest.withColumn("list_end", list_end)
+    return marked.selectExpr(*PLACE, *CLOSEST_FIRST, "list_end", "supplier_rank + int(list_end) as turn")
 
 
 def _with_id_bands(homes: DataFrame) -> DataFrame:
@@ -86,26 +93,66 @@ def _with_id_bands(homes: DataFrame) -> DataFrame:
 
 
 def _apply(homes: DataFrame, options: DataFrame, last_seats: DataFrame | None = None) -> DataFrame:
-    """Send each customer to the closest supplier that has room or prefers them to its last customer.
-
-    The supplier is null for those who reach the end of a list first, since a closer one may lie beyond it.
-    """
+    """Send each customer to the closest supplier that has room or prefers them to its last customer."""
     choices = homes.join(options, PLACE)
     if last_seats is not None:
         claim = F.struct("distance_miles", "customer_id")
         choices = choices.join(last_seats.select("supplier_id", claim.alias("last")), "supplier_id", "left")
         choices = choices.where(F.col("list_end") | F.col("last").isNull() | (claim < F.col("last")))
-    best = top_per_group(choices, ["customer_id"], [*CLOSEST_FIRST, "list_end"])
-    return best.selectExpr("customer_id", "id_band", "if(list_end, null, supplier_id) as supplier_id", "distance_miles")
-
-
-def _queue_up(applications: DataFrame) -> DataFrame:
-    """Count for each applicant the number ``ahead`` of them at their supplier."""
-    queued = sliced_window(
-        applications,
-        ["supplier_id"],
-        F.struct("distance_miles", "id_band"),
-        ["customer_id"],
-        before={"ahead": count_of()},
+    return _as_applications(top_per_group(choices, ["customer_id"], [*CLOSEST_FIRST, "list_end"]))
+
+
+def _as_applications(chosen: DataFrame) -> DataFrame:
+    """The supplier is null for those who reach the end of a list, since a closer one may lie beyond it."""
+    supplier = "if(list_end, null, supplier_id) as supplier_id"
+    return chosen.selectExpr("customer_id", "id_band", supplier, "distance_miles", "turn")
+
+
+def _queue_up(applications: DataFrame, capacity: int) -> DataFrame:
+    """Tell each applicant whether they are ``rejected``, and whether they have their supplier's last seat."""
+    slices = F.struct("distance_miles", "id_band")
+    queued = sliced_window(applications, ["supplier_id"], slices, ["customer_id"], before={"ahead": count_of()})
+    seat = F.coalesce("ahead", F.lit(0)) + 1
+    outcome = {"rejected": F.col("supplier_id").isNull() | (seat > capacity), "has_last_seat": seat == capacity}
+    return queued.withColumns(outcome).drop("ahead")
+
+
+def _crowds(homes: DataFrame, large_towns: DataFrame) -> DataFrame | None:
+    """The customers who live in one large town only, each with the number of ``seniors`` there: smaller ids."""
+    large_towns, count = materialize_counted(large_towns)
+    if not count:
+        return None
+    with_several_homes = homes.groupBy("customer_id").count().where("count > 1")
+    members = homes.join(large_towns, PLACE, "left_semi").join(with_several_homes, "customer_id", "left_anti")
+    ranked = sliced_window(members, PLACE, F.col("id_band"), ["customer_id"], before={"seniors": count_of()})
+    return materialize(ranked.fillna(0, ["seniors"]))
+
+
+def _deal(crowds: DataFrame, options: DataFrame, queues: DataFrame, capacity: int) -> DataFrame:
+    """Send each member of a crowd to the first supplier at which their seniors may leave them a seat.
+
+    A supplier has room for at most its capacity less the applicants who live closer. And once a member
+    has had to pass a supplier, so must all with larger ids, whatever room there seems to be.
+    """
+    rivals = queues.groupBy("supplier_id", F.col("distance_miles").alias("rival_miles")).count()
+    closer_rivals = F.expr("sum(if(rival_miles < distance_miles, count, 0))")
+    passed = (
+        crowds.join(queues, "customer_id")
+        .groupBy(*PLACE, F.expr("if(rejected and supplier_id is not null, turn, turn - 1) as turn"))
+        .agg(F.min("seniors").alias("first_to_pass"))
+    )
+    in_turn = Window.partitionBy(*PLACE).orderBy("turn")
+    from_the_last = Window.partitionBy(*PLACE).orderBy(F.desc("turn"))
+    unusable_seats = F.greatest(F.max(F.col("seats") - F.col("first_to_pass")).over(in_turn), F.lit(0))
+    shares = materialize(
+        options.join(crowds.select(*PLACE).distinct(), PLACE)
+        .join(rivals, "supplier_id", "left")
+        .groupBy(*options.columns)
+        .agg(F.greatest(capacity - closer_rivals, F.lit(0)).alias("room"))
+        .join(passed, [*PLACE, "turn"], "left")
+        .withColumn("first_to_pass", F.min("first_to_pass").over(from_the_last))
+        .withColumn("seats", F.sum("room").over(in_turn))
+        .withColumn("end", F.col("seats") - unusable_seats)
+        .withColumn("start", F.lag("end", default=0).over(in_turn))
     )
-    return queued.fillna(0, ["ahead"])
+    return _as_applications(crowds.join(shares, PLACE).where("seniors >= start and (seniors < end or list_end)"))

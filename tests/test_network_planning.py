@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from pantrylens.operators.assignment import stable_assignment
+from pantrylens.operators import assignment
 from pantrylens.operators.places import customer_places, place_points
 from pantrylens.operators.suppliers import supplier_points
 from pantrylens.plans.delivery.nearest import capacity_assignment
@@ -48,15 +49,28 @@ def test_capacity_assignment_is_the_stable_one(spark, sample):
     assert_same_rows(capacity_assignment(spark, sample), closest_pairs_first(sample, 2))
 
 
-@pytest.mark.parametrize(("headroom", "shortlist"), [(2, 16), (1, 1)])
-def test_assignment_with_ties_does_not_depend_on_the_shortlist(spark, awkward, headroom, shortlist):
+@pytest.mark.parametrize(("headroom", "shortlist", "crowd_size"), [(2, 16, 8), (1, 1, 8), (1, 2, 0)])
+def test_assignment_with_ties_does_not_depend_on_the_tuning(spark, awkward, headroom, shortlist, crowd_size):
     tables = Tables(spark, awkward)
     homes, cities = customer_places(tables["customer_address"]), tables["us_cities"]
     sites = supplier_points(tables["supplier_info"], cities)
-    assigned = stable_assignment(homes, place_points(cities), sites, headroom, shortlist)
+    assigned = assignment.stable_assignment(homes, place_points(cities), sites, headroom, shortlist, crowd_size)
     assert_same_rows(assigned, closest_pairs_first(awkward, headroom))
 
 
+def test_a_town_that_fills_thirty_suppliers_takes_few_passes(spark, tmp_path):
+    homes = [(customer, 0) for customer in range(0, 600, 2)] + [(customer, customer % 80) for customer in range(150)]
+    source = write_source(
+        tmp_path,
+        us_cities=[(f"Town {town}", "AA", f"POINT({town} 0)") for town in range(80)],
+        supplier_info=[(town, None, f"Town {town}", "AA") for town in range(1, 80)],
+        customer_address=[(number, customer, f"Town {town}", "AA") for number, (customer, town) in enumerate(homes)],
+    )
+    with patch.object(assignment, "_queue_up", wraps=assignment._queue_up) as passes:
+        assert_same_rows(capacity_assignment(spark, source), closest_pairs_first(source, 2))
+    assert passes.call_count <= 10
+
+
 @pytest.mark.parametrize(
     ("source", "radius", "sites", "picks"),
     [("sample", 50, 10, 10), ("awkward", 6, 4, 4), ("awkward", 50, 10, 1)],
