@@ -24,6 +24,9 @@ from pantrylens.sources.scratch import materialize, materialize_counted, materia
 
 _RESULT = ["customer_id", "supplier_id", "distance_miles"]
 
+# Finer bands would need a quantile summary too large to merge in one task.
+_MOST_ID_BANDS = 1024
+
 
 def stable_assignment(
     homes: DataFrame, points: DataFrame, sites: DataFrame, headroom: float, shortlist: int = 16, crowd_size: float = 8
@@ -85,7 +88,7 @@ def _options(points: DataFrame, sites: DataFrame, shortlist: int, supplier_count
 
 def _with_id_bands(homes: DataFrame) -> DataFrame:
     """Cut the customer ids into even ranges, by which a whole town in one queue is sliced."""
-    bands = slice_count(homes)
+    bands = min(slice_count(homes), _MOST_ID_BANDS)
     cutter = QuantileDiscretizer(
         inputCol="customer_id", outputCol="id_band", numBuckets=bands, relativeError=0.5 / bands
     )

@@ -1,7 +1,8 @@
 """Customers who live at exactly the same points, counted as one weighted row.
 
 Whether a site is in reach of a customer depends on their points alone. Spatial joins therefore run
-on cohorts, and a town with a third of all customers costs no more than any other.
+on cohorts, and a town with a third of all customers costs no more than any other. However many
+addresses a customer has, their set of points is no larger than the place lookup.
 """
 
 from __future__ import annotations

@@ -72,5 +72,6 @@ def fruitless_searches(spark: SparkSession, source: Source, *, max_edits: int =
 
 
 def _wilson_floor(rate: Column, trials: Column) -> Column:
+    """The interval's lower end, in a form without subtraction, so that a rate of 0 gives exactly 0."""
     pull = _Z**2 / trials
-    return (rate + pull / 2 - F.sqrt(pull * (rate * (1 - rate) + pull / 4))) / (1 + pull)
+    return rate * rate / (rate + pull / 2 + F.sqrt(pull * (rate * (1 - rate) + pull / 4)))

@@ -9,5 +9,6 @@ WITH counted AS (
     GROUP BY recipe_id
 )
 SELECT recipe_id, n AS viewing_sessions, hits AS saving_sessions, hits / n AS save_rate,
-    (hits + 1.96 ^ 2 / 2 - 1.96 * sqrt(hits * (n - hits) / n + 1.96 ^ 2 / 4)) / (n + 1.96 ^ 2) AS rate_floor
+    if(hits = 0, 0, (hits + 1.96 ^ 2 / 2 - 1.96 * sqrt(hits * (n - hits) / n + 1.96 ^ 2 / 4)) / (n + 1.96 ^ 2))
+        AS rate_floor
 FROM counted

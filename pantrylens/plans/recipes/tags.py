@@ -59,7 +59,10 @@ def tag_supply_and_demand(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def tag_affinity_pairs(spark: SparkSession, source: Source, *, min_customers: int = 3) -> DataFrame:
-    """Find the pairs of preferences that customers choose together, with their lift over chance."""
+    """Find the pairs of preferences that customers choose together, with their lift over chance.
+
+    Pairs are counted once per distinct tag set, and no set is larger than the list of tags on offer.
+    """
     tastes, customers = _distinct_tastes(Tables(spark, source))
     singles = grow(empty_subsets(tastes))
     common = subset_weights(singles, min_customers)

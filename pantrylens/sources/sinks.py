@@ -97,10 +97,11 @@ class UpsertTable:
         batches = self._live_batches()
         stored = self._scan(batches)
         rows = changes.withColumn("_version", F.lit(version)).to(stored.schema)
+        kind = "changes"
         if self._keys and len(batches) >= self._snapshot_every:
-            write_atomically(self._newest(rows.union(stored)), self._folder, f"{version:010d}-snapshot")
-        else:
-            write_atomically(rows, self._folder, f"{version:010d}-changes")
+            rows, kind = self._newest(rows.union(stored)), "snapshot"
+        described = rows.withMetadata("_version", {"keys": self._keys})
+        write_atomically(described, self._folder, f"{version:010d}-{kind}")
 
     def _live_batches(self, before: int | None = None) -> list[_Batch]:
         """The newest snapshot and the batches after it."""
@@ -120,3 +121,14 @@ class UpsertTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def read_current(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
+    """The current rows of the :class:`UpsertTable` at ``path``. Safe to call while its job is writing."""
+    folder = Folder(spark, path)
+    batches = list(filter(_BATCH_NAME.fullmatch, folder.names()))
+    if not batches:
+        raise FileNotFoundError(f"{folder.path} holds no batch yet")
+    newest = spark.read.parquet((folder / batches[-1]).path)
+    keys = newest.schema["_version"].metadata["keys"]
+    return UpsertTable(folder, newest.drop("_version").schema.toDDL(), keys).read()

@@ -148,7 +148,8 @@ def stream_abandoned_searches(
     """Keep the searches that no recipe view follows in time. A view that arrives late still answers one.
 
     Time is cut into slots as long as the patience. Whether a search is answered then depends on two
-    timestamps only: the session's last view in the same slot, and its first view in the next.
+    timestamps only: the session's last view in the same slot, and its first view in the next. The
+    stored table holds every search with the flag ``answered``; the unanswered ones are returned.
     """
     folder, key = output_folder(spark, output, "abandoned-searches"), ["slot", "session_id"]
     searches = UpsertTable(folder / "table", _SEARCHES, [*key, "event_id"])

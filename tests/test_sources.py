@@ -9,7 +9,7 @@ from pantrylens import plain_sql
 from pantrylens.plans.activity.daily import daily_unique_sessions
 from pantrylens.sources.folders import Folder
 from pantrylens.sources.scratch import Scratch, materialize_counted, shared_root
-from pantrylens.sources.sinks import UpsertTable, write_atomically
+from pantrylens.sources.sinks import UpsertTable, read_current, write_atomically
 from pantrylens.streaming.events import stream_daily_activity
 from tests.support import assert_matches_sql, assert_same_rows, frame, settings
 
@@ -58,9 +58,17 @@ def test_upserts_keep_the_newest_row_through_snapshots_and_replays(spark, tmp_pa
         table.commit(frame(spark, SCHEMA, [("replayed", version)]), version)
         states.append(states[-1] | dict.fromkeys(keys, version))
         assert_same_rows(table.read(), states[-1].items())
+        assert_same_rows(read_current(spark, tmp_path), states[-1].items())
         assert_same_rows(table.read(before=version), states[-2].items())
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         wanted = frame(spark, "key string", [(None,), ("a",), ("a",), ("absent",)])
         assert_same_rows(table.read(matching=wanted), [(None, 3), ("a", 1)])
+
+
+def test_a_table_without_keys_appends_each_batch_once(spark, tmp_path):
+    table = UpsertTable(Folder(spark, tmp_path), SCHEMA, snapshot_every=1)
+    for version in (0, 1, 1):
+        table.commit(frame(spark, SCHEMA, [("a", 1)]), version)
+    assert_same_rows(read_current(spark, tmp_path), [("a", 1)] * 2)

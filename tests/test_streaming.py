@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from pantrylens import plain_sql
 from pantrylens.session import RECOMMENDED_SETTINGS
-from pantrylens.sources.sinks import UpsertTable
+from pantrylens.sources.sinks import UpsertTable, read_current
 from pantrylens.sources.tables import COLUMNS
 from pantrylens.streaming import customers, events
 from pantrylens.streaming.runner import Pace
@@ -41,7 +43,8 @@ class Inbox:
 
     def deliver(self, *thirds: int) -> None:
         for third in thirds:
-            pq.write_table(self._rows[third::3], self._arrivals / f"{third}.parquet")
+            pq.write_table(self._rows[third::3], self._arrivals / "_incomplete")
+            (self._arrivals / "_incomplete").rename(self._arrivals / f"{third}.parquet")
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
@@ -81,3 +84,22 @@ def test_a_stream_on_rocksdb_that_stops_before_a_write_loses_nothing(spark, awkw
         events.stream_session_summary(spark, inbox.source, **options)
         idle_run = events.stream_session_summary(spark, inbox.source, **options)
     assert_matches_sql(idle_run, awkward, plain_sql.statement("stream_session_summary"))
+
+
+def test_a_running_stream_picks_up_new_files_and_its_table_can_be_read_meanwhile(spark, awkward, tmp_path):
+    inbox, table = Inbox(awkward, "website_activity", tmp_path / "in"), tmp_path / "out" / "table"
+    options = {"output": tmp_path / "out", "pace": Pace(interval="1 second")}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(events.stream_daily_activity, spark, inbox.source, **options)
+        try:
+            for third in range(3):
+                inbox.deliver(third)
+                deadline = time.monotonic() + 120
+                while len(list(table.glob("*-changes"))) <= third:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+            assert_matches_sql(read_current(spark, table), awkward, plain_sql.statement("stream_daily_activity"))
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
