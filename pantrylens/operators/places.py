@@ -82,7 +82,7 @@ def known_points(cities: DataFrame) -> DataFrame:
 def place_names(cities: DataFrame) -> DataFrame:
     """Each place once, with its number of ``spellings``: the ways in which the lookup pads it."""
     spellings = cities.select(*_spelling()).dropna().distinct()
-    return spellings.groupBy(*_place("city_name", "state_abbr")).agg(F.count("*").alias("spellings"))
+    return materialize(spellings.groupBy(*_place("city_name", "state_abbr")).agg(F.count("*").alias("spellings")))
 
 
 def geocode(located: DataFrame, cities: DataFrame) -> DataFrame:

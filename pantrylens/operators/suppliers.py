@@ -69,12 +69,12 @@ def nearest_with_ties(addresses: DataFrame, suppliers: DataFrame, cities: DataFr
     so a customer without any measurable distance keeps all suppliers.
     """
     offers = materialize(_tied_offers(suppliers, cities))
-    shortest = F.min("distance_miles").alias("distance_miles")
-    located = customer_places(addresses).join(offers.groupBy(*PLACE).agg(shortest), PLACE)
+    located = customer_places(addresses).join(offers.select(*PLACE, "distance_miles").distinct(), PLACE)
 
     # One struct as the join key lets null distances match, and lets Spark split a hot customer.
     standing = F.struct("customer_id", "distance_miles")
-    best = located.groupBy("customer_id").agg(shortest).select(standing.alias("best"))
+    shortest = located.groupBy("customer_id").agg(F.min("distance_miles").alias("distance_miles"))
+    best = shortest.select(standing.alias("best"))
     winners = located.join(best, standing == F.col("best"), "left_semi").drop("distance_miles")
     return winners.join(offers, PLACE).drop(*PLACE)
 

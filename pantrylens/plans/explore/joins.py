@@ -46,7 +46,7 @@ def addresses_in_supplier_towns(spark: SparkSession, source: Source) -> DataFram
     """Keep the addresses in a town with suppliers, however either was typed, and count those suppliers."""
     tables = Tables(spark, source)
     towns = supplier_places(tables["supplier_info"]).groupBy(*PLACE).agg(F.count("*").alias("supplier_count"))
-    return address_places(tables["customer_address"]).join(towns, PLACE)
+    return address_places(tables["customer_address"]).join(materialize(towns), PLACE)
 
 
 def scored_supplier_pairs(spark: SparkSession, source: Source, *, miles: float = 100) -> DataFrame:
