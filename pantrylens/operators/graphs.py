@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, small_table
+from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 _POINTER_JUMPS = 2
 
-# The last edges that contraction leaves are not worth several more passes of a whole cluster.
-_LEFTOVER_EDGES = 2000
-
 # PageRank chains some steps per written table, which saves shuffling the links again. Spark cannot split
 # a hot key inside such a chain, so a graph in which one node has very many links goes step by step.
 _STEPS_PER_PASS = 6
@@ -29,20 +26,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes a logarithmic number of passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
     Nodes that link only to themselves are left out.
     """
-    edges = materialize(_undirected(edges))
+    edges, remaining = materialize_counted(_undirected(edges))
     merges: list[DataFrame] = []
-    while True:
-        merged = materialize(_merge_into_neighbours(edges, seed=len(merges)))
-        merges.append(merged)
+    while remaining:
+        merges.append(_merge_into_neighbours(edges, seed=len(merges)))
+        earlier = edges
         for end in ("a", "b"):
-            edges = edges.join(merged.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
+            edges = edges.join(merges[-1].toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
         edges, remaining = materialize_counted(_undirected(edges))
-        if remaining <= _LEFTOVER_EDGES:
-            break
+        release(earlier)
 
-    labels = _merge_leftovers(edges)
-    for earlier in reversed(merges):
-        labels = materialize(_follow(earlier, labels))
+    labels = merges.pop() if merges else edges
+    for merged in reversed(merges):
+        later, labels = labels, materialize(_follow(merged, labels))
+        release(merged, later)
     return labels.toDF("node", "component")
 
 
@@ -53,28 +50,18 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     first = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a"))
-    merged = materialize(
+    merged = nearest = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("into"))
         .groupBy("node")
         .agg(F.min_by("into", F.xxhash64("into", F.lit(seed))).alias("into"))
     )
     for _ in range(_POINTER_JUMPS):
         merged = _follow(merged, merged)
+    merged = materialize(merged)
+    release(nearest)
     return merged
 
 
-def _merge_leftovers(edges: DataFrame) -> DataFrame:
-    """Merge the ends of a counted, small number of edges, always the smaller group into the larger."""
-    group_of: dict[int, list[int]] = {}
-    for ends in edges.collect():
-        smaller, larger = sorted((group_of.setdefault(node, [node]) for node in ends), key=len)
-        if smaller is not larger:
-            larger += smaller
-            group_of.update(dict.fromkeys(smaller, larger))
-    merged = ((node, group[0]) for node, group in group_of.items())
-    return small_table(edges.sparkSession, merged, "node bigint, into bigint")
-
-
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     """Chain two mappings of ``node`` to ``into``."""
     chained = first.join(then.toDF("into", "onward"), "into", "left")

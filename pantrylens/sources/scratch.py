@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,10 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
 
@@ -65,9 +70,22 @@ class Scratch(Folder):
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+_FOLDERS: WeakKeyDictionary[DataFrame, Scratch] = WeakKeyDictionary()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into an intermediate table that lasts as long as the application."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute ``rows`` into an intermediate table that lasts until it is released or the application ends."""
+    folder = Scratch(rows.sparkSession)
+    table = folder.keep(rows)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of materialized tables that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
