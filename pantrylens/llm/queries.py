@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.llm import exact_dedup, licenses, mixing, packing, search, secrets
+from pantrylens.llm import exact_dedup, jaccard, licenses, mixing, packing, quality, search, secrets, toxicity, warc
 from pantrylens.llm.corpus import read_table, word_count
 from pantrylens.llm.license_templates import BASE_PHRASES
-from pantrylens.sources.scratch import materialize
+from pantrylens.sources.scratch import Scratch, materialize
 
 # The sources, in order, take these weights in turn and share 1.5 times the corpus; none is used more than twice.
 MIX_WEIGHTS = (3, 1, 2)
@@ -26,6 +26,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_k(rows.where(F.col("id") % 20 == 0), rows, k=20).withColumnRenamed("id", "vec_id")
 
 
+def held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of all documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, folder, "labels").where(~held_out())
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected quality grade, its chance of a grade of at least 1, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_quality(docs, training_labels(spark, folder))
+    return quality.score_quality(docs, model).withColumn("held_out", held_out())
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place the words of all documents into training sequences of 512 to 8,192 slots."""
     return packing.pack(read_table(spark, folder, "documents").select("doc_id", word_count().alias("size")))
@@ -64,6 +81,27 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component and number of links, where sets of 4-word shingles link from a similarity of 0.85."""
+    return jaccard.jaccard_join(read_table(spark, folder, "documents"), width=4, threshold=0.85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether that is at least one half."""
+    docs = read_table(spark, folder, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, folder)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back, and report each page's record and its full payload."""
+    archives = Scratch(spark).path
+    warc.write_pages(read_table(spark, folder, "pages"), archives)
+    content = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    return warc.read_pages(spark, archives, content).select("page_id", *content, "record_type", "refers_to")
+
+
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, where it names the MIT, Apache or GPL license, all labels found, and its best similarity."""
     base = F.filter("spans", lambda span: span["template"].isin(*(phrase.name for phrase in BASE_PHRASES)))
