@@ -32,7 +32,7 @@ _PRIOR_WORDS = 10
 _PRIOR_BYTES = 60
 
 # Features are scaled by their typical share plus this much, which keeps the weights of rare ones small.
-_SHARE_FLOOR = 0.005
+_SHARE_FLOOR = 0.05
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, ratings: DataFrame, grade: str = "quality", max_rows: int = 5000, ridge: float = 1.0
+    docs: DataFrame, ratings: DataFrame, grade: str = "quality", max_rows: int = 5000, ridge: float = 0.02
 ) -> QualityModel:
     """Learn from the numeric column ``grade`` of ``ratings``, on at most ``max_rows`` of the rated documents.
 
