@@ -5,19 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-import sys
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
-
 from pantrylens.catalog import jobs, summary
 from pantrylens.plans.operations.refresh import refresh_daily_activity
 from pantrylens.session import build_session
-from pantrylens.sources import SchemaError, Tables
+from pantrylens.sources import SchemaError
 from pantrylens.sources.folders import Folder
 from pantrylens.sources.sinks import write_atomically
-from pantrylens.sources.tables import COLUMNS, schema_of
+from pantrylens.sources.tables import COLUMNS
 from pantrylens.streaming.runner import Pace
 
 
@@ -42,7 +39,15 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--input", required=True, help="the folder with the source tables, as <name>.parquet")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="the folder with the source tables, as <name>.parquet")
+    source.add_argument(
+        "--tables",
+        nargs="*",
+        type=_named_table,
+        metavar="[SOURCE=]TABLE",
+        help="catalog tables, such as sales.orders or lineitem=sales.lines; others are in the current namespace",
+    )
     run.add_argument("--output", help="the folder to write to; without it, the first rows are printed")
     run.add_argument(
         "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a parameter of the job"
@@ -65,6 +70,15 @@ def _parameter(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _named_table(text: str) -> tuple[str, str]:
+    """Read ``SOURCE=TABLE``, or a ``TABLE`` whose last part is the name of the source that it stands for."""
+    name, _, table = text.rpartition("=")
+    name = name or table.rpartition(".")[2].strip("`").lower()
+    if name not in COLUMNS:
+        raise argparse.ArgumentTypeError(f"{name} is none of the sources {', '.join(COLUMNS)}")
+    return name, table
+
+
 def _list(options: argparse.Namespace) -> None:
     width = max(map(len, jobs()))
     for name, job in jobs().items():
@@ -83,25 +97,16 @@ def _run(options: argparse.Namespace) -> None:
         raise argparse.ArgumentError(None, f"{options.job} takes {accepted or 'no parameters'}, not {unknown}")
 
     spark = build_session()
-    _warn_of_faulty_tables(spark, options.input)
-    result = job(spark, options.input, **parameters)
+    source = options.input or {name: name for name in COLUMNS} | dict(options.tables)
+    result = job(spark, source, **parameters)
     if options.output and not writes_itself:
         write_atomically(result, Folder(spark, options.output), options.job)
     else:
         result.show(truncate=40)
 
 
-def _warn_of_faulty_tables(spark: SparkSession, folder: str) -> None:
-    """Jobs read by the declared schemas, under which a missing column would pass as a column of nulls."""
-    entries = Folder(spark, folder).names()
-    present = {name: columns for name, columns in COLUMNS.items() if f"{name}.parquet" in entries}
-    for problem in Tables(spark, folder).problems(present):
-        print(f"warning: {problem}", file=sys.stderr)
-
-
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     inbox = Folder(spark, options.loads)
-    reader = spark.read.schema(schema_of("website_activity"))
-    loads = {name: reader.parquet((inbox / name).path) for name in inbox.names()}
+    loads = {name: spark.read.parquet((inbox / name).path) for name in inbox.names()}
     refresh_daily_activity(spark, loads, output=options.output).orderBy("day", ascending=False).show()

@@ -26,12 +26,6 @@ REPORTS = {
     "report_urgent_top_parts": report_urgent_top_parts,
 }
 
-_UNUSED_BY_REPORTS = {("recipe", "recipe_id"), ("website_activity", "customer_id")}
-NEEDED_COLUMNS = {
-    table: [column for column in columns if (table, column) not in _UNUSED_BY_REPORTS]
-    for table, columns in COLUMNS.items()
-}
-
 
 def publish_reports(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
     """Write each of the five reports as the table ``<output>/<report>``, and return their row counts.
@@ -40,7 +34,7 @@ def publish_reports(spark: SparkSession, source: Source, *, output: Output = Non
     only once it is complete, and a further run with the same ``output`` computes just the missing ones.
     An output folder is thus one edition: give each new state of the sources a new one.
     """
-    Tables(spark, source).require(NEEDED_COLUMNS)
+    Tables(spark, source).require(COLUMNS)
     edition = output_folder(spark, output, "reports")
 
     def publish(name: str) -> None:

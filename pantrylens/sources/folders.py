@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,21 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def stamp(self) -> tuple[int, int]:
+        """The time of the last change, and the length, of what lies at this path."""
+        status = self._files.getFileStatus(self._location)
+        return status.getModificationTime(), status.getLen()
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        with closing(self._files.open(self._location)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file at this path, which must be free."""
+        with closing(self._files.create(self._location, False)) as file:
+            file.write(text.encode())
+
     def rename(self, target: Folder) -> None:
         """Give the folder a new path, which must be free."""
         if target.exists() or not self._files.rename(self._location, target._location):

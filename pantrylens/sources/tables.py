@@ -6,7 +6,12 @@ import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pantrylens.functions.numbers import whole_number
+from pantrylens.sources.folders import Folder
 
 COLUMNS: dict[str, dict[str, str]] = {
     "customer_data": {
@@ -53,6 +58,22 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+# These link events to customers and recipes. The five reports do without them.
+OPTIONAL_COLUMNS = {("recipe", "recipe_id"), ("website_activity", "customer_id")}
+
+# The stored types that are cast to each declared type on reading.
+_INTEGERS = {"tinyint", "smallint", "int", "bigint"}
+_NUMBERS = _INTEGERS | {"decimal", "float", "double", "string"}
+_CAST_FROM = {
+    "bigint": _NUMBERS,
+    "double": _NUMBERS,
+    "string": _INTEGERS | {"variant"},
+    "timestamp_ntz": {"date", "timestamp", "string"},
+}
+
+# Inferring a schema takes a Spark job, so it is remembered by path for as long as the path's stamp stays.
+_STORED_SCHEMAS: dict[str, tuple[tuple[int, int], StructType]] = {}
+
 Source = str | os.PathLike | Mapping[str, DataFrame | str]
 
 
@@ -72,55 +93,87 @@ class Tables:
         self._source = source
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The table's declared columns. Declaring them saves Spark a job to infer the schema."""
-        if isinstance(self._source, Mapping):
-            table = self.as_stored(name)
-            return table.select(*(column for column in COLUMNS[name] if column in table.columns))
-        return self._spark.read.schema(schema_of(name)).parquet(self._path(name))
+        """The table's declared columns, cast to their declared types; a value that does not fit becomes null.
+
+        Raises :class:`SchemaError` if the table or a column is missing, or if a column's type cannot be cast.
+        """
+        return _as_declared(name, self.as_stored(name))
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with the columns and types that it really has."""
-        if isinstance(self._source, Mapping):
+        try:
+            if not isinstance(self._source, Mapping):
+                return _read_parquet(Folder(self._spark, self.path(name)))
             table = self._source[name]
             return self._spark.table(table) if isinstance(table, str) else table
-        return self._spark.read.parquet(self._path(name))
+        except (AnalysisException, FileNotFoundError, KeyError) as error:
+            raise SchemaError(f"{name} cannot be read ({error})") from error
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream with its declared schema: files added to its folder are new rows."""
+        """The table as a stream: files added to its folder are new rows. An empty folder has the declared types."""
         reader = self._spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if isinstance(self._source, Mapping):
             table = self._source[name]
-            return reader.table(table) if isinstance(table, str) else table
+            return _as_declared(name, reader.table(table) if isinstance(table, str) else table)
+        has_files = Folder(self._spark, self.path(name)).names()
+        reader = reader.schema(self.as_stored(name).schema if has_files else schema_of(name))
         # The file source refuses the path of a single file, but takes a pattern that matches one.
-        return reader.schema(schema_of(name)).parquet(self._path("{" + name + "}"))
+        return _as_declared(name, reader.parquet(self.path("{" + name + "}")))
 
-    def require(self, needed: Mapping[str, Iterable[str]]) -> None:
-        """Raise a :class:`SchemaError` that lists all :meth:`problems`, if there are any."""
-        if problems := self.problems(needed):
-            raise SchemaError("; ".join(problems))
-
-    def problems(self, needed: Mapping[str, Iterable[str]]) -> list[str]:
-        """Describe each needed table that cannot be read, and each column that is absent or of another type."""
+    def require(self, names: Iterable[str]) -> None:
+        """Raise one :class:`SchemaError` that names all faults of these tables, if there are any."""
         problems = []
-        for name, columns in needed.items():
+        for name in names:
             try:
-                stored = dict(self.as_stored(name).dtypes)
-            except (AnalysisException, KeyError) as error:
-                problems.append(f"{name} cannot be read ({error})")
-                continue
-            problems += [
-                f"{name}.{column} is {stored.get(column, 'missing')}, expected {COLUMNS[name][column]}"
-                for column in columns
-                if stored.get(column) != COLUMNS[name][column]
-            ]
-        return problems
-
-    def _path(self, name: str) -> str:
+                self[name]
+            except SchemaError as error:
+                problems.append(str(error))
+        if problems:
+            raise SchemaError("; ".join(problems))
+
+    def path(self, name: str) -> str:
+        """Where the table lies in a source folder."""
         return f"{os.fspath(self._source).rstrip('/')}/{name}.parquet"
 
 
 def schema_of(name: str) -> str:
     """The declared schema of a source table, as DDL text."""
     return ", ".join(f"{column} {kind}" for column, kind in COLUMNS[name].items())
+
+
+def _read_parquet(table: Folder) -> DataFrame:
+    if not table.exists():
+        raise FileNotFoundError(f"{table.path} does not exist")
+    stamp = table.stamp()
+    known_stamp, schema = _STORED_SCHEMAS.get(table.path, (None, None))
+    if stamp == known_stamp:
+        return table.spark.read.schema(schema).parquet(table.path)
+    rows = table.spark.read.parquet(table.path)
+    _STORED_SCHEMAS[table.path] = stamp, rows.schema
+    return rows
+
+
+def _as_declared(name: str, table: DataFrame) -> DataFrame:
+    stored = {column.lower(): kind for column, kind in table.dtypes}
+    columns, problems = [], []
+    for column, declared in COLUMNS[name].items():
+        kind = stored.get(column, "missing")
+        if kind == declared:
+            columns.append(column)
+        elif kind.partition("(")[0] in _CAST_FROM.get(declared, ()):
+            columns.append(_cast(F.col(column), kind, declared).alias(column))
+        elif column in stored or (name, column) not in OPTIONAL_COLUMNS:
+            problems.append(f"{name}.{column} is {kind}, expected {declared}")
+    if problems:
+        raise SchemaError("; ".join(problems))
+    return table.select(*columns)
+
+
+def _cast(value: Column, stored: str, declared: str) -> Column:
+    if stored == "variant":
+        return F.to_json(value)
+    # Going through text keeps a float's digits as they are written.
+    value = value.cast("string") if stored == "float" else value
+    return whole_number(value) if declared == "bigint" else value.try_cast(declared)

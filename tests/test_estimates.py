@@ -73,6 +73,8 @@ def test_top_search_terms(spark, folder):
 
 def test_top_search_terms_survive_a_tail_that_overflows_the_sketches(spark):
     payload = """to_json(named_struct('event', 'search', 'query', if(id % 10 = 0, 'pie', string(id))))"""
-    activity = spark.range(200_000).selectExpr(f"{payload} as event_details", "localtimestamp() as event_timestamp")
+    activity = spark.range(200_000).selectExpr(
+        "id as event_id", "'s' as session_id", f"{payload} as event_details", "localtimestamp() as event_timestamp"
+    )
     found = estimates.approx_top_search_terms(spark, {"website_activity": activity}, min_share=0.1)
     assert dict(rows_of(found)) == {"pie": pytest.approx(20_000, rel=0.01)}
