@@ -1,21 +1,30 @@
-"""Strict reading of JSON event payloads."""
+"""Strict reading of JSON event payloads: a payload is readable if it is exactly one valid JSON object.
+
+Spark's parsers stop after the first JSON value, and ``from_json`` turns a broken one into an object of nulls.
+So a payload is parsed as the first of two array elements. The second holds a random marker that no client can
+know, and the parser reaches it only if the payload ends where its value does.
+"""
 
 from __future__ import annotations
 
+import json
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from pantrylens.functions import ColumnOrName
 
-ANY_FIELDS = MapType(StringType(), VariantType())
+ANY_FIELDS = MapType(StringType(), StringType())
 
+_MARKER = secrets.token_hex(8)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
-# JSON types by the first letters of Spark's name for a variant's type. All other types are numbers.
-_JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
+# JSON types by the first character of a value whose strings are tagged. All other values are numbers.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array", "n": "null"}
 
 
 def text_fields(names: Iterable[str]) -> StructType:
@@ -24,21 +33,45 @@ def text_fields(names: Iterable[str]) -> StructType:
 
 
 def parse_enclosed(payload: ColumnOrName, shape: StructType | MapType) -> Column:
-    """Parse ``[payload,null]``; pass the result to :func:`enclosed_object`.
+    """Parse the payload and the marker after it; pass the result to :func:`enclosed_object`."""
+    return F.from_json(_enclosed(payload, {_marker_key(shape): _MARKER}), ArrayType(shape), _STRICT_JSON)
+
+
+def enclosed_object(parsed: ColumnOrName, shape: StructType | MapType) -> Column:
+    """The object found by :func:`parse_enclosed`; null unless the payload is readable."""
+    return F.when(F.get(parsed, 1)[_marker_key(shape)] == _MARKER, F.get(parsed, 0))
+
+
+def parse_value(payload: ColumnOrName) -> Column:
+    """The payload as a variant; null unless it is exactly one valid JSON value, of any type."""
+
+    def first_if_marked(parsed: Column) -> Column:
+        is_marked = F.try_variant_get(parsed, "$[1]", "string") == _MARKER
+        return F.when(is_marked, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    ``from_json`` stops after the first JSON value and turns a broken one into an object of nulls.
-    Inside an array, text after the object is an error, and an error differs from ``{}``.
-    """
-    return F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), ArrayType(shape), _STRICT_JSON)
+    # As the argument of a function over one element, the text is parsed only once.
+    return F.transform(F.array(F.try_parse_json(_enclosed(payload, _MARKER))), first_if_marked)[0]
 
 
-def enclosed_object(parsed: ColumnOrName) -> Column:
-    """The object found by :func:`parse_enclosed`; null unless the payload was one valid JSON object."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+def tag_strings(payload: ColumnOrName) -> Column:
+    """Put an ``s`` in front of every key and string, which tells strings from other values once all are text."""
+    return F.regexp_replace(payload, _JSON_STRING, '"s$1')
 
 
-def json_type(variant: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    prefix = F.coalesce(F.substring(F.schema_of_variant(variant), 1, 3), F.lit("VOI"))
+def untagged(value: Column) -> Column:
+    """A key or value of a tagged payload without its tag."""
+    return F.regexp_replace(value, "^s", "")
+
+
+def json_type(tagged: Column) -> Column:
+    """The JSON type of a value of a tagged payload: string, number, boolean, null, object or array."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return F.coalesce(F.try_element_at(names, prefix), F.lit("number"))
+    return F.coalesce(F.try_element_at(names, F.substring(F.coalesce(tagged, F.lit("null")), 1, 1)), F.lit("number"))
+
+
+def _enclosed(payload: ColumnOrName, ending: object) -> Column:
+    return F.concat(F.lit("["), payload, F.lit(f",{json.dumps(ending)}]"))
+
+
+def _marker_key(shape: StructType | MapType) -> str:
+    return shape.names[0] if isinstance(shape, StructType) else "marker"

@@ -22,6 +22,7 @@ from pantrylens.operators.sliced import Fold, sliced_window
 VIEW = "view_recipe"
 SEARCH = "search"
 SAVE = r"save\_recipe"
+ERROR = "error"
 
 SLICE_SETTING = "spark.pantrylens.sessionSliceSeconds"
 _DEFAULT_SLICE_SECONDS = 900
@@ -50,7 +51,7 @@ def search_term() -> Column:
 def with_payload(activity: DataFrame, shape: StructType | MapType) -> DataFrame:
     """Add ``payload``, parsed once per row; it is null unless ``event_details`` is a valid JSON object."""
     parsed = activity.withColumn("payload", parse_enclosed("event_details", shape))
-    return parsed.withColumn("payload", evaluated_once(enclosed_object("payload")))
+    return parsed.withColumn("payload", evaluated_once(enclosed_object("payload", shape)))
 
 
 def with_fields(activity: DataFrame, *fields: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.functions.payload import ANY_FIELDS, json_type
+from pantrylens.functions.payload import ANY_FIELDS, json_type, tag_strings, untagged
 from pantrylens.functions.times import day_of
 from pantrylens.operators.events import with_fields, with_payload
 from pantrylens.sources import Source, Tables
@@ -26,15 +26,16 @@ def payload_key_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     Events are counted per shape of payload, and only the few shapes are split into their keys.
     """
-    shape = F.transform(
-        F.map_entries("payload"),
-        lambda entry: F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")),
-    )
-    events = with_payload(Tables(spark, source)["website_activity"], ANY_FIELDS).select(
+
+    def describe(entry: Column) -> Column:
+        return F.struct(untagged(entry["key"]).alias("field_name"), json_type(entry["value"]).alias("json_type"))
+
+    tagged = Tables(spark, source)["website_activity"].withColumn("event_details", tag_strings("event_details"))
+    events = with_payload(tagged, ANY_FIELDS).select(
         "event_id",
         day_of("event_timestamp").alias("day"),
-        F.lower(F.try_element_at("payload", F.lit("event")).try_cast("string")).alias("event"),
-        shape.alias("shape"),
+        F.lower(untagged(F.col("payload")["sevent"])).alias("event"),
+        F.transform(F.map_entries("payload"), describe).alias("shape"),
     )
     return (
         events.groupBy("event", "shape", "day")

@@ -47,6 +47,7 @@ NAMED_PLACES = [
 BROKEN_PAYLOADS = [
     None, "", "null", '"search"', '{"event":"view_recipe","recipe_id":"r1', '[{"event":"search"}]',
     '{"event":"search"} and more', "{'event':'search'}", "{}", '{"Event":"search"}',
+    '{"event":"search"},null] junk', '{"event":"search","o":{"a":1,"a":2}}',
 ]
 
 EVENT_NAMES = 6 * ["view_recipe", "search"] + [

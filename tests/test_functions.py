@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from pantrylens.functions import geo, numbers, text, times
-from pantrylens.operators.events import is_view, recipe_views, with_fields
+from pantrylens.functions.payload import ANY_FIELDS, tag_strings, text_fields
+from pantrylens.operators.events import is_view, recipe_views, with_fields, with_payload
 from tests.support import frame, physical_plan, rows_of, settings
 
 
@@ -114,6 +117,30 @@ def test_views_are_found_however_their_name_is_written(spark):
     assert [row.sent for row in recipe_views(events_of(spark, views + others)).collect()] == views
 
 
+def test_damaged_payloads_are_readable_exactly_if_they_are_json_objects(spark):
+    # A made-up payload, deliberately corrupted in many ways.
+    random, whole = Random(1), '{"event":"a\\"b","n":[1,{"k":null,"k":2}],"o":{"event":true}}'
+    payloads = set()
+    for _ in range(4000):
+        sent = whole
+        for _ in range(random.randint(1, 2)):
+            place = random.randint(0, len(sent))
+            sent = sent[:place] + random.choice([*'{}[],:"\\ 1', "", ",{}]", ",null]"]) + sent[place + random.randrange(3) :]
+        payloads.add(sent)
+
+    def parsed_type(sent: str) -> type | None:
+        try:
+            return type(json.loads(sent))
+        except ValueError:
+            return None
+
+    events, kinds = events_of(spark, payloads), {sent: parsed_type(sent) for sent in payloads}
+    tagged = events.withColumn("event_details", tag_strings("event_details"))
+    for rows, shape in [(events, text_fields(["event"])), (events, ANY_FIELDS), (tagged, ANY_FIELDS)]:
+        readable = with_payload(rows, shape).where("payload is not null")
+        assert {row.sent for row in readable.select("sent").collect()} == {sent for sent in kinds if kinds[sent] is dict}
+
+
 def test_a_filter_on_a_field_does_not_parse_the_payload_again(spark, sample):
     events = with_fields(spark.read.parquet(f"{sample}/website_activity.parquet"), "event", "recipe_id")
     assert physical_plan(events.where(is_view()).dropna(subset="recipe_id")).count("from_json") == 1
