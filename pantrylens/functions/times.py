@@ -20,6 +20,11 @@ def day_of(timestamp: ColumnOrName) -> Column:
     return as_column(timestamp).cast("date")
 
 
+def week_number(moment: ColumnOrName) -> Column:
+    """The running number of the seven-day period that holds a date or timestamp."""
+    return F.floor(F.unix_date(day_of(moment)) / 7)
+
+
 def midnight(day: ColumnOrName) -> Column:
     """The first instant of a date."""
     return as_column(day).cast("timestamp_ntz")

@@ -16,7 +16,8 @@ from pantrylens.functions.times import day_of
 from pantrylens.operators.events import in_sessions, recipe_views, session_spans, worded_searches
 from pantrylens.operators.preferences import recipe_tag_sets
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.sinks import Output, UpsertTable, output_folder
+from pantrylens.sources.sinks import Output, output_folder
+from pantrylens.sources.upserts import UpsertTable
 
 _LOG2_SKETCH_SIZE = 14
 _QUANTILE_ACCURACY = 2000

@@ -8,9 +8,9 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantrylens.functions.times import week_number
 from pantrylens.operators.daily_metrics import (
     DAY_SUMS,
-    SUBJECT,
     classify,
     contributions,
     merge_tallies,
@@ -18,9 +18,11 @@ from pantrylens.operators.daily_metrics import (
     sum_by_day,
     tally,
 )
+from pantrylens.sources import Tables
 from pantrylens.sources.folders import Folder
 from pantrylens.sources.scratch import Scratch
-from pantrylens.sources.sinks import Output, UpsertTable, output_folder, spanned_by
+from pantrylens.sources.sinks import Output, output_folder
+from pantrylens.sources.upserts import UpsertTable
 
 _SEARCHES = "search_id bigint, day date, session_id string"
 _TALLIES = """day date, session_id string, recipe_id string, deliveries bigint, views bigint, searches bigint,
@@ -50,13 +52,16 @@ class StoredDailyActivity:
     The state is a tally per day and session or recipe, the ids of the searches counted so far, and
     the sums behind each day's means. A late row can change a session on every day that it touches,
     so a load takes back what its sessions added to those sums and adds what they come to now.
+    Sessions are stored in hash buckets and the rest by week; a load opens only those that it has rows for.
     """
 
     def __init__(self, folder: Folder):
         self._spark = folder.spark
         self._loads = folder / "loads"
-        self._searches = UpsertTable(folder / "searches", _SEARCHES, ["search_id"])
-        self._tallies = UpsertTable(folder / "tallies", _TALLIES, ["day", *SUBJECT])
+        week = week_number("day")
+        self._searches = UpsertTable(folder / "searches", _SEARCHES, ["day", "search_id"], partition_by=week)
+        self._recipes = UpsertTable(folder / "recipes", _TALLIES, ["day", "recipe_id"], partition_by=week)
+        self._sessions = UpsertTable(folder / "sessions", _TALLIES, ["day", "session_id"], bucket_by="session_id")
         self._report = UpsertTable(folder / "report", _REPORT, ["day"])
 
     def read(self) -> DataFrame:
@@ -78,6 +83,7 @@ class StoredDailyActivity:
             begun.append(name)
         version = begun.index(name)
         if version >= self._report.next_version():
+            activity = Tables(self._spark, {"website_activity": activity})["website_activity"]
             with Scratch(self._spark) as scratch:
                 self._add(scratch.keep(tally(classify(activity), "search_id")), version, scratch)
 
@@ -87,11 +93,13 @@ class StoredDailyActivity:
     def _add(self, load: DataFrame, version: int, scratch: Scratch) -> None:
         """Every step reads the state from before this load, so any of them can be repeated."""
         searches = load.select("search_id", "day", "session_id").dropna(subset="search_id")
-        stored_searches = self._searches.read(before=version, matching=searches.select("search_id"))
-        counted_before = stored_searches.where(spanned_by(searches, "search_id"))
+        counted_before = self._searches.read(before=version, matching=searches.drop("session_id"))
         corrections = counted_before.select("day", "session_id", F.lit(-1).alias("searches"))
 
-        old = scratch.keep(self._tallies.read(before=version, matching=load.select(*SUBJECT)))
+        of_recipe = F.col("recipe_id").isNotNull()
+        old_recipes = self._recipes.read(before=version, matching=load.where(of_recipe).select("day", "recipe_id"))
+        old_sessions = self._sessions.read(before=version, matching=load.where(~of_recipe).select("session_id"))
+        old = scratch.keep(old_recipes.union(old_sessions))
         parts = old.unionByName(load.drop("search_id")).unionByName(corrections, allowMissingColumns=True)
         new = scratch.keep(merge_tallies(parts))
 
@@ -101,5 +109,6 @@ class StoredDailyActivity:
         days = sum_by_day(stored.union(taken_back).union(contributions(new)))
 
         self._searches.commit(searches, version)
-        self._tallies.commit(new, version)
+        self._recipes.commit(new.where(of_recipe), version)
+        self._sessions.commit(new.where(~of_recipe), version)
         self._report.commit(days.select(*metric_columns(), "recipe_views", *DAY_SUMS), version)

@@ -8,20 +8,15 @@ system with atomic renames and one writer per table.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.sources.folders import Folder
-from pantrylens.sources.scratch import Scratch, small_table, unique_path
+from pantrylens.sources.scratch import Scratch, unique_path
 
 Output = str | os.PathLike | None
 
-_BATCH_NAME = re.compile(r"(\d+)-(changes|snapshot)")
-
 
 def output_folder(spark: SparkSession, output: Output, label: str) -> Folder:
     """The folder that the caller chose, or else a new one in the shared checkpoint folder."""
@@ -38,6 +33,13 @@ def write_atomically(rows: DataFrame, parent: Folder, name: str) -> None:
         (scratch / name).rename(target)
 
 
+def write_once(rows: DataFrame, parent: Folder, name: str) -> DataFrame:
+    """Write ``rows`` atomically unless an earlier run already has, and return a scan of the stored table."""
+    if not (parent / name).exists():
+        write_atomically(rows, parent, name)
+    return parent.spark.read.schema(rows.schema).parquet((parent / name).path)
+
+
 def append_files(rows: DataFrame, parent: Folder, name: str, *partitions: str) -> None:
     """Add ``rows`` to the Parquet folder ``parent/name`` as whole files.
 
@@ -51,84 +53,3 @@ def append_files(rows: DataFrame, parent: Folder, name: str, *partitions: str) -
 def spanned_by(rows: DataFrame, column: str) -> Column:
     """The filter for the range that ``column`` has in ``rows``, by which a scan skips older stored data."""
     return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
-
-
-class _Batch(NamedTuple):
-    version: int
-    is_snapshot: bool
-    name: str
-
-
-class UpsertTable:
-    """A Parquet table that takes numbered batches of changed rows.
-
-    A commit writes only its batch, and reading keeps the newest row of each key; without ``keys``,
-    batches are simply appended. Once ``snapshot_every`` batches would have to be merged, the whole
-    table is written instead. Folders before the newest snapshot are then no longer read, and the
-    table's owner may remove them.
-    """
-
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str] = (), snapshot_every: int = 16):
-        self._folder = folder
-        self._schema = f"{schema}, _version bigint"
-        self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-
-    def next_version(self) -> int:
-        """The number after that of the last committed batch; 0 for a new table."""
-        return max((batch.version + 1 for batch in self._live_batches()), default=0)
-
-    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that the table held ``before`` a version.
-
-        ``matching`` has some of the key columns, and narrows the rows down ahead of the merge.
-        """
-        batches = self._live_batches(before)
-        rows = self._scan(batches)
-        if batches and matching is not None:
-            key = F.struct(*matching.columns)
-            rows = rows.join(matching.distinct().select(key.alias("wanted")), key == F.col("wanted"), "left_semi")
-        return (self._newest(rows) if self._keys and len(batches) > 1 else rows).drop("_version")
-
-    def commit(self, changes: DataFrame, version: int) -> None:
-        """Store rows with distinct keys as batch ``version``. Replaying a batch changes nothing."""
-        if version < self.next_version():
-            return
-        batches = self._live_batches()
-        stored = self._scan(batches)
-        rows = changes.withColumn("_version", F.lit(version)).to(stored.schema)
-        kind = "changes"
-        if self._keys and len(batches) >= self._snapshot_every:
-            rows, kind = self._newest(rows.union(stored)), "snapshot"
-        described = rows.withMetadata("_version", {"keys": self._keys})
-        write_atomically(described, self._folder, f"{version:010d}-{kind}")
-
-    def _live_batches(self, before: int | None = None) -> list[_Batch]:
-        """The newest snapshot and the batches after it."""
-        live: list[_Batch] = []
-        for match in filter(None, map(_BATCH_NAME.fullmatch, self._folder.names())):
-            batch = _Batch(int(match[1]), match[2] == "snapshot", match[0])
-            if before is None or batch.version < before:
-                live = [batch] if batch.is_snapshot else [*live, batch]
-        return live
-
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        spark = self._folder.spark
-        if not batches:
-            return small_table(spark, [], self._schema).limit(0)
-        return spark.read.schema(self._schema).parquet(*((self._folder / b.name).path for b in batches))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-
-def read_current(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    """The current rows of the :class:`UpsertTable` at ``path``. Safe to call while its job is writing."""
-    folder = Folder(spark, path)
-    batches = list(filter(_BATCH_NAME.fullmatch, folder.names()))
-    if not batches:
-        raise FileNotFoundError(f"{folder.path} holds no batch yet")
-    newest = spark.read.parquet((folder / batches[-1]).path)
-    keys = newest.schema["_version"].metadata["keys"]
-    return UpsertTable(folder, newest.drop("_version").schema.toDDL(), keys).read()

@@ -3,5 +3,5 @@
 A job reads what has arrived, updates ``<output>/table`` and returns it. Run again with the same
 ``output``, it goes on where it stopped. No job has a watermark: a row counts however late it comes.
 
-While a job keeps running, :func:`pantrylens.sources.sinks.read_current` reads its table.
+While a job keeps running, :func:`pantrylens.sources.upserts.read_current` reads its table.
 """

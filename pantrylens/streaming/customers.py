@@ -17,7 +17,8 @@ from pantrylens.operators.preferences import (
 from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.suppliers import CLOSEST_FIRST, closest_by_place
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.sinks import Output, UpsertTable, output_folder
+from pantrylens.sources.sinks import Output, output_folder
+from pantrylens.sources.upserts import UpsertTable
 from pantrylens.streaming.runner import CATCH_UP, Pace, run_stream
 
 _ASSIGNMENTS = "customer_id bigint, address_id bigint, supplier_id bigint, distance_miles decimal(7,2)"
@@ -31,7 +32,7 @@ def stream_nearest_supplier(
     A new address takes over only if it wins by distance, then supplier id, then address id.
     """
     tables, folder = Tables(spark, source), output_folder(spark, output, "nearest-supplier")
-    table = UpsertTable(folder / "table", _ASSIGNMENTS, ["customer_id"])
+    table = UpsertTable(folder / "table", _ASSIGNMENTS, ["customer_id"], bucket_by="customer_id")
     closest = closest_by_place(tables["supplier_info"], tables["us_cities"])
 
     def store(addresses: DataFrame, number: int) -> None:
@@ -53,7 +54,7 @@ def stream_recipe_suggestion(
     tables, folder = Tables(spark, source), output_folder(spark, output, "recipe-suggestion")
     preferences = ", ".join(f"{name} string" for name in preference_names(n))
     schema = f"customer_id bigint, {preferences}, recipe_name string, leading array<string>"
-    table = UpsertTable(folder / "table", schema, ["customer_id"])
+    table = UpsertTable(folder / "table", schema, ["customer_id"], bucket_by="customer_id")
     first_recipes = first_recipe_by_tag(tables["recipe"])
 
     def store(survey: DataFrame, number: int) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.functions.times import day_of, seconds, slot_number, slot_start
+from pantrylens.functions.times import day_of, seconds, slot_number, slot_start, week_number
 from pantrylens.operators.daily_metrics import most_viewed
 from pantrylens.operators.events import (
     in_sessions,
@@ -19,7 +19,8 @@ from pantrylens.operators.events import (
 from pantrylens.operators.preferences import recipe_tag_sets
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.scratch import Scratch
-from pantrylens.sources.sinks import Output, UpsertTable, output_folder, spanned_by
+from pantrylens.sources.sinks import Output, output_folder, spanned_by
+from pantrylens.sources.upserts import UpsertTable
 from pantrylens.streaming.runner import CATCH_UP, Pace, run_stream
 
 _VIEWS = """event_id bigint, session_id string, customer_id bigint, event_timestamp timestamp_ntz,
@@ -81,7 +82,7 @@ def stream_session_summary(
 ) -> DataFrame:
     """Keep a table of sessions current, with their span and their distinct events, searches and views."""
     folder = output_folder(spark, output, "sessions")
-    table = UpsertTable(folder / "table", _SESSIONS, ["session_id"])
+    table = UpsertTable(folder / "table", _SESSIONS, ["session_id"], bucket_by="session_id")
     flags = is_search().alias("is_search"), is_view().alias("is_view")
     sessions = (
         with_fields(in_sessions(_activity(Tables(spark, source), pace)), "event")
@@ -113,7 +114,7 @@ def stream_tag_view_windows(
     Views are summed per step and recipe before they fan out to tags, and per tag before windows.
     """
     tables, folder = Tables(spark, source), output_folder(spark, output, "tag-windows")
-    table = UpsertTable(folder / "table", _TAG_WINDOWS, ["window_start", "tag"])
+    table = UpsertTable(folder / "table", _TAG_WINDOWS, ["window_start", "tag"], partition_by=week_number("window_start"))
     step_seconds = 3600 * step_hours
     first_steps = F.sequence(F.col("step") - (steps_per_window - 1), "step")
     window_start = F.explode(F.transform(first_steps, lambda step: slot_start(step, step_seconds)))
@@ -152,8 +153,9 @@ def stream_abandoned_searches(
     stored table holds every search with the flag ``answered``; the unanswered ones are returned.
     """
     folder, key = output_folder(spark, output, "abandoned-searches"), ["slot", "session_id"]
-    searches = UpsertTable(folder / "table", _SEARCHES, [*key, "event_id"])
-    view_bounds = UpsertTable(folder / "view-bounds", _VIEW_BOUNDS, key)
+    week = week_number(slot_start("slot", patience_seconds))
+    searches = UpsertTable(folder / "table", _SEARCHES, [*key, "event_id"], partition_by=week)
+    view_bounds = UpsertTable(folder / "view-bounds", _VIEW_BOUNDS, key, partition_by=week)
     at = F.col("event_timestamp")
     in_time = (F.col("last_view") >= at) | (F.col("next_view") <= at + seconds(patience_seconds))
 

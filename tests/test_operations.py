@@ -17,8 +17,8 @@ from pantrylens.plans.operations.quality import PREVIEW_ROWS, preview_tables
 from pantrylens.plans.operations.refresh import refresh_daily_activity
 from pantrylens.sources import SchemaError, Tables
 from pantrylens.sources.folders import Folder
-from pantrylens.sources.sinks import UpsertTable
 from pantrylens.sources.tables import COLUMNS
+from pantrylens.sources.upserts import UpsertTable
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 CLEAN = f"SELECT {', '.join(CLEAN_COLUMNS)} FROM typed_events WHERE day IS NOT NULL AND payload IS NOT NULL"
@@ -56,8 +56,8 @@ def test_publishing_resumes_with_the_unfinished_report(spark, awkward, tmp_path,
 def test_publishing_names_every_faulty_source_and_writes_nothing(spark, awkward, tmp_path):
     source = {name: Tables(spark, awkward)[name] for name in COLUMNS if name != "recipe_tags"}
     source["us_cities"] = source["us_cities"].drop("geo_location")
-    source["orders"] = source["orders"].withColumn("o_custkey", F.lit("1"))
-    with pytest.raises(SchemaError, match="recipe_tags cannot.*geo_location is missing.*o_custkey is string"):
+    source["orders"] = source["orders"].withColumn("o_custkey", F.lit(True))
+    with pytest.raises(SchemaError, match="recipe_tags cannot.*geo_location is missing.*o_custkey is boolean"):
         publish.publish_reports(spark, source, output=tmp_path)
     assert not any(tmp_path.iterdir())
 

@@ -4,12 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pantrylens import plain_sql
 from pantrylens.plans.activity.daily import daily_unique_sessions
 from pantrylens.sources.folders import Folder
-from pantrylens.sources.scratch import Scratch, materialize_counted, shared_root
-from pantrylens.sources.sinks import UpsertTable, read_current, write_atomically
+from pantrylens.sources.scratch import Scratch, materialize_counted, release, shared_root
+from pantrylens.sources.sinks import write_atomically
+from pantrylens.sources.upserts import UpsertTable, read_current
 from pantrylens.streaming.events import stream_daily_activity
 from tests.support import assert_matches_sql, assert_same_rows, frame, settings
 
@@ -29,6 +31,14 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in table.inputFiles())
 
 
+def test_releasing_removes_an_intermediate_table_and_nothing_else(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "mine"))
+    mine, (table, _) = spark.read.parquet(str(tmp_path / "mine")), materialize_counted(spark.range(5))
+    files = table.inputFiles()
+    release(mine, table, table)
+    assert mine.count() == 2 and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -50,8 +60,8 @@ def test_a_finished_table_is_never_overwritten(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).count() == 1
 
 
-def test_upserts_keep_the_newest_row_through_snapshots_and_replays(spark, tmp_path: Path):
-    table = UpsertTable(Folder(spark, tmp_path), SCHEMA, ["key"], snapshot_every=2)
+def test_upserts_keep_the_newest_row_through_merges_and_replays(spark, tmp_path: Path):
+    table = UpsertTable(Folder(spark, tmp_path), SCHEMA, ["key"], bucket_by="key", fan_in=2)
     states = [{}]
     for version, keys in enumerate([["a", None], ["a", "b"], [], [None], ["c", "b"]]):
         table.commit(frame(spark, SCHEMA, [(key, version) for key in keys]), version)
@@ -60,15 +70,35 @@ def test_upserts_keep_the_newest_row_through_snapshots_and_replays(spark, tmp_pa
         assert_same_rows(table.read(), states[-1].items())
         assert_same_rows(read_current(spark, tmp_path), states[-1].items())
         assert_same_rows(table.read(before=version), states[-2].items())
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert any(tmp_path.glob("*/merged"))
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         wanted = frame(spark, "key string", [(None,), ("a",), ("a",), ("absent",)])
         assert_same_rows(table.read(matching=wanted), [(None, 3), ("a", 1)])
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
+    def opened() -> UpsertTable:
+        return UpsertTable(Folder(spark, tmp_path), "key bigint, value bigint", ["key"], partition_by=F.expr("key div 100"))
+
+    table = opened()
+    table.commit(spark.range(1000).selectExpr("id as key", "0 as value"), 0)
+    for version in range(1, 20):
+        table.commit(spark.range(300, 302).selectExpr("id as key", f"{version} as value"), version)
+
+    later_files = [file for file in tmp_path.rglob("*.parquet") if "0000000000" not in file.parts]
+    assert {file.parent.name for file in later_files} == {"partition=3"}
+    merged = [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.glob("*/merged"))]
+    assert merged == [100, 2]
+
+    found = opened().read(matching=frame(spark, "key bigint", [(301,), (399,), (5000,)]))
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"partition=3"}
+    assert_same_rows(found, [(301, 19), (399, 0)])
+    assert_same_rows(read_current(spark, tmp_path), [(key, 19 * (key in (300, 301))) for key in range(1000)])
+
+
 def test_a_table_without_keys_appends_each_batch_once(spark, tmp_path):
-    table = UpsertTable(Folder(spark, tmp_path), SCHEMA, snapshot_every=1)
+    table = UpsertTable(Folder(spark, tmp_path), SCHEMA)
     for version in (0, 1, 1):
         table.commit(frame(spark, SCHEMA, [("a", 1)]), version)
     assert_same_rows(read_current(spark, tmp_path), [("a", 1)] * 2)

@@ -13,8 +13,8 @@ from pyspark.errors import StreamingQueryException
 
 from pantrylens import plain_sql
 from pantrylens.session import RECOMMENDED_SETTINGS
-from pantrylens.sources.sinks import UpsertTable, read_current
 from pantrylens.sources.tables import COLUMNS
+from pantrylens.sources.upserts import UpsertTable, read_current
 from pantrylens.streaming import customers, events
 from pantrylens.streaming.runner import Pace
 from tests.support import assert_matches_sql, settings
@@ -95,7 +95,7 @@ def test_a_running_stream_picks_up_new_files_and_its_table_can_be_read_meanwhile
             for third in range(3):
                 inbox.deliver(third)
                 deadline = time.monotonic() + 120
-                while len(list(table.glob("*-changes"))) <= third:
+                while len(list(table.glob("[0-9]*"))) <= third:
                     assert not running.done() and time.monotonic() < deadline
                     time.sleep(0.2)
             assert_matches_sql(read_current(spark, table), awkward, plain_sql.statement("stream_daily_activity"))
