@@ -20,7 +20,7 @@ from pantrylens.operators.places import PLACE
 from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.sliced import count_of, slice_count, sliced_window
 from pantrylens.operators.suppliers import CLOSEST_FIRST, closest_to_places
-from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured
+from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 _RESULT = ["customer_id", "supplier_id", "distance_miles"]
 
@@ -55,11 +55,13 @@ def stable_assignment(
     homes = _with_id_bands(homes)
     crowds = _crowds(homes, towns.where(F.col("residents") > crowd_size * capacity))
     out_of_options = F.col("supplier_id").isNull()
-    applications = _apply(homes, options)
+    queues = applications = _apply(homes, options)
     while True:
+        earlier = queues
         queues, waiting = materialize_measured(
             _queue_up(applications, capacity), rejected=F.count_if("rejected"), stuck=F.count_if(out_of_options)
         )
+        release(earlier)
         if not waiting["rejected"]:
             return queues.select(*_RESULT)
         if waiting["stuck"]:

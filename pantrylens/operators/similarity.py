@@ -15,12 +15,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.operators.sliced import Fold, count_of, spread, with_group_totals
+from pantrylens.operators.sliced import spread, with_group_totals
 from pantrylens.sources.scratch import materialize
 
 # How many tags make a signature, by the size of a pair's smaller set; beyond the last size, one does.
 # Longer signatures are more selective, but a long set has too many of them.
-_SIGNATURE_LENGTHS = {24: 4, 48: 3, 160: 2}
+_SIGNATURE_LENGTHS = {16: 4, 32: 3, 160: 2}
 
 _COPIES_PER_BLOCK = 512
 
@@ -35,7 +35,7 @@ def similar_pairs(tag_sets: DataFrame, threshold: float) -> DataFrame:
     ratio = Fraction(threshold).limit_denominator(1000)
 
     tagged = tag_sets.select("id", "tags").where(F.size("tags") > 0)
-    members = materialize(with_group_totals(tagged, ["tags"], "id", set_id=Fold(F.min, "id"), copies=count_of()))
+    members = materialize(with_group_totals(tagged, ["tags"], set_id=F.min("id"), copies=F.count("*")))
     sets = materialize(_rarest_first(members.where("id = set_id")))
 
     with_itself = sets.where("copies > 1").selectExpr("number as number_a", "number as number_b")
@@ -77,7 +77,10 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The distinct pairs of set numbers that share a signature and are close enough in size."""
+    """The distinct pairs of set numbers that share a signature early enough to reach the overlap that they need.
+
+    Both sides are plain shuffles, so Spark cuts a common signature's partition into blocks on either side.
+    """
 
     def signature_length(smaller_size: Column) -> Column:
         by_size = (F.when(smaller_size <= size, length) for size, length in _SIGNATURE_LENGTHS.items())
@@ -95,7 +98,7 @@ def _candidates(sets: DataFrame, ratio: Fraction) -> DataFrame:
         _signatures(as_smaller, "a")
         .join(_signatures(as_larger, "b"), "signature")
         .where("size_a < size_b or (size_a = size_b and number_a < number_b)")
-        .where(F.col("size_a") >= _share_of(F.col("size_b"), ratio))
+        .where(F.least("left_a", "left_b") >= _share_of(F.col("size_a") + F.col("size_b"), ratio / (1 + ratio)))
         .select("number_a", "number_b")
         .distinct()
     )
@@ -111,7 +114,8 @@ def _signatures(sets: DataFrame, side: str) -> DataFrame:
         chosen = chosen.withColumn("skipped", F.explode(F.sequence("skipped", most_skipped)))
         chosen = chosen.withColumn("signature", F.xxhash64("signature", tag))
     # Spark estimates generated rows at the size of their input, so it must not choose to broadcast them.
-    return chosen.selectExpr("signature", f"number as number_{side}", f"size as size_{side}").hint("merge")
+    columns = f"number as number_{side}", f"size as size_{side}", f"size - skipped as left_{side}"
+    return chosen.selectExpr("signature", *columns).hint("merge")
 
 
 def _expand_copies(pairs: DataFrame, members: DataFrame, side: str) -> DataFrame:

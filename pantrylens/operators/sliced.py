@@ -95,9 +95,15 @@ def salt(rows: DataFrame, *columns: ColumnOrName) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(slice_count(rows)))
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Fold) -> DataFrame:
-    """Put aggregates of each group on all its rows, salting the group by the column ``spread_by``."""
-    return sliced_window(rows, keys, salt(rows, spread_by), overall=totals)
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Put aggregates of each group on all its rows, by aggregating and joining back. ``rows`` is read twice.
+
+    One struct as the join key lets null keys match. It also gives both sides a shuffle of their own, without which
+    Spark could not split a hot group.
+    """
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    joined = rows.join(groups.select(F.struct(*keys).alias("_group"), *totals), F.struct(*keys) == F.col("_group"))
+    return joined.drop("_group")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

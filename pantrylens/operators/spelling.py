@@ -1,19 +1,22 @@
 """An exact edit-distance join that does not compare every name with every other.
 
-A known name is cut into one more piece than the edits allowed, so a close spelling must hold one
-piece untouched and near its original position (Pass-Join; Li, Deng, Wang and Feng, 2011). Pieces are
-the join key, and only names that share one are compared.
+Two names within e edits become equal if at most e characters are deleted from each. These deletion
+neighbourhoods are the join key (Bocek, Hunt and Stiller, 2007). A key holds nearly the whole name, so names that
+merely begin or end alike do not meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.operators.ranking import top_per_group
 
+# The keys of a long name are made from so many characters at each end. That loses no match, and bounds their number.
+_END_LENGTH = 16
+
 
 def closest_spellings(
     typed: DataFrame, known: DataFrame, name: str, within: Sequence[str], max_edits: int
@@ -23,39 +26,34 @@ def closest_spellings(
     Only names that agree in the columns ``within`` are considered, and ties go to the smallest.
     Names with nothing within ``max_edits`` insertions, deletions or replacements are left out.
     """
-    pieces = max_edits + 1
-
-    def piece_key(text: str, known_length: Column, shift: Column) -> Column:
-        start, end = (F.floor((F.col("piece") + step) * known_length / pieces).cast("int") for step in (0, 1))
-        return F.xxhash64(known_length, "piece", F.substr(F.col(text), start + shift + 1, end - start))
-
-    listed = (
-        known.select(*within, F.col(name).alias("suggestion"))
-        .withColumn("piece", F.explode(F.lit(list(range(pieces)))))
-        .select(*within, "suggestion", piece_key("suggestion", F.length("suggestion"), F.lit(0)).alias("key"))
-    )
-    probes = typed.select(*within, name, F.inline(_placements(max_edits))).select(
-        *within, name, piece_key(name, F.length(name) - F.col("growth"), F.col("shift")).alias("key")
-    )
     close = (
-        probes.join(listed, [*within, "key"])
-        .select(*within, name, "suggestion", F.levenshtein(name, "suggestion", max_edits).alias("edits"))
+        spelling_candidates(typed, known, name, within, max_edits)
+        .withColumn("edits", F.levenshtein(name, "suggestion", max_edits))
         .where(F.col("edits") >= 0)
     )
     return top_per_group(close, [*within, name], ["edits", "suggestion"])
 
 
-def _placements(max_edits: int) -> Column:
-    """Where to look for the untouched piece, for each change in length.
-
-    Some untouched piece number p has at most p edits before it and the remaining edits after it,
-    which limits how far it can have shifted from either end.
-    """
-    placements = [
-        f"struct({growth} as growth, {piece} as piece, {shift} as shift)"
-        for growth in range(-max_edits, max_edits + 1)
-        for piece in range(max_edits + 1)
-        for shift in range(-piece, piece + 1)
-        if abs(growth - shift) <= max_edits - piece
-    ]
-    return F.expr(f"array({', '.join(placements)})")
+def spelling_candidates(
+    typed: DataFrame, known: DataFrame, name: str, within: Sequence[str], max_edits: int
+) -> DataFrame:
+    """The pairs of a typed ``name`` and a known ``suggestion`` that share a key, once per key."""
+    probes = _neighbourhoods(typed.select(*within, name), name, max_edits)
+    listed = _neighbourhoods(known.select(*within, F.col(name).alias("suggestion")), "suggestion", max_edits)
+    # Spark estimates generated rows at the size of their input, so it must not choose to broadcast them.
+    return probes.join(listed.hint("merge"), [*within, "key"]).drop("key")
+
+
+def _neighbourhoods(names: DataFrame, name: str, max_edits: int) -> DataFrame:
+    """Add a ``key`` for each way to delete up to so many characters, from left to right and one per run."""
+    ends = F.concat(F.substring(name, 1, _END_LENGTH), F.substring(name, -_END_LENGTH, _END_LENGTH))
+    whole = F.when(F.length(name) > 2 * _END_LENGTH, ends).otherwise(F.col(name))
+    rows = names.distinct().withColumns({"rest": whole, "place": F.lit(1)})
+    for _ in range(max_edits):
+        # The place after the last character stands for deleting nothing.
+        rows = (
+            rows.withColumn("cut", F.expr("explode(sequence(place, length(rest) + 1))"))
+            .where("cut = place or substr(rest, cut, 1) != substr(rest, cut - 1, 1)")
+            .withColumns({"rest": F.expr("overlay(rest placing '' from cut for 1)"), "place": F.col("cut")})
+        )
+    return rows.select(*names.columns, F.xxhash64("rest").alias("key"))

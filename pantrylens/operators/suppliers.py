@@ -68,18 +68,13 @@ def nearest_with_ties(addresses: DataFrame, suppliers: DataFrame, cities: DataFr
     Ties and repeated listings all stay. An unreadable point gives a null distance, which ranks last,
     so a customer without any measurable distance keeps all suppliers.
     """
-    offers = materialize(_tied_offers(suppliers, cities))
+    offers = tied_offers(suppliers, cities)
     located = customer_places(addresses).join(offers.select(*PLACE, "distance_miles").distinct(), PLACE)
+    winners = best_with_ties(located, ["customer_id"], [F.asc_nulls_last("distance_miles")])
+    return winners.drop("distance_miles").join(offers, PLACE).drop(*PLACE)
 
-    # One struct as the join key lets null distances match, and lets Spark split a hot customer.
-    standing = F.struct("customer_id", "distance_miles")
-    shortest = located.groupBy("customer_id").agg(F.min("distance_miles").alias("distance_miles"))
-    best = shortest.select(standing.alias("best"))
-    winners = located.join(best, standing == F.col("best"), "left_semi").drop("distance_miles")
-    return winners.join(offers, PLACE).drop(*PLACE)
 
-
-def _tied_offers(suppliers: DataFrame, cities: DataFrame) -> DataFrame:
+def tied_offers(suppliers: DataFrame, cities: DataFrame) -> DataFrame:
     """For every place, the pairs of its listings and of supplier listings at the smallest distance."""
     listed = geocode(supplier_places(suppliers), cities)
     candidates = nearest_candidates(place_listings(cities), listed.select(*POINT).distinct())
@@ -88,7 +83,7 @@ def _tied_offers(suppliers: DataFrame, cities: DataFrame) -> DataFrame:
     # A supplier is found under its own point, and under "nowhere" by listings that measured nothing.
     nowhere = F.struct(*(F.lit(None).cast("double").alias(name) for name in POINT))
     site = F.explode(F.array_distinct(F.array(F.struct(*POINT), nowhere)))
-    return (
+    return materialize(
         nearest.withColumn("site", F.struct(*(F.col(f"site_{name}").alias(name) for name in POINT)))
         .join(listed.select("supplier_id", "supplier_name", site.alias("site")), "site")
         .select(*PLACE, "supplier_id", "supplier_name", "distance_miles")

@@ -11,7 +11,7 @@ from pantrylens.operators.events import is_view, with_fields
 from pantrylens.operators.graphs import connected_components
 from pantrylens.operators.places import PLACE, customer_places
 from pantrylens.operators.preferences import active_counts
-from pantrylens.operators.sliced import Fold, count_of, with_group_totals
+from pantrylens.operators.sliced import with_group_totals
 from pantrylens.plans.delivery.nearest import nearest_three_suppliers
 from pantrylens.plans.recipes.suggestions import report_recipe_suggestion
 from pantrylens.sources import Source, Tables
@@ -71,7 +71,7 @@ def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     linked = traits.join(materialize(holders.where("holders > 1")), "trait")
 
     components = connected_components(linked.selectExpr("customer_id as a", "first as b"))
-    groups = with_group_totals(components, ["component"], "node", smallest=Fold(F.min, "node"), size=count_of())
+    groups = with_group_totals(components, ["component"], smallest=F.min("node"), size=F.count("*"))
     return accounts.join(groups, F.col("customer_id") == F.col("node"), "left").selectExpr(
         "customer_id", "coalesce(smallest, customer_id) as group_id", "coalesce(size, 1) as group_size"
     )

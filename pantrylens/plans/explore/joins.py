@@ -1,4 +1,4 @@
-"""Tables set beside each other. Every join is on equal keys; none forms all pairs."""
+"""Tables set beside each other. No join forms all pairs of a table that grows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pantrylens.operators.events import is_view, with_fields
 from pantrylens.operators.order_lines import order_headers, with_lines
 from pantrylens.operators.places import PLACE, Place, address_places, place_rows, supplier_places
 from pantrylens.operators.preferences import recipe_tag_sets
-from pantrylens.operators.suppliers import suppliers_in_reach
+from pantrylens.operators.suppliers import tied_offers
 from pantrylens.plans.activity.daily import daily_session_duration, daily_top_item, daily_unique_sessions
 from pantrylens.plans.delivery.regions import MAIN_HUB, distance_to_anchors
 from pantrylens.plans.orders import URGENT
@@ -49,11 +49,14 @@ def addresses_in_supplier_towns(spark: SparkSession, source: Source) -> DataFram
     return address_places(tables["customer_address"]).join(materialize(towns), PLACE)
 
 
-def scored_supplier_pairs(spark: SparkSession, source: Source, *, miles: float = 100) -> DataFrame:
-    """Pair every address with each supplier within ``miles``, with the distance by which to score them."""
+def scored_supplier_pairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank all suppliers for every address in a known place, however far they are, and keep the pairs of rank 1.
+
+    Ties stay. Where no distance can be measured, all suppliers tie. The ranking is done once per place.
+    """
     tables = Tables(spark, source)
-    in_reach = suppliers_in_reach(tables["supplier_info"], tables["us_cities"], miles)
-    pairs = address_places(tables["customer_address"]).join(in_reach, PLACE)
+    first = tied_offers(tables["supplier_info"], tables["us_cities"]).drop("supplier_name").distinct()
+    pairs = address_places(tables["customer_address"]).join(materialize(first), PLACE)
     return pairs.select("address_id", "supplier_id", "distance_miles")
 
 

@@ -9,12 +9,14 @@ from pantrylens.operators.events import is_search, with_fields
 from pantrylens.operators.order_lines import most_expensive, priced_lines
 from pantrylens.operators.places import PLACE, address_places
 from pantrylens.operators.preferences import answers
-from pantrylens.operators.ranking import pivot_ranks, top_per_group
-from pantrylens.operators.sliced import Fold, count_of, sliced_window, with_group_totals
+from pantrylens.operators.ranking import best_with_ties, pivot_ranks, top_per_group
+from pantrylens.operators.sliced import count_of, sliced_window, with_group_totals
 from pantrylens.plans.explore.selections import typed_orders
 from pantrylens.plans.orders import URGENT
 from pantrylens.sources import Source, Tables
 
+_ORDERS_PER_SLICE = 100_000
+
 
 def customers_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """Sort the customers by last name and first name."""
@@ -38,12 +40,28 @@ def latest_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def orders_numbered_by_recency(spark: SparkSession, source: Source) -> DataFrame:
-    """Number each customer's orders from the newest, a day at a time however many they have."""
-    days_ago = -F.unix_date("order_date")
-    counted = sliced_window(
-        typed_orders(spark, source), ["customer_key"], days_ago, ["order_key"], before={"newer": count_of()}
+    """Number each customer's orders from the newest.
+
+    A customer gets a slice for every so many orders: a range of days, and within a day a range of keys. So an
+    ordinary customer is one slice, which needs no seed.
+    """
+    days_ago, key = -F.unix_date("order_date"), F.col("order_key").cast("double")
+    orders = typed_orders(spark, source)
+    measured = with_group_totals(
+        orders,
+        ["customer_key"],
+        slices=F.ceil(F.count("*") / _ORDERS_PER_SLICE),
+        newest=F.min(days_ago) - 1,
+        days=F.coalesce(F.max(days_ago) - F.min(days_ago) + 2, F.lit(1)),
+        key_range=F.struct(F.min(key).alias("low"), F.max(key).alias("high")),
     )
-    return counted.withColumn("recency", F.coalesce("newer", F.lit(0)) + 1).drop("newer")
+    # Orders without a date stand one day ahead of the newest.
+    day_band = F.floor(F.coalesce(days_ago - F.col("newest"), F.lit(0)) / F.ceil(F.col("days") / F.col("slices")))
+    key_share = (key - F.col("key_range.low")) / (F.col("key_range.high") - F.col("key_range.low") + 1)
+    bands = F.struct(day_band, F.floor(key_share * F.expr("slices div days")))
+    sliced = measured.select(*orders.columns, bands.alias("bands"))
+    counted = sliced_window(sliced, ["customer_key"], F.col("bands"), _newest_first(), before={"newer": count_of()})
+    return counted.withColumn("recency", F.coalesce("newer", F.lit(0)) + 1).drop("newer", "bands")
 
 
 def recent_orders_side_by_side(spark: SparkSession, source: Source, *, n: int = 3) -> DataFrame:
@@ -65,10 +83,9 @@ def dearest_lines_per_part(spark: SparkSession, source: Source, *, n: int = 3) -
 
 
 def largest_lines_per_order(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep every line that has its order's largest known quantity, however many tie."""
+    """Keep every line that has its order's largest known quantity, or all its lines if none is known."""
     lines = priced_lines(Tables(spark, source)["lineitem"]).drop("price")
-    compared = with_group_totals(lines, ["order_key"], "part_key", largest=Fold(F.max, "quantity"))
-    return compared.where("quantity = largest").drop("largest")
+    return best_with_ties(lines, ["order_key"], [F.desc_nulls_last("quantity")])
 
 
 def largest_town_per_state(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,9 +112,8 @@ def events_with_session_span(spark: SparkSession, source: Source) -> DataFrame:
     return with_group_totals(
         Tables(spark, source)["website_activity"].select("event_id", "session_id", "event_timestamp"),
         ["session_id"],
-        "event_id",
-        session_start=Fold(F.min, "event_timestamp"),
-        session_end=Fold(F.max, "event_timestamp"),
+        session_start=F.min("event_timestamp"),
+        session_end=F.max("event_timestamp"),
     )
 
 
@@ -105,7 +121,7 @@ def events_with_search_count(spark: SparkSession, source: Source) -> DataFrame:
     """Put the number of distinct searches in its session on every event."""
     activity = with_fields(Tables(spark, source)["website_activity"], "event")
     events = activity.select("event_id", "session_id", is_search().alias("is_search")).distinct()
-    counted = with_group_totals(events, ["session_id"], "event_id", search_count=count_of("is_search"))
+    counted = with_group_totals(events, ["session_id"], search_count=F.count_if("is_search"))
     return counted.drop("is_search")
 
 
@@ -113,7 +129,7 @@ def orders_with_last_urgent_date(spark: SparkSession, source: Source, *, priorit
     """Put the date of its customer's latest urgent order on every order."""
     urgent_date = F.when(F.col("priority") == priority.upper(), F.col("order_date"))
     orders = typed_orders(spark, source)
-    return with_group_totals(orders, ["customer_key"], "order_key", last_urgent_date=Fold(F.max, urgent_date))
+    return with_group_totals(orders, ["customer_key"], last_urgent_date=F.max(urgent_date))
 
 
 def _newest_first() -> list[Column]:

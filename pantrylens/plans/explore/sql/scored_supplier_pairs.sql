@@ -1,5 +1,4 @@
 -- uses: listing_distances
-SELECT address_id, supplier_id, min(distance_miles) AS distance_miles
+SELECT DISTINCT address_id, supplier_id, distance_miles
 FROM listing_distances
-WHERE distance_miles <= 100
-GROUP BY ALL
+QUALIFY rank() OVER (PARTITION BY address_id ORDER BY distance_miles NULLS LAST) = 1

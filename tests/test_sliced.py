@@ -14,6 +14,8 @@ from pantrylens.operators.ranking import numbered, rank_descending, top_per_grou
 from pantrylens.operators.sliced import Fold, count_of, sliced_window, with_group_totals
 from pantrylens.plans.activity.journeys import event_transitions
 from pantrylens.plans.activity.sessions import burst_sessions, events_with_session_context
+from pantrylens.plans.delivery.nearest import report_nearest_supplier
+from pantrylens.plans.explore import rankings
 from pantrylens.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, settings
 
@@ -57,13 +59,21 @@ def test_session_results_do_not_depend_on_the_slice_length(spark, awkward, job,
 
 def test_a_hot_group_is_spread_over_tasks(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        totals = with_group_totals(skewed, ["key"], "id", size=count_of())
+        totals = sliced_window(skewed, ["key"], F.expr("id div 1000"), overall={"size": count_of()})
         tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("size")).collect()
     assert max(count for _, count, _ in tasks) < 40_000 / 4
     assert max(size for _, _, size in tasks) == 20_000
 
 
-def test_spark_splits_the_hot_key_of_a_join_to_a_written_lookup(spark, skewed):
+@pytest.mark.parametrize(
+    "join_back",
+    [
+        lambda rows: rows.join(materialize(rows.groupBy("key").count()), "key"),
+        lambda rows: with_group_totals(rows, ["key"], count=F.count("*")),
+    ],
+    ids=["a written lookup", "group totals"],
+)
+def test_spark_splits_the_hot_key_of_a_join_back(spark, skewed, join_back):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -71,11 +81,32 @@ def test_spark_splits_the_hot_key_of_a_join_to_a_written_lookup(spark, skewed):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_limits):
-        joined = skewed.join(materialize(skewed.groupBy("key").count()), "key")
-        joined.collect()
+        joined = join_back(skewed)
+        assert max(row["count"] for row in joined.collect()) == 20_000
         assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("days", [3, 600])
+def test_orders_are_numbered_alike_in_many_small_slices(spark, monkeypatch, days):
+    monkeypatch.setattr(rankings, "_ORDERS_PER_SLICE", 7)
+    orders = spark.range(600).selectExpr(
+        "id * id - 900 as o_orderkey",
+        "nullif(id % 2, 0) as o_custkey",
+        f"if(id % 5 = 0, null, date_from_unix_date(id % {days})) as o_orderdate",
+        "'' as o_orderpriority",
+    )
+    result = rankings.orders_numbered_by_recency(spark, {"orders": orders})
+    plain = F.row_number().over(Window.partitionBy("customer_key").orderBy(F.desc_nulls_first("order_date"), "order_key"))
+    assert result.count() == 600
+    assert_same_rows(result, result.withColumn("recency", plain))
+
+
+def test_the_best_rows_with_ties_take_one_scan_and_one_shuffle(spark, sample):
+    plan = physical_plan(rankings.largest_lines_per_order(spark, sample))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert physical_plan(report_nearest_supplier(spark, sample)).count("FileScan parquet [address_id") == 1
+
+
 @pytest.mark.parametrize("spark_limit", [1000, 2])
 def test_top_per_group_with_and_without_the_salted_pass(spark, rows, spark_limit):
     order = [F.desc("value"), "id"]
