@@ -1,29 +1,24 @@
 """For each item, the other items with which it shares most groups.
 
-Pairing the items of a group is quadratic in its size. The longest groups, such as a kiosk session that
-has seen the whole catalogue, are therefore not paired out. They still count in full, by two facts:
+Pairing the items of a group is quadratic in its size. Long groups, such as a kiosk session that has seen the whole
+catalogue, are therefore not paired out by item. Any number of them still count in full, by three facts:
 
-* Items that lie in exactly the same long groups are interchangeable there. Of such a class, only the
-  first few items can be anyone's best partners on long groups alone.
-* A pair needs two shared groups, and the shorter of the two is not the longest of either item. So no
-  class has to be paired within its own longest group.
+* Items that lie in exactly the same long groups are interchangeable there, so only such classes are paired.
+* A class holds its long groups as bits, and one comparison counts 64 groups.
+* A pair needs two shared groups, so the very longest group need not be paired at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.operators.ranking import top_per_group
+from pantrylens.operators.ranking import numbered, top_per_group, with_precedence
 from pantrylens.operators.sliced import spread
-from pantrylens.sources.scratch import materialize
+from pantrylens.sources.scratch import materialize, materialize_measured
 
 _MIN_SHARED = 2
-
-# An item's long groups are the bits of one number. Any further ones are paired like the short ones.
-_MASK_BITS = 63
+_MEMBERS_PER_BLOCK = 1000
 
 
 def top_partners(memberships: DataFrame, n: int, long_group: int = 1000) -> DataFrame:
@@ -34,63 +29,79 @@ def top_partners(memberships: DataFrame, n: int, long_group: int = 1000) -> Data
     """
     memberships = materialize(memberships.distinct())
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    long_groups = materialize(sizes.where(F.col("size") > long_group))
-    longest = [row["group"] for row in long_groups.orderBy(F.desc("size")).take(_MASK_BITS)]
-
-    paired_out = memberships.where(~F.col("group").isin(longest)).join(long_groups, "group", "left")
-    pairs = _count_pairs(paired_out, blocks=F.coalesce(F.ceil(F.col("size") / long_group), F.lit(1)))
-    if longest:
-        pairs = _add_long_groups(pairs, _masks(memberships, longest), n)
-    frequent = pairs.where(F.col("shared") >= _MIN_SHARED)
-    return top_per_group(frequent, ["item"], [F.desc("shared"), "partner"], n, "rank")
-
+    long_groups, found = materialize_measured(sizes.where(F.col("size") > long_group), groups=F.count("*"))
 
-def _count_pairs(memberships: DataFrame, blocks: Column) -> DataFrame:
-    """Count each pair in one direction, a block of partners per task, and then mirror the counts."""
-    keys = ["group", "block"]
-    lows = memberships.select("group", F.explode(F.sequence(F.lit(0), blocks - 1)), "item").toDF(*keys, "low")
-    highs = memberships.select("group", F.pmod(F.xxhash64("item"), blocks), "item").toDF(*keys, "high")
-    return (
-        spread(lows, *keys)
-        .join(spread(highs, *keys).hint("merge"), keys)
+    short = spread(memberships.join(long_groups, "group", "left_anti"), "group")
+    pairs = _mirrored(
+        short.toDF("group", "low")
+        .join(short.toDF("group", "high").hint("merge"), "group")
         .where("low < high")
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared"))
-        .selectExpr("stack(2, low, high, high, low) as (item, partner)", "shared")
     )
+    if found["groups"]:
+        numbers = numbered(long_groups, [F.desc("size"), "group"], "number")
+        pairs = _add_long_groups(pairs, memberships.join(numbers, "group"), n)
+    frequent = pairs.where(F.col("shared") >= _MIN_SHARED)
+    return top_per_group(frequent, ["item"], [F.desc("shared"), "partner"], n, "rank")
 
 
-def _masks(memberships: DataFrame, longest: Sequence) -> DataFrame:
-    """Each item's ``mask`` of long groups, in which the longest group is the lowest bit."""
-    listed = memberships.withColumn("position", F.array_position(F.lit(longest), F.col("group")))
-    mask = F.expr("bit_or(shiftleft(1L, int(position) - 1)) as mask")
-    return materialize(listed.where("position > 0").groupBy("item").agg(mask))
+def _mirrored(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("stack(2, low, high, high, low) as (item, partner)", "shared")
 
 
-def _add_long_groups(pairs: DataFrame, masks: DataFrame, n: int) -> DataFrame:
+def _add_long_groups(pairs: DataFrame, in_long: DataFrame, n: int) -> DataFrame:
     """Add the pairs that may win on long groups alone, and every pair's count of shared long groups."""
-    eligible = masks.where(F.bit_count("mask") >= _MIN_SHARED)
-    all_but_longest = f"explode(filter(sequence(0, {_MASK_BITS - 1}), b -> getbit(mask & (mask - 1), b) = 1)) as bit"
-    in_common = F.expr("bit_count(coalesce(mask & partner_mask, 0))")
-
-    # One more than n, because an item is among the best partners of its own class.
-    representatives = top_per_group(eligible, ["mask"], ["item"], n + 1)
-    meetings = (
-        spread(eligible.select("mask").distinct(), "mask")
-        .selectExpr("mask", all_but_longest)
-        .join(representatives.selectExpr("item as partner", "mask as partner_mask", all_but_longest), "bit")
-        .select("mask", "partner", in_common.alias("shared"))
-        .where(F.col("shared") >= _MIN_SHARED)
-        .distinct()
-    )
-    best = materialize(top_per_group(meetings, ["mask"], [F.desc("shared"), "partner"], n + 1))
-    contenders = eligible.join(best, "mask").where("item != partner")
-
+    items = materialize(in_long.groupBy("item").agg(F.sort_array(F.collect_list("number")).alias("groups")))
+    eligible = items.where(F.size("groups") >= _MIN_SHARED)
+    classes = with_precedence(eligible.groupBy("groups").agg(F.min("item").alias("first")), ["first"], "class")
+    members = eligible.join(classes, "groups").select("class", "item")
+
+    # One more than n throughout, because an item is among the best partners of its own class.
+    order = [F.desc("shared"), "partner"]
+    best_classes = top_per_group(_class_pairs(classes), ["item"], order, n + 1).toDF("class", "other", "shared")
+    leading = top_per_group(members, ["class"], ["item"], n + 1).toDF("other", "partner")
+    best = materialize(top_per_group(best_classes.join(leading, "other"), ["class"], order, n + 1))
+    contenders = members.join(best, "class").where("item != partner")
+
+    in_common = F.coalesce(F.array_size(F.array_intersect("groups", "partner_groups")), F.lit(0))
     return (
         pairs.unionByName(contenders.select("item", "partner", F.lit(0).alias("shared")))
         .groupBy("item", "partner")
         .agg(F.sum("shared").alias("in_short"))
-        .join(masks, "item", "left")
-        .join(masks.toDF("partner", "partner_mask"), "partner", "left")
+        .join(items, "item", "left")
+        .join(items.toDF("partner", "partner_groups"), "partner", "left")
         .select("item", "partner", (F.col("in_short") + in_common).alias("shared"))
     )
+
+
+def _class_pairs(classes: DataFrame) -> DataFrame:
+    """The number of long groups that each class shares with itself, and with every other that shares two.
+
+    Two classes meet, in blocks, in each group that they share, and count a word of 64 groups at the first.
+    """
+    words = (
+        classes.selectExpr("class", "int(groups[0] = 1) as in_longest", "explode(array_remove(groups, 1L)) as number")
+        .groupBy("class", "in_longest", F.expr("number div 64 as word"))
+        .agg(F.collect_list(F.expr("shiftleft(1L, int(number % 64))")).alias("flags"))
+        .withColumn("mask", F.expr("aggregate(flags, 0L, (mask, flag) -> mask | flag)"))
+    )
+    entries = materialize(words.selectExpr("word", "explode(flags) as flag", "class", "in_longest", "mask"))
+    blocks = entries.groupBy("word", "flag").agg(F.ceil(F.count("*") / _MEMBERS_PER_BLOCK).alias("blocks"))
+    entries = entries.join(materialize(blocks), ["word", "flag"])
+
+    keys = ["word", "flag", "block"]
+    lows, highs = (
+        spread(entries.selectExpr("word", "flag", f"{block} as block", "class", "in_longest", "mask"), *keys)
+        for block in ("explode(sequence(0L, blocks - 1))", "pmod(xxhash64(class), blocks)")
+    )
+    both = "(low_mask & high_mask)"
+    between = (
+        lows.toDF(*keys, "low", "low_in_longest", "low_mask")
+        .join(highs.toDF(*keys, "high", "high_in_longest", "high_mask").hint("merge"), keys)
+        .where(f"low < high and ({both} & if(flag > 0, flag - 1, ~flag)) = 0")
+        .groupBy("low", "high")
+        .agg(F.expr(f"sum(bit_count({both})) + max(low_in_longest * high_in_longest) as shared"))
+        .where(F.col("shared") >= _MIN_SHARED)
+    )
+    return _mirrored(between).union(classes.selectExpr("class", "class", "size(groups)"))

@@ -9,10 +9,10 @@ from pantrylens.sources.scratch import materialize, materialize_counted, materia
 
 _POINTER_JUMPS = 2
 
-# PageRank chains some steps per written table, which saves shuffling the links again. Spark cannot split
-# a hot key inside such a chain, so a graph in which one node has very many links goes step by step.
+# PageRank chains some steps per written table, which saves shuffling the links again. Spark cannot split a hot
+# key inside such a chain, so every node's links are dealt into parts of bounded size beforehand.
 _STEPS_PER_PASS = 6
-_MOST_LINKS_PER_TASK = 100_000
+_LINKS_PER_PART = 50_000
 
 # A relative change this small may come from the order of summing alone, and would never die down.
 _SUMMING_NOISE = 1e-10
@@ -85,21 +85,22 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
         .dropna()
         .groupBy("node")
         .agg(F.sum("weight").alias("outgoing"), F.count_if(F.col("weight") > 0).alias("links"))
+        .withColumn("parts", F.floor(F.col("links") / _LINKS_PER_PART) + 1)
         .withColumn("id", F.monotonically_increasing_id()),
         size=F.count("*"),
         dead_ends=F.count_if(F.col("links") == 0),
-        most_links=F.max("links"),
     )
     if not graph["size"]:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     moves = materialize(_moves(links, nodes))
-    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    release(links)
+    scores = nodes.select("id", "parts", F.lit(1.0).alias("score"))
     total, stranded = graph["size"], graph["dead_ends"]
-    steps = _STEPS_PER_PASS if graph["most_links"] <= _MOST_LINKS_PER_TASK else 1
     while True:
         jump = ((1 - damping) * total + damping * stranded) / graph["size"]
-        for _ in range(steps):
+        earlier = scores
+        for _ in range(_STEPS_PER_PASS):
             scores = _step(scores, moves, damping, jump)
         scores, walk = materialize_measured(
             scores,
@@ -107,30 +108,35 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
             stranded=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
             change=F.max(F.abs(F.col("score") - F.col("previous")) - _SUMMING_NOISE * F.col("score")),
         )
+        release(earlier)
         total, stranded = walk["total"], walk["stranded"]
         if 2 * walk["change"] <= tolerance * (jump - walk["change"]):
+            release(moves)
             return nodes.join(scores, "id").select("node", (F.col("score") / total).alias("score"))
 
 
 def _moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The links between node ids with their probabilities, and a weightless loop that keeps each node."""
-    sources = nodes.selectExpr("node as source", "id as from_id", "outgoing")
+    sources = nodes.selectExpr("node as source", "id as from_id", "outgoing", "parts")
     targets = nodes.selectExpr("node as target", "id as to_id")
     followed = (
         links.join(sources, "source")
         .join(targets, "target")
-        .selectExpr("from_id", "to_id", "weight / outgoing as share", "false as dead_end")
+        .withColumn("part", F.pmod(F.xxhash64("to_id"), "parts"))
+        .selectExpr("from_id", "part", "to_id", "weight / outgoing as share", "false as dead_end", "1L as parts")
     )
-    return followed.union(nodes.selectExpr("id", "id", "0d", "outgoing = 0"))
+    return followed.union(nodes.selectExpr("id", "0L", "id", "0d", "outgoing = 0", "parts"))
 
 
 def _step(scores: DataFrame, moves: DataFrame, damping: float, jump: float) -> DataFrame:
+    per_part = scores.selectExpr("id as from_id", "explode(sequence(0L, parts - 1)) as part", "score")
     return (
-        moves.join(scores.selectExpr("id as from_id", "score").hint("merge"), "from_id")
+        moves.join(per_part.hint("merge"), ["from_id", "part"])
         .groupBy(F.col("to_id").alias("id"))
         .agg(
             (jump + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
             F.expr("max(if(from_id = to_id, score, null))").alias("previous"),
             F.max("dead_end").alias("dead_end"),
+            F.max("parts").alias("parts"),
         )
     )

@@ -28,9 +28,7 @@ def solved_pagerank(links: list[tuple]) -> dict[str, float]:
     return dict(zip(nodes, visits / visits.sum()))
 
 
-@pytest.mark.parametrize("leftover_edges", [0, 500])
-def test_components_of_a_long_chain_a_star_and_small_pieces(spark, monkeypatch, leftover_edges):
-    monkeypatch.setattr(graphs, "_LEFTOVER_EDGES", leftover_edges)
+def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
     chain, star = list(range(3000)), list(range(-500, -1))
     pieces = [[10_000 + 3 * number + step for step in range(3)] for number in range(100)]
     edges = [*pairwise(chain), *((star[7], leaf) for leaf in star), (50_000, 50_000)]
@@ -57,8 +55,8 @@ def test_pagerank_settles_despite_a_trap_a_dead_end_and_a_lone_node(spark):
     assert dict(rows_of(scores)) == pytest.approx(solved_pagerank(links), rel=1e-3)
 
 
-def test_pagerank_of_a_graph_with_a_hub_goes_step_by_step(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "_MOST_LINKS_PER_TASK", 10)
+def test_pagerank_deals_the_links_of_a_hub_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_LINKS_PER_PART", 4)
     links = [(None, "hub", 1), *(("hub", f"leaf {number}", number) for number in range(1, 30))]
     scores = graphs.pagerank(frame(spark, "source string, target string, weight bigint", links))
     assert dict(rows_of(scores)) == pytest.approx(solved_pagerank(links), rel=1e-3)

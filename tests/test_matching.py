@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pantrylens import plain_sql
-from pantrylens.operators import similarity
+from pantrylens.operators import cooccurrence, similarity, spelling
 from pantrylens.operators.cooccurrence import top_partners
 from pantrylens.operators.spelling import closest_spellings
 from pantrylens.plans.recipes.similar import approx_similar_recipes
@@ -27,8 +27,9 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_closest_spellings(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "end_length"), [(1, 16), (2, 16), (2, 2), (3, 3)])
+def test_closest_spellings(spark, monkeypatch, max_edits, end_length):
+    monkeypatch.setattr(spelling, "_END_LENGTH", end_length)
     random = Random(max_edits)
     typed, known = (
         {(random.choice("NS"), "".join(random.choices("abéè\U0001f345", k=random.randrange(9)))) for _ in range(count)}
@@ -43,13 +44,22 @@ def test_closest_spellings(spark, max_edits):
     assert_same_rows(closest_spellings(*tables, "name", ["state"], max_edits), expected)
 
 
+def test_terms_with_a_shared_beginning_and_end_give_few_candidates_each(spark):
+    def candidates(count: int) -> int:
+        known = spark.range(count).selectExpr("concat('chicken with ', left(md5(string(id)), 9), ' sauce') as term")
+        typed = known.selectExpr("overlay(term placing 'x' from 18) as term")
+        return spelling.spelling_candidates(typed, known, "term", [], 2).count()
+
+    assert candidates(4000) < 4.2 * candidates(1000)
+
+
 @pytest.fixture(scope="module")
 def tag_sets() -> dict[str, frozenset[str]]:
     """Families of variants, with sizes around every point at which the signatures change."""
     random = Random(2)
     vocabulary = [f"tag{number}" for number in range(260)]
     sets = []
-    for size in [1, 1, 2, 2, 3, 4, 5, 5, 8, 10, 20, 24, 28, 46, 52, 150, 170]:
+    for size in [1, 1, 2, 2, 3, 4, 5, 5, 8, 10, 16, 20, 24, 28, 33, 46, 52, 150, 170]:
         base = ["common", *random.sample(vocabulary[: 2 * size + 3], size - 1)]
         for _ in range(7):
             dropped, added = (random.randrange(size // 5 + 2) for _ in range(2))
@@ -75,15 +85,35 @@ def test_similar_pairs_are_all_found(spark, monkeypatch, tag_sets, threshold):
     assert_same_rows(similarity.similar_pairs(as_frame(spark, tag_sets), threshold), true_pairs(tag_sets, threshold))
 
 
+def test_a_shared_core_of_tags_gives_few_candidates_beyond_the_true_pairs(spark, monkeypatch):
+    find, counts = similarity._candidates, []
+
+    def counted(sets, ratio):
+        counts.append(find(sets, ratio).count())
+        return find(sets, ratio)
+
+    monkeypatch.setattr(similarity, "_candidates", counted)
+    random, core = Random(1), [f"core{number}" for number in range(7)]
+    for size in (1000, 4000):
+        sets = {f"r{number}": {*core, *map(str, random.sample(range(600), random.randint(5, 7)))} for number in range(size)}
+        pairs = similarity.similar_pairs(as_frame(spark, sets), 0.6).count()
+        assert counts[-1] <= size + pairs
+
+
 def test_substitutes_are_all_found_in_a_larger_catalogue(spark, large_sample):
     substitutes = approx_similar_recipes(spark, large_sample)
     assert_matches_sql(substitutes, large_sample, plain_sql.statement("approx_similar_recipes"))
 
 
-@pytest.mark.parametrize("long_group", [1, 6, 30, 1000])
-def test_top_partners_do_not_depend_on_which_groups_count_as_long(spark, long_group):
+@pytest.mark.parametrize(
+    ("long_group", "long_sizes"),
+    [*((size, [90, 80, 50, 25, 20]) for size in (1, 6, 30, 1000)), (10, 200 * [15])],
+    ids=["nearly all long", "many long", "three long", "none long", "200 long"],
+)
+def test_top_partners_do_not_depend_on_which_groups_count_as_long(spark, monkeypatch, long_group, long_sizes):
+    monkeypatch.setattr(cooccurrence, "_MEMBERS_PER_BLOCK", 9)
     random = Random(4)
-    sizes = [90, 80, 50, 25, 20, *(random.randrange(1, 9) for _ in range(90))]
+    sizes = [*long_sizes, *(random.randrange(1, 9) for _ in range(90))]
     groups = [random.sample(range(100), size) for size in sizes]
     shared = Counter(pair for group in groups for pair in permutations(group, 2))
     expected = []
