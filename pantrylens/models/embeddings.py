@@ -2,54 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.operators.events import recipe_links
 from pantrylens.operators.preferences import recipe_tag_sets
-from pantrylens.operators.ranking import numbered
+from pantrylens.operators.ranking import top_per_group
+from pantrylens.operators.sliced import with_group_totals
+from pantrylens.operators.vectors import best_candidates, factorize
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.scratch import materialize, materialize_counted
+from pantrylens.sources.scratch import materialize, release
 
-# ALS fits each feature in one task, so a feature of more recipes than this is split into several.
-_RECIPES_PER_FEATURE = 100_000
-_ENTRIES_PER_BLOCK = 200_000
+# How much a recipe's place in browsing says about it, where its name and tags say 1.
+_BROWSING_SAY = 0.3
 
 
 def recipe_embeddings(
-    spark: SparkSession, source: Source, *, dimensions: int = 32, iterations: int = 6, seed: int = 0
+    spark: SparkSession, source: Source, *, dimensions: int = 32, passes: int = 2, seed: int = 0
 ) -> DataFrame:
     """Learn a unit vector for each recipe from its name, its tags and its place in browsing sequences.
 
-    The table of recipes by features is factorized with implicit-feedback ALS, in which rare features
-    weigh more. The dot product of two vectors says how related the recipes are. A recipe without any
-    feature gets the zero vector.
+    The table of recipes by features, in which rare features weigh more, is reduced to its main directions. A
+    feature has one vector however many recipes have it. The dot product of two vectors says how related the
+    recipes are. A recipe without any feature gets the zero vector.
     """
     tables = Tables(spark, source)
-    recipes = numbered(recipe_tag_sets(tables["recipe"]), ["recipe_id"], "recipe")
-    features = materialize(_content_features(recipes).union(_browsing_features(recipes, tables)))
+    recipes = recipe_tag_sets(tables["recipe"])
+    features = materialize(_content_features(recipes).union(_browsing_features(tables)))
     spread = materialize(features.groupBy("feature").agg(F.count("*").alias("recipes")))
-    part = F.pmod(F.xxhash64("recipe"), F.ceil(F.col("recipes") / _RECIPES_PER_FEATURE))
-    entries, entry_count = materialize_counted(
-        features.join(spread, "feature").select(
-            "recipe",
-            F.hash("feature", part).alias("item"),
-            (F.log2(1 + F.col("times")) * F.log1p(recipes.count() / F.col("recipes"))).alias("rating"),
+    weight = F.log2(1 + F.col("times")) * F.log1p(tables["recipe"].count() / F.col("recipes"))
+    weighted = features.join(spread, "feature").withColumn("weight", weight)
+    entries = materialize(
+        with_group_totals(weighted, ["recipe_id", "say"], length=F.expr("sqrt(sum(weight * weight))")).selectExpr(
+            "recipe_id as row", "xxhash64(feature) as column", "say * weight / length as weight"
         )
     )
+    factors, of_features = factorize(entries, dimensions, passes, seed)
+    release(features, spread, entries, of_features)
+
+    unit = _unit_vectors(factors).selectExpr("row as recipe_id", "cast(unit as array<float>) as unit")
     zero = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
-    if not entry_count:
-        return recipes.select("recipe_id", zero.alias("embedding"))
+    return tables["recipe"].join(unit, "recipe_id", "left").select("recipe_id", F.coalesce("unit", zero).alias("embedding"))
+
+
+def related_recipes(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
+    """List each recipe's ``n`` closest others by the cosine of their learned vectors, closest first.
+
+    The search does not compare all pairs; it is tuned on each run to find about 97% of the true closest. A recipe
+    with the zero vector has empty lists and is in none.
+    """
+    vectors = recipe_embeddings(spark, source).select("recipe_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return closest_by_cosine(materialize(vectors), n)
+
+
+def closest_by_cosine(vectors: DataFrame, n: int) -> DataFrame:
+    """Add ``related_ids`` and their ``similarities`` to rows of ``recipe_id`` and ``vector``.
+
+    Recipes with one vector are searched for once, and only their first few can be in any list.
+    """
+    leading = materialize(top_per_group(_unit_vectors(vectors), ["vector"], ["recipe_id"], n + 1, "turn"))
+    firsts = leading.where("turn = 1").withColumnRenamed("recipe_id", "query")
+    candidates = best_candidates(
+        firsts.selectExpr("query", "unit as vector", f"{n + 1} as wanted"),
+        leading.selectExpr("recipe_id as item", "unit as vector"),
+        depth=n + 1,
+    )
+    lists = materialize(
+        top_per_group(candidates, ["query"], [F.desc("score"), "item"], n + 1, "rank")
+        .groupBy("query")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "score"))).alias("closest"))
+        .join(firsts, "query")
+        .select("vector", "closest")
+    )
+    others = F.slice(F.filter(F.coalesce("closest", F.array()), _is_another_recipe), 1, n)
+    return vectors.join(lists, "vector", "left").select(
+        "recipe_id", "vector", others["item"].alias("related_ids"), others["score"].alias("similarities")
+    )
+
+
+def _is_another_recipe(entry: Column) -> Column:
+    return entry["item"] != F.col("recipe_id")
+
 
-    blocks = 2 + entry_count // _ENTRIES_PER_BLOCK
-    model = ALS(userCol="recipe", rank=dimensions, maxIter=iterations, implicitPrefs=True, seed=seed)
-    factors = model.setNumBlocks(blocks).fit(entries).userFactors.toDF("recipe", "factors")
-    unit = F.transform("factors", lambda value: (value / F.col("length")).cast("float"))
+def _unit_vectors(rows: DataFrame) -> DataFrame:
+    """The rows whose ``vector`` is finite and not zero, with its direction as ``unit``."""
     return (
-        recipes.join(materialize(factors), "recipe", "left")
-        .withColumn("length", F.expr("sqrt(aggregate(factors, 0d, (total, value) -> total + value * value))"))
-        .select("recipe_id", F.when(F.col("length") > 0, unit).otherwise(zero).alias("embedding"))
+        rows.withColumn("length", F.expr("sqrt(aggregate(vector, 0d, (total, value) -> total + value * value))"))
+        .where("length > 0 and length < double('inf')")
+        .withColumn("unit", F.expr("transform(vector, value -> value / length)"))
     )
 
 
@@ -59,10 +99,10 @@ def _content_features(recipes: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(text, F.lit(r"\p{L}{2,}"), 0)
     tags = F.transform("tags", lambda tag: F.concat(F.lit("tag:"), F.lower(tag)))
     feature = F.explode(F.array_union(words, tags)).alias("feature")
-    return recipes.select("recipe", feature, F.lit(1).alias("times"))
+    return recipes.select("recipe_id", feature, F.lit(1).alias("times"), F.lit(1.0).alias("say"))
 
 
-def _browsing_features(recipes: DataFrame, tables: Tables) -> DataFrame:
+def _browsing_features(tables: Tables) -> DataFrame:
     """The recipes viewed right before or after a recipe, and the recipe itself, so that neighbours share one."""
     sides = "stack(4, source, target, target, source, source, source, target, target) as (recipe_id, other)"
     return (
@@ -71,6 +111,6 @@ def _browsing_features(recipes: DataFrame, tables: Tables) -> DataFrame:
         .selectExpr(sides, "weight")
         .groupBy("recipe_id", F.concat(F.lit("near:"), "other").alias("feature"))
         .agg(F.sum("weight").alias("times"))
-        .join(recipes, "recipe_id")
-        .select("recipe", "feature", "times")
+        .join(tables["recipe"], "recipe_id", "left_semi")
+        .withColumn("say", F.lit(_BROWSING_SAY))
     )

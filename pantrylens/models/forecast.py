@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,19 @@ _HOUR_SECONDS = 3600
 _WEEK_HOURS = 168
 _WEEKS_FOR_A_TREND = 4
 
+# The candidates for what a week weighs against the one after it, and that share for the errors that decide.
+_DECAYS = (1.0, 0.9, 0.8, 0.6)
+_ERROR_DECAY = 0.8
+
+# When two weeks are compared, so many hours may be spikes. A gap this far above the usual one cuts the weight to 1/e.
+_SPIKE_HOURS = 4
+_TOLERATED_GAP = 0.3
+
 
-def hourly_session_forecast(spark: SparkSession, source: Source, *, weeks: int = 8) -> DataFrame:
+def hourly_session_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Forecast the hourly session starts of the seven days before the latest event, beside the actual ones.
 
-    Spark reduces the log to a count per hour; the model is fitted to the last ``weeks`` weeks of
-    those counts before the forecast begins.
+    Spark reduces the log to a count per hour, and the model is fitted to all those before the forecast begins.
     """
     hours, calendar = materialize_measured(
         session_spans(Tables(spark, source)["website_activity"])
@@ -32,29 +42,75 @@ def hourly_session_forecast(spark: SparkSession, source: Source, *, weeks: int =
     rows = []
     if calendar["last_midnight"] is not None:
         end = calendar["last_midnight"]
-        whole_weeks = (end - calendar["first_midnight"]) // _WEEK_HOURS - 1
-        counts = np.zeros((min(max(whole_weeks, 1), weeks) + 1, _WEEK_HOURS), dtype=np.int64)
+        counts = np.zeros((1 + (end - calendar["first_midnight"]) // _WEEK_HOURS, _WEEK_HOURS))
         start = end - counts.size
-        for hour, sessions, _ in hours.where(F.col("hour").between(start, end - 1)).collect():
+        for hour, sessions, _ in hours.where(F.col("hour") < end).collect():
             counts.flat[hour - start] = sessions
-        rows = zip(range(end - _WEEK_HOURS, end), counts[-1].tolist(), forecast_week(counts[:-1]).tolist())
+        actual = counts[-1].astype(int).tolist()
+        counts.flat[: calendar["first_midnight"] - start] = np.nan
+        rows = zip(range(end - _WEEK_HOURS, end), actual, forecast_week(counts[:-1]).tolist())
     week = small_table(spark, rows, "hour bigint, actual_sessions bigint, forecast_sessions double")
     return week.select(slot_start("hour", _HOUR_SECONDS).alias("hour_start"), *week.columns[1:])
 
 
 def forecast_week(history: np.ndarray) -> np.ndarray:
-    """The next row of a weeks-by-hours table: the last week's level plus the usual change, by each hour's share.
+    """The next row of a weeks-by-hours table, in which the hours before the log begins are NaN.
 
-    Shares, levels and the change are all medians, so an outage or a campaign does not carry over.
-    Only the last week sets the level, so a lasting shift is followed at once.
+    Several weightings by recency, and simply repeating the last week, are tried on every earlier week. The one
+    that would have erred least makes the forecast.
     """
-    weeks = history[history.any(axis=1)]
+    weeks = _completed(history[(history > 0).any(axis=1)].astype(float))
     if not len(weeks):
         return np.zeros(_WEEK_HOURS)
+
+    def past_error(predict: Callable[[np.ndarray], np.ndarray]) -> float:
+        errors = [np.abs(predict(weeks[:week]) - weeks[week]).mean() for week in range(1, len(weeks))]
+        return round(_recency(len(errors), _ERROR_DECAY) @ errors, 6)
+
+    candidates = [*(partial(_typical_week, decay=decay) for decay in _DECAYS), lambda earlier: earlier[-1]]
+    return min(candidates, key=past_error)(weeks)
+
+
+def _completed(weeks: np.ndarray) -> np.ndarray:
+    """Fill a leading part-week up in the shape of the later weeks, at the level of its known hours."""
+    if len(weeks) and (unknown := np.isnan(weeks[0])).any():
+        shape = weeks[1:].sum(axis=0) + 1
+        weeks[0, unknown] = shape[unknown] * weeks[0, ~unknown].sum() / shape[~unknown].sum()
+    return weeks
+
+
+def _recency(count: int, decay: float) -> np.ndarray:
+    return decay ** np.arange(count)[::-1]
+
+
+def _typical_week(weeks: np.ndarray, decay: float) -> np.ndarray:
+    """The last week's level plus the usual change, spread by each hour's usual share.
+
+    Shares, levels and the change are all medians, so an outage or a campaign does not carry over. Only the last
+    week sets the level, and weeks of another shape than it weigh little, so a lasting shift is followed at once.
+    """
+    weights = _recency(len(weeks), decay) * _agreement_with_last(weeks)
     totals = weeks.sum(axis=1, keepdims=True)
     days = weeks.reshape(len(weeks), 7, 24).sum(axis=2)
-    day_shares = np.median(days / totals, axis=0)
+    day_shares = _weighted_median(days / totals, weights)
     open_days = day_shares > 0
     levels = np.median(days[:, open_days] / day_shares[open_days] if open_days.any() else totals, axis=1)
     change = np.median(np.diff(levels)) if len(levels) >= _WEEKS_FOR_A_TREND else 0
-    return max(levels[-1] + change, 0) * np.median(weeks / totals, axis=0)
+    return max(levels[-1] + change, 0) * _weighted_median(weeks / totals, weights)
+
+
+def _agreement_with_last(weeks: np.ndarray) -> np.ndarray:
+    """1 for a week whose shape is as close to the last one's as neighbouring weeks usually are, falling to 0."""
+    roots = np.sqrt(weeks)
+    shapes = roots / np.sort(roots)[:, :-_SPIKE_HOURS].mean(axis=1, keepdims=True).clip(1e-9)
+
+    def gap(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.sort((some - others) ** 2)[:, :-_SPIKE_HOURS].mean(axis=1)
+
+    usual = np.median(gap(shapes[1:], shapes[:-1])) if len(weeks) > 1 else 0
+    excess = np.maximum(gap(shapes, shapes[-1]) / max(usual, 1e-9) - 1, 0)
+    return np.exp(-((excess / _TOLERATED_GAP) ** 2))
+
+
+def _weighted_median(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.quantile(rows, [0.49, 0.51], axis=0, weights=weights, method="inverted_cdf").mean(axis=0)

@@ -14,9 +14,6 @@ from pantrylens.sources.scratch import materialize, materialize_measured
 # The kinds of event that are told apart besides views; any other name counts as "other".
 _KINDS = ("pageview", "search", "save_recipe", "error")
 
-# A longer session shapes the idea of normal no more than one of this many events.
-_FULL_SAY_EVENTS = 20
-
 # The aspects of a step whose likelihood is learned, and the column that describes each.
 _STEP_ASPECTS = {"pace": "pause", "sequence": "kind"}
 
@@ -25,6 +22,7 @@ def unusual_sessions(spark: SparkSession, source: Source, *, threshold: float =
     """Score every session by how unusual it is, to catch scrapers that stay under a fixed rate limit.
 
     The model learns which kind of event, and how long a pause, usually follow each kind of event.
+    Every session has the same say in that, whatever its length, so scrapers cannot make themselves normal.
     ``pace_score`` and ``sequence_score`` say by how many standard deviations a session's steps are
     more surprising than normal ones, so mild oddity adds up over many steps. ``length_score`` does the
     same for its number of events. ``score`` combines the three, and ``reason`` names the largest.
@@ -73,7 +71,7 @@ def _counted_steps(activity: DataFrame) -> DataFrame:
 
 def _surprises(steps: DataFrame, column: str, aspect: str) -> DataFrame:
     """How much more surprising than usual each value of ``column`` is after each kind of event."""
-    say = F.col("steps") * F.least(F.lit(1.0), _FULL_SAY_EVENTS / F.col("event_count"))
+    say = F.col("steps") / F.col("event_count")
     context = Window.partitionBy("follows")
     share, surprise = F.col("share"), -F.log("share")
     return materialize(

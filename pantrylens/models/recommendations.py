@@ -5,64 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.operators.cooccurrence import top_partners
 from pantrylens.operators.events import recipe_views
 from pantrylens.operators.preferences import customer_tag_sets, recipe_tag_sets
-from pantrylens.operators.ranking import numbered, top_per_group
+from pantrylens.operators.ranking import top_per_group
+from pantrylens.operators.vectors import best_candidates, factorize
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.scratch import materialize, materialize_measured
+from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 # Viewers added to every recipe's count, so that a rate seen among a handful of them weighs little.
 _SHRINKAGE = 5
 
+# What a recipe's popularity says beside a customer's views, of which each says 1.
+_POPULARITY_SAY = 0.5
+
 # What a tag on the recipe itself is worth, in viewers who have that tag.
 _CARRIED_TAG_VOTES = 0.25
 
 
 def recommend_recipes(
-    spark: SparkSession, source: Source, *, n: int = 10, held_out_days: int = 14, neighbours: int = 20
+    spark: SparkSession, source: Source, *, n: int = 10, held_out_days: int = 14, dimensions: int = 16
 ) -> DataFrame:
     """Suggest ``n`` unseen recipes to each customer, by what the viewers of their recipes also viewed.
 
-    The model holds for each recipe the ``neighbours`` with which it shares most viewers. A suggestion
-    scores the sum, over the customer's recipes, of the share of their viewers who also viewed it. Its
-    overall share of viewers is added, so popular recipes fill up a list with too few neighbours.
-    The last ``held_out_days`` are left unused, for evaluation; pass 0 to learn from everything.
+    A walk goes from each of the customer's recipes to one of its viewers, and on to one of their recipes. A
+    suggestion scores the chances of ending there, plus a little of its popularity. The whole table of such walks is
+    held as low-rank factors, so no partner of a recipe is dropped. Each customer searches the factors for as many
+    recipes as they have seen, and ``n`` more. The last ``held_out_days`` are left unused, for evaluation; pass 0
+    to learn from everything.
     """
-    viewed = _viewed_before_holdout(Tables(spark, source), held_out_days)
-    viewer_counts = viewed.groupBy("recipe_id").agg(F.count("*").alias("viewers"))
-    recipes = numbered(viewer_counts, [F.desc("viewers"), "recipe_id"], "item")
-    history = materialize(viewed.join(recipes, "recipe_id").select("customer_id", "item"))
-    customers, counted = materialize_measured(history.groupBy("customer_id").count(), total=F.count("*"))
-
-    model = materialize(
-        top_partners(history.toDF("group", "item"), neighbours)
-        .join(recipes, "item")
-        .select("item", "partner", (F.col("shared") / (F.col("viewers") + _SHRINKAGE)).alias("affinity"))
+    viewed, view_count = materialize_counted(_viewed_before_holdout(Tables(spark, source), held_out_days))
+    recipes = materialize(viewed.groupBy("recipe_id").agg(F.count("*").alias("viewers")))
+    customers = materialize(viewed.groupBy("customer_id").agg(F.count("*").alias("seen")))
+    entries = materialize(
+        viewed.join(recipes, "recipe_id")
+        .join(customers, "customer_id")
+        .selectExpr("customer_id as row", "recipe_id as column", f"1 / sqrt(seen * (viewers + {_SHRINKAGE})) as weight")
     )
-    related = history.join(model, "item").selectExpr("customer_id", "partner as item", "affinity")
-    # Items are numbered by popularity, and of the first n + s at most s can have been seen.
-    popular = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + n)).alias("item"))
-    score = F.coalesce("affinity", F.lit(0.0)) + F.try_divide("viewers", F.lit(counted["total"]))
-    unseen = (
-        related.unionByName(popular, allowMissingColumns=True)
-        .unionByName(history.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "item")
-        .agg(F.sum("affinity").alias("affinity"), F.count("seen").alias("seen"))
-        .where("seen = 0")
-        .join(recipes, "item")
-        .select("customer_id", "item", "recipe_id", (F.rint(score * 1e9) / 1e9).alias("score"))
+    tastes, appeals = factorize(entries, dimensions, passes=3)
+
+    def scaled(factor: str, last: str) -> str:
+        # Single precision drops the noise that the order of summing leaves, so that reruns agree.
+        vector = f"array_append(transform(vector, value -> value * {factor}), {last})"
+        return f"cast(cast({vector} as array<float>) as array<double>) as vector"
+
+    candidates = best_candidates(
+        tastes.join(customers.withColumnRenamed("customer_id", "row"), "row").selectExpr(
+            "row as query", scaled("sqrt(seen)", f"{_POPULARITY_SAY}d"), f"seen + {n} as wanted"
+        ),
+        appeals.join(recipes.withColumnRenamed("recipe_id", "column"), "column").selectExpr(
+            "column as item", scaled(f"sqrt(viewers + {_SHRINKAGE})", f"viewers / {view_count}")
+        ),
+        depth=2 * n,
     )
-    best = top_per_group(unseen, ["customer_id"], [F.desc("score"), "item"], n, "suggestion_rank")
+    release(recipes, customers, entries, tastes, appeals)
+    scored = candidates.selectExpr("query as customer_id", "item as recipe_id", "rint(score * 1e9) / 1e9 as score")
+    unseen = scored.join(viewed, ["customer_id", "recipe_id"], "left_anti")
+    best = top_per_group(unseen, ["customer_id"], [F.desc("score"), "recipe_id"], n, "suggestion_rank")
     return best.select("customer_id", "suggestion_rank", "recipe_id", "score")
 
 
-def infer_preferences(
-    spark: SparkSession, source: Source, *, n: int = 3, hold_out_every: int | None = 5, tags_per_recipe: int = 8
-) -> DataFrame:
+def infer_preferences(spark: SparkSession, source: Source, *, n: int = 3, hold_out_every: int | None = 5) -> DataFrame:
     """Guess ``n`` food preferences for viewers who stated none, from what surveyed customers view.
 
-    The model holds for each recipe the tags most common among its surveyed viewers; the recipe's own
+    The model holds for each recipe every tag's share among its surveyed viewers; the recipe's own
     tags speak for it while it has few. Every recipe that a customer viewed votes with these. Customers
     whose id is divisible by ``hold_out_every`` are treated as unsurveyed, so guesses can be checked.
     """
@@ -83,8 +88,7 @@ def infer_preferences(
         .agg(F.sum("votes").alias("votes"))
     )
     model = materialize(
-        top_per_group(votes, ["recipe_id"], [F.desc("votes"), "tag"], tags_per_recipe)
-        .join(surveyed_views.groupBy("recipe_id").count(), "recipe_id", "left")
+        votes.join(surveyed_views.groupBy("recipe_id").count(), "recipe_id", "left")
         .selectExpr("recipe_id", "tag", f"votes / (coalesce(count, 0) + {_SHRINKAGE}) as score")
     )
 
