@@ -1,4 +1,4 @@
-"""What comes of the site's traffic: per referrer, per recipe and per search term. Each event counts once."""
+"""What comes of the site's traffic: per referrer, recipe, search term and error. Each event counts once."""
 
 from __future__ import annotations
 
@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.text import lower_key
-from pantrylens.operators.events import SAVE, in_sessions, is_named, is_view, position, with_fields, worded_searches
+from pantrylens.operators.events import (
+    ERROR,
+    SAVE,
+    in_sessions,
+    is_named,
+    is_view,
+    position,
+    session_events,
+    with_fields,
+    worded_searches,
+)
 from pantrylens.operators.spelling import closest_spellings
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.scratch import materialize
@@ -71,6 +81,27 @@ def fruitless_searches(spark: SparkSession, source: Source, *, max_edits: int =
     return fruitless.join(suggestions, "term", "left")
 
 
+def error_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per error message how many sessions meet it, and how many of them end there.
+
+    A session ends at an error if that is its very last event; any later one, readable or not, means that it went
+    on. Messages count exactly as they were sent, and errors without one form a row.
+    """
+    activity = in_sessions(Tables(spark, source)["website_activity"])
+    errors = session_events(with_fields(activity, "event", "message").where(is_named(ERROR)), "message")
+    last_events = activity.groupBy("session_id").agg(F.max(position())["event_id"].alias("event_id"))
+    return (
+        errors.join(last_events.withColumnRenamed("session_id", "ended"), "event_id", "left")
+        .groupBy("message")
+        .agg(
+            F.count("*").alias("error_count"),
+            F.count_distinct("session_id").alias("session_count"),
+            F.count("ended").alias("ended_sessions"),
+        )
+        .withColumn("end_rate", F.col("ended_sessions") / F.col("session_count"))
+    )
+
+
 def _wilson_floor(rate: Column, trials: Column) -> Column:
     """The interval's lower end, in a form without subtraction, so that a rate of 0 gives exactly 0."""
     pull = _Z**2 / trials

@@ -1,11 +1,11 @@
-"""Tables derived from the raw event log: the clean events, their quarantine, and a sample."""
+"""Tables derived from the raw event log: the clean events, their quarantine, a sample, and a variant copy."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.functions.payload import text_fields
+from pantrylens.functions.payload import parse_value, text_fields
 from pantrylens.functions.times import day_of
 from pantrylens.operators.events import with_payload
 from pantrylens.sources import Source, Tables
@@ -63,6 +63,41 @@ def sample_sessions(
     return sample.groupBy("session_id").agg(F.count("*").alias("row_count"))
 
 
+def store_variant_events(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
+    """Store the event log with its payloads as variants, and read typed and nested fields from that form.
+
+    The table is ``<output>/website_activity.parquet``, so ``output`` can be the source of any job on events. A
+    payload that is not exactly one valid JSON value is stored as null. ``results``, ``fatal`` and
+    ``previous_recipe_id`` are null unless the payload has them as an integer, a boolean and a string.
+
+    A key that is given twice keeps its last value. For that, this job allows such keys in the session's variants.
+    """
+    folder = output_folder(spark, output, "variant-events")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    raw = Tables(spark, source)["website_activity"]
+    write_atomically(raw.withColumn("event_details", parse_value("event_details")), folder, "website_activity.parquet")
+
+    def field(path: str, kind: str) -> Column:
+        return F.try_variant_get("event_details", f"$.{path}", kind)
+
+    def typed_field(path: str, kind: str) -> Column:
+        return F.when(F.schema_of_variant(field(path, "variant")) == kind.upper(), field(path, kind))
+
+    shape = F.lower(F.substring_index(F.schema_of_variant("event_details"), "<", 1))
+    stored = Tables(spark, folder.path).as_stored("website_activity")
+    return stored.select(
+        "event_id",
+        "session_id",
+        "event_timestamp",
+        F.when(~shape.isin("object", "array"), "scalar").otherwise(shape).alias("payload_type"),
+        field("event", "string").alias("event"),
+        field("recipe_id", "string").alias("recipe_id"),
+        typed_field("results", "bigint").alias("results"),
+        typed_field("fatal", "boolean").alias("fatal"),
+        typed_field("previous.recipe_id", "string").alias("previous_recipe_id"),
+    )
+
+
 def _append_new(events: DataFrame, folder: Folder, name: str, *partitions: str) -> None:
     """Append the events that the table lacks, looking only into the partitions that they belong to."""
     table = folder / name

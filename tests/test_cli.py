@@ -4,8 +4,10 @@ import shutil
 
 import pytest
 
-from pantrylens import cli
+from pantrylens import cli, plain_sql
 from pantrylens.catalog import jobs
+from pantrylens.plans.operations.named_tables import name_table
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(autouse=True)
@@ -42,7 +44,16 @@ def test_refresh_applies_the_loads_in_a_folder(sample, tmp_path, capsys):
     assert "2024-03-31" in capsys.readouterr().out
 
 
-def test_run_warns_of_a_missing_column(spark, tmp_path, capsys):
+def test_run_stops_at_a_missing_column(spark, tmp_path, capsys):
     spark.range(1).toDF("customer_id").write.parquet(str(tmp_path / "customer_data.parquet"))
-    cli.main(["run", "trimmed_emails", "--input", str(tmp_path)])
+    with pytest.raises(SystemExit):
+        cli.main(["run", "trimmed_emails", "--input", str(tmp_path)])
     assert "customer_data.email is missing" in capsys.readouterr().err
+
+
+def test_run_takes_catalog_tables_in_place_of_a_folder(spark, sample, tmp_path):
+    for name, table in {"customer": "customer", "sales.orders": "orders", "sales.lines": "lineitem"}.items():
+        name_table(spark, name, f"{sample}/{table}.parquet")
+    job = "report_urgent_top_parts"
+    cli.main(["run", job, "--tables", "sales.orders", "lineitem=sales.lines", "--output", str(tmp_path)])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / job)), sample, plain_sql.statement(job))
