@@ -179,12 +179,11 @@ def _suspicion(words: list[str], texts: np.ndarray, in_texts: np.ndarray, toxic:
 
     It is 0 up to the level that some word of so many would reach by chance, so a wrong label supplies no example.
     """
+    in_toxic, in_clean = (np.bincount(in_texts, side[texts], len(words)) for side in (toxic, ~toxic))
     suspicion = np.zeros(len(words))
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(pa.array(words), 0, length).dictionary_encode().indices.to_numpy()
-        holders, held = _distinct_pairs(texts, stems[in_texts])
-        in_toxic, in_clean = (np.bincount(held, side[holders], len(words))[stems] for side in (toxic, ~toxic))
-        suspicion = np.maximum(suspicion, in_toxic / (in_clean + 1))
+        suspicion = np.maximum(suspicion, (np.bincount(stems, in_toxic) / (np.bincount(stems, in_clean) + 1))[stems])
     by_chance = np.log(len(words)) / np.log((len(texts) + 2) / (toxic[texts].sum() + 1))
     return np.where((in_toxic > 2 * in_clean) & (suspicion > min(by_chance, suspicion.max() / 2)), suspicion, 0.0)
 
