@@ -62,7 +62,9 @@ def write_pages(
     release(repeated)
 
 
-def read_pages(spark: SparkSession, folder: str | os.PathLike, content: Mapping[str, Column] | None = None) -> DataFrame:
+def read_pages(
+    spark: SparkSession, folder: str | os.PathLike, content: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Per record: ``page_id``, ``url``, ``record_type``, the page that it ``refers_to``, and its full ``payload``.
 
     A revisit gets the payload of its response, or null if the archives lack that. ``content`` names expressions
@@ -70,17 +72,13 @@ def read_pages(spark: SparkSession, folder: str | os.PathLike, content: Mapping[
     """
     content = content or {"payload": F.col("payload")}
     page = [F.col("page_id").try_cast("long"), F.col("target_uri").alias("url"), "record_type"]
-    responses = materialize(
-        read_warc(spark, folder, headers=["Page-ID"])
-        .where("record_type = 'response'")
-        .select(*page, "record_id", *(value.alias(name) for name, value in content.items()))
-    )
-    originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *content).dropDuplicates(["record_id"])
+    stored = read_warc(spark, folder, "record_type = 'response'", headers=["Page-ID"])
+    responses = materialize(stored.select(*page, "record_id", *(value.alias(name) for name, value in content.items())))
+    originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *content)
     revisits = (
-        read_warc(spark, folder, payloads=False, headers=["Page-ID"])
-        .where("record_type = 'revisit'")
+        read_warc(spark, folder, "record_type = 'revisit'", payloads=False, headers=["Page-ID"])
         .select(*page, F.col("refers_to").alias("record_id"))
-        .join(materialize(originals), "record_id", "left")
+        .join(materialize(originals.dropDuplicates(["record_id"])), "record_id", "left")
     )
     return revisits.unionByName(responses, allowMissingColumns=True).drop("record_id")
 

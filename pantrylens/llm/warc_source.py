@@ -18,8 +18,9 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,7 @@ _COMPARISONS = {
 def read_warc(
     spark: SparkSession,
     path: str | os.PathLike,
+    where: Column | str = "true",
     payloads: bool = True,
     headers: Sequence[str] = (),
     partition_bytes: int = 32 << 20,
@@ -65,14 +67,18 @@ def read_warc(
     and the ``payload`` unless it is declined. Each further header that is named gets a column too: ``Page-ID``
     becomes ``page_id``. A missing header is null, an empty folder gives no rows, and a damaged file raises.
 
-    Call this once per query: Spark keeps the predicates that it last pushed down with the loaded source.
+    ``where`` is the predicate to push down. Filters on the result are deliberately kept from the source: Spark 4.1
+    lets all queries on one loaded Python source share the predicates that were pushed last, which would lose rows.
     """
     _register(spark)
     schema = _schema([name.lower().replace("-", "_") for name in headers], payloads)
-    return spark.read.format("warc").schema(schema).option("partition_bytes", partition_bytes).load(os.fspath(path))
+    records = spark.read.load(os.fspath(path), "warc", schema, partition_bytes=partition_bytes)
+    return records.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
-def write_warc(records: DataFrame, folder: str | os.PathLike, compress: bool = True, file_bytes: int = 256 << 20) -> None:
+def write_warc(
+    records: DataFrame, folder: str | os.PathLike, compress: bool = True, file_bytes: int = 256 << 20
+) -> None:
     """Add rows of ``headers`` (a map) and ``block`` (null: empty) to a folder, in files of about ``file_bytes``.
 
     Files stay hidden until all tasks have succeeded, so a task that is lost and repeated leaves no duplicates.

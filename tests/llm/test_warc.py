@@ -88,8 +88,8 @@ def test_pushed_predicates_agree_with_spark(spark, tmp_path):
     write_warc(frame(spark, RECORDS, rows).coalesce(1), tmp_path, compress=False, file_bytes=500)
     assert len(list(tmp_path.glob("*.warc"))) > 5
 
-    def load():
-        return read_warc(spark, tmp_path, headers=["Crawl-Batch"], partition_bytes=2000).drop("headers")
+    def load(where="true"):
+        return read_warc(spark, tmp_path, where, headers=["Crawl-Batch"], partition_bytes=2000).drop("headers")
 
     everything = spark.createDataFrame(load().toArrow())
     assert everything.count() == 60 and 1 < load().rdd.getNumPartitions() < 6
@@ -97,11 +97,18 @@ def test_pushed_predicates_agree_with_spark(spark, tmp_path):
         "record_type != 'request' and content_length >= 20 and crawl_batch in ('b0', 'b2', null)",
         "not record_type <=> 'metadata' and crawl_batch like '%1' and length(payload) < 50",
     ]:
-        assert_same_rows(load().where(predicate), everything.where(predicate))
-    plan = physical_plan(load().where("record_type like 're%'"))
+        assert_same_rows(load(predicate), everything.where(predicate))
+    plan = physical_plan(load("record_type like 're%'"))
     assert "BatchScan" in plan and "Filter " not in plan
 
 
+def test_one_loaded_source_answers_queries_with_other_predicates(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(archive(False))
+    records = read_warc(spark, tmp_path)
+    first, second = records.where("record_type = 't0'"), records.where("record_type > 't0'")
+    assert [len(rows.collect()) for rows in (first, records, second, first.union(second))] == [1, 3, 2, 3]
+
+
 def test_only_committed_attempts_become_visible(tmp_path):
     writer = WarcWriter(str(tmp_path), compress=True, file_bytes=1 << 20)
     batch = pa.record_batch({"headers": pa.array([[("A", "b")]], pa.map_(pa.string(), pa.string())), "block": [b"x"]})
@@ -124,4 +131,4 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path):
 def test_the_query_matches_its_definition(spark, sample, tmp_path, empty):
     real = [(page_id + 100, *rest) for page_id, *rest in stored(sample, "pages", "page_id", "url", "html")]
     pq.write_table(arrow_table(PAGES, [] if empty else real + ODD_PAGES), tmp_path / "pages.parquet")
-    assert_matches_definition(spark, archived_pages, str(tmp_path), "pages")
+    assert_matches_definition(spark, archived_pages, str(tmp_path))
