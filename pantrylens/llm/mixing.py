@@ -18,13 +18,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import scramble
-from pantrylens.llm.corpus import number_repeats, whole_row
+from pantrylens.llm.corpus import number_repeats, whole_row, word_count
 from pantrylens.sources.scratch import materialize, materialize_measured
 
 
+def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
+    """What the mix needs of each row: ``doc_id``, ``text_hash``, ``source`` and ``size``, by default in words.
+
+    A null or negative size counts as 0.
+    """
+    size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
+    return docs.select(*_identity(), size.alias("size"))
+
+
 def source_sizes(sizes: DataFrame) -> DataFrame:
-    """Sum rows of ``source`` and ``size`` into each source's ``source_size`` and number of ``documents``."""
-    return sizes.groupBy("source").agg(F.sum(_valid(F.col("size"))).alias("source_size"), F.count("*").alias("documents"))
+    """Sum :func:`document_sizes` into each source's ``source_size`` and number of ``documents``."""
+    return sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
 
 
 def repeating_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -59,25 +68,27 @@ def source_targets(sources: DataFrame, budget: float, max_repeats: float) -> Dat
 
 
 def draw_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int = 2048) -> DataFrame:
-    """Decide how many whole ``copies`` of each row of ``doc_id``, ``source`` and ``size`` the mix takes.
+    """Decide how many whole ``copies`` of each row of :func:`document_sizes` the mix takes.
 
     ``targets`` comes from :func:`source_targets`. Every row is returned with its ``source_size`` and ``target``,
     and its copies are its source's rate rounded down or up. The last undecided row of a source goes to the
     nearer side, so the source misses its target by at most half that row's size. Groups hold about ``fan_in`` rows.
 
     The draw depends on the rows and ``seed`` alone. Null is a source and an id like any other, and repeated rows
-    are drawn separately. A null or negative size counts as 0; such a row gets the rate rounded down. Rows whose
-    source has no target get no copies. Other columns are ignored, and an empty table gives no rows.
+    are drawn separately. A row of size 0 gets the rate rounded down, and one whose source has no target gets no
+    copies. Other columns are ignored, and an empty table gives no rows.
     """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     targets, measured = materialize_measured(
         targets.select(F.col("source").alias("target_source"), "source_size", "target", "documents"),
         most=F.max("documents"),
     )
-    rows = number_repeats(sizes.select("doc_id", "source", _valid(F.col("size")).alias("size")))
+    rows = number_repeats(sizes.select("doc_id", "text_hash", "source", "size"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     ticket = F.xxhash64(*rows.columns, F.lit(seed))
     undecided = rows.join(targets, F.col("source").eqNullSafe(F.col("target_source")), "left").select(
-        *("doc_id", "source", "size", "source_size", "target"),
+        *("doc_id", "text_hash", "source", "size", "source_size", "target"),
         F.floor(rate).alias("copies"),
         F.when(F.col("size") > 0, rate % 1).otherwise(0.0).alias("chance"),
         ticket.alias("ticket"),
@@ -91,18 +102,19 @@ def draw_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int
         levels.append(level.where(~is_open))
         parent = {"node": F.floor(F.col("node") / fan_in), "ticket": F.xxhash64("ticket")}
         undecided = level.where(is_open).withColumns(parent)
-    copies = (F.col("copies") + F.round("chance").cast("long")).alias("copies")
-    return reduce(DataFrame.union, levels, undecided).select("doc_id", "source", "size", "source_size", "target", copies)
+    copies = F.col("copies") + F.round("chance").cast("long")
+    return reduce(DataFrame.union, levels, undecided).withColumn("copies", copies).drop("chance", "ticket", "node")
 
 
 def repeat_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
     """Return every document as often as :func:`draw_copies` decided, with its columns unchanged.
 
-    Rows that share ``doc_id`` and ``source`` are one document here: the greatest text gets all their copies.
+    Of rows that agree in ``doc_id``, ``text`` and ``source``, one gets the copies of all.
     """
-    key = F.struct("doc_id", "source").alias("key")
+    key = F.struct("doc_id", "text_hash", "source").alias("key")
     taken = draws.groupBy(key).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    rows = docs.select(key, whole_row()).groupBy("key").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    keyed = docs.select(F.struct(*_identity()).alias("key"), whole_row())
+    rows = keyed.groupBy("key").agg(F.first("row").alias("row"))
     return rows.join(taken, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -133,5 +145,5 @@ def _settle(group: pa.Table) -> pa.Table:
     return group.set_column(group.column_names.index("chance"), "chance", pa.array(chances, pa.float64()))
 
 
-def _valid(size: Column) -> Column:
-    return F.greatest(size.cast("long"), F.lit(0))
+def _identity() -> list[Column]:
+    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("source")]

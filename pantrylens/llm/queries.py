@@ -50,7 +50,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def draw_mix(docs: DataFrame) -> DataFrame:
     """The copies of each document in the production mix, with sizes in words."""
-    sizes = materialize(docs.select("doc_id", "source", word_count().alias("size")))
+    sizes = materialize(mixing.document_sizes(docs))
     weighted = mixing.repeating_weights(mixing.source_sizes(sizes), MIX_WEIGHTS)
     return mixing.draw_copies(sizes, mixing.source_targets(weighted, MIX_BUDGET, MIX_MAX_REPEATS))
 

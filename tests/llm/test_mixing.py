@@ -8,8 +8,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pantrylens.llm.mixing import draw_copies, pivot, repeat_documents, source_sizes, source_targets
+from pantrylens.llm.mixing import document_sizes, draw_copies, pivot, repeat_documents, source_sizes, source_targets
 from pantrylens.llm.queries import draw_mix, source_mix
 from tests.llm.support import stored, with_clashes, words_of
 from tests.support import assert_same_rows, frame, rows_of
@@ -55,8 +56,9 @@ def test_pivoting_keeps_the_expected_size_and_every_chance():
 
 def test_a_deep_tree_meets_the_targets_whatever_the_partitions(spark):
     random = Random(2)
-    rows = [(number, random.choice(["hot", "hot", "cold", None]), random.randrange(40)) for number in range(1500)]
-    sizes = with_clashes(frame(spark, "doc_id long, source string, size long", rows + 300 * [(None, "hot", 5)]))
+    rows = [(number, "x" * random.randrange(40), random.choice(["hot", "hot", "cold", None])) for number in range(1500)]
+    docs = frame(spark, DOCUMENTS, rows + 300 * [(None, "again", "hot")])
+    sizes = with_clashes(document_sizes(docs, F.length("text") - 2))
     targets = source_sizes(sizes).selectExpr("*", "source_size * if(source = 'hot', 0.375d, 1.625d) as target")
     draws = draw_copies(sizes, targets, fan_in=12).collect()
     assert len(draws) == 1800
@@ -74,7 +76,8 @@ def test_targets_stop_at_their_ceiling_even_if_the_budget_is_not_spent(spark):
 def test_odd_documents_are_mixed_and_repeated_whole(spark):
     sources = ["b", "B", "", None, "é", "￿", "\U0001f345"]
     rows = [(number, "word " * (1 + number % 7) ** 2, sources[number % 7]) for number in range(140)]
-    rows += [(200, None, "b"), (201, " ", "wordless"), (None, "a b", None), rows[3], (202, "x " * 100, "B")]
+    rows += [(200, None, "b"), (201, " ", "wordless"), rows[3], (202, "x " * 100, "B")]
+    rows += [(None, f"nameless {number}", "B") for number in range(3)]
     docs = with_clashes(frame(spark, DOCUMENTS, rows))
     sizes = Counter()
     for _, text, source in rows:
@@ -84,6 +87,7 @@ def test_odd_documents_are_mixed_and_repeated_whole(spark):
 
     mixed = repeat_documents(docs, draws)
     assert mixed.dtypes == docs.dtypes and set(rows_of(mixed)) <= set(rows_of(docs))
+    assert mixed.where("doc_id is null").distinct().count() == 3
     assert_same_rows(mixed.groupBy("doc_id").count(), draws.where("copies > 0").groupBy("doc_id").sum("copies"))
 
 
