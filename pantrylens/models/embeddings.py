@@ -42,7 +42,8 @@ def recipe_embeddings(
 
     unit = _unit_vectors(factors).selectExpr("row as recipe_id", "cast(unit as array<float>) as unit")
     zero = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
-    return tables["recipe"].join(unit, "recipe_id", "left").select("recipe_id", F.coalesce("unit", zero).alias("embedding"))
+    embedding = F.coalesce("unit", zero).alias("embedding")
+    return tables["recipe"].join(unit, "recipe_id", "left").select("recipe_id", embedding)
 
 
 def related_recipes(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
@@ -51,7 +52,7 @@ def related_recipes(spark: SparkSession, source: Source, *, n: int = 10) -> Data
     The search does not compare all pairs; it is tuned on each run to find about 97% of the true closest. A recipe
     with the zero vector has empty lists and is in none.
     """
-    vectors = recipe_embeddings(spark, source).select("recipe_id", F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = recipe_embeddings(spark, source).selectExpr("recipe_id", "cast(embedding as array<double>) as vector")
     return closest_by_cosine(materialize(vectors), n)
 
 

@@ -50,11 +50,12 @@ def factorize(entries: DataFrame, rank: int, passes: int, seed: int = 0) -> tupl
 
 
 def best_candidates(queries: DataFrame, items: DataFrame, depth: int, recall: float = 0.97) -> DataFrame:
-    """Give each ``query`` at least its ``wanted`` number of ``item`` rows, or all, with their inner product as ``score``.
+    """Give each ``query`` at least its ``wanted`` number of ``item`` rows, or all, of high ``score``.
 
-    Both sides have a ``vector``. Items are clustered into cells, and a query takes the best items of its most
-    promising cells. How many cells that are is measured, at any size: a sample of queries is answered exactly, and
-    the cells must hold the share ``recall`` of their best ``depth`` items. Large cells are searched in tiles.
+    The score is the inner product of their ``vector`` columns. Items are clustered into cells, and a query takes
+    the best items of its most promising cells. The number of those is measured on every run: a sample of queries
+    is answered exactly, and the cells must hold the share ``recall`` of their best ``depth`` items. Large cells
+    are searched in tiles.
     """
     schema = StructType([queries.schema["query"], items.schema["item"]]).add("score", "double").toNullable()
     items, item_count = materialize_counted(items.select("item", "vector"))
@@ -77,7 +78,7 @@ def best_candidates(queries: DataFrame, items: DataFrame, depth: int, recall: fl
         held = held.sort_by("item")
         scores = _matrix(asking, centres.shape[1]) @ _matrix(held, centres.shape[1]).T
         query, item = _highest(scores, asking["wanted"].to_numpy())
-        return pa.table({"query": asking["query"].take(query), "item": held["item"].take(item), "score": scores[query, item]})
+        return pa.table([asking["query"].take(query), held["item"].take(item), scores[query, item]], schema.names)
 
     blocks, shards = parts(_rows_per_cell(visits, cells)), parts(sizes)
     left = visits.withColumn("block", F.pmod(F.hash("query"), blocks)).withColumn("shard", _each_of(shards))
@@ -99,7 +100,8 @@ def _orthonormal(columns: DataFrame, rank: int) -> DataFrame:
             yield pa.record_batch({"place": np.arange(rank * rank), "product": (vectors.T @ vectors).ravel()})
 
     gram = np.zeros((rank, rank))
-    for place, total in columns.mapInArrow(products, "place long, product double").groupBy("place").sum("product").collect():
+    parts = columns.mapInArrow(products, "place long, product double")
+    for place, total in parts.groupBy("place").sum("product").collect():
         gram.flat[place] = total
     spread, axes = np.linalg.eigh(gram)
     spanned = spread > 1e-10 * spread.max()
@@ -173,7 +175,8 @@ def _probes_needed(trials: np.ndarray, placed: DataFrame, centres: np.ndarray, d
             yield pa.record_batch({"trial": trial, "cell": batch["cell"].take(item), "score": scores[trial, item]})
 
     answers = placed.mapInArrow(answer, "trial long, cell long, score double")
-    trial, cell = np.array(top_per_group(answers, ["trial"], [F.desc("score"), "cell"], depth).drop("score").collect()).T
+    best = top_per_group(answers, ["trial"], [F.desc("score"), "cell"], depth)
+    trial, cell = np.array(best.drop("score").collect()).T
     turns = np.argsort(np.argsort(-trials @ centres.T, axis=1, kind="stable"), axis=1)
     return int(np.quantile(turns[trial, cell], recall, method="higher")) + 1
 

@@ -26,8 +26,8 @@ def save_referrer_attribution(spark: SparkSession, source: Source, *, hours: int
     summed per piece, and a save adds up the few pieces that hold its number.
     """
     activity = with_fields(Tables(spark, source)["website_activity"], "event", "referrer")
-    referrer = F.coalesce(F.nullif(lower_key("referrer"), F.lit("")), F.lit("(none)"))
-    events = materialize(session_events(activity, "customer_id", referrer.alias("referrer"), is_named(SAVE).alias("is_save")))
+    referrer = F.coalesce(F.nullif(lower_key("referrer"), F.lit("")), F.lit("(none)")).alias("referrer")
+    events = materialize(session_events(activity, "customer_id", referrer, is_named(SAVE).alias("is_save")))
     marks = materialize(_numbered_marks(events, hours))
     release(events)
 
@@ -95,7 +95,7 @@ def _numbered_marks(events: DataFrame, hours: int) -> DataFrame:
 
 
 def _touches_per_piece(marks: DataFrame) -> DataFrame:
-    """Per piece of a customer's saves and ``touching`` referrer: the sessions that touch all of it, and their starts."""
+    """Per piece of a customer's saves and ``touching`` referrer: the sessions that touch all of it."""
     low, high = "shiftright(low + shiftleft(1L, level) - 1, level)", "shiftright(high, level)"
     odd_ends = f"array_compact(array(if({low} % 2 = 1, {low}, null), if({high} % 2 = 1, {high} - 1, null)))"
     return (

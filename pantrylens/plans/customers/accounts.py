@@ -51,7 +51,7 @@ def purge_deleted_accounts(spark: SparkSession, source: Source, *, output: Outpu
         for name, rows in remaining.items()
     }
     if not _deleted_accounts(copies, tables["customer_data"]).isEmpty():
-        raise RuntimeError(f"{folder.path} holds copies from before some accounts were deleted; purge into a new folder")
+        raise RuntimeError(f"{folder.path} holds copies that name deleted accounts; purge into a new folder")
 
     signed_out = (
         activity.join(sessions, signed_out_there)

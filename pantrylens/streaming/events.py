@@ -114,7 +114,8 @@ def stream_tag_view_windows(
     Views are summed per step and recipe before they fan out to tags, and per tag before windows.
     """
     tables, folder = Tables(spark, source), output_folder(spark, output, "tag-windows")
-    table = UpsertTable(folder / "table", _TAG_WINDOWS, ["window_start", "tag"], partition_by=week_number("window_start"))
+    week = week_number("window_start")
+    table = UpsertTable(folder / "table", _TAG_WINDOWS, ["window_start", "tag"], partition_by=week)
     step_seconds = 3600 * step_hours
     first_steps = F.sequence(F.col("step") - (steps_per_window - 1), "step")
     window_start = F.explode(F.transform(first_steps, lambda step: slot_start(step, step_seconds)))

@@ -125,7 +125,8 @@ def test_damaged_payloads_are_readable_exactly_if_they_are_json_objects(spark):
         sent = whole
         for _ in range(random.randint(1, 2)):
             place = random.randint(0, len(sent))
-            sent = sent[:place] + random.choice([*'{}[],:"\\ 1', "", ",{}]", ",null]"]) + sent[place + random.randrange(3) :]
+            damage = random.choice([*'{}[],:"\\ 1', "", ",{}]", ",null]"])
+            sent = sent[:place] + damage + sent[place + random.randrange(3) :]
         payloads.add(sent)
 
     def parsed_type(sent: str) -> type | None:
@@ -134,11 +135,11 @@ def test_damaged_payloads_are_readable_exactly_if_they_are_json_objects(spark):
         except ValueError:
             return None
 
-    events, kinds = events_of(spark, payloads), {sent: parsed_type(sent) for sent in payloads}
+    events, objects = events_of(spark, payloads), {sent for sent in payloads if parsed_type(sent) is dict}
     tagged = events.withColumn("event_details", tag_strings("event_details"))
     for rows, shape in [(events, text_fields(["event"])), (events, ANY_FIELDS), (tagged, ANY_FIELDS)]:
         readable = with_payload(rows, shape).where("payload is not null")
-        assert {row.sent for row in readable.select("sent").collect()} == {sent for sent in kinds if kinds[sent] is dict}
+        assert {row.sent for row in readable.select("sent").collect()} == objects
 
 
 def test_a_filter_on_a_field_does_not_parse_the_payload_again(spark, sample):

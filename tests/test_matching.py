@@ -95,7 +95,9 @@ def test_a_shared_core_of_tags_gives_few_candidates_beyond_the_true_pairs(spark,
     monkeypatch.setattr(similarity, "_candidates", counted)
     random, core = Random(1), [f"core{number}" for number in range(7)]
     for size in (1000, 4000):
-        sets = {f"r{number}": {*core, *map(str, random.sample(range(600), random.randint(5, 7)))} for number in range(size)}
+        sets = {
+            f"r{number}": {*core, *map(str, random.sample(range(600), random.randint(5, 7)))} for number in range(size)
+        }
         pairs = similarity.similar_pairs(as_frame(spark, sets), 0.6).count()
         assert counts[-1] <= size + pairs
 

@@ -96,7 +96,9 @@ def test_orders_are_numbered_alike_in_many_small_slices(spark, monkeypatch, days
         "'' as o_orderpriority",
     )
     result = rankings.orders_numbered_by_recency(spark, {"orders": orders})
-    plain = F.row_number().over(Window.partitionBy("customer_key").orderBy(F.desc_nulls_first("order_date"), "order_key"))
+    plain = F.row_number().over(
+        Window.partitionBy("customer_key").orderBy(F.desc_nulls_first("order_date"), "order_key")
+    )
     assert result.count() == 600
     assert_same_rows(result, result.withColumn("recency", plain))
 

@@ -79,7 +79,9 @@ def test_upserts_keep_the_newest_row_through_merges_and_replays(spark, tmp_path:
 
 def test_a_small_batch_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
     def opened() -> UpsertTable:
-        return UpsertTable(Folder(spark, tmp_path), "key bigint, value bigint", ["key"], partition_by=F.expr("key div 100"))
+        return UpsertTable(
+            Folder(spark, tmp_path), "key bigint, value bigint", ["key"], partition_by=F.expr("key div 100")
+        )
 
     table = opened()
     table.commit(spark.range(1000).selectExpr("id as key", "0 as value"), 0)

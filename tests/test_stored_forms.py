@@ -50,8 +50,12 @@ def test_a_column_that_goes_missing_raises(spark, awkward, tmp_path, job):
 def test_deliveries_load_into_one_typed_table(spark, tmp_path):
     def delivery(key: str, amount: str, moment: str, orders: list, lines: list) -> dict:
         return {
-            "orders": frame(spark, f"o_orderkey {key}, o_custkey {key}, o_orderdate {moment}, o_orderpriority string", orders),
-            "lineitem": frame(spark, f"l_orderkey {key}, l_partkey {key}, l_quantity {amount}, l_extendedprice {amount}", lines),
+            "orders": frame(
+                spark, f"o_orderkey {key}, o_custkey {key}, o_orderdate {moment}, o_orderpriority string", orders
+            ),
+            "lineitem": frame(
+                spark, f"l_orderkey {key}, l_partkey {key}, l_quantity {amount}, l_extendedprice {amount}", lines
+            ),
         }
 
     big, leap_day = 2**62 + 1, date(2024, 2, 29)
@@ -65,7 +69,9 @@ def test_deliveries_load_into_one_typed_table(spark, tmp_path):
         load_order_deliveries(spark, deliveries | {3: broken}, output=tmp_path)
     assert not any(tmp_path.iterdir())
 
-    expected = 2 * [(1, 1, None, " low", leap_day, None, -3, None)] + [(2, big, 7, None, leap_day, 3, 1, Decimal("1.01"))]
+    expected = 2 * [(1, 1, None, " low", leap_day, None, -3, None)] + [
+        (2, big, 7, None, leap_day, 3, 1, Decimal("1.01"))
+    ]
     assert_same_rows(load_order_deliveries(spark, deliveries, output=tmp_path), expected)
     assert_same_rows(spark.read.parquet(str(tmp_path / "order_lines")), expected)
 
@@ -73,7 +79,9 @@ def test_deliveries_load_into_one_typed_table(spark, tmp_path):
 def test_variant_fields_are_read_only_in_their_own_type(spark, tmp_path):
     # These payloads are made up for the test.
     expected = {
-        '{"results":3,"fatal":false,"previous":{"recipe_id":"r"},"recipe_id":12}': ("object", None, "12", 3, False, "r"),
+        '{"results":3,"fatal":false,"previous":{"recipe_id":"r"},"recipe_id":12}': (
+            "object", None, "12", 3, False, "r"
+        ),
         '{"results":"3","fatal":"true","previous":{"recipe_id":5},"event":" A"}': ("object", " A", *4 * [None]),
         '{"results":3.0,"fatal":1,"previous":"r","Event":"x"}': ("object", *5 * [None]),
         '{"results":9223372036854775808,"event":"a","event":"a"}': ("object", "a", *4 * [None]),
@@ -141,7 +149,9 @@ def test_a_stopped_purge_ends_with_the_same_tables_and_audit(spark, tmp_path):
     assert_same_rows(copies["customer_address"], [(1, 1, "A", None), (2, None, "B", None)])
     assert_same_rows(copies["customer_survey"], [(1, 1, None)])
     assert_same_rows(copies["website_activity"], kept_events)
-    assert not rows_of(purge_deleted_accounts(spark, copies | {"customer_data": Tables(spark, source)["customer_data"]}))
+    assert not rows_of(
+        purge_deleted_accounts(spark, copies | {"customer_data": Tables(spark, source)["customer_data"]})
+    )
 
 
 def test_merging_moves_all_rows_to_the_first_account(spark, tmp_path):
@@ -150,7 +160,9 @@ def test_merging_moves_all_rows_to_the_first_account(spark, tmp_path):
     source = write_source(
         tmp_path / "in",
         customer_data=[(1, " ", None, " Al@x.example"), (2, " al ", "Roe", "al@x.example"), (3, "Bo", None, None)],
-        customer_address=[(5, 2, "gary ", None), (6, 1, "Gary", None), (7, 1, "Gary", "IN"), (8, 9, "A", "B"), (9, 9, "A", "B")],
+        customer_address=[
+            (5, 2, "gary ", None), (6, 1, "Gary", None), (7, 1, "Gary", "IN"), (8, 9, "A", "B"), (9, 9, "A", "B"),
+        ],
         customer_survey=[(1, None, False), (2, None, True), (2, 4, False), (1, 4, None), *2 * [(None, 4, True)]],
         website_activity=[*2 * [(1, "s", noon, "{}", 2)], (2, "s", noon, "{}", 1), (3, "s", noon, "{}", 9)],
     )
@@ -160,6 +172,8 @@ def test_merging_moves_all_rows_to_the_first_account(spark, tmp_path):
     copies = Tables(spark, tmp_path / "out")
     assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "account_map")), [(1, 1), (2, 1), (3, 3)])
     assert_same_rows(copies["customer_data"], [(1, "al", "Roe", "Al@x.example"), (3, "Bo", None, None)])
-    assert_same_rows(copies["customer_address"], [(5, 1, "gary ", None), (7, 1, "Gary", "IN"), (8, 9, "A", "B"), (9, 9, "A", "B")])
+    assert_same_rows(
+        copies["customer_address"], [(5, 1, "gary ", None), (7, 1, "Gary", "IN"), (8, 9, "A", "B"), (9, 9, "A", "B")]
+    )
     assert_same_rows(copies["customer_survey"], [(1, None, True), (1, 4, False), *2 * [(None, 4, True)]])
     assert_same_rows(copies["website_activity"].select("event_id", "customer_id"), [(1, 1), (1, 1), (2, 1), (3, 9)])

@@ -40,7 +40,9 @@ def event(event_id: int, session: str | None, seconds: float | None, name: str |
 
 
 def test_sorts_deliver_their_rows_in_order_with_null_as_the_largest_value(spark, run):
-    names = [(4, "Zoe", "Abel"), (2, None, "Abel"), (1, "Al", "Zed"), (6, "Al", "Zed"), (5, "Al", "abel"), (3, "Al", None)]
+    names = [
+        (4, "Zoe", "Abel"), (2, None, "Abel"), (1, "Al", "Zed"), (6, "Al", "Zed"), (5, "Al", "abel"), (3, "Al", None),
+    ]
     orders = [(7, None), (2, at(2 * DAY)), (5, at(2 * DAY + 9)), (1, at(DAY)), (9, at(0))]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         customers = run("customers_by_name", customer_data=sorted((*name, None) for name in names))
@@ -50,19 +52,25 @@ def test_sorts_deliver_their_rows_in_order_with_null_as_the_largest_value(spark,
 
 
 def test_an_order_without_any_known_quantity_keeps_its_lines(run):
-    lines = [(1, 1, None, 1.0), (1, 2, None, 1.0), (2, 1, 2.4, 1.0), (2, 2, 1.5, 1.0), (2, 3, None, 1.0), (2, 4, 1.0, 1.0)]
+    lines = [
+        (1, 1, None, 1.0), (1, 2, None, 1.0), (2, 1, 2.4, 1.0), (2, 2, 1.5, 1.0), (2, 3, None, 1.0), (2, 4, 1.0, 1.0),
+    ]
     assert_same_rows(run("largest_lines_per_order", lineitem=lines), [(1, 1, None), (1, 2, None), (2, 1, 2), (2, 2, 2)])
 
 
 def test_every_located_address_keeps_its_closest_suppliers_however_far(run):
     pairs = run(
         "scored_supplier_pairs",
-        us_cities=[("Near", "X", "POINT(0 0)"), ("Far", "X", "POINT(90 0)"), ("West", "X", "POINT(-1 0)"), ("Lost", "X", None)],
+        us_cities=[
+            ("Near", "X", "POINT(0 0)"), ("Far", "X", "POINT(90 0)"), ("West", "X", "POINT(-1 0)"), ("Lost", "X", None),
+        ],
         supplier_info=[(1, None, "Near", "X"), (2, None, "near ", "x"), (3, None, "West", "X")],
         customer_address=[(10, None, "Far", "X"), (11, 1, "West", "X"), (12, 1, "Lost", "X"), (13, 1, "Unknown", "X")],
     )
     quarter = Decimal("6218.41")
-    assert_same_rows(pairs, [(10, 1, quarter), (10, 2, quarter), (11, 3, 0), (12, 1, None), (12, 2, None), (12, 3, None)])
+    assert_same_rows(
+        pairs, [(10, 1, quarter), (10, 2, quarter), (11, 3, 0), (12, 1, None), (12, 2, None), (12, 3, None)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -128,7 +136,9 @@ def test_validate_sources(run):
 
 
 def test_peak_concurrent_sessions(run):
-    times = {"long": [10, 2 * DAY], "touching": [5, 10], "just missing": [4, 4.999999], "instant": [2 * DAY], None: [10]}
+    times = {
+        "long": [10, 2 * DAY], "touching": [5, 10], "just missing": [4, 4.999999], "instant": [2 * DAY], None: [10],
+    }
     activity = [event(0, session, seconds) for session, moments in times.items() for seconds in moments]
     expected = [(day(0), 2, at(10)), (day(1), 1, at(DAY)), (day(2), 2, at(2 * DAY))]
     assert_same_rows(run("peak_concurrent_sessions", website_activity=activity), expected)
@@ -137,7 +147,9 @@ def test_peak_concurrent_sessions(run):
 def test_trending_recipes(run):
     days = {"steady": [0, 7], "falling": [6, 6, 13], "b": [13], "B": [8], "new": [14, 14]}
     views = [(recipe, number) for recipe, numbers in days.items() for number in numbers]
-    activity = [event(n, None, number * DAY, "View Recipe", recipe_id=recipe) for n, (recipe, number) in enumerate(views)]
+    activity = [
+        event(n, None, number * DAY, "View Recipe", recipe_id=recipe) for n, (recipe, number) in enumerate(views)
+    ]
     assert_same_rows(
         run("trending_recipes", website_activity=2 * activity),
         [
@@ -152,7 +164,13 @@ def test_weekly_retention_and_rolling_active_customers(run):
     activity = [event(number, None, seconds, customer=customer) for number, (customer, seconds) in enumerate(seen)]
     assert_same_rows(
         run("weekly_retention", website_activity=activity),
-        [(day(0), 0, 2, 2, 1), (day(0), 1, 2, 0, 0), (day(0), 2, 2, 1, 0.5), (day(7), 0, 1, 1, 1), (day(7), 1, 1, 0, 0)],
+        [
+            (day(0), 0, 2, 2, 1),
+            (day(0), 1, 2, 0, 0),
+            (day(0), 2, 2, 1, 0.5),
+            (day(7), 0, 1, 1, 1),
+            (day(7), 1, 1, 0, 0),
+        ],
     )
     active = {row[0]: row[1:] for row in rows_of(run("rolling_active_customers", website_activity=activity))}
     assert len(active) == 15
@@ -162,14 +180,24 @@ def test_weekly_retention_and_rolling_active_customers(run):
 def test_best_recipe_for_preferences_and_tag_supply(run):
     tables = {
         "recipe_tags": [(1, " a"), (2, "a"), (3, "b"), (4, "c"), (5, "d"), (6, "rare"), (7, " ")],
-        "customer_survey": [*((1, tag, True) for tag in range(1, 6)), (2, 5, True), (3, 6, True), (4, 7, True), (5, 1, False)],
-        "recipe": [("r1", "A", ["a", "a ", "d"]), ("r2", None, ["b", "c"]), ("r4", "Z", ["a", "c"]), ("r3", "Z", ["b", "c"])],
+        "customer_survey": [
+            *((1, tag, True) for tag in range(1, 6)), (2, 5, True), (3, 6, True), (4, 7, True), (5, 1, False)
+        ],
+        "recipe": [
+            ("r1", "A", ["a", "a ", "d"]), ("r2", None, ["b", "c"]), ("r4", "Z", ["a", "c"]), ("r3", "Z", ["b", "c"]),
+        ],
     }
     best = [(1, 3, "r3", "Z", 2), (2, 1, "r1", "A", 1), (3, 1, None, None, 0)]
     assert_same_rows(run("best_recipe_for_preferences", **tables), best)
     assert_same_rows(
         run("tag_supply_and_demand", **tables),
-        [("a", 1, 2, "A", 0.5), ("b", 1, 2, "Z", 0.5), ("c", 1, 3, "Z", 1 / 3), ("d", 2, 1, "A", 2), ("rare", 1, 0, None, None)],
+        [
+            ("a", 1, 2, "A", 0.5),
+            ("b", 1, 2, "Z", 0.5),
+            ("c", 1, 3, "Z", 1 / 3),
+            ("d", 2, 1, "A", 2),
+            ("rare", 1, 0, None, None),
+        ],
     )
 
 
@@ -177,8 +205,20 @@ def test_urgent_spend_by_customer(run):
     spend = run(
         "urgent_spend_by_customer",
         customer=[(1, "auto"), (2, "AUTO"), (3, "Auto"), (4, None)],
-        orders=[(1, 1, at(0), "1-urgent"), (2, 1, at(DAY), "1-URGENT"), (3, 1, at(2 * DAY), " 1-URGENT"), (4, 2, None, "1-URGENT")],
-        lineitem=[(1, 1, 1.0, 1.005), (1, 1, 1.0, 1.005), (1, 1, 1.0, 1e8), (3, 1, 1.0, 6.06), (4, 1, 1.0, 2.02), (4, 1, 1.0, None)],
+        orders=[
+            (1, 1, at(0), "1-urgent"),
+            (2, 1, at(DAY), "1-URGENT"),
+            (3, 1, at(2 * DAY), " 1-URGENT"),
+            (4, 2, None, "1-URGENT"),
+        ],
+        lineitem=[
+            (1, 1, 1.0, 1.005),
+            (1, 1, 1.0, 1.005),
+            (1, 1, 1.0, 1e8),
+            (3, 1, 1.0, 6.06),
+            (4, 1, 1.0, 2.02),
+            (4, 1, 1.0, None),
+        ],
     )
     assert_same_rows(
         spend,
@@ -269,12 +309,19 @@ def test_save_referrer_attribution(run):
     ]
     assert_same_rows(
         run("save_referrer_attribution", website_activity=activity),
-        [(day(31), "ad", 1, 0, 0.5), (day(31), "(none)", 0, 0, 0.25), (day(31), "mail", 0, 1, 0.25), (day(31), "tab", 1, 1, 1)],
+        [
+            (day(31), "ad", 1, 0, 0.5),
+            (day(31), "(none)", 0, 0, 0.25),
+            (day(31), "mail", 0, 1, 0.25),
+            (day(31), "tab", 1, 1, 1),
+        ],
     )
 
 
 def test_search_recipe_catalogue(run):
-    recipes = [("b", "Pie", ["CRÈME", None]), ("a", None, ["crème-pie"]), ("c", "pie pie", ["pie", "2"]), ("d", None, None)]
+    recipes = [
+        ("b", "Pie", ["CRÈME", None]), ("a", None, ["crème-pie"]), ("c", "pie pie", ["pie", "2"]), ("d", None, None),
+    ]
     terms = ["pie", " PIE, crème ", "creme", "pie stew", "?"]
     activity = [event(number, None, None, "search", query=term) for number, term in enumerate(terms)]
     # Four recipes with a mean of two words; three hold "pie" and two "crème".
