@@ -68,7 +68,8 @@ def fit_quality(
     bound_batches(docs.sparkSession)
     sample = labelled_sample(docs, ratings.select("doc_id", F.col(grade).cast("double")), grade, max_rows)
     schema = "doc_id long, label double, buckets array<int>, shares array<float>"
-    table = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(_sparse_rows, schema).toArrow().sort_by("doc_id")
+    rows = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(_sparse_rows, schema)
+    table = rows.toArrow().sort_by("doc_id")
     grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(tuple(grades.tolist()), (), np.zeros(_BUCKETS, np.float32))
@@ -77,7 +78,9 @@ def fit_quality(
     return QualityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), weights.astype(np.float32))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, min_grade: float = 1, min_probability: float = 0.5) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, min_grade: float = 1, min_probability: float = 0.5
+) -> DataFrame:
     """Give every row its ``doc_id``, ``expected_grade``, ``tail_probability`` and whether it is ``kept``.
 
     A row is kept if it has ``min_grade`` or more with at least ``min_probability``. A null text counts as empty,

@@ -108,10 +108,11 @@ def _score_type(block: pa.Table, shard: pa.Table) -> type:
 
 
 def _invert(rows: pa.Table, kind: type) -> Postings:
-    """Per term, the rows that hold it and their weights. A list of most rows is filled up to all, and needs no index."""
+    """Per term, the rows that hold it and their weights. A list of most rows is filled up to a slice of all."""
     terms, offsets = flat_lists(rows["terms"])
     order = np.argsort(terms, kind="stable")
-    terms, holders, weights = terms[order], owners_of(offsets)[order], flat_lists(rows["weights"])[0][order].astype(kind)
+    terms, holders = terms[order], owners_of(offsets)[order]
+    weights = flat_lists(rows["weights"])[0][order].astype(kind)
     runs = run_offsets(terms)
     postings: Postings = {}
     for term, start, end in zip(terms[runs[:-1]].tolist(), runs[:-1], runs[1:], strict=True):

@@ -42,7 +42,9 @@ class Rule:
 
 # Assignments to a telling name, cloud access key ids, and long runs of hex digits.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -107,7 +109,8 @@ def _unseen(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataF
     blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"))
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
     versions = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    return blobs.join(seen, "blob", "left").select("blob", "holder", versions.alias("versions")).where("size(versions) > 0")
+    pending = blobs.join(seen, "blob", "left").select("blob", "holder", versions.alias("versions"))
+    return pending.where("size(versions) > 0")
 
 
 def _scan(holders: DataFrame, rules: Sequence[Rule]) -> DataFrame:

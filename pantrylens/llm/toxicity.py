@@ -83,8 +83,8 @@ def fit_toxicity(
     Both tables have a ``doc_id``. ``penalty`` is the cost of a margin violation. Null labels are ignored. Without
     examples of both classes every text gets the same score, which is below 0.5 unless most labels are 1.
     """
-    sample = labelled_sample(texts, labels, label, max_rows)
-    table = sample.select("doc_id", _prepared().alias("text"), F.col("label").cast("boolean")).toArrow().sort_by("doc_id")
+    sample = labelled_sample(texts, labels.select("doc_id", F.col(label).cast("boolean")), label, max_rows)
+    table = sample.withColumn("text", _prepared()).toArrow().sort_by("doc_id")
     return _fit(table["text"], table["label"].to_numpy(), landmarks, penalty)
 
 
@@ -121,7 +121,8 @@ def _tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[list[str], np.ndarray,
     """The distinct lower-cased tokens between white space, the number of each occurrence, and the texts' offsets."""
     lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
     encoded = pa.chunked_array([pc.list_flatten(lists)]).combine_chunks().dictionary_encode()
-    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
+    offsets = offsets_of(pc.list_value_length(lists).to_numpy())
+    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), offsets
 
 
 def _words_of(tokens: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -163,7 +164,8 @@ def _fit(texts: pa.ChunkedArray, toxic: np.ndarray, landmarks: int, penalty: flo
     # Every text's distinct words, as pairs of their numbers.
     counts = np.diff(word_offsets)[token_numbers]
     in_texts = word_numbers[np.repeat(word_offsets[token_numbers], counts) + places_in(offsets_of(counts))]
-    machine = _fit_machine(words, *_distinct_pairs(np.repeat(owners_of(offsets), counts), in_texts), toxic, landmarks, penalty)
+    pairs = _distinct_pairs(np.repeat(owners_of(offsets), counts), in_texts)
+    machine = _fit_machine(words, *pairs, toxic, landmarks, penalty)
     evidence = _evidence(_token_margins(machine, tokens)[token_numbers], offsets)
     return ToxicityModel(machine, _calibrate(evidence, toxic))
 
@@ -229,7 +231,8 @@ def _fit_svm(words: Sequence[str], signs: np.ndarray, landmarks: Sequence[str],
         normal, bias = parameters[:-1], parameters[-1]
         slack = np.maximum(0, 1 - signs * (points @ normal.astype(np.float32) + bias))
         pull = -2 * penalty * signs * slack
-        return normal @ normal / 2 + penalty * slack @ slack, np.append(normal + pull.astype(np.float32) @ points, pull.sum())
+        loss = normal @ normal / 2 + penalty * slack @ slack
+        return loss, np.append(normal + pull.astype(np.float32) @ points, pull.sum())
 
     solution = minimize(objective, np.append(np.zeros(points.shape[1]), _CLEAN))
     entries = features(landmarks)

@@ -8,13 +8,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens import plain_sql
-from tests.support import DUCKDB_TYPES, assert_same_rows, frame
+from tests.support import assert_matches_sql, frame
 
 SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 
@@ -48,11 +47,6 @@ def stored(folder: str, table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
-def assert_matches_definition(spark: SparkSession, query, folder: str, table: str) -> None:
+def assert_matches_definition(spark: SparkSession, query, folder: str) -> None:
     """The query has the columns, types and rows of the SQL statement of its name."""
-    connection = duckdb.connect()
-    connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-    expected, result = connection.sql(plain_sql.statement(query.__name__)), query(spark, folder)
-    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
-    assert columns == list(zip(expected.columns, map(str, expected.types)))
-    assert_same_rows(result, expected.fetchall())
+    assert_matches_sql(query(spark, folder), folder, plain_sql.statement(query.__name__))

@@ -50,4 +50,4 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_query_matches_its_definition(spark, sample):
-    assert_matches_definition(spark, exact_copies, sample, "documents")
+    assert_matches_definition(spark, exact_copies, sample)

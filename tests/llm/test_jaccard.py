@@ -30,7 +30,9 @@ def brute_force(rows: list[tuple], width: int, threshold: float) -> list[tuple]:
     for doc_id, held in sets.items():
         overlaps = Counter(other for shingle in held for other in holders[shingle] if other != doc_id)
         unions = {other: len(held) + len(sets[other]) - shared for other, shared in overlaps.items()}
-        links[doc_id] = {other for other in overlaps if overlaps[other] * bar.denominator >= unions[other] * bar.numerator}
+        links[doc_id] = {
+            other for other in overlaps if overlaps[other] * bar.denominator >= unions[other] * bar.numerator
+        }
     component = {}
     for first in sorted(sets):
         waiting = [first]
@@ -65,7 +67,9 @@ def test_hashed_sets_overlap_like_the_real_ones(texts, width):
 
 
 @pytest.mark.parametrize(("width", "threshold", "count_links"), [(4, 0.85, True), (1, 0.6, True), (5, 0.8, False)])
-def test_drifting_copies_match_brute_force_in_small_buckets_and_cells(spark, monkeypatch, width, threshold, count_links):
+def test_drifting_copies_match_brute_force_in_small_buckets_and_cells(
+    spark, monkeypatch, width, threshold, count_links
+):
     monkeypatch.setattr(shingles, "_SHINGLES_PER_TASK", 4000)
     monkeypatch.setattr(jaccard, "_BLOCK_ENTRIES", 3)
     rows = drifting_copies(Random(width))

@@ -55,7 +55,7 @@ def test_neighbouring_diagonals_merge_and_disordered_ones_fail_verification(spar
         2: filler + edited + filler,
         3: grant[35:] + grant[:35],
         4: grant[:25] + filler,
-        5: [word for start in range(0, len(grant), 8) for word in grant[start + 4 : start + 8] + grant[start : start + 4]],
+        5: [word for at in range(0, len(grant), 8) for word in grant[at + 4 : at + 8] + grant[at : at + 4]],
     }
     rows = [(doc_id, " ".join(words)) for doc_id, words in texts.items()]
     result = scan_licenses(documents(spark, [*rows, rows[0], (None, "MIT License")])).collect()

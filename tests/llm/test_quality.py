@@ -44,7 +44,9 @@ def test_the_minimiser_finds_the_bottom_of_a_curved_valley():
 def test_held_out_texts_get_their_grade_and_nested_tails(graded):
     docs, model = graded
     assert model.grades == GRADES and list(model.thresholds) == sorted(model.thresholds)
-    scores = {grade: np.array(sorted_rows(score_quality(docs.where("doc_id >= 400"), model, grade))) for grade in (*GRADES, 6)}
+    scores = {
+        grade: np.array(sorted_rows(score_quality(docs.where("doc_id >= 400"), model, grade))) for grade in (*GRADES, 6)
+    }
     truth = np.resize(GRADES, 200)
     assert np.abs(scores[1][:, 1] - truth).mean() < 0.2
     tails = np.array([rows[:, 2] for rows in scores.values()])
@@ -63,7 +65,9 @@ def test_whole_texts_count_and_odd_rows_get_a_score(spark, graded):
     assert_same_rows(keep_good(docs, model, min_grade=5), [row for row in rows_of(docs) if scores[row[0]].kept])
 
 
-@pytest.mark.parametrize(("ratings", "expected"), [([], (None, 1, True)), ([(1, 0)], (0, 0, False)), ([(1, 3)], (3, 1, True))])
+@pytest.mark.parametrize(
+    ("ratings", "expected"), [([], (None, 1, True)), ([(1, 0)], (0, 0, False)), ([(1, 3)], (3, 1, True))]
+)
 def test_fewer_than_two_grades_give_a_constant(spark, ratings, expected):
     docs = documents(spark, [(1, "some text")])
     model = fit_quality(docs, frame(spark, RATINGS, ratings))

@@ -53,4 +53,4 @@ def test_an_empty_side_gives_no_rows(spark):
 
 
 def test_the_query_matches_its_definition(spark, sample):
-    assert_matches_definition(spark, nearest_vectors, sample, "embeddings")
+    assert_matches_definition(spark, nearest_vectors, sample)

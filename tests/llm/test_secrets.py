@@ -39,7 +39,15 @@ def test_random_texts_match_the_plain_definition(spark):
     parts = ["token", "API_KEY", "PassWd", "toKen", ": ", "=", "'", '"', " ", "\n", "AKIA", "\U0001f345é"]
     parts += ["abc12", "0123456789ab", "ABCDEF12"]
     texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(1500)]
-    texts += [None, "", "token: token: hidden99", "a" * 23, "a" * 24, "x " * 200_000 + "secret=at.the.end", "token=abcdef " * 9000]
+    texts += [
+        None,
+        "",
+        "token: token: hidden99",
+        "a" * 23,
+        "a" * 24,
+        "x " * 200_000 + "secret=at.the.end",
+        "token=abcdef " * 9000,
+    ]
     rows = [*enumerate(texts), (3, texts[3]), (None, "passwd=123456")]
     found = findings_by_id(scan_secrets(documents(spark, rows), rules=BASE_RULES))
     assert_same_rows(found, [(doc_id, base_findings(text)) for doc_id, text in rows])

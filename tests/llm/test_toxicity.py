@@ -69,9 +69,13 @@ def test_disguised_insults_are_caught_and_new_clean_sentences_are_not(spark, mod
 
 def test_whole_texts_count_and_odd_rows_get_a_score(spark, model):
     long = " ".join(prose(Random(3), 2000) * 100)
-    none, empty, marks, unbroken, clean, toxic = scores_of(spark, model, [None, "", "?! 42", "ba" * 50_000, long, f"{long} nitwit"])
+    none, empty, marks, unbroken, clean, toxic = scores_of(
+        spark, model, [None, "", "?! 42", "ba" * 50_000, long, f"{long} nitwit"]
+    )
     assert 0 < none == empty == marks <= max(unbroken, clean) < 0.5 <= toxic <= 1
-    assert score_toxicity(documents(spark, [(None, "a"), (1, "b"), (1, "b")]), model).dropna(subset="score").count() == 3
+    assert score_toxicity(
+        documents(spark, [(None, "a"), (1, "b"), (1, "b")]), model
+    ).dropna(subset="score").count() == 3
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
@@ -93,5 +97,7 @@ def test_the_query_is_accurate_on_labels_that_it_never_sees(spark, sample, tmp_p
 
     flipped = [(doc_id, toxic ^ (doc_id in held_out)) for doc_id, toxic in labels.items()]
     pq.write_table(arrow_table(LABELS, flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{sample}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    pq.write_table(
+        pq.read_table(f"{sample}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet"
+    )
     assert_same_rows(rows_of(toxicity_scores(spark, str(tmp_path))), scores)
