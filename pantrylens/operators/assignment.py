@@ -3,6 +3,7 @@
 This is deferred acceptance (Gale and Shapley, 1962), with all proposals of a pass made at once. Each
 supplier keeps its best applicants; the others move on to the closest supplier that would still take
 them. Both sides prefer the shorter distance and then the smaller id, so the result is unique.
+A pass rewrites the queues of only those suppliers that gain or lose an applicant.
 
 A town that fills many suppliers would take a pass for each of them. Its *crowd*, the customers who live
 there only, all rank the suppliers alike, so they are instead dealt out along that ranking by id.
@@ -11,6 +12,7 @@ there only, all rank the suppliers alike, so they are instead dealt out along th
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
@@ -55,15 +57,19 @@ def stable_assignment(
     homes = _with_id_bands(homes)
     crowds = _crowds(homes, towns.where(F.col("residents") > crowd_size * capacity))
     out_of_options = F.col("supplier_id").isNull()
-    queues = applications = _apply(homes, options)
+    applications = arrivals = _apply(homes, options)
+    seats, changed = _Seats(), set()
     while True:
-        earlier = queues
         queues, waiting = materialize_measured(
-            _queue_up(applications, capacity), rejected=F.count_if("rejected"), stuck=F.count_if(out_of_options)
+            _queue_up(applications, capacity),
+            rejected=F.count_if("rejected"),
+            stuck=F.count_if(out_of_options),
+            suppliers=F.collect_set("supplier_id"),
         )
-        release(earlier)
+        release(arrivals)
+        seated = seats.replace(changed | set(waiting["suppliers"]), queues)
         if not waiting["rejected"]:
-            return queues.select(*_RESULT)
+            return seated.select(*_RESULT)
         if waiting["stuck"]:
             shortlist *= 4
             stuck = homes.join(queues.where(out_of_options), "customer_id", "left_semi")
@@ -71,12 +77,41 @@ def stable_assignment(
             longer = _options(points.join(places, PLACE, "left_semi"), sites, shortlist, supplier_count)
             options = materialize(options.join(places, PLACE, "left_anti").unionByName(longer))
 
-        individuals = queues if crowds is None else queues.join(crowds, "customer_id", "left_anti")
-        rejected = homes.join(individuals.where("rejected"), "customer_id", "left_semi")
-        moved = _apply(rejected, options, last_seats=queues.where("has_last_seat"))
-        applications = moved.union(individuals.where("not rejected").select(*moved.columns))
+        rejected = queues.where("rejected")
+        individuals = rejected if crowds is None else rejected.join(crowds, "customer_id", "left_anti")
+        moved = _apply(homes.join(individuals, "customer_id", "left_semi"), options, seated.where("has_last_seat"))
+        moves = moved.withColumn("leaves", F.lit(None).cast("bigint"))
         if crowds is not None:
-            applications = applications.union(_deal(crowds, options, queues, capacity))
+            dealt = _deal(crowds, options, seated.union(rejected), capacity)
+            compared = dealt.join(seated.selectExpr("customer_id", "supplier_id as leaves"), "customer_id", "left")
+            moves = moves.union(compared.where("(supplier_id = leaves) is not true"))
+        arrivals, suppliers = materialize_measured(
+            moves, gain=F.collect_set("supplier_id"), lose=F.collect_set("leaves")
+        )
+        changed = {*suppliers["gain"], *suppliers["lose"]}
+        staying = seated.where(_one_of(changed))
+        if suppliers["lose"]:
+            staying = staying.join(arrivals, "customer_id", "left_anti")
+        applications = arrivals.drop("leaves").union(staying.select(*moved.columns))
+
+
+class _Seats:
+    """The accepted applicants, each supplier's in the table of the last pass that queued it."""
+
+    def __init__(self) -> None:
+        self._suppliers_in: dict[DataFrame, set[int]] = {}
+
+    def replace(self, suppliers: set[int], queues: DataFrame) -> DataFrame:
+        """Take these suppliers' seats from ``queues``, release the tables that this empties, and return all seats."""
+        earlier = {table: held - suppliers for table, held in self._suppliers_in.items()}
+        release(*(table for table, held in earlier.items() if not held))
+        self._suppliers_in = {table: held for table, held in earlier.items() if held} | {queues: suppliers}
+        current = (table.where(_one_of(held)) for table, held in self._suppliers_in.items())
+        return reduce(DataFrame.union, current).where("not rejected")
+
+
+def _one_of(suppliers: set[int]) -> str:
+    return f"supplier_id in ({', '.join(map(str, sorted(suppliers))) or 'null'})"
 
 
 def _options(points: DataFrame, sites: DataFrame, shortlist: int, supplier_count: int) -> DataFrame:
