@@ -12,7 +12,7 @@ from pantrylens.sources.scratch import materialize_counted, release
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _NUMBERS_PER_BLOCK = 4096
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import find_sorted, flat_lists, owners_of
 from pantrylens.llm.corpus import bound_batches, one_per_id
-from pantrylens.llm.shingles import CLASS_SHIFT, profile, shared_tokens
+from pantrylens.llm.shingles import profile, shared_tokens
 from pantrylens.operators.graphs import connected_components
 from pantrylens.sources.scratch import materialize, materialize_measured, release
 
@@ -65,7 +65,8 @@ def jaccard_join(
         .groupBy("fingerprint", "size")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     )
-    sets = materialize(_linkable(shared_tokens(texts, width, profiles, measured["total"] or 0), classes, bar))
+    shared = shared_tokens(texts, width, profiles, measured["total"] or 0, classes.drop("fingerprint"))
+    sets = materialize(_linkable(shared, bar))
     members = materialize(_families(sets, bar, count_links))
     answers = materialize(_compare(_tiles(members, sets, _candidate_families(members, bar), cell_members), bar))
     release(sets)
@@ -92,19 +93,15 @@ def _links(overlap: Numbers, both_sizes: Numbers, bar: Fraction) -> Numbers:
     return overlap * (bar.numerator + bar.denominator) >= both_sizes * bar.numerator
 
 
-def _linkable(shared: DataFrame, classes: DataFrame, bar: Fraction) -> DataFrame:
-    """The sets that share enough to link with anything, with sorted ``tokens`` and the length of their prefix.
+def _linkable(shared: DataFrame, bar: Fraction) -> DataFrame:
+    """The sets that share enough to link with anything, with the length of their prefix.
 
     A set is the more ``central``, the more documents have its shingles.
     """
     least_overlap = F.expr(f"(size * {bar.numerator} + {bar.denominator - 1}) div {bar.denominator}")
-    classes_sum = F.aggregate("tokens", F.lit(0.0), lambda total, token: total + F.shiftright(token, CLASS_SHIFT))
-    return (
-        shared.join(classes.drop("fingerprint"), "id")
-        .withColumn("prefix_length", (F.size("tokens") - least_overlap + 1).cast("int"))
-        .where("prefix_length > 0")
-        .withColumns({"tokens": F.sort_array("tokens"), "central": (classes_sum / F.col("size")).cast("float")})
-    )
+    prefix_length = (F.size("tokens") - least_overlap + 1).cast("int")
+    central = F.col("commonness") / F.col("size")
+    return shared.withColumns({"prefix_length": prefix_length, "central": central}).where("prefix_length > 0")
 
 
 def _families(sets: DataFrame, bar: Fraction, count_links: bool) -> DataFrame:

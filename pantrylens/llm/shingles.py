@@ -20,6 +20,7 @@ from pantrylens.llm.arrays import (
     GOLDEN,
     arrow_lists,
     find_sorted,
+    list_sums,
     offsets_of,
     owners_of,
     places_in,
@@ -30,9 +31,10 @@ from pantrylens.llm.arrays import (
 )
 
 # A token is a shingle's frequency class in the top byte, above 56 bits of its hash. So tokens sort rarest first.
-CLASS_SHIFT = 56
+_CLASS_SHIFT = 56
 
-_SHINGLES_PER_TASK = 1_500_000
+_SHINGLES_PER_TASK = 1_000_000
+_PACKED = "bucket long, values binary, ids binary"
 
 # A shingle is hot if single batches hold it several times, and those counts add up. The list is broadcast.
 _HOT_IN_BATCH = 4
@@ -53,8 +55,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets_of(np.maximum(counts - width + 1, counts > 0))
     first_words = word_offsets[:-1] + width * np.arange(len(counts))
     shingles = scramble(rolled[np.repeat(first_words, np.diff(offsets)) + places_in(offsets)])
-    for start, end in pairwise(offsets.tolist()):
-        shingles[start:end].sort()
+    _sort_each(shingles, offsets)
     is_new = np.ones(len(shingles) + 1, bool)
     is_new[1:-1] = shingles[1:] != shingles[:-1]
     is_new[offsets] = True
@@ -90,48 +91,71 @@ def profile(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, schema)
 
 
-def shared_tokens(texts: DataFrame, width: int, profiles: DataFrame, total_size: int) -> DataFrame:
-    """Per ``id``, the ``tokens`` of all its shingles that another document has too, in no order.
+def shared_tokens(texts: DataFrame, width: int, profiles: DataFrame, total_size: int, wanted: DataFrame) -> DataFrame:
+    """Give each ``wanted`` row the sorted ``tokens`` of those shingles of its ``id`` that another document has too.
 
-    Shingles are counted in buckets of bounded size. Hot ones are known to be shared, so they are spread evenly
-    over all buckets and take their class from the counts in ``profiles``.
+    ``commonness`` is the sum of their classes. Shingles are counted in buckets of bounded size, and the shared ones
+    go back to as many buckets of documents. Hot shingles are known to be shared, so they are spread evenly over
+    all buckets and take their class from the counts in ``profiles``.
     """
     buckets = max(1, math.ceil(total_size / _SHINGLES_PER_TASK))
     hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(profiles))
 
+    def bucket_of(ids: np.ndarray) -> np.ndarray:
+        return (scramble(ids.view(np.uint64)) % buckets).view(np.int64)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles, ids in _gathered(batches, width):
-            bucket = (shingles % buckets).astype(np.min_scalar_type(buckets))
+            bucket = shingles % buckets
             spread = _places_of(hot.value[0], shingles)
-            bucket[spread] = scramble(ids[spread].view(np.uint64)) % buckets
-            order = np.argsort(bucket, kind="stable")
-            parts = np.split(order, run_offsets(bucket[order])[1:-1])
-            yield pa.record_batch(
-                {
-                    "bucket": [int(bucket[part[0]]) for part in parts],
-                    "shingles": [shingles[part].tobytes() for part in parts],
-                    "ids": [ids[part].tobytes() for part in parts],
-                }
-            )
+            bucket[spread] = bucket_of(ids[spread])
+            yield _packed(bucket, shingles, ids)
 
     def keep_shared(parts: pa.Table) -> pa.Table:
-        shingles = np.frombuffer(b"".join(parts["shingles"].to_pylist()), np.uint64)
+        shingles, ids = _unpacked(parts)
         holders = _count_holders(shingles, *hot.value)
         shared = holders > 1
         classes = (3 * np.log2(holders[shared])).astype(np.uint64)
-        tokens = (classes << CLASS_SHIFT | shingles[shared] >> 64 - CLASS_SHIFT).view(np.int64)
-        ids = np.frombuffer(b"".join(parts["ids"].to_pylist()), np.int64)[shared]
-        runs = run_offsets(ids)
-        return pa.table({"id": ids[runs[:-1]], "tokens": arrow_lists(tokens, runs)})
-
-    return (
-        texts.mapInArrow(deal, "bucket long, shingles binary, ids binary")
-        .groupBy("bucket")
-        .applyInArrow(keep_shared, "id long, tokens array<long>")
-        .repartition("id")
-        .groupBy("id")
-        .agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-    )
+        tokens = classes << _CLASS_SHIFT | shingles[shared] >> 64 - _CLASS_SHIFT
+        return pa.table(_packed(bucket_of(ids[shared]), tokens, ids[shared]))
+
+    def assemble(rows: pa.Table, parts: pa.Table) -> pa.Table:
+        rows = rows.drop_columns("bucket").sort_by("id")
+        tokens, ids = _unpacked(parts)
+        is_wanted, owners = find_sorted(rows["id"].to_numpy(), ids)
+        tokens = tokens[is_wanted][np.argsort(owners, kind="stable")].view(np.int64)
+        offsets = offsets_of(np.bincount(owners, minlength=len(rows)))
+        _sort_each(tokens, offsets)
+        commonness = pa.array(list_sums(tokens >> _CLASS_SHIFT, offsets))
+        return rows.append_column("tokens", arrow_lists(tokens, offsets)).append_column("commonness", commonness)
+
+    @F.arrow_udf("long")
+    def home_bucket(ids: pa.Array) -> pa.Array:
+        return pa.array(bucket_of(ids.to_numpy()))
+
+    replies = texts.mapInArrow(deal, _PACKED).groupBy("bucket").applyInArrow(keep_shared, _PACKED)
+    schema = wanted.schema.toNullable().toDDL() + ", tokens array<long>, commonness double"
+    homes = wanted.withColumn("bucket", home_bucket("id"))
+    return homes.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(assemble, schema)
+
+
+def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+
+
+def _packed(bucket: np.ndarray, values: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the bytes of its values and of their documents' ids."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    runs = run_offsets(bucket[order])
+    limits = pa.py_buffer((8 * runs).astype(np.int32))
+    packed = (pa.Array.from_buffers(pa.binary(), len(runs) - 1, [None, limits, pa.py_buffer(x[order])]) for x in (values, ids))
+    return pa.record_batch([bucket[order[runs[:-1]]].astype(np.int64), *packed], names=["bucket", "values", "ids"])
+
+
+def _unpacked(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    values, ids = (b"".join(parts[name].to_pylist()) for name in ("values", "ids"))
+    return np.frombuffer(values, np.uint64), np.frombuffer(ids, np.int64)
 
 
 def _hot_shingles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
