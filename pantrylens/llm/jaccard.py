@@ -113,7 +113,8 @@ def _families(sets: DataFrame, bar: Fraction, count_links: bool) -> DataFrame:
     """
     prefix = F.slice("tokens", 1, "prefix_length")
     postings = sets.select("id", "central", F.explode(prefix).alias("token"))
-    heads = postings.groupBy("token").agg(F.max_by("id", F.struct("central", "id")).alias("family"), F.count("*").alias("n"))
+    most_central = F.max_by("id", F.struct("central", "id"))
+    heads = postings.groupBy("token").agg(most_central.alias("family"), F.count("*").alias("n"))
     heads = materialize(heads.where("n > 1").drop("n"))
     offers = postings.join(heads, "token").where("id != family").select("id", "family").distinct()
 

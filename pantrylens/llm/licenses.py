@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.llm.corpus import one_per_id, text_or_empty
@@ -23,11 +23,10 @@ from pantrylens.sources.scratch import materialize, small_table
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _WORDS_PER_SHIFT = 8
-_BROADCAST_GRAMS = 200_000
+_BROADCAST_WORDS = 200_000
 
 # To compare word sequences with ``levenshtein``, each word of a template is written as one private-use character.
 _FIRST_SYMBOL = 0xF0000
-_GRAM_SCHEMA = "template string, label string, total int, spelling string, place int, width int, gram array<string>"
 
 
 def scan_licenses(
@@ -42,35 +41,47 @@ def scan_licenses(
     A-Z match in either case. A null text counts as empty and has no spans. Rows that share an id are one
     document, with the greatest of their texts; rows without an id are left out. Other columns are ignored.
     """
-    grams = [gram for template in templates for gram in _template_grams(template, k)]
-    if not grams:
+    wordings = {template: words for template in templates if (words := _template_words(template))}
+    if not wordings:
         raise ValueError("the templates hold no words")
-    widths = sorted({len(gram[-1]) for gram in grams})
-    index = materialize(small_table(docs.sparkSession, grams, _GRAM_SCHEMA).withColumn("hash", F.xxhash64("gram")))
-    if len(grams) <= _BROADCAST_GRAMS:
-        index = F.broadcast(index)
+    widths = sorted({min(k, len(words)) for words in wordings.values()})
+    index, spellings = _template_tables(docs.sparkSession, wordings, k)
+    if sum(map(len, wordings.values())) <= _BROADCAST_WORDS:
+        index, spellings = F.broadcast(index), F.broadcast(spellings)
 
     # The row of a document's first word always stays, so one pass over the texts also counts their words.
     same_words = F.slice("words", F.col("at") + 1, F.col("width")) == F.col("gram")
     probed = materialize(
         _rolling_hashes(one_per_id(docs.select("doc_id", "text").dropna(subset="doc_id")), widths)
-        .join(index, (F.col("probe") == F.col("hash")) & F.when(same_words, True).otherwise(False), "left")
+        .join(index, (F.col("probe") == F.col("hash")) & same_words, "left")
         .where("template is not null or at = 0")
         .select("doc_id", F.size("words").cast("long").alias("n_words"), "at", *index.drop("gram", "hash").columns)
     )
-    spans = _verified(_merged_diagonals(probed.where("template is not null")), min_similarity)
+    spans = _verified(_merged_diagonals(probed.where("template is not null")), spellings, min_similarity)
     counts = probed.groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
     return counts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _template_grams(template: Template, k: int) -> Iterator[tuple]:
-    """The index rows of a template. One that is shorter than ``k`` words is a single run."""
-    words = re.findall(WORD, template.text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
-    symbols = {word: chr(_FIRST_SYMBOL + number) for number, word in enumerate(dict.fromkeys(words))}
-    spelling = "".join(symbols[word] for word in words)
-    width = min(k, len(words))
-    for place in range(len(words) - width + 1 if words else 0):
-        yield template.name, template.label, len(words), spelling, place, width, words[place : place + width]
+def _template_words(template: Template) -> list[str]:
+    return re.findall(WORD, template.text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+
+
+def _template_tables(spark: SparkSession, wordings: dict[Template, list[str]], k: int) -> tuple[DataFrame, DataFrame]:
+    """A row for every run of ``k`` words of a template, or for all of a shorter one; and a row per template."""
+
+    def spelling(words: list[str]) -> str:
+        symbols = {word: chr(_FIRST_SYMBOL + number) for number, word in enumerate(dict.fromkeys(words))}
+        return "".join(symbols[word] for word in words)
+
+    rows = [(template.name, template.label, spelling(words), words) for template, words in wordings.items()]
+    templates = small_table(spark, rows, "template string, label string, spelling string, wording array<string>")
+    index = (
+        templates.selectExpr("*", "size(wording) as total", f"least({k}, size(wording)) as width")
+        .withColumn("place", F.expr("explode(sequence(0, total - width))"))
+        .selectExpr("template", "total", "width", "place", "slice(wording, place + 1, width) as gram")
+        .withColumn("hash", F.xxhash64("gram"))
+    )
+    return materialize(index), templates.drop("wording")
 
 
 def _rolling_hashes(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -90,30 +101,31 @@ def _merged_diagonals(hits: DataFrame) -> DataFrame:
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > _tolerance()
     return (
         hits.repartition("doc_id")
-        .groupBy("doc_id", "template", "label", "total", "spelling", "width", F.expr("at - place").alias("diagonal"))
+        .groupBy("doc_id", "template", "total", "width", F.expr("at - place").alias("diagonal"))
         .agg(F.count("*").alias("votes"), F.collect_list("place").alias("places"))
         .withColumn("apart", apart)
         .withColumn("span", F.count_if("apart").over(in_order))
     )
 
 
-def _verified(diagonals: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(diagonals: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
     """Align every template word by the strongest diagonal that holds it, and keep the spans that are close enough."""
-    span = ["doc_id", "template", "label", "total", "spelling", "span"]
+    span = ["doc_id", "template", "total", "span"]
     strongest = F.max_by("diagonal", F.struct("votes", -F.col("diagonal")))
-    symbol = F.col("spelling").substr(F.col("word") + 1, F.lit(1))
     aligned = (
         diagonals.withColumn("place", F.explode("places"))
         .withColumn("word", F.explode(F.sequence("place", F.expr("place + width - 1"))))
         .groupBy(*span, "word")
         .agg((F.col("word") + strongest).alias("at"))
+        .groupBy(*span, "at")
+        .agg(F.min("word").alias("word"))
         .groupBy(*span)
-        .agg(F.sort_array(F.collect_set(F.struct("at", symbol.alias("symbol")))).alias("found"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("found"))
     )
 
     def with_gap(word: Column, number: Column) -> Column:
         gap = F.coalesce(word["at"] - F.get("found", number - 1)["at"] - 1, F.lit(0))
-        return F.concat(F.repeat(F.lit("?"), gap), word["symbol"])
+        return F.concat(F.repeat(F.lit("?"), gap), F.col("spelling").substr(word["word"] + 1, F.lit(1)))
 
     needed = F.when(_tolerance() > 0, min_similarity).otherwise(1.0)
     edits = F.levenshtein(F.array_join(F.transform("found", with_gap), ""), "spelling")
@@ -121,6 +133,7 @@ def _verified(diagonals: DataFrame, min_similarity: float) -> DataFrame:
     found = F.struct(start.alias("start"), (last + 1).alias("end"), "template", "label", "similarity")
     return (
         aligned.where(F.size("found") / F.col("total") >= needed)
+        .join(spellings, "template")
         .withColumn("similarity", (F.col("total") - edits) / F.col("total"))
         .where(F.col("similarity") >= needed)
         .groupBy("doc_id")

@@ -149,8 +149,11 @@ def _packed(bucket: np.ndarray, values: np.ndarray, ids: np.ndarray) -> pa.Recor
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     runs = run_offsets(bucket[order])
     limits = pa.py_buffer((8 * runs).astype(np.int32))
-    packed = (pa.Array.from_buffers(pa.binary(), len(runs) - 1, [None, limits, pa.py_buffer(x[order])]) for x in (values, ids))
-    return pa.record_batch([bucket[order[runs[:-1]]].astype(np.int64), *packed], names=["bucket", "values", "ids"])
+
+    def cut(numbers: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(runs) - 1, [None, limits, pa.py_buffer(numbers[order])])
+
+    return pa.record_batch({"bucket": bucket[order[runs[:-1]]].view(np.int64), "values": cut(values), "ids": cut(ids)})
 
 
 def _unpacked(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
