@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pantrylens.operators.itemsets import weighted_tag_sets
 from pantrylens.operators.preferences import customer_tag_sets
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.scratch import materialize, materialize_measured
+from pantrylens.sources.scratch import materialize, materialize_measured, release
 
 # Squared distances are compared at this many decimals, so that the order of summing decides nothing.
 _DECIMALS = 10
@@ -42,14 +42,18 @@ def _cluster(tastes: DataFrame, segments: int, tolerance: float) -> DataFrame:
     numbers = range(1, len(seeds) + 1)
     assigned = tastes.withColumn("segment", F.array_position(F.lit(seeds), F.col("tags")).cast("int"))
     assigned, counts = materialize_measured(assigned, **_sizes("segment", numbers))
+    compared = assigned
     while True:
+        gaps, means = _compare_with_means(assigned, [counts[f"size_{number}"] for number in numbers])
+        finished = assigned, compared, means
         compared, counts = materialize_measured(
-            _compare_with_means(assigned, [counts[f"size_{number}"] for number in numbers]),
+            gaps,
             misplaced=F.sum(F.when(F.col("closest") != F.col("segment"), F.col("weight")).otherwise(0)),
             unplaced=F.count_if(F.col("segment") == 0),
             total=F.sum("weight"),
             **_sizes("closest", numbers),
         )
+        release(*finished)
         if not counts["unplaced"] and counts["misplaced"] <= tolerance * counts["total"]:
             return compared
         assigned = compared.withColumn("segment", F.col("closest"))
@@ -62,8 +66,11 @@ def _sizes(segment: str, numbers: range) -> dict[str, Column]:
     return {f"size_{number}": F.sum(F.when(F.col(segment) == number, F.col("weight"))) for number in numbers}
 
 
-def _compare_with_means(assigned: DataFrame, sizes: list[int]) -> DataFrame:
-    """Add each set's ``misfit`` in its own segment, and the ``closest`` segment; a tie keeps it in its own."""
+def _compare_with_means(assigned: DataFrame, sizes: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Add each set's ``misfit`` in its own segment, and the ``closest`` segment; a tie keeps it in its own.
+
+    Also returns the table of the means, to be released once the result is computed.
+    """
     entries = assigned.select("tags", "weight", "segment", F.explode("tags").alias("tag"))
     means = {
         f"mean_{number}": f"sum(if(segment = {number}, weight / sqrt(size(tags)), 0)) / {size}"
@@ -74,7 +81,7 @@ def _compare_with_means(assigned: DataFrame, sizes: list[int]) -> DataFrame:
         **{name: F.expr(f"sum({name} * {name})") for name in means},
     )
     gaps = (f"greatest(1 - 2 * sum({name}) / sqrt(count(*)) + {lengths[name]!r}d, 0)" for name in means)
-    return (
+    compared = (
         entries.join(centres, "tag")
         .groupBy("tags", "weight", "segment")
         .agg(F.expr(f"array({', '.join(gaps)})").alias("gaps"))
@@ -88,6 +95,7 @@ def _compare_with_means(assigned: DataFrame, sizes: list[int]) -> DataFrame:
                   int(array_position(coarse, array_min(coarse)))) as closest""",
         )
     )
+    return compared, centres
 
 
 def _refill(assigned: DataFrame, empty: int) -> DataFrame:

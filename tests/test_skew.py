@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from pantrylens.catalog import jobs
+from pantrylens.operators import similarity
 from pantrylens.sources import Tables
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import COLUMNS
@@ -63,3 +65,12 @@ def test_every_join_on_the_hot_key_is_split(spark, skewed, name, hot_key):
     final_plan = physical_plan(result).split("== Initial Plan ==")[0]
     joins = re.findall(rf"SortMergeJoin(\S*) \[{hot_key}#", final_plan)
     assert joins and set(joins) == {"(skew=true)"}
+
+
+def test_a_signature_that_many_tag_sets_share_is_split(spark):
+    tags = "if(id % 20 = 0, array(1L, 2L, 3L, 4L), sequence(10 * id, 10 * id + 3)) as tags"
+    sets = materialize(spark.range(1, 8000, numPartitions=4).selectExpr("id as number", tags))
+    with settings(spark, SMALL_LIMITS | {"spark.sql.shuffle.partitions": 128}):
+        candidates = similarity._candidates(sets, Fraction(1))
+        assert candidates.toArrow().num_rows == 399 * 398 // 2
+    assert "SortMergeJoin(skew=true) [signature#" in physical_plan(candidates)
