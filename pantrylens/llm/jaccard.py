@@ -34,6 +34,7 @@ from pantrylens.sources.scratch import materialize, materialize_measured, releas
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 _BLOCK_ENTRIES = 256
+_MOST_BANDS_PER_OCTAVE = 128
 _CELL_TOKENS = 100_000
 _TOKENS_PER_PRODUCT = 2048
 
@@ -68,7 +69,7 @@ def jaccard_join(
     shared = shared_tokens(texts, width, profiles, measured["total"] or 0, classes.drop("fingerprint"))
     sets = materialize(_linkable(shared, bar))
     members = materialize(_families(sets, bar, count_links))
-    answers = materialize(_compare(_tiles(members, sets, _candidate_families(members, bar), cell_members), bar))
+    answers = materialize(_compare(_tiles(members, sets, _candidate_families(members, bar), bar, cell_members), bar))
     release(sets)
 
     edges = members.where("linked").select("id", "family").union(answers.select("id", "other")).toDF("a", "b")
@@ -93,6 +94,11 @@ def _links(overlap: Numbers, both_sizes: Numbers, bar: Fraction) -> Numbers:
     return overlap * (bar.numerator + bar.denominator) >= both_sizes * bar.numerator
 
 
+def _reach(tokens_left: str, bar: Fraction) -> Column:
+    """The size of the largest set that could link with one of this ``size``, if only so many tokens can overlap."""
+    return F.expr(f"({tokens_left}) * {bar.numerator + bar.denominator} div {bar.numerator} - size")
+
+
 def _linkable(shared: DataFrame, bar: Fraction) -> DataFrame:
     """The sets that share enough to link with anything, with the length of their prefix.
 
@@ -143,11 +149,8 @@ def _families(sets: DataFrame, bar: Fraction, count_links: bool) -> DataFrame:
 
 
 def _candidate_families(members: DataFrame, bar: Fraction) -> DataFrame:
-    """The pairs of ``family`` and a later ``other`` one that the prefix and position filters cannot rule out.
-
-    An entry's ``reach`` is the largest set that could still link if this token were the first that they share.
-    """
-    reach = F.expr(f"(shared - place) * {bar.numerator + bar.denominator} div {bar.numerator} - size")
+    """The pairs of ``family`` and a later ``other`` one that the prefix and position filters cannot rule out."""
+    reach = _reach("shared - place", bar)
     position = F.expr("32 * (size - shared + place) div size")
     entries = materialize(
         members.select("family", "size", "shared", F.posexplode("prefix").alias("place", "token"))
@@ -180,43 +183,47 @@ def _candidate_families(members: DataFrame, bar: Fraction) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, sets: DataFrame, pairs: DataFrame, cell_members: int) -> DataFrame:
-    """Cut families into cells of bounded size, and list the pairs of a ``left`` and a ``right`` cell to compare.
+def _tiles(members: DataFrame, sets: DataFrame, pairs: DataFrame, bar: Fraction, cell_members: int) -> DataFrame:
+    """The pairs of a ``left`` and a ``right`` cell of members to compare, between candidate families and within each.
 
-    A family's loose members fill its first cells. Within a family, only those are compared with the others.
+    A family is cut into bands by size and reach, the finer the larger it is, and a band into cells of bounded size.
+    Two bands are skipped if they are out of each other's reach, or both settled in one family.
     """
-    load = F.greatest(F.lit(1 / cell_members), (F.size("missing") + F.size("extra")) / _CELL_TOKENS)
+    fineness = F.least(F.floor(2 * F.sqrt(F.col("count") / cell_members)), F.lit(_MOST_BANDS_PER_OCTAVE))
+    band = F.xxhash64("settled", *(F.floor(fineness * F.log2(measure)) for measure in ("size", "reach")))
+    counted = members.join(materialize(members.groupBy("family").count()), "family")
+    banded = counted.withColumn("reach", _reach("shared", bar)).withColumn("band", band)
 
-    def cells_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, load).otherwise(0.0)))
-
-    settled = F.col("settled")
-    layout = materialize(
-        members.groupBy("family").agg(cells_for(~settled).alias("loose"), cells_for(settled).alias("firm"))
-    )
-    last_cells = layout.selectExpr("family", "loose + firm - 1 as last")
-    between = pairs.join(last_cells, "family").join(last_cells.toDF("other", "other_last"), "other")
-    within = layout.where("loose > 0").selectExpr(
-        "family", "family as other", "loose - 1 as last", "loose + firm - 1 as other_last"
+    load = F.greatest(F.lit(1 / cell_members), (F.size("missing") + F.size("extra")) / _CELL_TOKENS)
+    bands = materialize(
+        banded.groupBy("family", "band", "settled").agg(
+            F.ceil(F.sum(load)).alias("cells"), F.min("size").alias("size"), F.max("reach").alias("reach")
+        )
     )
+    others = bands.toDF("other", *(f"other_{name}" for name in bands.columns[1:]))
+    same_band = "family = other and band = other_band"
     tiles = (
-        between.unionByName(within)
-        .withColumn("cell", F.expr("explode(sequence(0, last))"))
-        .repartition("family", "other", "cell")
-        .withColumn("other_cell", F.expr("explode(sequence(if(family = other, cell, 0), other_last))"))
+        pairs.union(bands.where("not settled").selectExpr("family", "family").distinct())
+        .join(bands, "family")
+        .join(others, "other")
+        .where("size <= other_reach and other_size <= reach")
+        .where("family != other or (band <= other_band and not (settled and other_settled))")
+        .withColumn("cell", F.expr("explode(sequence(0, cells - 1))"))
+        .repartition("family", "band", "cell", "other", "other_band")
+        .withColumn("other_cell", F.expr(f"explode(sequence(if({same_band}, cell, 0), other_cells - 1))"))
     )
-    cell = F.expr("if(settled, loose + pmod(xxhash64(id), firm), pmod(xxhash64(id), loose))")
+    left, right = ["family", "band", "cell"], ["other", "other_band", "other_cell"]
     cells = (
-        members.join(layout, "family")
-        .groupBy("family", cell.alias("cell"))
+        banded.join(bands.select("family", "band", "cells"), ["family", "band"])
+        .groupBy("family", "band", F.pmod(F.xxhash64("id"), "cells").alias("cell"))
         .agg(F.collect_list(F.struct("id", "size", "copies", "missing", "extra")).alias("members"))
         .join(sets.selectExpr("id as family", "tokens as pivot"), "family")
-        .select("family", "cell", F.struct("pivot", "members"))
+        .select(*left, F.struct("pivot", "members"))
     )
     return (
-        tiles.join(cells.toDF("family", "cell", "left"), ["family", "cell"])
-        .join(cells.toDF("other", "other_cell", "right"), ["other", "other_cell"])
-        .select("left", "right", F.expr("family = other and cell = other_cell as mirrored"))
+        tiles.join(cells.toDF(*left, "left"), left)
+        .join(cells.toDF(*right, "right"), right)
+        .select("left", "right", F.expr(f"{same_band} and cell = other_cell as mirrored"))
     )
 
 

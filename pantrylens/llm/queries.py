@@ -82,8 +82,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's component and number of links, where sets of 4-word shingles link from a similarity of 0.85."""
-    return jaccard.jaccard_join(read_table(spark, folder, "documents"), width=4, threshold=0.85)
+    """Every document's set size and component, where sets of 4-word shingles link from a similarity of 0.85."""
+    return jaccard.jaccard_join(read_table(spark, folder, "documents"), width=4, threshold=0.85, count_links=False)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,23 +92,42 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_same_rows(kept.select("doc_id", "text"), {rows[row[2]] for row in expected} | {(None, "two words")})
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compare, tile_counts = jaccard._compare, []
+@pytest.fixture
+def tile_counts(monkeypatch) -> list[int]:
+    compare, counts = jaccard._compare, []
 
     def count_tiles(tiles, bar):
-        tile_counts.append(tiles.count())
+        counts.append(tiles.count())
         return compare(tiles, bar)
 
     monkeypatch.setattr(jaccard, "_compare", count_tiles)
+    return counts
+
+
+def test_the_links_among_many_close_copies_are_counted_without_comparing_them(spark, tile_counts):
     text = " ".join(prose(Random(2), 100))
     docs = spark.range(20_000).selectExpr("id as doc_id", f"concat('page', id % 5000, ' {text} visitor', id) as text")
     assert rows_of(jaccard.jaccard_join(docs).drop("doc_id").distinct()) == [(98, 0, 19_999)]
     assert tile_counts == [0]
 
 
+def test_many_copies_on_both_sides_of_the_threshold_need_few_comparisons(spark, tile_counts):
+    random, original = Random(3), [f"w{number}" for number in range(150)]
+    rows = []
+    for doc_id in range(12_000):
+        changed = random.sample(range(5, 145, 5), doc_id % 6)
+        rows.append(
+            (doc_id, " ".join(f"{word}-{doc_id}" if at in changed else word for at, word in enumerate(original)))
+        )
+    result = jaccard.jaccard_join(documents(spark, rows), count_links=False, cell_members=64)
+    assert_same_rows(result, [(doc_id, 146, 0 if doc_id % 6 <= 3 else doc_id) for doc_id, _ in rows])
+    assert tile_counts == [0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard.jaccard_join(documents(spark, [])).isEmpty()
 
 
 def test_the_query_matches_brute_force(spark, sample):
-    assert_same_rows(near_copies(spark, sample), brute_force(stored(sample, "documents", "doc_id", "text"), 4, 0.85))
+    expected = brute_force(stored(sample, "documents", "doc_id", "text"), 4, 0.85)
+    assert_same_rows(near_copies(spark, sample), [row[:3] for row in expected])
