@@ -166,7 +166,7 @@ def _highest(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _probes_needed(trials: np.ndarray, placed: DataFrame, centres: np.ndarray, depth: int, recall: float) -> int:
-    """How many of its most promising cells a query must visit, judged by exact answers to the trial queries."""
+    """How many of its most promising cells a query must visit, going by exact answers to the trial queries."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _tiles_of(batches):
