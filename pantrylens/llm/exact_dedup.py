@@ -1,34 +1,36 @@
 """Exact deduplication behind a two-pass Bloom filter.
 
-The first pass sets a few bits for every text's hash, and keeps the bits that were set more than once. A repeated
-text has all its bits among those. In the second pass only such suspects are shuffled and compared by their
-SHA-256; all other rows are known to be unique and go straight through.
+In the first pass every text's hash sets a bit in a filter that grows with the corpus and is spread over the
+cluster. A bit that is set again may mean a repeat, and is entered in a second, much smaller filter, which is
+broadcast. In the second pass only the rows that this one suspects are shuffled and compared by their SHA-256;
+all others are known to be unique and go straight through.
 
-The filter that is broadcast never exceeds ``max_filter_bytes``. A corpus that outgrows it has more false
-suspects, and so a larger shuffle, but the same result.
+The broadcast takes about two bytes per repeated text, and never more than ``max_filter_bytes``. A corpus that
+outgrows it has more false suspects, and so a larger shuffle, but the same result.
 
 Texts are equal if they are identical once every run of ASCII white space is one space. Null counts as empty.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.llm.arrays import GOLDEN, arrow_lists, flat_lists, run_offsets, scramble
+from pantrylens.llm.arrays import arrow_lists, flat_lists, run_offsets
 from pantrylens.llm.corpus import text_or_empty, whole_row
 from pantrylens.sources.scratch import materialize, materialize_counted, release
 
 MAX_FILTER_BYTES = 128 << 20
 
-_BITS_PER_ROW = 16
-_MOST_PROBES = 4
-_SLICE_BITS = 1 << 18
+_BITS_PER_ROW = 512
+_SLICE_BITS = 1 << 27
+_REPEATS_PER_WORD = 4
+_PROBES = 6
 
 # Every run of white space that is not already a single space.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -71,35 +73,46 @@ def drop_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
 def repeat_filter(digests: DataFrame, count: int, max_bytes: int) -> Callable[[Column], Column]:
     """A test that holds for every ``text_sha256`` that repeats among these ``count`` rows, and for few others.
 
-    Tasks fill filters of their own and send on the bits that they set. Those are merged slice by slice.
+    In the broadcast filter all probes of a hash fall into one 64-bit word, so a test reads just that.
     """
-    bits = 8 * max(1, min(max_bytes, count * _BITS_PER_ROW // 8))
-    probes = min(_MOST_PROBES, max(1, round(math.log(2) * bits / max(count, 1))))
 
-    def bits_of(keys: pa.Array) -> np.ndarray:
-        steps = np.arange(probes, dtype=np.uint64) * GOLDEN
-        return (scramble(keys.to_numpy().view(np.uint64)[:, None] + steps) % bits).view(np.int64)
+    def first_bit(digest: Column) -> Column:
+        return F.pmod(F.xxhash64(digest), F.lit(_BITS_PER_ROW * max(count, 1)))
 
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    set_again, found = materialize_counted(_set_again(digests.select(first_bit(F.col("text_sha256")).alias("bit"))))
+    words = np.zeros(max(1, min(max_bytes // 8, found // _REPEATS_PER_WORD)), np.int64)
+
+    def probes(bit: Column) -> tuple[Column, Column]:
+        flags = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(bit, F.lit(n))) for n in range(_PROBES))
+        return F.pmod(F.xxhash64(bit), F.lit(len(words))), reduce(lambda mask, flag: mask.bitwiseOR(flag), flags)
+
+    word, mask = probes(F.col("bit"))
+    filled = set_again.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("mask")).toArrow()
+    words[filled["word"].to_numpy()] = filled["mask"].to_numpy()
+    shared = digests.sparkSession.sparkContext.broadcast(words)
+    release(set_again)
+
+    @F.arrow_udf("boolean")
+    def all_set(word: pa.Array, mask: pa.Array) -> pa.Array:
+        return pa.array(mask.to_numpy() & ~shared.value[word.to_numpy()] == 0)
+
+    return lambda digest: all_set(*probes(first_bit(digest)))
+
+
+def _set_again(bits: DataFrame) -> DataFrame:
+    """Each ``bit`` that is set more than once. Tasks send on the bits of their own filters, packed by slice."""
+
+    def own_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct, times = np.unique(bits_of(batch["key"]), return_counts=True)
+            distinct, times = np.unique(batch["bit"].to_numpy(), return_counts=True)
             slices, places = np.divmod(np.repeat(distinct, np.minimum(times, 2)), _SLICE_BITS)
             runs = run_offsets(slices)
             yield pa.record_batch({"slice": slices[runs[:-1]], "places": arrow_lists(places.astype(np.int32), runs)})
 
-    def set_twice(parts: pa.Table) -> pa.Table:
-        twice = np.bincount(flat_lists(parts["places"])[0], minlength=_SLICE_BITS) > 1
-        return pa.table({"slice": parts["slice"][:1], "bits": [np.packbits(twice, bitorder="little").tobytes()]})
-
-    parts = digests.select(F.xxhash64("text_sha256").alias("key")).mapInArrow(set_bits, "slice long, places array<int>")
-    merged = np.zeros((math.ceil(bits / _SLICE_BITS), _SLICE_BITS // 8), np.uint8)
-    for part in parts.groupBy("slice").applyInArrow(set_twice, "slice long, bits binary").collect():
-        merged[part.slice] = np.frombuffer(part.bits, np.uint8)
-    shared = digests.sparkSession.sparkContext.broadcast(merged.ravel())
-
-    @F.arrow_udf("boolean")
-    def may_repeat(keys: pa.Array) -> pa.Array:
-        places = bits_of(keys)
-        return pa.array((shared.value[places >> 3] >> (places & 7) & 1).all(axis=1))
+    def merge(parts: pa.Table) -> pa.Table:
+        places, times = np.unique(flat_lists(parts["places"])[0], return_counts=True)
+        return pa.table({"bit": places[times > 1].astype(np.int64) + parts["slice"][0].as_py() * _SLICE_BITS})
 
-    return lambda digest: may_repeat(F.xxhash64(digest))
+    return bits.mapInArrow(
+        own_filters, "slice long, places array<int>"
+    ).groupBy("slice").applyInArrow(merge, "bit long")
