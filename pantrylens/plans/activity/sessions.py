@@ -34,16 +34,23 @@ def session_summary(spark: SparkSession, source: Source) -> DataFrame:
         F.when(is_view(), F.col("recipe_id")).alias("viewed"),
     )
     signed_in = F.when(F.col("customer_id").isNotNull(), position())
-    return events.groupBy("session_id").agg(
+    sessions = events.groupBy("session_id")
+    counts = sessions.agg(
         *span_columns(),
         F.count("*").alias("event_count"),
         F.count_if(is_search()).alias("search_count"),
         F.count_if(is_view()).alias("view_count"),
         F.count_distinct("viewed").alias("recipe_count"),
+    )
+    # Ordering by a struct takes a sort, which the distinct count would repeat at each of its steps. Counting rows
+    # here too makes both aggregates read the same shuffle of events.
+    ends = sessions.agg(
         F.min_by("event", position()).alias("entry_event"),
         F.max_by("event", position()).alias("exit_event"),
         F.max_by("customer_id", signed_in).alias("customer_id"),
+        F.count("*").alias("rows"),
     )
+    return counts.join(ends.where("rows > 0").drop("rows").hint("shuffle_hash"), "session_id")
 
 
 def events_with_session_context(spark: SparkSession, source: Source) -> DataFrame:
