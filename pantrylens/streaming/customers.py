@@ -14,7 +14,6 @@ from pantrylens.operators.preferences import (
     preference_names,
     with_first_recipe,
 )
-from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.suppliers import CLOSEST_FIRST, closest_by_place
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.sinks import Output, output_folder
@@ -29,18 +28,19 @@ def stream_nearest_supplier(
 ) -> DataFrame:
     """Keep each customer's closest supplier current while their addresses arrive.
 
-    A new address takes over only if it wins by distance, then supplier id, then address id.
+    A new address takes over only if it wins by distance, then supplier id, then address id. Each customer's
+    best offer so far is the stream's state, so a batch never reads the table.
     """
     tables, folder = Tables(spark, source), output_folder(spark, output, "nearest-supplier")
     table = UpsertTable(folder / "table", _ASSIGNMENTS, ["customer_id"], bucket_by="customer_id")
     closest = closest_by_place(tables["supplier_info"], tables["us_cities"])
-
-    def store(addresses: DataFrame, number: int) -> None:
-        stored = table.read(matching=addresses.select("customer_id"))
-        offers = addresses.join(closest, PLACE).select(*stored.columns)
-        table.commit(top_per_group(offers.union(stored), ["customer_id"], [*CLOSEST_FIRST, "address_id"]), number)
-
-    run_stream(customer_places(tables.stream("customer_address", pace.files_per_batch)), folder, pace, store)
+    best = (
+        customer_places(tables.stream("customer_address", pace.files_per_batch))
+        .join(closest, PLACE)
+        .groupBy("customer_id")
+        .agg(F.min(F.struct(*CLOSEST_FIRST, "address_id")).alias("offer"))
+    )
+    run_stream(best.select("customer_id", "offer.*"), folder, pace, table.commit)
     return table.read()
 
 
