@@ -66,7 +66,7 @@ class Scratch(Folder):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` now and return a scan of what was written."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
