@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pantrylens.sources.scratch import materialize_counted, release
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is exactly the space and U+0009 to U+000D.
+_WORD = r"\S+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
@@ -28,7 +29,7 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 def word_count(text: Column | str = "text") -> Column:
     """The number of runs between ASCII white space; 0 for null."""
-    return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
+    return F.regexp_count(text_or_empty(text), F.lit(_WORD)).cast("long")
 
 
 def whole_row() -> Column:
