@@ -162,7 +162,7 @@ def _as_declared(name: str, table: DataFrame) -> DataFrame:
         kind = stored.get(column, "missing")
         if kind == declared:
             columns.append(column)
-        elif kind.partition("(")[0] in _CAST_FROM.get(declared, ()):
+        elif kind == "void" or kind.partition("(")[0] in _CAST_FROM.get(declared, ()):
             columns.append(_cast(F.col(column), kind, declared).alias(column))
         elif column in stored or (name, column) not in OPTIONAL_COLUMNS:
             problems.append(f"{name}.{column} is {kind}, expected {declared}")
