@@ -45,7 +45,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, postings_per_task: int =
 
     Both sides have an integer ``id``, distinct integer ``terms`` and as many integer ``weights``. Ties go to the
     smaller id. Rows that share no term with a query score 0 and compete like any other, and a score beyond 64 bits
-    stops at their limit. Rows with a null in these columns are left out, and of rows that share an id one counts.
+    stops at their limit. Rows of another form, or with a null, are left out; of rows that share an id one counts.
     Other columns are ignored. If either side is empty, so is the result.
     """
     if k < 1:
@@ -70,6 +70,8 @@ def _dealt(rows: DataFrame, part: str, postings: int) -> tuple[DataFrame, int]:
     """Number the rows into parts of about so many postings, and say how many parts there are."""
     rows = rows.select(F.col("id").cast("long"), "terms", "weights").dropna()
     rows, measured = materialize_measured(rows, load=F.sum(F.size("terms") + 1))
+    usable = F.least(F.size(F.array_distinct(F.array_compact("terms"))), F.size(F.array_compact("weights")))
+    rows = rows.where(usable == F.greatest(F.size("terms"), F.size("weights")))
     parts = math.ceil((measured["load"] or 1) / postings)
     return one_per_id(rows, "id", "weights").withColumn(part, F.pmod(F.xxhash64("id"), F.lit(parts))), parts
 

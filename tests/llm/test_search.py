@@ -47,6 +47,12 @@ def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     assert_same_rows(top_k(rows.where("id in (0, 5, 7)"), rows, 20), expected)
 
 
+def test_malformed_sparse_rows_take_no_part(spark):
+    malformed = [(3, [1, 1], [5, 5]), (4, [1], [5, 5]), (5, [None], [5]), (6, [1], [None]), (7, None, [5])]
+    rows = frame(spark, SPARSE, [(1, [1], [2]), (2, [1, 9], [3, 4]), *malformed])
+    assert_same_rows(top_k(rows, rows, 5), [(1, 1, 2, 6), (2, 1, 1, 6)])
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = sparse(spark, {1: {1: 1}}), sparse(spark, {})
     assert top_k(some, none, 3).isEmpty() and top_k(none, some, 3).isEmpty() and top_k(some, some, 3).isEmpty()
