@@ -29,6 +29,7 @@ from pantrylens.llm.arrays import find_sorted, flat_lists, owners_of
 from pantrylens.llm.corpus import bound_batches, one_per_id
 from pantrylens.llm.shingles import profile, shared_tokens
 from pantrylens.operators.graphs import connected_components
+from pantrylens.operators.sliced import with_group_totals
 from pantrylens.sources.scratch import materialize, materialize_measured, release
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
@@ -159,9 +160,12 @@ def _candidate_families(members: DataFrame, bar: Fraction) -> DataFrame:
     )
     lists = materialize(entries.groupBy("token").count().where("count > 1"))
     part = F.pmod(F.xxhash64("family"), F.ceil(F.col("count") / _BLOCK_ENTRIES))
+    # Without a shuffle of its own, the grouping would stay in the join's partitions, and keep a long list in one task.
     blocks = materialize(
         entries.join(lists, "token")
-        .groupBy("token", "position", F.floor(16 * F.log2("size")), part)
+        .withColumn("part", part)
+        .repartition("token", "part")
+        .groupBy("token", "part", "position", F.floor(16 * F.log2("size")))
         .agg(
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
@@ -191,7 +195,7 @@ def _tiles(members: DataFrame, sets: DataFrame, pairs: DataFrame, bar: Fraction,
     """
     fineness = F.least(F.floor(2 * F.sqrt(F.col("count") / cell_members)), F.lit(_MOST_BANDS_PER_OCTAVE))
     band = F.xxhash64("settled", *(F.floor(fineness * F.log2(measure)) for measure in ("size", "reach")))
-    counted = members.join(materialize(members.groupBy("family").count()), "family")
+    counted = with_group_totals(members, ["family"], count=F.count("*"))
     banded = counted.withColumn("reach", _reach("shared", bar)).withColumn("band", band)
 
     load = F.greatest(F.lit(1 / cell_members), (F.size("missing") + F.size("extra")) / _CELL_TOKENS)
@@ -215,7 +219,9 @@ def _tiles(members: DataFrame, sets: DataFrame, pairs: DataFrame, bar: Fraction,
     left, right = ["family", "band", "cell"], ["other", "other_band", "other_cell"]
     cells = (
         banded.join(bands.select("family", "band", "cells"), ["family", "band"])
-        .groupBy("family", "band", F.pmod(F.xxhash64("id"), "cells").alias("cell"))
+        .withColumn("cell", F.pmod(F.xxhash64("id"), "cells"))
+        .repartition(*left)
+        .groupBy(*left)
         .agg(F.collect_list(F.struct("id", "size", "copies", "missing", "extra")).alias("members"))
         .join(sets.selectExpr("id as family", "tokens as pivot"), "family")
         .select(*left, F.struct("pivot", "members"))
