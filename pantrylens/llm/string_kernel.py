@@ -8,13 +8,15 @@ to give 1 for equal words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from pantrylens.llm.arrays import GOLDEN, offsets_of, places_in, scramble
+from pantrylens.llm.arrays import GOLDEN, offsets_of, places_in, scramble, text_bytes
 
 ORDERS = (3, 4)
 MAX_GAPS = 2
@@ -22,6 +24,10 @@ DECAY = 0.7
 
 _WORDS_AT_ONCE = 2048
 
+# While a word's subsequences are sorted, the lowest bits of each hold the number of its gaps.
+_GAP_BITS = MAX_GAPS.bit_length()
+_WEIGHTS = DECAY ** np.arange(1 << _GAP_BITS)
+
 
 class Features(NamedTuple):
     """Sparse unit vectors: the ``word`` of each entry, a hash of its subsequence as ``code``, and its ``value``."""
@@ -31,27 +37,28 @@ class Features(NamedTuple):
     value: np.ndarray
 
 
-def feature_blocks(words: Sequence[str]) -> Iterator[Features]:
+def feature_blocks(words: pa.Array) -> Iterator[Features]:
     """The vectors whose inner products the kernel is, for a bounded number of equally long words at a time."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    lengths = pc.utf8_length(words).to_numpy()
+    framed = " " + text_bytes(words)[0].tobytes().decode()
+    characters = scramble(np.frombuffer(framed.encode("utf-32-le"), "<u4").astype(np.uint64))
+    starts = offsets_of(lengths + 1)
     for length in np.unique(lengths).tolist():
         group = np.flatnonzero(lengths == length)
         for first in range(0, len(group), _WORDS_AT_ONCE):
             chosen = group[first : first + _WORDS_AT_ONCE]
-            framed = "".join(f" {words[number]} " for number in chosen.tolist()).encode("utf-32-le")
-            characters = np.frombuffer(framed, "<u4").reshape(len(chosen), length + 2)
-            rows, codes, values = _vectors(scramble(characters.astype(np.uint64)))
+            rows, codes, values = _vectors(characters[starts[chosen, None] + np.arange(length + 2)])
             yield Features(chosen[rows], codes, values)
 
 
-def features(words: Sequence[str]) -> Features:
+def features(words: pa.Array) -> Features:
     """All blocks of :func:`feature_blocks` in one, sorted by code."""
     word, code, value = map(np.concatenate, zip(*feature_blocks(words), strict=True))
     order = np.argsort(code)
     return Features(word[order], code[order], value[order])
 
 
-def kernel_matrix(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
+def kernel_matrix(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
     """The kernel of every word with every landmark."""
     ours, theirs = features(words), features(landmarks)
     starts, ends = (np.searchsorted(ours.code, theirs.code, side) for side in ("left", "right"))
@@ -60,28 +67,27 @@ def kernel_matrix(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
     for row, entries in zip(matrix, by_landmark, strict=True):
         counts = ends[entries] - starts[entries]
         shared = np.repeat(starts[entries], counts) + places_in(offsets_of(counts))
-        row[:] = np.bincount(ours.word[shared], ours.value[shared] * np.repeat(theirs.value[entries], counts), len(words))
+        products = ours.value[shared] * np.repeat(theirs.value[entries], counts)
+        row[:] = np.bincount(ours.word[shared], products, len(words))
     return matrix.T
 
 
 def _vectors(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, codes and values for a matrix with one word's hashed characters in each row."""
-    codes, weights = [], []
+    codes = []
     for order in ORDERS:
         for steps in combinations(range(1, min(order + MAX_GAPS, characters.shape[1])), order - 1):
             starts = characters.shape[1] - steps[-1]
             code = characters[:, :starts]
             for step in steps:
                 code = code * GOLDEN + characters[:, step : step + starts]
-            codes.append(code)
-            weights += [DECAY ** (steps[-1] + 1 - order)] * starts
+            codes.append(code << _GAP_BITS | steps[-1] + 1 - order)
 
     # A subsequence may occur in a word several times; its weights then add up.
-    codes = np.hstack(codes)
-    order = np.argsort(codes, axis=1)
-    codes = np.take_along_axis(codes, order, axis=1)
+    ordered = np.sort(np.hstack(codes))
+    codes, weights = ordered >> _GAP_BITS, _WEIGHTS[ordered.astype(np.uint8) % len(_WEIGHTS)]
     is_new = np.ones(codes.shape, bool)
     is_new[:, 1:] = codes[:, 1:] != codes[:, :-1]
     firsts = np.flatnonzero(is_new)
-    rows, values = firsts // codes.shape[1], np.add.reduceat(np.array(weights)[order].ravel(), firsts)
+    rows, values = firsts // codes.shape[1], np.add.reduceat(weights.ravel(), firsts)
     return rows, codes.ravel()[firsts], values / np.sqrt(np.bincount(rows, values**2))[rows]

@@ -11,8 +11,7 @@ in a long document. Scoring shuffles nothing, and the model's size is bounded by
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -35,13 +34,12 @@ _WINDOW = 24
 _STEM_LENGTHS = (4, 5, 6, 7, 8, _WINDOW)
 _MINING_PASSES = 3
 _NEGATIVES_PER_PASS = 1200
-_REMEMBERED_TOKENS = 400_000
+_REMEMBERED_WORDS = 200_000
 
 _SPACE_BETWEEN_LETTERS = r" (?<=(?<!\S)\p{L} )(?=\p{L}(?!\p{L}))"
-_NOT_A_LETTER = re.compile(r"[\W\d_]+")
 
 # Digits that are commonly typed for letters.
-_LOOKALIKES = str.maketrans("013457", "oieast")
+_LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +50,7 @@ class WordMachine:
     weights: np.ndarray
     bias: float
 
-    def margins(self, words: Sequence[str]) -> np.ndarray:
+    def margins(self, words: pa.Array) -> np.ndarray:
         """The decision value of each word: about 1 for a known insult, and -1 or less for a clean word."""
         margins = np.full(len(words), self.bias)
         known, weights = pa.array(self.codes), np.append(self.weights, 0.0)
@@ -100,15 +98,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         machine = WordMachine(*shared.value)
-        remembered: dict[str, float] = {}
+        known, known_margins = pa.array([], pa.string()), np.empty(0)
         for texts in batches:
-            if len(remembered) > _REMEMBERED_TOKENS:
-                remembered.clear()
-            tokens, numbers, offsets = _tokenize(texts)
-            new = [token for token in tokens if token not in remembered]
-            remembered.update(zip(new, _token_margins(machine, new).tolist(), strict=True))
-            margins = np.array([remembered[token] for token in tokens])
-            yield pa.array(sigmoid(_evidence(margins[numbers], offsets) @ calibration))
+            words, numbers, offsets = _tokenize(texts)
+            places = pa.concat_arrays([known, words]).dictionary_encode()
+            margins = np.concatenate([known_margins, machine.margins(places.dictionary[len(known) :])])
+            of_words = margins[places.indices[len(known) :].to_numpy()]
+            known, known_margins = places.dictionary[:_REMEMBERED_WORDS], margins[:_REMEMBERED_WORDS]
+            yield pa.array(sigmoid(_evidence(of_words[numbers], offsets) @ calibration))
 
     return docs.select("doc_id", toxicity(_prepared()).alias("score"))
 
@@ -117,33 +114,39 @@ def _prepared() -> Column:
     return F.regexp_replace(text_or_empty(), _SPACE_BETWEEN_LETTERS, "")
 
 
-def _tokenize(texts: pa.Array | pa.ChunkedArray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct lower-cased tokens between white space, the number of each occurrence, and the texts' offsets."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    encoded = pa.chunked_array([pc.list_flatten(lists)]).combine_chunks().dictionary_encode()
-    offsets = offsets_of(pc.list_value_length(lists).to_numpy())
-    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), offsets
+def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, the number of each occurrence, and the texts' offsets among those."""
+    lists = pc.utf8_split_whitespace(texts.cast(pa.string()))
+    tokens = lists.flatten().dictionary_encode()
+    windows, firsts = _windows(_letters(pc.utf8_lower(tokens.dictionary)))
+    words, numbers = windows.dictionary_encode(), tokens.indices.to_numpy()
 
+    counts = np.diff(firsts)[numbers]
+    offsets = offsets_of(counts)
+    occurrences = words.indices.to_numpy()[np.repeat(firsts[numbers], counts) + places_in(offsets)]
+    return words.dictionary, occurrences, offsets[offsets_of(pc.list_value_length(lists).to_numpy())]
 
-def _words_of(tokens: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words that the tokens' letters spell, the numbers of each token's words, and their offsets."""
-    words: dict[str, int] = {}
-    numbers, offsets = [], [0]
-    for token in tokens:
-        letters = token if token.isalpha() else _NOT_A_LETTER.sub("", token)
-        if letters and letters != token:
-            letters = _NOT_A_LETTER.sub("", token.translate(_LOOKALIKES))
-        for start in range(0, max(len(letters) - _WINDOW // 2, bool(letters)), _WINDOW // 2):
-            numbers.append(words.setdefault(letters[start : start + _WINDOW], len(words)))
-        offsets.append(len(numbers))
-    return list(words), np.array(numbers, np.int64), np.array(offsets)
 
+def _letters(tokens: pa.Array) -> pa.Array:
+    """The letters that each token spells; none for a token without any."""
+    tokens = pc.ascii_rtrim(tokens, ".,")
+    mixed = pc.invert(pc.utf8_is_alpha(tokens))
+    cleaned = pc.replace_substring_regex(tokens.filter(mixed), r"^\PL+$", "")
+    for digit, letter in _LOOKALIKES.items():
+        cleaned = pc.replace_substring(cleaned, digit, letter)
+    return pc.replace_with_mask(tokens, mixed, pc.replace_substring_regex(cleaned, r"\PL+", ""))
 
-def _token_margins(machine: WordMachine, tokens: Sequence[str]) -> np.ndarray:
-    words, numbers, offsets = _words_of(tokens)
-    margins = np.full(len(tokens), _CLEAN)
-    np.maximum.at(margins, owners_of(offsets), machine.margins(words)[numbers])
-    return margins
+
+def _windows(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words without the empty ones and with the long ones cut into windows, and where each word's begin."""
+    lengths, step = pc.utf8_length(words).to_numpy(), _WINDOW // 2
+    counts = np.maximum((lengths - 1) // step, lengths > 0)
+    offsets = offsets_of(counts)
+    long = words.filter(counts > 1).to_pylist()
+    cut = [word[start : start + _WINDOW] for word in long for start in range(0, len(word) - step, step)]
+    chosen = owners_of(offsets)
+    chosen[counts[chosen] > 1] = len(words) + np.arange(len(cut))
+    return pa.concat_arrays([words, pa.array(cut, pa.string())]).take(chosen), offsets
 
 
 def _evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -158,15 +161,9 @@ def _evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _fit(texts: pa.ChunkedArray, toxic: np.ndarray, landmarks: int, penalty: float) -> ToxicityModel:
-    tokens, token_numbers, offsets = _tokenize(texts)
-    words, word_numbers, word_offsets = _words_of(tokens)
-
-    # Every text's distinct words, as pairs of their numbers.
-    counts = np.diff(word_offsets)[token_numbers]
-    in_texts = word_numbers[np.repeat(word_offsets[token_numbers], counts) + places_in(offsets_of(counts))]
-    pairs = _distinct_pairs(np.repeat(owners_of(offsets), counts), in_texts)
-    machine = _fit_machine(words, *pairs, toxic, landmarks, penalty)
-    evidence = _evidence(_token_margins(machine, tokens)[token_numbers], offsets)
+    words, numbers, offsets = _tokenize(texts.combine_chunks())
+    machine = _fit_machine(words, *_distinct_pairs(owners_of(offsets), numbers), toxic, landmarks, penalty)
+    evidence = _evidence(machine.margins(words)[numbers], offsets)
     return ToxicityModel(machine, _calibrate(evidence, toxic))
 
 
@@ -176,7 +173,7 @@ def _distinct_pairs(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, n
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _suspicion(words: list[str], texts: np.ndarray, in_texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _suspicion(words: pa.Array, texts: np.ndarray, in_texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """How far each word, or the most telling of its beginnings, is confined to toxic texts.
 
     It is 0 up to the level that some word of so many would reach by chance, so a wrong label supplies no example.
@@ -184,18 +181,21 @@ def _suspicion(words: list[str], texts: np.ndarray, in_texts: np.ndarray, toxic:
     in_toxic, in_clean = (np.bincount(in_texts, side[texts], len(words)) for side in (toxic, ~toxic))
     suspicion = np.zeros(len(words))
     for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(pa.array(words), 0, length).dictionary_encode().indices.to_numpy()
+        stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode().indices.to_numpy()
         suspicion = np.maximum(suspicion, (np.bincount(stems, in_toxic) / (np.bincount(stems, in_clean) + 1))[stems])
     by_chance = np.log(len(words)) / np.log((len(texts) + 2) / (toxic[texts].sum() + 1))
     return np.where((in_toxic > 2 * in_clean) & (suspicion > min(by_chance, suspicion.max() / 2)), suspicion, 0.0)
 
 
 def _fit_machine(
-    words: list[str], texts: np.ndarray, in_texts: np.ndarray, toxic: np.ndarray, landmarks: int, penalty: float
+    words: pa.Array, texts: np.ndarray, in_texts: np.ndarray, toxic: np.ndarray, landmarks: int, penalty: float
 ) -> WordMachine:
-    """Train on each toxic text's most suspicious words, against the clean words that are hardest to tell from them."""
+    """Train on each toxic text's most suspicious words, against the clean words that are hardest to tell from them.
+
+    ``texts`` and ``in_texts`` list every text's distinct words, as pairs of their numbers.
+    """
     machine = WordMachine(np.empty(0, np.uint64), np.empty(0), _CLEAN)
-    if not words:
+    if not len(words):
         return machine
     suspicion = _suspicion(words, texts, in_texts, toxic)[in_texts]
     highest = np.zeros(len(toxic))
@@ -206,7 +206,6 @@ def _fit_machine(
     if not len(positives) or not len(unused):
         return machine
 
-    vocabulary = np.array(words, object)
     hardness = np.bincount(in_texts).astype(float)
     negatives = unused[:0]
     for mined in range(_MINING_PASSES):
@@ -217,11 +216,11 @@ def _fit_machine(
         negatives = negatives[np.argsort(-hardness[negatives], kind="stable")]
         anchors = np.concatenate([positives[: landmarks // 2], negatives])[:landmarks]
         signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        machine = _fit_svm(vocabulary[np.concatenate([positives, negatives])], signs, vocabulary[anchors], penalty)
+        machine = _fit_svm(words.take(np.concatenate([positives, negatives])), signs, words.take(anchors), penalty)
     return machine
 
 
-def _fit_svm(words: Sequence[str], signs: np.ndarray, landmarks: Sequence[str], penalty: float) -> WordMachine:
+def _fit_svm(words: pa.Array, signs: np.ndarray, landmarks: pa.Array, penalty: float) -> WordMachine:
     """Minimise the squared hinge loss in the Nyström space: kernels with the landmarks, whitened by their own."""
     spread, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks).astype(float))
     whitening = (axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])).astype(np.float32)

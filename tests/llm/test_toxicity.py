@@ -9,6 +9,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -56,7 +57,7 @@ def scores_of(spark, model, texts: list[str | None]) -> list[float]:
 def test_the_kernel_equals_its_definition():
     words = ["a", "aaaa", "nitwit", "nitwwit", "nit", "banana", "ñandú\U0001f345"]
     expected = [[plain_kernel(word, landmark) for landmark in words[1:]] for word in words]
-    assert kernel_matrix(words, words[1:]) == pytest.approx(np.array(expected), abs=1e-6)
+    assert kernel_matrix(pa.array(words), pa.array(words)[1:]) == pytest.approx(np.array(expected), abs=1e-6)
 
 
 def test_disguised_insults_are_caught_and_new_clean_sentences_are_not(spark, model):
