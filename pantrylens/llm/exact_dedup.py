@@ -32,8 +32,8 @@ _SLICE_BITS = 1 << 27
 _REPEATS_PER_WORD = 4
 _PROBES = 6
 
-# Every run of white space that is not already a single space.
-_UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Every run of ASCII white space that is not already a single space.
+_UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
 
 
 def text_digest(text: Column | str = "text") -> Column:
