@@ -34,6 +34,8 @@ _PRIOR_BYTES = 60
 # Features are scaled by their typical share plus this much, which keeps the weights of rare ones small.
 _SHARE_FLOOR = 0.05
 
+_ROWS_AT_ONCE = 100
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -69,12 +71,18 @@ def fit_quality(
     sample = labelled_sample(docs, ratings.select("doc_id", F.col(grade).cast("double")), grade, max_rows)
     schema = "doc_id long, label double, buckets array<int>, shares array<float>"
     rows = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(_sparse_rows, schema)
-    table = rows.toArrow().sort_by("doc_id")
+    model = _fit(rows.toArrow().sort_by("doc_id"), ridge)
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fit(table: pa.Table, ridge: float) -> QualityModel:
+    pa.default_memory_pool().release_unused()
     grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(tuple(grades.tolist()), (), np.zeros(_BUCKETS, np.float32))
-    (buckets, offsets), (shares, _) = flat_lists(table["buckets"]), flat_lists(table["shares"])
-    weights, thresholds = _fit_cumulative_link(buckets, shares, offsets, ranks, ridge)
+    blocks = [(*flat_lists(rows["buckets"]), flat_lists(rows["shares"])[0]) for rows in table.to_batches(_ROWS_AT_ONCE)]
+    weights, thresholds = _fit_cumulative_link(blocks, ranks, ridge)
     return QualityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), weights.astype(np.float32))
 
 
@@ -157,13 +165,15 @@ def _sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_cumulative_link(
-    buckets: np.ndarray, shares: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, ridge: float
+    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], ranks: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood, for sparse rows with grades 0, 1, ...
 
+    The rows come in blocks of buckets, offsets and shares, which keeps the working memory small.
     The parameters are the scaled weights, the first threshold, and the logarithms of the gaps to the others.
     """
-    scale = 1 / (np.sqrt(np.bincount(buckets, shares**2, _BUCKETS) / len(ranks)) + _SHARE_FLOOR)
+    squares = sum(np.bincount(buckets, shares**2, _BUCKETS) for buckets, _, shares in blocks)
+    scale = 1 / (np.sqrt(squares / len(ranks)) + _SHARE_FLOOR)
     grades = ranks.max() + 1
 
     def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,15 +181,18 @@ def _fit_cumulative_link(
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(parameters)
-        latent = list_sums((weights * scale).astype(np.float32)[buckets] * shares, offsets)
+        scaled = (weights * scale).astype(np.float32)
+        parts = [list_sums(scaled[buckets] * shares, offsets) for buckets, offsets, shares in blocks]
+        latent = np.concatenate(parts)
         cuts = np.array([-np.inf, *thresholds, np.inf])
         upper, lower = sigmoid(cuts[ranks + 1] - latent), sigmoid(cuts[ranks] - latent)
         likelihood = upper - lower + 1e-12
         by_upper, by_lower = -upper * (1 - upper) / likelihood, lower * (1 - lower) / likelihood
 
-        by_latent = np.repeat(-(by_upper + by_lower).astype(np.float32), np.diff(offsets))
+        by_latent = np.split(-(by_upper + by_lower).astype(np.float32), np.cumsum(list(map(len, parts)))[:-1])
         by_weight = np.zeros(_BUCKETS, np.float32)
-        np.add.at(by_weight, buckets, by_latent * shares)
+        for (buckets, offsets, shares), pull in zip(blocks, by_latent, strict=True):
+            np.add.at(by_weight, buckets, np.repeat(pull, np.diff(offsets)) * shares)
         by_threshold = np.bincount(ranks, by_upper, grades)[:-1] + np.bincount(ranks, by_lower, grades)[1:]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
         loss = ridge / 2 * weights @ weights - np.log(likelihood).sum()
