@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -71,6 +72,7 @@ class Scratch(Folder):
 
 
 _FOLDERS: WeakKeyDictionary[DataFrame, Scratch] = WeakKeyDictionary()
+_TABLES_OF_STEP: ContextVar[list[DataFrame]] = ContextVar("tables_of_step")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,9 +80,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = Scratch(rows.sparkSession)
     table = folder.keep(rows)
     _FOLDERS[table] = folder
+    _TABLES_OF_STEP.get([]).append(table)
     return table
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize the result of ``step(*arguments)``, and release all tables that the step made on its way there."""
+    tables: list[DataFrame] = []
+    context = copy_context()
+    context.run(_TABLES_OF_STEP.set, tables)
+    try:
+        return materialize(context.run(step, *arguments))
+    finally:
+        release(*tables)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the storage of materialized tables that nothing will read again. Other DataFrames are left alone."""
     for table in tables:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pantrylens import plain_sql
 from pantrylens.plans.activity.daily import daily_unique_sessions
 from pantrylens.sources.folders import Folder
-from pantrylens.sources.scratch import Scratch, materialize_counted, release, shared_root
+from pantrylens.sources.scratch import Scratch, materialize, materialize_counted, materialize_step, release, shared_root
 from pantrylens.sources.sinks import write_atomically
 from pantrylens.sources.upserts import UpsertTable, read_current
 from pantrylens.streaming.events import stream_daily_activity
@@ -31,6 +32,27 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in table.inputFiles())
 
 
+@pytest.mark.parametrize("fails", [False, True])
+def test_a_step_frees_its_own_tables_and_keeps_its_input(spark, fails):
+    given, files = materialize(spark.range(5)), []
+
+    def double(rows):
+        doubled = materialize(rows.union(rows))
+        files.extend(doubled.inputFiles())
+        return doubled
+
+    def quadruple(rows):
+        inner = materialize_step(double, rows)
+        files.extend(inner.inputFiles())
+        if fails:
+            raise InterruptedError
+        return double(inner)
+
+    with pytest.raises(InterruptedError) if fails else nullcontext():
+        assert materialize_step(quadruple, given).count() == 20
+    assert given.count() == 5 and files and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_releasing_removes_an_intermediate_table_and_nothing_else(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "mine"))
     mine, (table, _) = spark.read.parquet(str(tmp_path / "mine")), materialize_counted(spark.range(5))
