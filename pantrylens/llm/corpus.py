@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pantrylens.sources.scratch import materialize_counted, release
+from pantrylens.sources.scratch import materialize, materialize_counted, release
+
+SAMPLE_BYTES = 32 << 20
 
 # To Java, white space is exactly the space and U+0009 to U+000D.
 _WORD = r"\S+"
@@ -68,13 +70,20 @@ def number_repeats(rows: DataFrame) -> DataFrame:
     return blocks.select(*rows.columns, F.explode(copies).alias("copy"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int) -> DataFrame:
     """The ``doc_id``, whole ``text`` and ``label`` of at most ``max_rows`` labelled documents, to fit a model on.
 
-    They are chosen by a hash of their id, so reruns agree. Null ids and labels are ignored. Of several labels
-    or texts under one id, the greatest counts. Only the chosen texts are shuffled.
+    They are chosen by a hash of their id, so reruns agree. If their texts exceed ``max_bytes`` together, the longest
+    are left out, so the fit's memory is bounded however long documents are. Null ids and labels are ignored. Of
+    several labels or texts under one id, the greatest counts. Only the chosen texts are shuffled.
     """
     rated = labels.select("doc_id", F.col(label).alias("label")).dropna().join(docs.select("doc_id"), "doc_id", "semi")
     chosen = rated.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen.limit(max_rows)), "doc_id")
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
+    sample = texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
+    sample = materialize(sample.withColumn("bytes", F.octet_length("text")))
+
+    # Only ids and lengths, at most ``max_rows`` of them, are put in one order and broadcast.
+    so_far = F.sum("bytes").over(Window.orderBy("bytes", "doc_id")).alias("so_far")
+    fitting = sample.select("doc_id", so_far).where(F.col("so_far") <= max_bytes)
+    return sample.drop("bytes").join(F.broadcast(fitting), "doc_id", "semi")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import arrow_lists, flat_lists, list_sums, owners_of, places_in, text_bytes, word_hashes
-from pantrylens.llm.corpus import bound_batches, labelled_sample
+from pantrylens.llm.corpus import SAMPLE_BYTES, bound_batches, labelled_sample
 from pantrylens.llm.optimize import minimize, sigmoid
 
 _BUCKET_BITS = 16
@@ -61,14 +61,20 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, ratings: DataFrame, grade: str = "quality", max_rows: int = 5000, ridge: float = 0.02
+    docs: DataFrame,
+    ratings: DataFrame,
+    grade: str = "quality",
+    max_rows: int = 5000,
+    ridge: float = 0.02,
+    max_bytes: int = SAMPLE_BYTES,
 ) -> QualityModel:
     """Learn from the numeric column ``grade`` of ``ratings``, on at most ``max_rows`` of the rated documents.
 
-    Null grades are ignored. If all ratings agree, every text gets that grade.
+    The longest of those are left out if their texts exceed ``max_bytes`` together. Null grades are ignored. If all
+    ratings agree, every text gets that grade.
     """
     bound_batches(docs.sparkSession)
-    sample = labelled_sample(docs, ratings.select("doc_id", F.col(grade).cast("double")), grade, max_rows)
+    sample = labelled_sample(docs, ratings.select("doc_id", F.col(grade).cast("double")), grade, max_rows, max_bytes)
     schema = "doc_id long, label double, buckets array<int>, shares array<float>"
     rows = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(_sparse_rows, schema)
     model = _fit(rows.toArrow().sort_by("doc_id"), ridge)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import offsets_of, owners_of, places_in, run_offsets
-from pantrylens.llm.corpus import bound_batches, labelled_sample, text_or_empty
+from pantrylens.llm.corpus import SAMPLE_BYTES, bound_batches, labelled_sample, text_or_empty
 from pantrylens.llm.optimize import minimize, sigmoid
 from pantrylens.llm.string_kernel import feature_blocks, features, kernel_matrix
 
@@ -75,13 +75,16 @@ def fit_toxicity(
     max_rows: int = 5000,
     landmarks: int = 768,
     penalty: float = 10.0,
+    max_bytes: int = SAMPLE_BYTES,
 ) -> ToxicityModel:
     """Learn from the 0/1 column ``label`` of ``labels``, on at most ``max_rows`` of the labelled ``texts``.
 
+    The longest of those are left out if they exceed ``max_bytes`` together.
+
     Both tables have a ``doc_id``. ``penalty`` is the cost of a margin violation. Null labels are ignored. Without
     examples of both classes every text gets the same score, which is below 0.5 unless most labels are 1.
     """
-    sample = labelled_sample(texts, labels.select("doc_id", F.col(label).cast("boolean")), label, max_rows)
+    sample = labelled_sample(texts, labels.select("doc_id", F.col(label).cast("boolean")), label, max_rows, max_bytes)
     table = sample.withColumn("text", _prepared()).toArrow().sort_by("doc_id")
     return _fit(table["text"], table["label"].to_numpy(), landmarks, penalty)
 
