@@ -72,11 +72,11 @@ def read_pages(
     """
     content = content or {"payload": F.col("payload")}
     page = [F.col("page_id").try_cast("long"), F.col("target_uri").alias("url"), "record_type"]
-    stored = read_warc(spark, folder, "record_type = 'response'", headers=["Page-ID"])
+    stored = read_warc(spark, folder, "record_type = 'response'", headers=["Page-ID"], split=True)
     responses = materialize(stored.select(*page, "record_id", *(value.alias(name) for name, value in content.items())))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *content)
     revisits = (
-        read_warc(spark, folder, "record_type = 'revisit'", payloads=False, headers=["Page-ID"])
+        read_warc(spark, folder, "record_type = 'revisit'", payloads=False, headers=["Page-ID"], split=True)
         .select(*page, F.col("refers_to").alias("record_id"))
         .join(materialize(originals.dropDuplicates(["record_id"])), "record_id", "left")
     )

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import io
+import math
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 _CHUNK = 1 << 16
 
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+
 # A gzip member header with the extra field "sl", which holds the member's compressed and plain length.
-_SKIPPABLE_MEMBER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff" + b"\x0c\x00sl\x08\x00"
+_SKIPPABLE_MEMBER = _GZIP_MAGIC + b"\x04\x00\x00\x00\x00\x00\xff" + b"\x0c\x00sl\x08\x00"
 
 
 class WarcError(ValueError):
@@ -42,11 +47,31 @@ def encode_record(headers: Iterable[tuple[str, str | None]], block: bytes, compr
     return b"".join([_SKIPPABLE_MEMBER, lengths, deflated, struct.pack("<II", zlib.crc32(record), len(record))])
 
 
-def read_records(archive: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable file. A block that is not read is jumped over wherever the format allows it."""
-    while start := archive.read(len(_SKIPPABLE_MEMBER) + 4):
+def read_range(archive: BinaryIO, start: int, end: int) -> Iterator[Record]:
+    """The records whose gzip members start in this range of bytes. Ranges that cover a file give each record once.
+
+    A range looks for its first member by its bytes, which a payload that is itself a compressed archive can imitate.
+    But the range before it has followed the true members, and raises unless they lead to where that search does.
+    """
+    first = _find_member(archive, start, end) if start else 0
+    if first is None:
+        return
+    archive.seek(first)
+    yield from read_records(archive, end)
+    stop = archive.tell()
+    following = stop if archive.read(1) else None
+    if _find_member(archive, end, stop + 1) != following:
+        raise WarcError(f"the archive cannot be split at byte {end}; read it whole")
+
+
+def read_records(archive: BinaryIO, end: float = math.inf) -> Iterator[Record]:
+    """The records of a seekable file, without the gzip members that start at ``end`` or later.
+
+    A block that is not read is jumped over wherever the format allows it.
+    """
+    while archive.tell() < end and (start := archive.read(len(_SKIPPABLE_MEMBER) + 4)):
         offset = archive.seek(-len(start), io.SEEK_CUR)
-        if not start.startswith(_SKIPPABLE_MEMBER[:2]):
+        if not start.startswith(_GZIP_MAGIC):
             yield from _records(archive, archive.tell)
             return
         records = _records(io.BufferedReader(_Member(archive), 1024), lambda: offset)
@@ -68,6 +93,18 @@ def payload_of(headers: dict[str, str], block: bytes) -> bytes:
     return message.read()
 
 
+def _find_member(archive: BinaryIO, start: int, end: int) -> int | None:
+    """The first place in this range at which a gzip member starts with a record."""
+    for chunk in range(start, end, _CHUNK):
+        archive.seek(chunk)
+        for magic in re.finditer(_GZIP_MAGIC, archive.read(min(_CHUNK, end - chunk) + len(_GZIP_MAGIC) - 1)):
+            place = archive.seek(chunk + magic.start())
+            with suppress(WarcError, zlib.error):
+                if io.BufferedReader(_Member(archive), 16).read(16).lstrip().startswith(b"WARC/"):
+                    return place
+    return None
+
+
 class _Member(io.RawIOBase):
     """Inflates one gzip member as far as it is read. At its end, the archive stands at the next member."""
 

@@ -1,8 +1,9 @@
 """The data source ``warc``, for reading and writing web archives.
 
-Reading plans one partition per group of whole files. Predicates on the record type and the other header columns
-are pushed down: headers are parsed first, and the block of a record that fails them is never decoded. Nor is any
-block if the schema has no ``payload``. Paths may be on any file system that PyArrow reaches.
+Reading plans partitions of about equal size: small files are grouped, and large compressed ones can be split.
+Predicates on the record type and the other header columns are pushed down: headers are parsed first, and the block
+of a record that fails them is never decoded. Nor is any block if the schema has no ``payload``. Paths may be on any
+file system that PyArrow reaches.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pantrylens.llm.corpus import bound_batches
-from pantrylens.llm.warc_records import Record, WarcError, encode_record, payload_of, read_records
+from pantrylens.llm.warc_records import Record, WarcError, encode_record, payload_of, read_range
 
 # The columns that every read has, and the headers that they show.
 HEADER_COLUMNS = {
@@ -60,6 +62,7 @@ def read_warc(
     payloads: bool = True,
     headers: Sequence[str] = (),
     partition_bytes: int = 32 << 20,
+    split: bool = False,
 ) -> DataFrame:
     """One row per record of an archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
@@ -67,12 +70,16 @@ def read_warc(
     and the ``payload`` unless it is declined. Each further header that is named gets a column too: ``Page-ID``
     becomes ``page_id``. A missing header is null, an empty folder gives no rows, and a damaged file raises.
 
+    With ``split``, a compressed file of more than ``partition_bytes`` is read by several tasks. That raises if a cut
+    falls into a payload that is itself a compressed archive, which text never is.
+
     ``where`` is the predicate to push down. Filters on the result are deliberately kept from the source: Spark 4.1
     lets all queries on one loaded Python source share the predicates that were pushed last, which would lose rows.
     """
     _register(spark)
     schema = _schema([name.lower().replace("-", "_") for name in headers], payloads)
-    records = spark.read.load(os.fspath(path), "warc", schema, partition_bytes=partition_bytes)
+    reader = spark.read.options(partition_bytes=partition_bytes, split=split, push_down=True)
+    records = reader.load(os.fspath(path), "warc", schema)
     return records.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
@@ -90,7 +97,10 @@ def write_warc(
 
 
 class WarcDataSource(ds.DataSource):
-    """Takes the options ``partition_bytes`` to read, and ``compress`` and ``file_bytes`` to write."""
+    """Takes ``partition_bytes``, ``split`` and ``push_down`` to read, and ``compress`` and ``file_bytes`` to write.
+
+    Set ``push_down`` only if all queries on the loaded source have the same predicates; see :func:`read_warc`.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -100,45 +110,58 @@ class WarcDataSource(ds.DataSource):
         return _schema([], payloads=True)
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema, int(self.options.get("partition_bytes", 32 << 20)))
+        partition_bytes = int(self.options.get("partition_bytes", 32 << 20))
+        return WarcReader(self.options["path"], schema, partition_bytes, self._is_on("split"), self._is_on("push_down"))
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
             raise ValueError("archives are only added to; write to a new folder instead")
-        compress = self.options.get("compress", "true").lower() == "true"
+        compress = self._is_on("compress", default=True)
         return WarcWriter(self.options["path"], compress, int(self.options.get("file_bytes", 256 << 20)))
 
+    def _is_on(self, option: str, default: bool = False) -> bool:
+        return self.options.get(option, str(default)).lower() == "true"
+
+
+class _Range(NamedTuple):
+    file: str
+    start: int
+    size: int
+
 
 class WarcReader(ds.DataSourceReader):
     """Reads the records that pass the pushed predicates."""
 
-    def __init__(self, path: str, schema: StructType, partition_bytes: int):
+    def __init__(self, path: str, schema: StructType, partition_bytes: int, split: bool = False, push: bool = True):
         self._files, self._root = _resolve(path)
         self._schema = schema
         self._partition_bytes = partition_bytes
+        self._split = split
+        self._push = push
         self._filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
         """Take over every predicate on a header column, the file or the offset; hand back the others."""
-        self._filters = [test for test in filters if _column_of(test) not in (None, "headers", "payload")]
+        if self._push:
+            self._filters = [test for test in filters if _column_of(test) not in (None, "headers", "payload")]
         return [test for test in filters if test not in self._filters]
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Groups of files, largest first, without the files that a predicate on ``file`` rules out."""
+        """Groups of byte ranges, largest first, without the files that a predicate on ``file`` rules out."""
         found = [self._files.get_file_info(self._root)]
         if not found[0].is_file:
             listed = self._files.get_file_info(fs.FileSelector(self._root, recursive=True))
             found = [file for file in listed if file.is_file and _is_archive(file.base_name)]
         on_file = [test for test in self._filters if _column_of(test) == "file"]
-        groups: list[list[str]] = [[]]
+        wanted = [file for file in found if all(_holds(test, file.path) for test in on_file)]
+        groups: list[list[_Range]] = [[]]
         filled = 0
-        for file in sorted(found, key=lambda file: (-file.size, file.path)):
-            if all(_holds(test, file.path) for test in on_file):
-                if groups[-1] and filled + file.size > self._partition_bytes:
-                    groups.append([])
-                    filled = 0
-                groups[-1].append(file.path)
-                filled += file.size
+        for part in sorted(chain.from_iterable(map(self._ranges, wanted)), key=lambda part: (-part.size, part)):
+            if groups[-1] and filled + part.size > self._partition_bytes:
+                groups.append([])
+                filled = 0
+            groups[-1].append(part)
+            filled += part.size
         return [ds.InputPartition(group) for group in groups]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -153,11 +176,16 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, file: str) -> Iterator[dict[str, object]]:
+    def _ranges(self, file: fs.FileInfo) -> list[_Range]:
+        step = self._partition_bytes if self._split and file.path.endswith(".gz") else max(file.size, 1)
+        return [_Range(file.path, start, min(step, file.size - start)) for start in range(0, file.size, step)]
+
+    def _rows(self, part: _Range) -> Iterator[dict[str, object]]:
+        file, start, size = part
         tests = [(test, _column_of(test)) for test in self._filters]
         with io.BufferedReader(self._files.open_input_file(file), 1 << 18) as archive:
             try:
-                for record in read_records(archive):
+                for record in read_range(archive, start, start + size):
                     if all(_holds(test, _value(record, file, column)) for test, column in tests):
                         yield {column: _value(record, file, column) for column in self._schema.names}
             except (WarcError, zlib.error) as error:

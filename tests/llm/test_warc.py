@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from pantrylens.llm.queries import archived_pages
 from pantrylens.llm.warc import read_pages, write_pages
-from pantrylens.llm.warc_records import WarcError, encode_record, read_records
-from pantrylens.llm.warc_source import WarcReader, WarcWriter, read_warc, write_warc
+from pantrylens.llm.warc_records import WarcError, encode_record, read_range, read_records
+from pantrylens.llm.warc_source import WarcDataSource, WarcReader, WarcWriter, read_warc, write_warc
 from tests.llm.support import assert_matches_definition, stored, with_clashes
 from tests.support import arrow_table, assert_same_rows, frame, physical_plan
 
@@ -55,6 +55,37 @@ def test_blocks_can_be_read_or_skipped_and_a_cut_is_noticed(form):
         list(read_records(io.BytesIO(ARCHIVES[form][:-500])))
 
 
+def blocks_by_range(data: bytes, step: int) -> list[bytes]:
+    ranges = (read_range(io.BytesIO(data), start, start + step) for start in range(0, len(data), step))
+    return [record.read_block() for records in ranges for record in records]
+
+
+@pytest.mark.parametrize("form", ARCHIVES)
+@pytest.mark.parametrize("step", [61, 1000, 70_000, 1 << 20])
+def test_ranges_that_cover_an_archive_give_each_record_once(form, step):
+    assert blocks_by_range(3 * ARCHIVES[form], step) == 3 * BLOCKS
+
+
+def test_a_cut_may_fall_on_any_byte_of_a_member():
+    data = b"".join(encode_record([], block, True) for block in 3 * BLOCKS[:2])
+    assert all(blocks_by_range(data, step) == 3 * BLOCKS[:2] for step in range(1, len(data) + 1))
+
+
+def test_a_cut_into_a_nested_archive_raises_instead_of_inventing_records():
+    inner = 50 * encode_record([], b"inner", True)
+    outer = 2 * gzip.compress(encode_record([], inner, False), compresslevel=0)
+    assert blocks_by_range(outer, len(outer)) == blocks_by_range(outer, len(outer) // 2) == [inner, inner]
+    with pytest.raises(WarcError, match="cannot be split"):
+        blocks_by_range(outer, 500)
+
+
+def test_a_large_archive_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(5 * ARCHIVES["ordinary members"] + 5 * archive(True))
+    whole, split = (read_warc(spark, tmp_path, partition_bytes=300_000, split=on) for on in (False, True))
+    assert (whole.rdd.getNumPartitions(), split.rdd.getNumPartitions(), split.count()) == (1, 7, 30)
+    assert_same_rows(split.drop("headers"), whole.drop("headers"))
+
+
 def test_compressed_archives_are_ordinary_gzip():
     assert gzip.decompress(archive(True)) == archive(False)
     assert archive(False).startswith(b"WARC/1.1\r\nWARC-Type: t0\r\nContent-Length: 0\r\n\r\n\r\n\r\nWARC/1.1\r\n")
@@ -102,9 +133,12 @@ def test_pushed_predicates_agree_with_spark(spark, tmp_path):
     assert "BatchScan" in plan and "Filter " not in plan
 
 
-def test_one_loaded_source_answers_queries_with_other_predicates(spark, tmp_path):
+@pytest.mark.parametrize("by_format", [False, True])
+def test_one_loaded_source_answers_queries_with_other_predicates(spark, tmp_path, by_format):
     (tmp_path / "a.warc").write_bytes(archive(False))
     records = read_warc(spark, tmp_path)
+    if by_format:
+        records = spark.read.format(WarcDataSource.name()).load(str(tmp_path))
     first, second = records.where("record_type = 't0'"), records.where("record_type > 't0'")
     assert [len(rows.collect()) for rows in (first, records, second, first.union(second))] == [1, 3, 2, 3]
 
