@@ -15,11 +15,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pantrylens.llm.corpus import number_repeats
+from pantrylens.llm.corpus import number_repeats, one_per_id
 from pantrylens.sources.scratch import materialize_counted
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -80,6 +80,38 @@ def pack(sizes: DataFrame, costs: Mapping[int, float] | None = None, shard_piece
     return packed.unionByName(pieces.where("length = 0"), allowMissingColumns=True)
 
 
+def pack_tokens(docs: DataFrame, costs: Mapping[int, float] | None = None, shard_pieces: int = 20_000) -> DataFrame:
+    """Build the sequences that :func:`pack` plans for rows of ``doc_id`` and ``tokens``, an array of ids or words.
+
+    One row per sequence: ``sequence_id``, ``capacity``, its ``tokens`` without padding, and the ``doc_ids`` and
+    ``offsets`` of its pieces, from which a trainer masks attention between documents.
+
+    Every row is placed, whether or not its id is null or repeated. Rows whose array is null or empty add nothing.
+    Other columns are ignored, and an empty table gives no rows. ``docs`` is read several times, so store it first if
+    its tokens are costly to compute.
+    """
+    longest = max(costs or SEQUENCE_LENGTHS)
+
+    def piece(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice("tokens", start + 1, longest).alias("tokens"))
+
+    key = F.concat_ws(":", "doc_id", F.size("tokens"), F.xxhash64("tokens")).alias("key")
+    keyed = docs.select(key, "doc_id", "tokens").where("size(tokens) > 0")
+    places = pack(keyed.selectExpr("key as doc_id", "size(tokens) as size"), costs, shard_pieces)
+
+    # Documents are cut before they meet their places, so a long one is not repeated for each of its pieces.
+    starts = F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(longest))
+    pieces = one_per_id(keyed, "key", "doc_id").select("key", "doc_id", F.inline(F.transform(starts, piece)))
+    return (
+        pieces.join(places.withColumnRenamed("doc_id", "key"), ["key", "start"])
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens"))).alias("held"))
+        .withColumns({"tokens": F.flatten("held.tokens"), "doc_ids": F.col("held.doc_id")})
+        .withColumn("offsets", F.col("held.offset"))
+        .drop("held")
+    )
+
+
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """Place pieces in the given order. Returns each one's sequence and offset, and each sequence's tokens."""
     by_value = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, -capacity))

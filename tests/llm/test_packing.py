@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
-from pantrylens.llm.packing import SEQUENCE_LENGTHS, best_fit, cheapest_length, pack
+from pantrylens.llm.packing import SEQUENCE_LENGTHS, best_fit, cheapest_length, pack, pack_tokens
 from pantrylens.llm.queries import packed_sequences
 from tests.llm.support import stored, with_clashes, words_of
 from tests.support import assert_same_rows, frame
 
 SIZES = "doc_id long, size long"
+TOKENS = "doc_id long, tokens array<int>"
 
 
 def assert_valid_packing(pieces: list, sizes: list[tuple], lengths) -> None:
@@ -61,8 +63,26 @@ def test_odd_rows_are_all_placed_whatever_their_order(spark):
     assert_same_rows(pack(frame(spark, SIZES, sizes[::-1]).repartition(3), costs, shard_pieces=700), pieces)
 
 
+def test_the_documents_can_be_read_back_from_their_sequences(spark):
+    random = Random(1)
+    docs = [(number, random.choices(range(50_000), k=random.randrange(1, 100))) for number in range(200)]
+    docs += [(-1, None), (-2, []), (None, [1, 2]), (None, [2, 1]), (-3, [5, 6]), (-3, [7, 8]), (-3, [7, 8, None])]
+    docs += [(-4, list(range(10_000))), *300 * [(-5, [9, 9, 9])]]
+    costs = {16: 20, 32: 34, 64: 70}
+
+    pieces = Counter()
+    for row in pack_tokens(with_clashes(frame(spark, TOKENS, docs)), costs, shard_pieces=200).collect():
+        assert row.capacity == cheapest_length(len(row.tokens), costs) and row.offsets[0] == 0
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, len(row.tokens)]), strict=True):
+            pieces[doc_id, *row.tokens[start:end]] += 1
+    assert pieces == Counter(
+        (doc_id, *tokens[start : start + 64]) for doc_id, tokens in docs for start in range(0, len(tokens or []), 64)
+    )
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack(frame(spark, SIZES, [])).isEmpty()
+    assert pack_tokens(frame(spark, TOKENS, [])).isEmpty()
 
 
 def test_the_query_places_every_word_with_little_padding(spark, sample):
