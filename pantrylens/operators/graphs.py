@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
-_POINTER_JUMPS = 2
-
 # PageRank chains some steps per written table, which saves shuffling the links again. Spark cannot split a hot
 # key inside such a chain, so every node's links are dealt into parts of bounded size beforehand.
 _STEPS_PER_PASS = 6
@@ -21,10 +19,10 @@ _SUMMING_NOISE = 1e-10
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``bigint`` edges ``a``-``b`` with a node of its ``component``.
 
-    Every pass merges nodes into their neighbour of lowest pseudo-random priority, and goes on with the
-    edges between the merged nodes. That shrinks the graph by a constant factor, so even one long chain
-    takes a logarithmic number of passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
-    Nodes that link only to themselves are left out.
+    Every pass merges each node into the one of lowest pseudo-random priority within two steps, and goes on with
+    the edges between the merged nodes. That shrinks the graph by a constant factor, so even one long chain
+    takes a logarithmic number of passes (randomised contraction; Bögeholz, Brand and Todor, 2020). The second
+    step lets a hub take all its neighbours along in one pass. Nodes that link only to themselves are left out.
     """
     edges, remaining = materialize_counted(_undirected(edges))
     merges: list[DataFrame] = []
@@ -49,15 +47,13 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a"))
-    merged = nearest = materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("into"))
-        .groupBy("node")
-        .agg(F.min_by("into", F.xxhash64("into", F.lit(seed))).alias("into"))
-    )
-    for _ in range(_POINTER_JUMPS):
-        merged = _follow(merged, merged)
-    merged = materialize(merged)
+    def lowest(offers: DataFrame) -> DataFrame:
+        return materialize(offers.groupBy("node").agg(F.min_by("into", F.xxhash64("into", F.lit(seed))).alias("into")))
+
+    first = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
+    nearest = lowest(edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("into")))
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
+    merged = lowest(neighbours.join(nearest.toDF("neighbour", "into"), "neighbour"))
     release(nearest)
     return merged
 

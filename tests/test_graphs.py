@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -41,6 +42,14 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_a_hub_takes_all_its_neighbours_along_in_one_pass(spark, monkeypatch):
+    merge = Mock(wraps=graphs._merge_into_neighbours)
+    monkeypatch.setattr(graphs, "_merge_into_neighbours", merge)
+    components = graphs.connected_components(spark.range(30_000).selectExpr("id as a", "id % 3 as b"))
+    assert [size for _, size in components.groupBy("component").count().collect()] == [10_000] * 3
+    assert merge.call_count == 1
+
+
 @pytest.mark.parametrize("source", ["awkward", "sample"])
 def test_recipe_pagerank_is_within_a_thousandth_of_its_limit(spark, request, source):
     folder = request.getfixturevalue(source)
