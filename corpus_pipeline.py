@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pantrylens.llm import exact_dedup, jaccard, mixing, packing, quality
 from pantrylens.llm.corpus import read_table, word_count
 from pantrylens.llm.queries import draw_mix, training_labels
-from pantrylens.sources.scratch import materialize, release
+from pantrylens.sources.scratch import materialize_step, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +49,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's input and working tables are freed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_step(stage, spark, docs, sf_dir)
         release(earlier)
     return docs

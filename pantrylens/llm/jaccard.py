@@ -30,7 +30,7 @@ from pantrylens.llm.corpus import bound_batches, one_per_id
 from pantrylens.llm.shingles import profile, shared_tokens
 from pantrylens.operators.graphs import connected_components
 from pantrylens.operators.sliced import with_group_totals
-from pantrylens.sources.scratch import materialize, materialize_measured, release
+from pantrylens.sources.scratch import materialize, materialize_measured, materialize_step, release
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
@@ -69,17 +69,16 @@ def jaccard_join(
     )
     shared = shared_tokens(texts, width, profiles, measured["total"] or 0, classes.drop("fingerprint"))
     sets = materialize(_linkable(shared, bar))
-    members = materialize(_families(sets, bar, count_links))
-    answers = materialize(_compare(_tiles(members, sets, _candidate_families(members, bar), bar, cell_members), bar))
+    members = materialize_step(_families, sets, bar, count_links)
+    answers = materialize_step(_compare_families, members, sets, bar, cell_members)
     release(sets)
+    labelled = materialize_step(_label_classes, classes, members, answers, count_links)
+    release(classes, members, answers)
 
-    edges = members.where("linked").select("id", "family").union(answers.select("id", "other")).toDF("a", "b")
-    labelled = classes.join(_smallest_reachable(edges), "id", "left")
     columns = [F.col("size").alias("n_shingles"), F.coalesce("smallest", "id", "doc_id").alias("component_id")]
     if count_links:
-        labelled = labelled.join(_link_counts(members, answers), "id", "left")
         columns.append(F.expr("coalesce(copies - 1, 0) + coalesce(links, 0) as n_links"))
-    return profiles.join(materialize(labelled), ["fingerprint", "size"], "left").select("doc_id", *columns)
+    return profiles.join(labelled, ["fingerprint", "size"], "left").select("doc_id", *columns)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -291,7 +290,9 @@ def _answers(left: _Cell, right: _Cell, mirrored: bool, bar: Fraction) -> np.nda
     return found[:, found[2] > 0]
 
 
-def _compare(tiles: DataFrame, bar: Fraction) -> DataFrame:
+def _compare_families(members: DataFrame, sets: DataFrame, bar: Fraction, cell_members: int) -> DataFrame:
+    """The :func:`_answers` of all tiles that the filters leave: ``id``, ``other`` and ``links``."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
@@ -300,9 +301,17 @@ def _compare(tiles: DataFrame, bar: Fraction) -> DataFrame:
             ]
             yield pa.record_batch(list(np.hstack(found)), names=["id", "other", "links"])
 
+    tiles = _tiles(members, sets, _candidate_families(members, bar), bar, cell_members)
     return tiles.mapInArrow(compare, "id long, other long, links long")
 
 
+def _label_classes(classes: DataFrame, members: DataFrame, answers: DataFrame, count_links: bool) -> DataFrame:
+    """Give each class that links with another the ``smallest`` id of its component and, if wanted, its ``links``."""
+    edges = members.where("linked").select("id", "family").union(answers.select("id", "other")).toDF("a", "b")
+    labelled = classes.join(_smallest_reachable(edges), "id", "left")
+    return labelled.join(_link_counts(members, answers), "id", "left") if count_links else labelled
+
+
 def _smallest_reachable(edges: DataFrame) -> DataFrame:
     components = connected_components(edges)
     smallest = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")))
