@@ -32,25 +32,28 @@ def session_summary(spark: SparkSession, source: Source) -> DataFrame:
         "customer_id",
         F.lower("event").alias("event"),
         F.when(is_view(), F.col("recipe_id")).alias("viewed"),
+        is_search().alias("is_search"),
+        is_view().alias("is_view"),
     )
     signed_in = F.when(F.col("customer_id").isNotNull(), position())
+    ends = {
+        "entry_event": F.min_by("event", position()),
+        "exit_event": F.max_by("event", position()),
+        "customer_id": F.max_by("customer_id", signed_in),
+    }
     sessions = events.groupBy("session_id")
-    counts = sessions.agg(
+    summary = sessions.agg(
         *span_columns(),
         F.count("*").alias("event_count"),
-        F.count_if(is_search()).alias("search_count"),
-        F.count_if(is_view()).alias("view_count"),
-        F.count_distinct("viewed").alias("recipe_count"),
+        F.count_if("is_search").alias("search_count"),
+        F.count_if("is_view").alias("view_count"),
+        *(value.alias(name) for name, value in ends.items()),
     )
     # Ordering by a struct takes a sort, which the distinct count would repeat at each of its steps. Counting rows
     # here too makes both aggregates read the same shuffle of events.
-    ends = sessions.agg(
-        F.min_by("event", position()).alias("entry_event"),
-        F.max_by("event", position()).alias("exit_event"),
-        F.max_by("customer_id", signed_in).alias("customer_id"),
-        F.count("*").alias("rows"),
-    )
-    return counts.join(ends.where("rows > 0").drop("rows").hint("shuffle_hash"), "session_id")
+    recipes = sessions.agg(F.count_distinct("viewed").alias("recipe_count"), F.count("*").alias("rows"))
+    joined = summary.join(recipes.where("rows > 0").hint("shuffle_hash"), "session_id")
+    return joined.select(*summary.drop(*ends).columns, "recipe_count", *ends)
 
 
 def events_with_session_context(spark: SparkSession, source: Source) -> DataFrame:
