@@ -292,7 +292,10 @@ def _answers(left: _Cell, right: _Cell, mirrored: bool, bar: Fraction) -> np.nda
 
 def _compare_families(members: DataFrame, sets: DataFrame, bar: Fraction, cell_members: int) -> DataFrame:
     """The :func:`_answers` of all tiles that the filters leave: ``id``, ``other`` and ``links``."""
+    return _compare(_tiles(members, sets, _candidate_families(members, bar), bar, cell_members), bar)
 
+
+def _compare(tiles: DataFrame, bar: Fraction) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
@@ -301,7 +304,6 @@ def _compare_families(members: DataFrame, sets: DataFrame, bar: Fraction, cell_m
             ]
             yield pa.record_batch(list(np.hstack(found)), names=["id", "other", "links"])
 
-    tiles = _tiles(members, sets, _candidate_families(members, bar), bar, cell_members)
     return tiles.mapInArrow(compare, "id long, other long, links long")
 
 
