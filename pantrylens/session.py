@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +25,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
+# Threads share a session, so a borrowed setting is put back only when the last of them is done with it.
+_BORROWING = Lock()
+_BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
+_OWN_VALUES: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``.
@@ -34,3 +43,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def borrowed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting this value for the length of a block, and then leave it as it was."""
+    loan = spark, name
+    with _BORROWING:
+        if not _BORROWERS[loan]:
+            _OWN_VALUES[loan] = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        _BORROWERS[loan] += 1
+    try:
+        yield
+    finally:
+        with _BORROWING:
+            _BORROWERS[loan] -= 1
+            if not _BORROWERS[loan]:
+                del _BORROWERS[loan]
+                if (own := _OWN_VALUES.pop(loan)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, own)

@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this path."""
+        return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)

@@ -90,7 +90,12 @@ def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFra
     context = copy_context()
     context.run(_TABLES_OF_STEP.set, tables)
     try:
-        return materialize(context.run(step, *arguments))
+        result = context.run(step, *arguments)
+        if result in tables:
+            tables.remove(result)
+            _TABLES_OF_STEP.get([]).append(result)
+            return result
+        return materialize(result)
     finally:
         release(*tables)
 
