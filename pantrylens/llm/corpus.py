@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pantrylens.session import borrowed_setting
 from pantrylens.sources.scratch import materialize, materialize_counted, release
 
 SAMPLE_BYTES = 32 << 20
@@ -39,16 +41,20 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session states a bound of its own."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+def row_hash() -> Column:
+    """A hash of the struct ``row``, whatever types it holds. It breaks the ties that nothing else does."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
+def bound_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark hands Python a few megabytes at a time, unless the session has a bound of its own."""
+    return borrowed_setting(spark, _BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """Of rows that share a ``key``, keep one with the greatest ``content``. Rows with a null key all stay.
+    """Of rows that share a ``key``, keep that with the greatest ``content``, and then the greatest :func:`row_hash`.
 
-    Only the keys are read to find out, and a table without repeats is returned as it is.
+    Rows with a null key all stay. Only the keys are read to find repeats, and a table without any is returned as it is.
     """
     counts = rows.select(F.col(key).alias("id")).dropna().groupBy("id").count()
     repeated, found = materialize_counted(counts.where("count > 1").select("id"))
@@ -56,7 +62,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
         release(repeated)
         return rows
     keyed = rows.select(F.col(key).alias("id"), whole_row())
-    greatest = F.max_by("row", F.struct(F.col("row")[content])).alias("row")
+    greatest = F.max_by("row", F.struct(F.col("row")[content], row_hash())).alias("row")
     chosen = keyed.join(repeated, "id", "semi").groupBy("id").agg(greatest)
     return keyed.join(repeated, "id", "anti").unionByName(chosen).select("row.*")
 
@@ -73,17 +79,18 @@ def number_repeats(rows: DataFrame) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int) -> DataFrame:
     """The ``doc_id``, whole ``text`` and ``label`` of at most ``max_rows`` labelled documents, to fit a model on.
 
-    They are chosen by a hash of their id, so reruns agree. If their texts exceed ``max_bytes`` together, the longest
-    are left out, so the fit's memory is bounded however long documents are. Null ids and labels are ignored. Of
-    several labels or texts under one id, the greatest counts. Only the chosen texts are shuffled.
+    They are taken in the order of a hash of their id, so reruns agree, for as long as their texts fit ``max_bytes``
+    together. That bounds the fit's memory without favouring short texts; only one that alone is over the bound is
+    passed over. Null ids and labels are ignored. Of several labels or texts under one id, the greatest counts. Only
+    the chosen texts are shuffled.
     """
     rated = labels.select("doc_id", F.col(label).alias("label")).dropna().join(docs.select("doc_id"), "doc_id", "semi")
     chosen = rated.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen.limit(max_rows)), "doc_id")
     sample = texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
-    sample = materialize(sample.withColumn("bytes", F.octet_length("text")))
+    sample = materialize(sample.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= max_bytes))
 
     # Only ids and lengths, at most ``max_rows`` of them, are put in one order and broadcast.
-    so_far = F.sum("bytes").over(Window.orderBy("bytes", "doc_id")).alias("so_far")
+    so_far = F.sum("bytes").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")).alias("so_far")
     fitting = sample.select("doc_id", so_far).where(F.col("so_far") <= max_bytes)
     return sample.drop("bytes").join(F.broadcast(fitting), "doc_id", "semi")

@@ -57,9 +57,12 @@ def jaccard_join(
     bar = Fraction(str(threshold)).limit_denominator()
     if width < 1 or not 0 < bar <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    bound_batches(docs.sparkSession)
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
+    with bound_batches(docs.sparkSession):
+        return _join(texts, width, bar, count_links, cell_members)
 
+
+def _join(texts: DataFrame, width: int, bar: Fraction, count_links: bool, cell_members: int) -> DataFrame:
     # Documents with equal sets form a class, for which the smallest id stands from here on.
     profiles, measured = materialize_measured(profile(texts, width), total=F.sum("size"))
     classes = materialize(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pantrylens.llm.arrays import arrow_lists, flat_lists, list_sums, owners_of, places_in, text_bytes, word_hashes
 from pantrylens.llm.corpus import SAMPLE_BYTES, bound_batches, labelled_sample
 from pantrylens.llm.optimize import minimize, sigmoid
+from pantrylens.sources.scratch import materialize
 
 _BUCKET_BITS = 16
 _FIRST_TRIGRAM = 1 << _BUCKET_BITS
@@ -70,14 +71,14 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the numeric column ``grade`` of ``ratings``, on at most ``max_rows`` of the rated documents.
 
-    The longest of those are left out if their texts exceed ``max_bytes`` together. Null grades are ignored. If all
-    ratings agree, every text gets that grade.
+    Fewer are used if their texts exceed ``max_bytes`` together. Null grades are ignored. If all ratings agree, every
+    text gets that grade, and without any rating nothing is rejected.
     """
-    bound_batches(docs.sparkSession)
     sample = labelled_sample(docs, ratings.select("doc_id", F.col(grade).cast("double")), grade, max_rows, max_bytes)
     schema = "doc_id long, label double, buckets array<int>, shares array<float>"
     rows = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(_sparse_rows, schema)
-    model = _fit(rows.toArrow().sort_by("doc_id"), ridge)
+    with bound_batches(docs.sparkSession):
+        model = _fit(rows.toArrow().sort_by("doc_id"), ridge)
     pa.default_memory_pool().release_unused()
     return model
 
@@ -98,9 +99,11 @@ def score_quality(
     """Give every row its ``doc_id``, ``expected_grade``, ``tail_probability`` and whether it is ``kept``.
 
     A row is kept if it has ``min_grade`` or more with at least ``min_probability``. A null text counts as empty,
-    and is graded by the thresholds alone. Repeated rows and null ids are scored like any other.
+    and is graded by the thresholds alone. A text of any length is read whole. Repeated rows and null ids are scored
+    like any other, further columns are ignored, and an empty table gives no rows.
     """
-    scored = docs.select("doc_id", _latent_score(docs, model).alias("latent"))
+    with bound_batches(docs.sparkSession):
+        scored = materialize(docs.select("doc_id", _latent_score(docs, model).alias("latent")))
     tail = model.tail_probability(F.col("latent"), min_grade)
     return scored.select(
         "doc_id",
@@ -112,7 +115,8 @@ def score_quality(
 
 def keep_good(docs: DataFrame, model: QualityModel, min_grade: float = 1, min_probability: float = 0.5) -> DataFrame:
     """The rows that :func:`score_quality` keeps, with all their columns unchanged."""
-    return docs.where(model.tail_probability(_latent_score(docs, model), min_grade) >= min_probability)
+    with bound_batches(docs.sparkSession):
+        return materialize(docs.where(model.tail_probability(_latent_score(docs, model), min_grade) >= min_probability))
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -142,7 +146,6 @@ def _repeats(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _latent_score(docs: DataFrame, model: QualityModel) -> Column:
-    bound_batches(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("double")

@@ -1,7 +1,7 @@
 """Each operator applied, with its production settings, to a whole table of a corpus folder.
 
 The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+(vec_id, embedding, label), ``benchmark`` (text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -9,8 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.llm import exact_dedup, jaccard, licenses, mixing, packing, quality, search, secrets, toxicity, warc
-from pantrylens.llm.corpus import read_table, word_count
+from pantrylens.llm import (
+    exact_dedup,
+    hard_negatives,
+    jaccard,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    resampling,
+    search,
+    secrets,
+    sharding,
+    toxicity,
+    warc,
+)
+from pantrylens.llm.corpus import read_table, text_or_empty, word_count
 from pantrylens.llm.license_templates import BASE_PHRASES
 from pantrylens.sources.scratch import Scratch, materialize
 
@@ -124,3 +138,35 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those with its text, and how many they are."""
     return exact_dedup.copy_groups(read_table(spark, folder, "documents"))
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth vector and each of its 5 best positives, the 3 hardest negatives, in steps of 1/256."""
+    rows = hard_negatives.integer_vectors(embeddings, scale=256)
+    return hard_negatives.mine_hard_negatives(rows, F.col("id") % 50 == 0, positives=5, negatives=3, band=(0.5, 0.95))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents into 8 shards of nearly equal bytes, and list what those files hold, with checksums.
+
+    The ``law`` names what is balanced. Ranges are cut anew for another number of shards, so ``grown_shard``, a
+    document's place among one shard more, is not known.
+    """
+    sharded = sharding.shard_rows(read_table(spark, folder, "documents"), shards=8)
+    return sharding.write_shards(sharded, (Scratch(spark) / "shards").path).select(
+        "row.doc_id",
+        "size",
+        F.crc32(text_or_empty("row.text").cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance for the benchmark's distribution, and its rank in a 5% draw by that importance."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    weights = resampling.importance_weights(docs, target, longest=3, buckets=10_000)
+    drawn = resampling.draw(weights, share=0.05, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")

@@ -24,6 +24,7 @@ from pantrylens.llm.arrays import offsets_of, owners_of, places_in, run_offsets
 from pantrylens.llm.corpus import SAMPLE_BYTES, bound_batches, labelled_sample, text_or_empty
 from pantrylens.llm.optimize import minimize, sigmoid
 from pantrylens.llm.string_kernel import feature_blocks, features, kernel_matrix
+from pantrylens.sources.scratch import materialize
 
 # A word on the clean side of the margin says nothing, however far beyond it lies.
 _CLEAN = -1.0
@@ -95,7 +96,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text scores like one of clean words. Repeated rows and null ids are scored like any other, no
     further column is read, and an empty table gives no rows.
     """
-    bound_batches(docs.sparkSession)
     shared, calibration = docs.sparkSession.sparkContext.broadcast(astuple(model.machine)), model.calibration
 
     @F.arrow_udf("double")
@@ -110,7 +110,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             known, known_margins = places.dictionary[:_REMEMBERED_WORDS], margins[:_REMEMBERED_WORDS]
             yield pa.array(sigmoid(_evidence(of_words[numbers], offsets) @ calibration))
 
-    return docs.select("doc_id", toxicity(_prepared()).alias("score"))
+    with bound_batches(docs.sparkSession):
+        return materialize(docs.select("doc_id", toxicity(_prepared()).alias("score")))
 
 
 def _prepared() -> Column:

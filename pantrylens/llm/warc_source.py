@@ -91,9 +91,9 @@ def write_warc(
     Files stay hidden until all tasks have succeeded, so a task that is lost and repeated leaves no duplicates.
     """
     _register(records.sparkSession)
-    bound_batches(records.sparkSession)
     writer = records.select("headers", "block").write.format("warc").mode("append")
-    writer.options(compress=compress, file_bytes=file_bytes).save(os.fspath(folder))
+    with bound_batches(records.sparkSession):
+        writer.options(compress=compress, file_bytes=file_bytes).save(os.fspath(folder))
 
 
 class WarcDataSource(ds.DataSource):

@@ -1,17 +1,33 @@
 from __future__ import annotations
 
-from pantrylens.llm.corpus import labelled_sample
+from pantrylens.llm.corpus import labelled_sample, one_per_id
 from tests.llm.support import documents
 from tests.support import assert_same_rows, frame
 
 LABELS = "doc_id long, grade int"
 
 
-def test_a_sample_over_its_bytes_leaves_out_the_longest_texts_and_cuts_none(spark):
+def test_a_sample_cuts_no_text_and_passes_over_one_that_alone_is_too_long(spark):
     texts = [(1, "x" * 1_000_000), (2, None), (3, "é" * 10), (4, "y" * 30), (5, "z" * 30), (None, "a"), (6, "b")]
     labels = frame(spark, LABELS, [*((doc_id, 1) for doc_id in range(1, 6)), (None, 1), (6, None), (7, 1)])
-    sample = labelled_sample(documents(spark, texts), labels, "grade", max_rows=100, max_bytes=79)
-    assert_same_rows(sample, [(2, "", 1), (3, "é" * 10, 1), (4, "y" * 30, 1)])
+    sample = labelled_sample(documents(spark, texts), labels, "grade", max_rows=100, max_bytes=80)
+    assert_same_rows(sample, [(2, "", 1), (3, "é" * 10, 1), (4, "y" * 30, 1), (5, "z" * 30, 1)])
+
+
+def test_a_sample_over_its_bytes_does_not_favour_short_texts(spark):
+    texts = [(doc_id, "x" * (100 if doc_id % 2 else 1)) for doc_id in range(1000)]
+    labels = frame(spark, LABELS, [(doc_id, 1) for doc_id, _ in texts])
+    sample = labelled_sample(documents(spark, texts), labels, "grade", max_rows=1000, max_bytes=10_000)
+    lengths = [len(row.text) for row in sample.collect()]
+    assert 9900 < sum(lengths) <= 10_000
+    assert 0.4 < lengths.count(100) / len(lengths) < 0.6
+
+
+def test_rows_that_differ_only_in_further_columns_are_chosen_whatever_their_order(spark):
+    rows = [(1, "same", source) for source in "abcdefg"]
+    forwards, backwards = (frame(spark, "doc_id long, text string, source string", some) for some in (rows, rows[::-1]))
+    assert one_per_id(forwards).count() == 1
+    assert_same_rows(one_per_id(forwards), one_per_id(backwards))
 
 
 def test_a_sample_over_its_rows_does_not_depend_on_their_order(spark):
