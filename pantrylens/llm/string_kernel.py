@@ -1,93 +1,121 @@
-"""A gap-weighted subsequence kernel on words (Lodhi and others, 2002).
+"""A gap-weighted subsequence kernel on spans of text (Lodhi and others, 2002).
 
-Two words are similar if they share subsequences of three or four characters, the word's two ends counting as
-characters. Each character that a subsequence skips lowers its weight, and it skips at most two. So an inserted
-letter weakens the matches that span it, where it would destroy those of plain n-grams. The kernel is normalised
-to give 1 for equal words.
+Two spans are similar if they share subsequences of characters. The space between words is a character like any
+other, so subsequences cross word boundaries and tell a phrase from its words. Each character that a subsequence skips
+lowers its weight. So an inserted letter weakens the matches that span it, where it would destroy those of plain
+n-grams. Every subsequence also has an *emphasis*, by which it counts in the kernel (Cancedda and others, 2003).
+
+Text is held as an array of symbols below ``ALPHABET``, in which 0 is padding that no subsequence includes. The kernel
+is a plain sum over subsequences, so a weighted sum of kernels is one weight per subsequence, and a running sum
+evaluates it for every span of a text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from pantrylens.llm.arrays import GOLDEN, offsets_of, places_in, scramble, text_bytes
+from pantrylens.llm.arrays import offsets_of, places_in
 
-ORDERS = (3, 4)
+ALPHABET = 128
+ORDERS = range(3, 11)
 MAX_GAPS = 2
-DECAY = 0.7
-
-_WORDS_AT_ONCE = 2048
+DECAY = 0.6
 
-# While a word's subsequences are sorted, the lowest bits of each hold the number of its gaps.
-_GAP_BITS = MAX_GAPS.bit_length()
-_WEIGHTS = DECAY ** np.arange(1 << _GAP_BITS)
+_SYMBOLS_AT_ONCE = 1 << 15
+_SPANS_AT_ONCE = 128
 
 
 class Features(NamedTuple):
-    """Sparse unit vectors: the ``word`` of each entry, a hash of its subsequence as ``code``, and its ``value``."""
+    """Sparse vectors, sorted by subsequence ``number``: the ``span`` that each entry belongs to, and its ``value``."""
 
-    word: np.ndarray
-    code: np.ndarray
+    number: np.ndarray
+    span: np.ndarray
     value: np.ndarray
 
 
-def feature_blocks(words: pa.Array) -> Iterator[Features]:
-    """The vectors whose inner products the kernel is, for a bounded number of equally long words at a time."""
-    lengths = pc.utf8_length(words).to_numpy()
-    framed = " " + text_bytes(words)[0].tobytes().decode()
-    characters = scramble(np.frombuffer(framed.encode("utf-32-le"), "<u4").astype(np.uint64))
-    starts = offsets_of(lengths + 1)
-    for length in np.unique(lengths).tolist():
-        group = np.flatnonzero(lengths == length)
-        for first in range(0, len(group), _WORDS_AT_ONCE):
-            chosen = group[first : first + _WORDS_AT_ONCE]
-            rows, codes, values = _vectors(characters[starts[chosen, None] + np.arange(length + 2)])
-            yield Features(chosen[rows], codes, values)
-
-
-def features(words: pa.Array) -> Features:
-    """All blocks of :func:`feature_blocks` in one, sorted by code."""
-    word, code, value = map(np.concatenate, zip(*feature_blocks(words), strict=True))
-    order = np.argsort(code)
-    return Features(word[order], code[order], value[order])
-
-
-def kernel_matrix(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
-    """The kernel of every word with every landmark."""
-    ours, theirs = features(words), features(landmarks)
-    starts, ends = (np.searchsorted(ours.code, theirs.code, side) for side in ("left", "right"))
-    by_landmark = np.split(np.argsort(theirs.word), np.cumsum(np.bincount(theirs.word))[:-1])
-    matrix = np.empty((len(landmarks), len(words)), np.float32)
-    for row, entries in zip(matrix, by_landmark, strict=True):
-        counts = ends[entries] - starts[entries]
-        shared = np.repeat(starts[entries], counts) + places_in(offsets_of(counts))
-        products = ours.value[shared] * np.repeat(theirs.value[entries], counts)
-        row[:] = np.bincount(ours.word[shared], products, len(words))
-    return matrix.T
-
-
-def _vectors(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, codes and values for a matrix with one word's hashed characters in each row."""
-    codes = []
-    for order in ORDERS:
-        for steps in combinations(range(1, min(order + MAX_GAPS, characters.shape[1])), order - 1):
-            starts = characters.shape[1] - steps[-1]
-            code = characters[:, :starts]
-            for step in steps:
-                code = code * GOLDEN + characters[:, step : step + starts]
-            codes.append(code << _GAP_BITS | steps[-1] + 1 - order)
-
-    # A subsequence may occur in a word several times; its weights then add up.
-    ordered = np.sort(np.hstack(codes))
-    codes, weights = ordered >> _GAP_BITS, _WEIGHTS[ordered.astype(np.uint8) % len(_WEIGHTS)]
-    is_new = np.ones(codes.shape, bool)
-    is_new[:, 1:] = codes[:, 1:] != codes[:, :-1]
-    firsts = np.flatnonzero(is_new)
-    rows, values = firsts // codes.shape[1], np.add.reduceat(weights.ravel(), firsts)
-    return rows, codes.ravel()[firsts], values / np.sqrt(np.bincount(rows, values**2))[rows]
+class Weights:
+    """The ``values`` of some distinct ``subsequences``, which are the padded rows of a matrix. All others weigh 0."""
+
+    def __init__(self, subsequences: np.ndarray, values: np.ndarray):
+        self.subsequences, self.values = subsequences, values
+
+        # A trie as a table with a row per node. Node 0 is a dead end, and node 1 the root.
+        nodes, edges = np.ones(len(subsequences), np.int64), np.empty(0, np.int64)
+        for symbols in subsequences.T:
+            level, places = np.unique((nodes * ALPHABET + symbols)[symbols > 0], return_inverse=True)
+            nodes[symbols > 0] = 2 + len(edges) + places
+            edges = np.concatenate([edges, level])
+        self._children = np.zeros((2 + len(edges)) * ALPHABET, np.int32)
+        self._children[edges] = (2 + np.arange(len(edges))) * ALPHABET
+        self._numbers = np.full(2 + len(edges), -1)
+        self._numbers[nodes] = np.arange(len(nodes))
+
+    def occurrences(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, float]]:
+        """Where the subsequences start, and their numbers, in groups of one extent and one discount for gaps."""
+        padded = np.pad(symbols, (0, ORDERS[-1] + MAX_GAPS))
+        by_gaps = [(np.arange(len(symbols)), self._children[ALPHABET:].take(symbols))]
+        for taken in range(1, ORDERS[-1]):
+            earlier, by_gaps = by_gaps, []
+            for gaps in range(MAX_GAPS + 1):
+                starts, rows = map(np.concatenate, zip(*earlier[: gaps + 1], strict=True))
+                rows = self._children.take(rows + padded[taken + gaps :].take(starts))
+                alive = np.flatnonzero(rows > 0)
+                starts, rows = starts.take(alive), rows.take(alive)
+                by_gaps.append((starts, rows))
+                if taken + 1 in ORDERS:
+                    numbers = self._numbers.take(rows // ALPHABET)
+                    complete = np.flatnonzero(numbers >= 0)
+                    yield starts[complete], numbers[complete], taken + 1 + gaps, DECAY**gaps
+
+
+def span_sums(symbols: np.ndarray, weights: Weights, width: int) -> np.ndarray:
+    """For the span of ``width`` symbols from every place, the sum of its subsequences' ``weights``, less for gaps."""
+    sums = np.empty(len(symbols), np.float32)
+    for first in range(0, len(symbols), _SYMBOLS_AT_ONCE):
+        block, wanted = symbols[first : first + _SYMBOLS_AT_ONCE + width], sums[first : first + _SYMBOLS_AT_ONCE]
+
+        # Going by the place where a span ends, a subsequence enters at its own end and leaves a width after its start.
+        changes = np.zeros(len(block) + width + 1)
+        for starts, numbers, extent, discount in weights.occurrences(block):
+            if extent <= width:
+                np.add.at(changes, starts + extent, weights.values[numbers] * discount)
+                np.subtract.at(changes, starts + width + 1, weights.values[numbers] * discount)
+        wanted[:] = np.cumsum(changes)[width : width + len(wanted)]
+    return sums
+
+
+def features(spans: np.ndarray, emphasis: Weights) -> Features:
+    """Every occurrence of an emphasised subsequence, with its discount, in a matrix with a span in each row."""
+    apart = np.pad(spans, ((0, 0), (0, MAX_GAPS + 1)))
+    found = (
+        (numbers, starts // apart.shape[1], np.full(len(starts), discount))
+        for starts, numbers, _, discount in emphasis.occurrences(apart.ravel())
+    )
+    number, span, value = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(number, kind="stable")
+    return Features(number[order], span[order], value[order])
+
+
+def kernel_matrix(spans: np.ndarray, landmarks: np.ndarray, emphasis: Weights) -> np.ndarray:
+    """The kernel of every span with every landmark."""
+    theirs = features(landmarks, emphasis)
+    matrix = np.empty((len(spans), len(landmarks)), np.float32)
+    for first in range(0, len(spans), _SPANS_AT_ONCE):
+        ours, rows = features(spans[first : first + _SPANS_AT_ONCE], emphasis), matrix[first : first + _SPANS_AT_ONCE]
+        starts, ends = (np.searchsorted(theirs.number, ours.number, side) for side in ("left", "right"))
+        mine = np.repeat(np.arange(len(starts)), ends - starts)
+        shared = starts[mine] + places_in(offsets_of(ends - starts))
+        products = (ours.value * emphasis.values[ours.number])[mine] * theirs.value[shared]
+        cells = ours.span[mine] * len(landmarks) + theirs.span[shared]
+        rows[:] = np.bincount(cells, products, rows.size).reshape(rows.shape)
+    return matrix
+
+
+def folded(landmarks: np.ndarray, coefficients: np.ndarray, emphasis: Weights) -> Weights:
+    """The weights for which :func:`span_sums` gives this weighted sum of a span's kernels with the landmarks."""
+    number, landmark, value = features(landmarks, emphasis)
+    values = np.bincount(number, coefficients[landmark] * value, len(emphasis.values)) * emphasis.values
+    return Weights(emphasis.subsequences[values != 0], values[values != 0])

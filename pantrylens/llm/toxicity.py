@@ -1,72 +1,71 @@
 """A toxicity classifier: a support vector machine on a subsequence string kernel, with Nyström landmarks.
 
-It learns from labelled sentences or longer texts. A label does not say which words are the insults, so training
-is by multiple instances (Andrews and others, 2002): all words of clean texts are negative examples, and each toxic
-text supplies its most suspicious words as positive ones. The kernel tolerates inserted and changed letters;
-punctuation inside a word, digits for letters and s p a c e d letters are undone beforehand.
-
-A text's score is a logistic function of the two highest margins among all its words, so an insult is not diluted
-in a long document. Scoring shuffles nothing, and the model's size is bounded by the number of landmarks.
+It learns from labelled sentences or longer texts. Its examples are spans of ``SPAN`` characters from any place, so
+an insult may be a word or a phrase of ordinary words. A label does not say where the insult stands, so training is by
+multiple instances (Andrews and others, 2002): every span of a clean text is a negative example, and the machine's
+own margins choose the positive ones of a toxic text. Negatives are mined until no clean text has a span that
+violates the margin by more than those in use. The kernel emphasises a subsequence by how much more often toxic
+texts have it (after Wang and Manning, 2012), which keeps the words around an insult from being learned with it.
+
+A text's score is a logistic function of the highest margin among all its spans, so an insult is not diluted in a
+long document. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.llm.arrays import offsets_of, owners_of, places_in, run_offsets
-from pantrylens.llm.corpus import SAMPLE_BYTES, bound_batches, labelled_sample, text_or_empty
+from pantrylens.llm.arrays import GOLDEN, find_sorted, owners_of, run_offsets, scramble
+from pantrylens.llm.corpus import SAMPLE_BYTES, bound_batches, labelled_sample
 from pantrylens.llm.optimize import minimize, sigmoid
-from pantrylens.llm.string_kernel import feature_blocks, features, kernel_matrix
+from pantrylens.llm.spelt_text import SPAN, Spelt, spell
+from pantrylens.llm.string_kernel import ORDERS, Weights, folded, kernel_matrix, span_sums
 from pantrylens.sources.scratch import materialize
 
-# A word on the clean side of the margin says nothing, however far beyond it lies.
-_CLEAN = -1.0
-
-# A longer run of letters is read in overlapping windows.
-_WINDOW = 24
+# In each of the first passes the positive examples are chosen anew, and a share of the landmarks is added.
+_CHOOSING_PASSES = 3
 
-_STEM_LENGTHS = (4, 5, 6, 7, 8, _WINDOW)
-_MINING_PASSES = 3
-_NEGATIVES_PER_PASS = 1200
-_REMEMBERED_WORDS = 200_000
+# Landmarks are examples, and their most telling stretches of these lengths.
+_LANDMARK_LENGTHS = (11, 18, SPAN)
 
-_SPACE_BETWEEN_LETTERS = r" (?<=(?<!\S)\p{L} )(?=\p{L}(?!\p{L}))"
+# A toxic text's best span is an example if it beats this share of the clean texts; its others must beat the second.
+_SHARES_TO_BEAT = (0.9, 0.99)
 
-# Digits that are commonly typed for letters.
-_LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+# A violation of the margin below this is not worth another example.
+_TOLERANCE = 0.1
 
+_TEXTS_AT_ONCE = 64
 
-@dataclass(frozen=True)
-class WordMachine:
-    """A support vector machine on words, with its landmarks folded into one weight per subsequence code."""
 
-    codes: np.ndarray
-    weights: np.ndarray
-    bias: float
+class Peaks(NamedTuple):
+    """``spans`` that beat all near them: the ``text`` of each, its ``margin``, and if it is the text's ``best``."""
 
-    def margins(self, words: pa.Array) -> np.ndarray:
-        """The decision value of each word: about 1 for a known insult, and -1 or less for a clean word."""
-        margins = np.full(len(words), self.bias)
-        known, weights = pa.array(self.codes), np.append(self.weights, 0.0)
-        for block in feature_blocks(words):
-            places = pc.index_in(block.code, known).fill_null(len(known)).to_numpy()
-            np.add.at(margins, block.word, weights[places] * block.value)
-        return margins
+    spans: np.ndarray
+    text: np.ndarray
+    margin: np.ndarray
+    best: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The word machine, and the logistic ``calibration`` of a text's highest margin, its second highest, and 1."""
+    """A span's margin is ``bias`` plus its kernels with the ``landmarks``, weighted by ``coefficients``.
 
-    machine: WordMachine
-    calibration: np.ndarray
+    ``calibration`` holds the slope and the offset that turn a text's highest margin into log odds.
+    """
+
+    emphasis: Weights
+    landmarks: np.ndarray
+    coefficients: np.ndarray
+    bias: float
+    calibration: tuple[float, float]
 
 
 def fit_toxicity(
@@ -74,161 +73,92 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 5000,
-    landmarks: int = 768,
-    penalty: float = 10.0,
+    landmarks: int = 512,
+    penalty: float = 0.02,
     max_bytes: int = SAMPLE_BYTES,
+    subsequences: int = 20_000,
 ) -> ToxicityModel:
     """Learn from the 0/1 column ``label`` of ``labels``, on at most ``max_rows`` of the labelled ``texts``.
 
-    The longest of those are left out if they exceed ``max_bytes`` together.
-
-    Both tables have a ``doc_id``. ``penalty`` is the cost of a margin violation. Null labels are ignored. Without
-    examples of both classes every text gets the same score, which is below 0.5 unless most labels are 1.
+    Fewer are used if they exceed ``max_bytes`` together; within that sample every span counts. Both tables have a
+    ``doc_id``. ``penalty`` is the cost of a margin violation. The model's size is set by the numbers of ``landmarks``
+    and of ``subsequences`` that the kernel emphasises. Null labels are ignored. Without examples of both classes
+    every text gets the same score, which is below 0.5 unless most labels are 1.
     """
     sample = labelled_sample(texts, labels.select("doc_id", F.col(label).cast("boolean")), label, max_rows, max_bytes)
-    table = sample.withColumn("text", _prepared()).toArrow().sort_by("doc_id")
-    return _fit(table["text"], table["label"].to_numpy(), landmarks, penalty)
+    table = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("doc_id")
+    corpus = [spell(batch["text"]) for batch in table.to_batches(_TEXTS_AT_ONCE)]
+    return train(corpus, table["label"].to_numpy(), landmarks, subsequences, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give every row its ``doc_id`` and a ``score`` from 0 to 1: the chance that its whole ``text`` is toxic.
 
-    A null or empty text scores like one of clean words. Repeated rows and null ids are scored like any other, no
-    further column is read, and an empty table gives no rows.
+    One rule holds for texts and words of every length. A null or empty text gets the lowest score there is. Repeated
+    rows and null ids are scored like any other, no further column is read, and an empty table gives no rows.
     """
-    shared, calibration = docs.sparkSession.sparkContext.broadcast(astuple(model.machine)), model.calibration
+    weights = folded(model.landmarks, model.coefficients, model.emphasis)
+    subsequences, values, bias, (slope, offset) = weights.subsequences, weights.values, model.bias, model.calibration
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        machine = WordMachine(*shared.value)
-        known, known_margins = pa.array([], pa.string()), np.empty(0)
+        known = Weights(subsequences, values)
         for texts in batches:
-            words, numbers, offsets = _tokenize(texts)
-            places = pa.concat_arrays([known, words]).dictionary_encode()
-            margins = np.concatenate([known_margins, machine.margins(places.dictionary[len(known) :])])
-            of_words = margins[places.indices[len(known) :].to_numpy()]
-            known, known_margins = places.dictionary[:_REMEMBERED_WORDS], margins[:_REMEMBERED_WORDS]
-            yield pa.array(sigmoid(_evidence(of_words[numbers], offsets) @ calibration))
+            yield pa.array(sigmoid(slope * (highest_sums(spell(texts), known) + bias) + offset))
 
     with bound_batches(docs.sparkSession):
-        return materialize(docs.select("doc_id", toxicity(_prepared()).alias("score")))
-
-
-def _prepared() -> Column:
-    return F.regexp_replace(text_or_empty(), _SPACE_BETWEEN_LETTERS, "")
-
-
-def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, the number of each occurrence, and the texts' offsets among those."""
-    lists = pc.utf8_split_whitespace(texts.cast(pa.string()))
-    tokens = lists.flatten().dictionary_encode()
-    windows, firsts = _windows(_letters(pc.utf8_lower(tokens.dictionary)))
-    words, numbers = windows.dictionary_encode(), tokens.indices.to_numpy()
-
-    counts = np.diff(firsts)[numbers]
-    offsets = offsets_of(counts)
-    occurrences = words.indices.to_numpy()[np.repeat(firsts[numbers], counts) + places_in(offsets)]
-    return words.dictionary, occurrences, offsets[offsets_of(pc.list_value_length(lists).to_numpy())]
-
-
-def _letters(tokens: pa.Array) -> pa.Array:
-    """The letters that each token spells; none for a token without any."""
-    tokens = pc.ascii_rtrim(tokens, ".,")
-    mixed = pc.invert(pc.utf8_is_alpha(tokens))
-    cleaned = pc.replace_substring_regex(tokens.filter(mixed), r"^\PL+$", "")
-    for digit, letter in _LOOKALIKES.items():
-        cleaned = pc.replace_substring(cleaned, digit, letter)
-    return pc.replace_with_mask(tokens, mixed, pc.replace_substring_regex(cleaned, r"\PL+", ""))
+        return materialize(docs.select("doc_id", toxicity(F.make_valid_utf8("text")).alias("score")))
 
 
-def _windows(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words without the empty ones and with the long ones cut into windows, and where each word's begin."""
-    lengths, step = pc.utf8_length(words).to_numpy(), _WINDOW // 2
-    counts = np.maximum((lengths - 1) // step, lengths > 0)
-    offsets = offsets_of(counts)
-    long = words.filter(counts > 1).to_pylist()
-    cut = [word[start : start + _WINDOW] for word in long for start in range(0, len(word) - step, step)]
-    chosen = owners_of(offsets)
-    chosen[counts[chosen] > 1] = len(words) + np.arange(len(cut))
-    return pa.concat_arrays([words, pa.array(cut, pa.string())]).take(chosen), offsets
+def highest_sums(texts: Spelt, weights: Weights) -> np.ndarray:
+    """Per text, the highest weighted sum of any of its spans, without the noise that a running sum leaves."""
+    return np.maximum.reduceat(span_sums(texts.symbols, weights, SPAN), texts.offsets[:-1]).astype(float).round(6)
 
 
-def _evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row per text: its highest margin, its second highest, and 1."""
-    telling = np.flatnonzero(margins > _CLEAN)
-    texts = np.searchsorted(offsets, telling, "right") - 1
-    descending = margins[telling][np.lexsort((-margins[telling], texts))]
-    ranks = places_in(run_offsets(texts))
-    evidence = np.tile([_CLEAN, _CLEAN, 1.0], (len(offsets) - 1, 1))
-    evidence[texts[ranks < 2], ranks[ranks < 2]] = descending[ranks < 2]
-    return evidence
-
-
-def _fit(texts: pa.ChunkedArray, toxic: np.ndarray, landmarks: int, penalty: float) -> ToxicityModel:
-    words, numbers, offsets = _tokenize(texts.combine_chunks())
-    machine = _fit_machine(words, *_distinct_pairs(owners_of(offsets), numbers), toxic, landmarks, penalty)
-    evidence = _evidence(machine.margins(words)[numbers], offsets)
-    return ToxicityModel(machine, _calibrate(evidence, toxic))
-
-
-def _distinct_pairs(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(texts << 32 | items)
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _suspicion(words: pa.Array, texts: np.ndarray, in_texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """How far each word, or the most telling of its beginnings, is confined to toxic texts.
-
-    It is 0 up to the level that some word of so many would reach by chance, so a wrong label supplies no example.
-    """
-    in_toxic, in_clean = (np.bincount(in_texts, side[texts], len(words)) for side in (toxic, ~toxic))
-    suspicion = np.zeros(len(words))
-    for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode().indices.to_numpy()
-        suspicion = np.maximum(suspicion, (np.bincount(stems, in_toxic) / (np.bincount(stems, in_clean) + 1))[stems])
-    by_chance = np.log(len(words)) / np.log((len(texts) + 2) / (toxic[texts].sum() + 1))
-    return np.where((in_toxic > 2 * in_clean) & (suspicion > min(by_chance, suspicion.max() / 2)), suspicion, 0.0)
-
-
-def _fit_machine(
-    words: pa.Array, texts: np.ndarray, in_texts: np.ndarray, toxic: np.ndarray, landmarks: int, penalty: float
-) -> WordMachine:
-    """Train on each toxic text's most suspicious words, against the clean words that are hardest to tell from them.
-
-    ``texts`` and ``in_texts`` list every text's distinct words, as pairs of their numbers.
+def train(
+    corpus: Sequence[Spelt], toxic: np.ndarray, landmark_count: int, subsequences: int, penalty: float
+) -> ToxicityModel:
+    """Fit the machine to batches of spelt texts, of which ``toxic`` says which are."""
+    emphasis = weights = _emphasis(corpus, toxic, subsequences)
+    landmarks = negatives = np.empty((0, SPAN), np.uint8)
+    coefficients, bias, owners = np.empty(0), -1.0, np.empty(0, int)
+    if not len(emphasis.values):
+        return ToxicityModel(emphasis, landmarks, coefficients, bias, _calibrate(np.full(len(toxic), bias), toxic))
+
+    for turn in count():
+        peaks = _peaks(corpus, weights, bias)
+        in_use = np.full(len(toxic), -1.0 if turn else -np.inf)
+        np.maximum.at(in_use, owners, _sums_within(negatives, weights, SPAN)[:, 0] + bias)
+        clean = peaks.best & ~toxic[peaks.text]
+        violating = np.flatnonzero(clean & (peaks.margin > in_use[peaks.text] + _TOLERANCE))
+        if turn >= _CHOOSING_PASSES and not len(violating):
+            return ToxicityModel(emphasis, landmarks, coefficients, bias, _calibrate(peaks.margin[peaks.best], toxic))
+        violating = violating[np.argsort(-peaks.margin[violating], kind="stable")]
+        negatives = np.vstack([negatives, peaks.spans[violating]])
+        owners = np.concatenate([owners, peaks.text[violating]])
+
+        if turn < _CHOOSING_PASSES:
+            bar = np.where(peaks.best, *np.quantile(peaks.margin[clean], _SHARES_TO_BEAT))
+            positives = peaks.spans[toxic[peaks.text] & (peaks.margin > bar)]
+            room = landmark_count * (turn + 1) // _CHOOSING_PASSES
+            landmarks = _more_landmarks(landmarks, positives, weights, (len(landmarks) + 2 * room) // 3)
+            landmarks = _more_landmarks(landmarks, peaks.spans[violating[: len(positives)]], weights, room)
+        coefficients, bias = fit_svm(positives, negatives, landmarks, emphasis, penalty)
+        weights = folded(landmarks, coefficients, emphasis)
+
+
+def fit_svm(
+    positives: np.ndarray, negatives: np.ndarray, landmarks: np.ndarray, emphasis: Weights, penalty: float
+) -> tuple[np.ndarray, float]:
+    """The landmarks' coefficients and the bias of least squared hinge loss.
+
+    The machine is linear in the Nyström space: that of the kernels with the landmarks, whitened by their own.
     """
-    machine = WordMachine(np.empty(0, np.uint64), np.empty(0), _CLEAN)
-    if not len(words):
-        return machine
-    suspicion = _suspicion(words, texts, in_texts, toxic)[in_texts]
-    highest = np.zeros(len(toxic))
-    np.maximum.at(highest, texts, suspicion)
-    support = np.bincount(in_texts, toxic[texts] & (suspicion > 0.5 * highest[texts]), len(words))
-    positives = np.argsort(-support, kind="stable")[: np.count_nonzero(support)]
-    unused = np.flatnonzero((np.bincount(in_texts, ~toxic[texts], len(words)) > 0) & (support == 0))
-    if not len(positives) or not len(unused):
-        return machine
-
-    hardness = np.bincount(in_texts).astype(float)
-    negatives = unused[:0]
-    for mined in range(_MINING_PASSES):
-        if mined:
-            hardness = machine.margins(words)
-        hardest, unused = np.split(unused[np.argsort(-hardness[unused], kind="stable")], [_NEGATIVES_PER_PASS])
-        negatives = np.concatenate([negatives, hardest])
-        negatives = negatives[np.argsort(-hardness[negatives], kind="stable")]
-        anchors = np.concatenate([positives[: landmarks // 2], negatives])[:landmarks]
-        signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        machine = _fit_svm(words.take(np.concatenate([positives, negatives])), signs, words.take(anchors), penalty)
-    return machine
-
-
-def _fit_svm(words: pa.Array, signs: np.ndarray, landmarks: pa.Array, penalty: float) -> WordMachine:
-    """Minimise the squared hinge loss in the Nyström space: kernels with the landmarks, whitened by their own."""
-    spread, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks).astype(float))
-    whitening = (axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])).astype(np.float32)
-    points = kernel_matrix(words, landmarks) @ whitening
+    spread, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks, emphasis).astype(float))
+    spanned = spread > 1e-6 * spread.max(initial=0)
+    whitening = (axes[:, spanned] / np.sqrt(spread[spanned])).astype(np.float32)
+    points = kernel_matrix(np.vstack([positives, negatives]), landmarks, emphasis) @ whitening
+    signs = np.repeat([1, -1], [len(positives), len(negatives)])
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         normal, bias = parameters[:-1], parameters[-1]
@@ -237,20 +167,99 @@ def _fit_svm(words: pa.Array, signs: np.ndarray, landmarks: pa.Array, penalty: f
         loss = normal @ normal / 2 + penalty * slack @ slack
         return loss, np.append(normal + pull.astype(np.float32) @ points, pull.sum())
 
-    solution = minimize(objective, np.append(np.zeros(points.shape[1]), _CLEAN))
-    entries = features(landmarks)
-    firsts = run_offsets(entries.code)[:-1]
-    weights = np.add.reduceat((whitening @ solution[:-1])[entries.word] * entries.value, firsts)
-    return WordMachine(entries.code[firsts], weights, float(solution[-1]))
+    solution = minimize(objective, np.append(np.zeros(points.shape[1]), -1))
+    return whitening @ solution[:-1], float(solution[-1])
+
 
+def _emphasis(corpus: Sequence[Spelt], toxic: np.ndarray, size: int) -> Weights:
+    """The ``size`` runs of symbols that toxic texts have most above chance, weighing the squared log of that ratio.
 
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression on the evidence, drawn towards the machine's own rule: toxic from a margin of 0."""
-    prior = np.array([4.0, 0.0, 0.0])
+    Chance allows the count that the clean texts predict, plus two standard deviations and one text.
+    """
+    runs, excess = np.empty((0, ORDERS[-1]), np.uint8), np.empty(0)
+    odds = (toxic.sum() + 1) / ((~toxic).sum() + 1)
+    for order in ORDERS if toxic.any() and not toxic.all() else ():
+        holdings = [_once_per_text(*_runs(*texts, order)[1:]) for texts in _chosen(corpus, toxic)]
+        codes, in_toxic = np.unique(np.concatenate(holdings), return_counts=True)
+        codes, in_toxic = codes[in_toxic > 1], in_toxic[in_toxic > 1]
+        expected = np.full(len(codes), odds)
+        for texts in _chosen(corpus, ~toxic):
+            np.add.at(expected, find_sorted(codes, _once_per_text(*_runs(*texts, order)[1:]))[1], odds)
+        ratios = in_toxic / (expected + 2 * np.sqrt(expected) + 1)
+        codes, ratios = codes[ratios > 1], ratios[ratios > 1]
+
+        spelt_out = np.zeros((len(codes), ORDERS[-1]), np.uint8)
+        for symbols, owners in _chosen(corpus, toxic):
+            starts, held, _ = _runs(symbols, owners, order)
+            found, places = find_sorted(codes, held)
+            spelt_out[places, :order] = symbols[starts[found, None] + np.arange(order)]
+        runs, excess = np.vstack([runs, spelt_out]), np.concatenate([excess, ratios])
+    most = np.argsort(-excess, kind="stable")[:size]
+    return Weights(runs[most], np.log(excess[most]) ** 2)
+
+
+def _chosen(corpus: Sequence[Spelt], wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batch by batch, the symbols of the ``wanted`` texts, and the text within the batch that each belongs to."""
+    for symbols, offsets in corpus:
+        owners = owners_of(offsets)
+        yield symbols[: len(owners)][wanted[owners]], owners[wanted[owners]]
+        wanted = wanted[len(offsets) - 1 :]
+
+
+def _runs(symbols: np.ndarray, owners: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, a 48-bit hash and the text of every run of ``order`` symbols."""
+    padded, hashes = np.pad(symbols, (0, order)), np.zeros(len(symbols), np.uint64)
+    for step in range(order):
+        hashes = hashes * GOLDEN + padded[step:][: len(symbols)]
+    starts = np.flatnonzero((symbols > 0) & (padded[order - 1 : -1] > 0))
+    return starts, (scramble(hashes[starts]) >> 16).view(np.int64), owners[starts]
+
+
+def _once_per_text(codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The codes in order, each once for every text that has it."""
+    stride = texts.max(initial=0) + 1
+    pairs = np.sort(codes * stride + texts)
+    return pairs[run_offsets(pairs)[:-1]] // stride
+
+
+def _peaks(corpus: Sequence[Spelt], weights: Weights, bias: float) -> Peaks:
+    """Every text's best span, and its other spans of positive margin that no span near them beats."""
+    found, first_text = [], 0
+    for symbols, offsets in corpus:
+        cells = span_sums(symbols, weights, SPAN)[: offsets[-1]].reshape(-1, SPAN)
+        margins, texts = cells.max(axis=1) + bias, first_text + owners_of(offsets // SPAN)
+        best = np.zeros(len(cells), bool)
+        best[np.lexsort((-margins, texts))[offsets[:-1] // SPAN]] = True
+        chosen = np.flatnonzero(best | (margins > np.roll(margins, 1).clip(0)) & (margins >= np.roll(margins, -1)))
+        starts = chosen * SPAN + cells[chosen].argmax(axis=1)
+        found.append((symbols[starts[:, None] + np.arange(SPAN)], texts[chosen], margins[chosen], best[chosen]))
+        first_text += len(offsets) - 1
+    return Peaks(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def _sums_within(spans: np.ndarray, weights: Weights, width: int) -> np.ndarray:
+    """Per span, the weighted sum of each of its stretches of ``width``."""
+    return span_sums(spans.ravel(), weights, width).reshape(spans.shape)[:, : SPAN - width + 1]
+
+
+def _more_landmarks(landmarks: np.ndarray, spans: np.ndarray, weights: Weights, size: int) -> np.ndarray:
+    """Fill the landmarks up to ``size`` with the spans' stretches of highest weight, the most frequent first."""
+    offers = [landmarks]
+    for length in _LANDMARK_LENGTHS:
+        places = _sums_within(spans, weights, length).argmax(axis=1)[:, None] + np.arange(length)
+        offers.append(np.pad(np.take_along_axis(spans, places, axis=1), ((0, 0), (0, SPAN - length))))
+    distinct, firsts, counts = np.unique(np.vstack(offers), axis=0, return_index=True, return_counts=True)
+    order = np.lexsort((firsts, -counts))
+    return np.vstack([landmarks, distinct[order[firsts[order] >= len(landmarks)]]])[:size]
+
+
+def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Logistic regression on the margins, drawn towards the machine's own rule: toxic from a margin of 0."""
+    prior, evidence = np.array([4.0, 0.0]), np.column_stack([margins, np.ones(len(margins))])
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits = evidence @ weights
         loss = np.logaddexp(0, np.where(toxic, -logits, logits)).sum() + (weights - prior) @ (weights - prior) / 2
         return loss, (sigmoid(logits) - toxic) @ evidence + weights - prior
 
-    return minimize(objective, prior)
+    return tuple(minimize(objective, prior).tolist())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -14,8 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from pantrylens.llm.queries import toxicity_scores
-from pantrylens.llm.string_kernel import DECAY, MAX_GAPS, ORDERS, kernel_matrix
-from pantrylens.llm.toxicity import fit_toxicity, score_toxicity
+from pantrylens.llm.spelt_text import SPAN, spell, symbol_of
+from pantrylens.llm.string_kernel import DECAY, MAX_GAPS, ORDERS, Weights, kernel_matrix
+from pantrylens.llm.toxicity import fit_svm, fit_toxicity, score_toxicity
 from tests.llm.support import documents, prose, stored
 from tests.support import arrow_table, assert_same_rows, frame, rows_of, sorted_rows
 
@@ -23,19 +23,39 @@ LABELS = "doc_id long, toxic int"
 INSULTS = ["blockhead", "nitwit", "numbskull", "dimwit"]
 
 
-def plain_kernel(one: str, other: str) -> float:
-    """The kernel from a list of all subsequences."""
+def symbols(text: str) -> tuple[int, ...]:
+    return tuple(map(symbol_of, text))
 
-    def vector(word: str) -> Counter:
-        framed, weights = f" {word} ", Counter()
+
+def as_rows(runs: list[tuple[int, ...]], width: int = SPAN) -> np.ndarray:
+    return np.array([[*run, *[0] * (width - len(run))] for run in runs], np.uint8)
+
+
+def plain_vector(span: tuple[int, ...]) -> Counter:
+    """All subsequences of a span, each with the sum of its discounts."""
+    vector = Counter()
+    for first in range(len(span)):
         for order in ORDERS:
-            for places in combinations(range(len(framed)), order):
-                if (gaps := places[-1] - places[0] + 1 - order) <= MAX_GAPS:
-                    weights["".join(framed[place] for place in places)] += DECAY**gaps
-        return weights
+            for rest in combinations(range(first + 1, min(first + order + MAX_GAPS, len(span))), order - 1):
+                vector[span[first], *(span[place] for place in rest)] += DECAY ** (rest[-1] - first + 1 - order)
+    return vector
+
+
+def plain_kernels(spans: np.ndarray, landmarks: np.ndarray, emphasis: Weights) -> np.ndarray:
+    def unpadded(row: np.ndarray) -> tuple[int, ...]:
+        return tuple(row[row > 0].tolist())
 
-    a, b = vector(one), vector(other)
-    return sum(a[key] * b[key] for key in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+    keys = list(map(unpadded, emphasis.subsequences))
+    ours, theirs = (
+        np.array([[vector[key] for key in keys] for vector in map(plain_vector, map(unpadded, rows))])
+        for rows in (spans, landmarks)
+    )
+    return ours * emphasis.values @ theirs.T
+
+
+def even_emphasis(spans: list[tuple[int, ...]]) -> Weights:
+    keys = sorted({key for span in spans for key in plain_vector(span)})
+    return Weights(as_rows(keys, ORDERS[-1]), np.array([1 / len(key) ** 2 for key in keys]))
 
 
 @pytest.fixture(scope="module")
@@ -54,10 +74,70 @@ def scores_of(spark, model, texts: list[str | None]) -> list[float]:
     return [score for _, score in sorted_rows(score_toxicity(documents(spark, enumerate(texts)), model))]
 
 
+def test_texts_are_spelt_without_their_disguises():
+    texts = {None: "", " ?! 42 ": "", "A  b c-D\te": "ab cd e", "H3ll0,\n Ñandú!": "hello ñandú", "x y z": "xyz"}
+    spelt, offsets = spell(pa.array(["sliced off", *texts], pa.string())[1:])
+    found = [tuple(filter(None, spelt[start:end].tolist())) for start, end in zip(offsets, offsets[1:])]
+    assert found == [symbols(f" {words} ") for words in texts.values()]
+
+
 def test_the_kernel_equals_its_definition():
-    words = ["a", "aaaa", "nitwit", "nitwwit", "nit", "banana", "ñandú\U0001f345"]
-    expected = [[plain_kernel(word, landmark) for landmark in words[1:]] for word in words]
-    assert kernel_matrix(pa.array(words), pa.array(words)[1:]) == pytest.approx(np.array(expected), abs=1e-6)
+    spans = list(map(symbols, ["a", "aaaaaaa", "you nitwit", "you nitwwit too", "nit wit", "banana bandana", "ñandú"]))
+    arguments = as_rows(spans), as_rows(spans[1:]), even_emphasis(spans)
+    assert kernel_matrix(*arguments) == pytest.approx(plain_kernels(*arguments), rel=1e-5)
+
+
+def test_the_machine_has_the_margins_of_a_plain_nystrom_solution():
+    random = Random(0)
+    spans = [symbols(" ".join([*prose(random, 2), "nitwit" * (number < 12)])) for number in range(40)]
+    rows, emphasis, signs = as_rows(spans), even_emphasis(spans[::3]), np.repeat([1, -1], [12, 28])
+    kernels = np.column_stack([plain_kernels(rows, rows[::3], emphasis), np.ones(40)])
+    ridge = np.pad(kernels[::3, :-1], (0, 1))
+    solution = np.zeros(len(ridge))
+    for _ in range(50):
+        short = signs * (kernels @ solution) < 1
+        solution = np.linalg.solve(ridge + kernels[short].T @ kernels[short], kernels[short].T @ signs[short])
+    coefficients, bias = fit_svm(rows[:12], rows[12:], rows[::3], emphasis, penalty=0.5)
+    assert kernels @ [*coefficients, bias] == pytest.approx(kernels @ solution, abs=0.01)
+
+
+def test_a_score_comes_from_the_highest_margin_of_all_spans(spark, model):
+    texts = ["what a numbskull you are to say that again", "knit with wit", "blocxkhead"]
+    expected = []
+    for text in texts:
+        padded = (0,) * SPAN + symbols(f" {text} ")
+        spans = as_rows([padded[start : start + SPAN] for start in range(len(padded))])
+        margins = plain_kernels(spans, model.landmarks, model.emphasis) @ model.coefficients + model.bias
+        expected.append(1 / (1 + np.exp(-np.dot(model.calibration, [margins.max(), 1]))))
+    assert scores_of(spark, model, texts) == pytest.approx(expected, abs=1e-4)
+
+
+def test_phrases_of_ordinary_words_are_caught_also_with_an_inserted_letter(spark):
+    random, phrases = Random(4), ["you are a waste of space", "nobody likes you"]
+    vocabulary = 2 * " ".join(phrases).split() + prose(random, 150)
+
+    def text(toxic: bool, insertion: str = "") -> str:
+        words, phrase = random.choices(vocabulary, k=random.randint(20, 120)), random.choice(phrases)
+        if toxic:
+            place = random.randrange(1, len(phrase))
+            words.insert(random.randrange(len(words)), phrase[:place] + insertion + phrase[place:])
+        return " ".join(words)
+
+    labels = [(number, int(number % 6 == 0)) for number in range(1200)]
+    model = fit_toxicity(documents(spark, [(key, text(toxic)) for key, toxic in labels]), frame(spark, LABELS, labels))
+    unseen = [text(toxic, random.choice(letters)) for toxic, letters in [(1, [""]), (1, "aexz"), (0, [""])] * 200]
+    plain, disguised, clean = (np.array(scores_of(spark, model, unseen)).reshape(-1, 3) >= 0.5).mean(axis=0)
+    assert plain == 1 and disguised >= 0.95 and clean <= 0.01
+
+
+def test_any_number_of_hard_clean_examples_is_learned(spark):
+    random = Random(5)
+    lookalikes = [f"{' '.join(prose(random, 2))} nitwi{''.join(prose(random, 2))}" for _ in range(4500)]
+    lookalikes = [text for text in lookalikes if "nitwit" not in text]
+    texts = lookalikes + [f"{' '.join(prose(random, 2))} nitwit" for _ in range(300)]
+    labels = frame(spark, LABELS, [(number, int(number >= len(lookalikes))) for number in range(len(texts))])
+    scores = scores_of(spark, fit_toxicity(documents(spark, enumerate(texts)), labels), texts)
+    assert max(scores[: len(lookalikes)]) < 0.1 < 0.9 < min(scores[len(lookalikes) :])
 
 
 def test_disguised_insults_are_caught_and_new_clean_sentences_are_not(spark, model):
