@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pantrylens.functions import evaluated_once
 from pantrylens.llm.arrays import flat_lists, owners_of, places_in, run_offsets
 from pantrylens.llm.corpus import one_per_id
 from pantrylens.operators.ranking import top_per_group
@@ -95,7 +96,7 @@ def mine_hard_negatives(
     candidates, anchors = usable.drop("anchor"), usable.where("anchor").drop("anchor")
 
     def search(asking: DataFrame, pool: Column, same_label: bool, k: int) -> DataFrame:
-        sides = (side.withColumn("pool", pool) for side in (asking, candidates))
+        sides = (side.withColumn("pool", evaluated_once(pool)) for side in (asking, candidates))
         return _best_in_bands(*sides, same_label, k, cluster_size, values_per_task)
 
     # Positives share the anchor's label, so there an anchor meets only the pool of rows that its label falls into.
