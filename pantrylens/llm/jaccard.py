@@ -12,6 +12,7 @@ at all, so a large group of near copies is one index entry and mostly linear wor
 position. The later a shared token stands, the less overlap is left, so one test rules out a whole block.
 
 Families are compared in tiles of bounded size, which return a link count and one edge per member, never all pairs.
+Sets that only combinations of tokens tell apart, such as pages from one template, meet each other in ``crowds``.
 """
 
 from __future__ import annotations
@@ -27,14 +28,16 @@ from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import find_sorted, flat_lists, owners_of
 from pantrylens.llm.corpus import bound_batches, one_per_id
+from pantrylens.llm.crowds import bundled, crowd_answers
 from pantrylens.llm.shingles import profile, shared_tokens
 from pantrylens.operators.graphs import connected_components
 from pantrylens.operators.sliced import with_group_totals
-from pantrylens.sources.scratch import materialize, materialize_measured, materialize_step, release
+from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, materialize_step, release
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 _BLOCK_ENTRIES = 256
+_CROWDED_LIST = 64
 _MOST_BANDS_PER_OCTAVE = 128
 _CELL_TOKENS = 100_000
 _TOKENS_PER_PRODUCT = 2048
@@ -52,7 +55,8 @@ def jaccard_join(
     compares about ``cell_members`` sets with as many. Shingles are told apart by at least 56 bits of a hash.
 
     A null or wordless text has an empty set and links with nothing. Rows that share an id are one document, with
-    the greatest of their texts; rows without an id are left out. Other columns are ignored.
+    the greatest of their texts; rows without an id are left out. A text of any length is read whole. Other columns
+    are ignored, and an empty table gives no rows.
     """
     bar = Fraction(str(threshold)).limit_denominator()
     if width < 1 or not 0 < bar <= 1:
@@ -151,13 +155,24 @@ def _families(sets: DataFrame, bar: Fraction, count_links: bool) -> DataFrame:
     )
 
 
+def _crowded(members: DataFrame) -> DataFrame:
+    """The ``id`` of each set that no pivot stands for, and that enters a long list by a token of its own."""
+    own = F.when(F.col("id") == F.col("family"), F.col("prefix")).otherwise(F.array_intersect("prefix", "extra"))
+    postings = members.where("id = family or not linked").select("id", F.explode(own).alias("token"))
+    long_lists = materialize(postings.groupBy("token").count().where(F.col("count") > _CROWDED_LIST))
+    return postings.join(long_lists, "token", "semi").select("id").distinct()
+
+
 def _candidate_families(members: DataFrame, bar: Fraction) -> DataFrame:
-    """The pairs of ``family`` and a later ``other`` one that the prefix and position filters cannot rule out."""
+    """The pairs of ``family`` and a later ``other`` one that the prefix and position filters cannot rule out.
+
+    Entries that are ``crowded`` look nothing up, so they are found whichever of the two families comes first.
+    """
     reach = _reach("shared - place", bar)
     position = F.expr("32 * (size - shared + place) div size")
     entries = materialize(
-        members.select("family", "size", "shared", F.posexplode("prefix").alias("place", "token"))
-        .groupBy("token", "family")
+        members.select("family", "crowded", "size", "shared", F.posexplode("prefix").alias("place", "token"))
+        .groupBy("token", "family", "crowded")
         .agg(F.min("size").alias("size"), F.max(reach).alias("reach"), F.min(position).alias("position"))
     )
     lists = materialize(entries.groupBy("token").count().where("count > 1"))
@@ -167,24 +182,28 @@ def _candidate_families(members: DataFrame, bar: Fraction) -> DataFrame:
         entries.join(lists, "token")
         .withColumn("part", part)
         .repartition("token", "part")
-        .groupBy("token", "part", "position", F.floor(16 * F.log2("size")))
+        .groupBy("token", "part", "position", F.col("crowded").alias("of_crowd"), F.floor(16 * F.log2("size")))
         .agg(
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
             F.max("family").alias("last_family"),
             F.collect_list(F.struct("family", "size", "reach")).alias("entries"),
         )
-        .select("token", "least_size", "most_reach", "last_family", "entries")
+        .select("token", "of_crowd", "least_size", "most_reach", "last_family", "entries")
     )
 
     def passes(family: Column, size: Column, reach: Column) -> Column:
-        return (family > F.col("family")) & (size <= F.col("reach")) & (reach >= F.col("size"))
+        is_due = (family > F.col("family")) | F.col("of_crowd")
+        return is_due & (size <= F.col("reach")) & (reach >= F.col("size"))
 
     passing = F.filter("entries", lambda entry: passes(entry["family"], entry["size"], entry["reach"]))
     return (
-        entries.join(blocks, "token")
+        entries.where("not crowded")
+        .join(blocks, "token")
         .where(passes(F.col("last_family"), F.col("least_size"), F.col("most_reach")))
         .select("family", F.explode(passing["family"]).alias("other"))
+        .where("family != other")
+        .select(F.least("family", "other").alias("family"), F.greatest("family", "other").alias("other"))
         .distinct()
     )
 
@@ -193,16 +212,16 @@ def _tiles(members: DataFrame, sets: DataFrame, pairs: DataFrame, bar: Fraction,
     """The pairs of a ``left`` and a ``right`` cell of members to compare, between candidate families and within each.
 
     A family is cut into bands by size and reach, the finer the larger it is, and a band into cells of bounded size.
-    Two bands are skipped if they are out of each other's reach, or both settled in one family.
+    Two bands are skipped if they are out of each other's reach, both settled in one family, or both crowded.
     """
     fineness = F.least(F.floor(2 * F.sqrt(F.col("count") / cell_members)), F.lit(_MOST_BANDS_PER_OCTAVE))
-    band = F.xxhash64("settled", *(F.floor(fineness * F.log2(measure)) for measure in ("size", "reach")))
+    band = F.xxhash64("settled", "crowded", *(F.floor(fineness * F.log2(measure)) for measure in ("size", "reach")))
     counted = with_group_totals(members, ["family"], count=F.count("*"))
     banded = counted.withColumn("reach", _reach("shared", bar)).withColumn("band", band)
 
     load = F.greatest(F.lit(1 / cell_members), (F.size("missing") + F.size("extra")) / _CELL_TOKENS)
     bands = materialize(
-        banded.groupBy("family", "band", "settled").agg(
+        banded.groupBy("family", "band", "settled", "crowded").agg(
             F.ceil(F.sum(load)).alias("cells"), F.min("size").alias("size"), F.max("reach").alias("reach")
         )
     )
@@ -212,7 +231,7 @@ def _tiles(members: DataFrame, sets: DataFrame, pairs: DataFrame, bar: Fraction,
         pairs.union(bands.where("not settled").selectExpr("family", "family").distinct())
         .join(bands, "family")
         .join(others, "other")
-        .where("size <= other_reach and other_size <= reach")
+        .where("size <= other_reach and other_size <= reach and not (crowded and other_crowded)")
         .where("family != other or (band <= other_band and not (settled and other_settled))")
         .withColumn("cell", F.expr("explode(sequence(0, cells - 1))"))
         .repartition("family", "band", "cell", "other", "other_band")
@@ -294,8 +313,17 @@ def _answers(left: _Cell, right: _Cell, mirrored: bool, bar: Fraction) -> np.nda
 
 
 def _compare_families(members: DataFrame, sets: DataFrame, bar: Fraction, cell_members: int) -> DataFrame:
-    """The :func:`_answers` of all tiles that the filters leave: ``id``, ``other`` and ``links``."""
-    return _compare(_tiles(members, sets, _candidate_families(members, bar), bar, cell_members), bar)
+    """The :func:`_answers` of all tiles that the filters leave, and of the crowd: ``id``, ``other`` and ``links``."""
+    crowd, crowded = materialize_counted(_crowded(members))
+    if crowded:
+        crowd, crowded = materialize_counted(bundled(sets.join(crowd, "id", "semi")))
+    if crowded:
+        flags = crowd.select("id", F.lit(True).alias("crowded"))
+        members = materialize(members.join(flags, "id", "left").fillna(False, "crowded"))
+    else:
+        members = members.withColumn("crowded", F.lit(False))
+    answers = _compare(_tiles(members, sets, _candidate_families(members, bar), bar, cell_members), bar)
+    return answers.union(crowd_answers(crowd, bar, cell_members).drop("compared")) if crowded else answers
 
 
 def _compare(tiles: DataFrame, bar: Fraction) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import (
@@ -31,9 +31,10 @@ from pantrylens.llm.arrays import (
 )
 
 # A token is a shingle's frequency class in the top byte, above 56 bits of its hash. So tokens sort rarest first.
-_CLASS_SHIFT = 56
+CLASS_SHIFT = 56
 
-_SHINGLES_PER_TASK = 1_000_000
+_SHINGLES_PER_BUCKET = 1_000_000
+_BUCKETS_PER_TASK = 6
 _PACKED = "bucket long, values binary, ids binary"
 
 # A shingle is hot if single batches hold it several times, and those counts add up. The list is broadcast.
@@ -98,7 +99,7 @@ def shared_tokens(texts: DataFrame, width: int, profiles: DataFrame, total_size:
     go back to as many buckets of documents. Hot shingles are known to be shared, so they are spread evenly over
     all buckets and take their class from the counts in ``profiles``.
     """
-    buckets = max(1, math.ceil(total_size / _SHINGLES_PER_TASK))
+    buckets = max(1, math.ceil(total_size / _SHINGLES_PER_BUCKET))
     hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(profiles))
 
     def bucket_of(ids: np.ndarray) -> np.ndarray:
@@ -116,7 +117,7 @@ def shared_tokens(texts: DataFrame, width: int, profiles: DataFrame, total_size:
         holders = _count_holders(shingles, *hot.value)
         shared = holders > 1
         classes = (3 * np.log2(holders[shared])).astype(np.uint64)
-        tokens = classes << _CLASS_SHIFT | shingles[shared] >> 64 - _CLASS_SHIFT
+        tokens = classes << CLASS_SHIFT | shingles[shared] >> 64 - CLASS_SHIFT
         return pa.table(_packed(bucket_of(ids[shared]), tokens, ids[shared]))
 
     def assemble(rows: pa.Table, parts: pa.Table) -> pa.Table:
@@ -126,17 +127,22 @@ def shared_tokens(texts: DataFrame, width: int, profiles: DataFrame, total_size:
         tokens = tokens[is_wanted][np.argsort(owners, kind="stable")].view(np.int64)
         offsets = offsets_of(np.bincount(owners, minlength=len(rows)))
         _sort_each(tokens, offsets)
-        commonness = pa.array(list_sums(tokens >> _CLASS_SHIFT, offsets))
+        commonness = pa.array(list_sums(tokens >> CLASS_SHIFT, offsets))
         return rows.append_column("tokens", arrow_lists(tokens, offsets)).append_column("commonness", commonness)
 
     @F.arrow_udf("long")
     def home_bucket(ids: pa.Array) -> pa.Array:
         return pa.array(bucket_of(ids.to_numpy()))
 
-    replies = texts.mapInArrow(deal, _PACKED).groupBy("bucket").applyInArrow(keep_shared, _PACKED)
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(min(least, buckets), math.ceil(buckets / _BUCKETS_PER_TASK))
+        return rows.repartition(tasks, "bucket").groupBy("bucket")
+
+    replies = by_bucket(texts.mapInArrow(deal, _PACKED)).applyInArrow(keep_shared, _PACKED)
     schema = wanted.schema.toNullable().toDDL() + ", tokens array<long>, commonness double"
     homes = wanted.withColumn("bucket", home_bucket("id"))
-    return homes.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(assemble, schema)
+    return by_bucket(homes).cogroup(by_bucket(replies)).applyInArrow(assemble, schema)
 
 
 def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
@@ -183,7 +189,7 @@ def _gathered(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[n
         values, offsets = shingle_sets(batch["text"], width)
         shingles.append(values)
         ids.append(np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets)))
-        if 2 * sum(map(len, ids)) >= _SHINGLES_PER_TASK:
+        if 2 * sum(map(len, ids)) >= _SHINGLES_PER_BUCKET:
             yield np.concatenate(shingles), np.concatenate(ids)
             shingles, ids = [], []
     if any(map(len, ids)):

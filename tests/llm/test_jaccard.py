@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from pantrylens.llm import jaccard, shingles
 from pantrylens.llm.queries import near_copies
+from pantrylens.sources.scratch import materialize
 from tests.llm.support import ascii_lower, documents, prose, stored, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -70,8 +72,9 @@ def test_hashed_sets_overlap_like_the_real_ones(texts, width):
 def test_drifting_copies_match_brute_force_in_small_buckets_and_cells(
     spark, monkeypatch, width, threshold, count_links
 ):
-    monkeypatch.setattr(shingles, "_SHINGLES_PER_TASK", 4000)
+    monkeypatch.setattr(shingles, "_SHINGLES_PER_BUCKET", 4000)
     monkeypatch.setattr(jaccard, "_BLOCK_ENTRIES", 3)
+    monkeypatch.setattr(jaccard, "_CROWDED_LIST", 64 if width == 5 else 2)
     rows = drifting_copies(Random(width))
     result = jaccard.jaccard_join(documents(spark, rows), width, threshold, count_links, cell_members=32)
     assert_same_rows(result, [row[: 3 + count_links] for row in brute_force(rows, width, threshold)])
@@ -124,6 +127,50 @@ def test_many_copies_on_both_sides_of_the_threshold_need_few_comparisons(spark,
     assert tile_counts == [0]
 
 
+def templated_pages(count: int) -> tuple[np.ndarray, list[tuple[int, str]]]:
+    """One text of 200 words, in which 12 slots take one of four values each; and the values of every page."""
+    values = np.random.default_rng(count).integers(4, size=(count, 12))
+    template = " ".join(f"slot{at}-{{}}" if at % 16 == 10 else f"word{at}" for at in range(200))
+    return values, [(doc_id, template.format(*row)) for doc_id, row in enumerate(values)]
+
+
+def test_edited_pages_of_a_template_match_brute_force_when_spark_splits_their_lists(spark):
+    random, rows = Random(4), []
+    for doc_id, text in templated_pages(700)[1]:
+        words = [word for word in text.split() if random.random() > 0.003]
+        rows.append((doc_id, " ".join(words[: random.choice([120, 120, 120, 110])])))
+    rows += [(1000 + doc_id, text) for doc_id, text in rows[:40]]
+    assert_same_rows(jaccard.jaccard_join(documents(spark, rows), 4, 0.85, cell_members=12), brute_force(rows, 4, 0.85))
+
+
+@pytest.mark.parametrize("count", [1000, 4000, 16_000])
+def test_the_pairs_compared_among_templated_pages_follow_the_pages_and_their_links(spark, monkeypatch, count):
+    in_families, in_crowds, compared = jaccard._compare, jaccard.crowd_answers, []
+
+    def count_tiles(tiles, bar):
+        compared.append(tiles.selectExpr("sum(size(left.members) * size(right.members))").first()[0] or 0)
+        return in_families(tiles, bar)
+
+    def count_pairs(*arguments):
+        answers = materialize(in_crowds(*arguments))
+        compared.append(answers.selectExpr("sum(compared)").first()[0])
+        return answers
+
+    monkeypatch.setattr(jaccard, "_compare", count_tiles)
+    monkeypatch.setattr(jaccard, "crowd_answers", count_pairs)
+    values, rows = templated_pages(count)
+    result = np.array(sorted(rows_of(jaccard.jaccard_join(documents(spark, rows), 4, 0.85))))
+
+    # A slot lies in 4 of the 197 shingles, so two pages link if they differ in at most three slots.
+    close = [np.flatnonzero((values != page).sum(axis=1) <= 3) for page in values]
+    components = np.arange(count)
+    while (lower := np.array([components[pages].min() for pages in close])).sum() < components.sum():
+        components = lower[lower]
+    assert result[:, 2].tolist() == components.tolist()
+    assert result[:, 3].tolist() == [len(pages) - 1 for pages in close]
+    assert sum(compared) < 15 * (count + result[:, 3].sum() / 2)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard.jaccard_join(documents(spark, [])).isEmpty()
 
