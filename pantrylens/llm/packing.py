@@ -11,19 +11,27 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pantrylens.llm.corpus import number_repeats, one_per_id
-from pantrylens.sources.scratch import materialize_counted
+from pantrylens.llm.arrays import offsets_of, owners_of, places_in, run_offsets
+from pantrylens.llm.corpus import number_repeats, text_or_empty
+from pantrylens.llm.tokens import Vocabulary
+from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
+# What a row adds to its shard beside its content, which bounds the number of very short rows in one.
+_ROW_LOAD = 32
+_ROWS_AT_ONCE = 512
+
 
 def training_costs(lengths: Iterable[int], overhead: int = 64, attention_parity: int = 65536) -> dict[int, float]:
     """The cost of one sequence of each length, in tokens: a fixed part, its tokens, and attention between them.
@@ -41,11 +49,10 @@ def pack(sizes: DataFrame, costs: Mapping[int, float] | None = None, shard_piece
     kind of token. The result depends on the rows alone, not on their order or partitions.
 
     Repeated rows are further copies, numbered from 0, and null is an id like any other. A row without tokens (size
-    null, zero or negative) is listed with length 0 and no sequence. Other columns are ignored.
+    null, zero or negative) is listed with length 0 and no sequence. Other columns are ignored, and an empty table
+    gives no rows.
     """
-    costs = dict(training_costs(SEQUENCE_LENGTHS) if costs is None else costs)
-    if not costs or min(costs) < 1:
-        raise ValueError("there must be at least one sequence length, and all must be positive")
+    costs = _checked(costs)
     longest = max(costs)
 
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
@@ -80,35 +87,52 @@ def pack(sizes: DataFrame, costs: Mapping[int, float] | None = None, shard_piece
     return packed.unionByName(pieces.where("length = 0"), allowMissingColumns=True)
 
 
-def pack_tokens(docs: DataFrame, costs: Mapping[int, float] | None = None, shard_pieces: int = 20_000) -> DataFrame:
-    """Build the sequences that :func:`pack` plans for rows of ``doc_id`` and ``tokens``, an array of ids or words.
+def pack_tokens(
+    docs: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    vocabulary: Vocabulary | None = None,
+    shard_size: int = 6_000_000,
+) -> DataFrame:
+    """Build the training sequences of rows of ``doc_id`` and ``tokens``, an array of ids or words.
 
-    One row per sequence: ``sequence_id``, ``capacity``, its ``tokens`` without padding, and the ``doc_ids`` and
-    ``offsets`` of its pieces, from which a trainer masks attention between documents.
+    With a ``vocabulary`` the rows have a ``text`` instead, which is encoded on the way. Tokens are shuffled once,
+    into shards of about ``shard_size`` tokens or bytes of text, where they are packed as by :func:`pack`.
 
-    Every row is placed, whether or not its id is null or repeated. Rows whose array is null or empty add nothing.
-    Other columns are ignored, and an empty table gives no rows. ``docs`` is read several times, so store it first if
-    its tokens are costly to compute.
-    """
-    longest = max(costs or SEQUENCE_LENGTHS)
+    One row per sequence: ``sequence_id``, ``capacity`` and its ``tokens`` without padding. Its pieces begin at
+    ``offsets``, from which a trainer masks attention between documents. They are the tokens from ``starts`` of the
+    documents ``doc_ids``, and ``instances`` tells apart the rows that share an id.
 
-    def piece(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice("tokens", start + 1, longest).alias("tokens"))
-
-    key = F.concat_ws(":", "doc_id", F.size("tokens"), F.xxhash64("tokens")).alias("key")
-    keyed = docs.select(key, "doc_id", "tokens").where("size(tokens) > 0")
-    places = pack(keyed.selectExpr("key as doc_id", "size(tokens) as size"), costs, shard_pieces)
-
-    # Documents are cut before they meet their places, so a long one is not repeated for each of its pieces.
-    starts = F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(longest))
-    pieces = one_per_id(keyed, "key", "doc_id").select("key", "doc_id", F.inline(F.transform(starts, piece)))
+    Every row is placed whole, however long it is, and whether or not its id is null or repeated. Rows whose array is
+    null or empty add nothing; a null or empty text is just its end mark. The result depends on the rows alone, not
+    on their order or partitions. Other columns are ignored, and an empty table gives no rows. ``docs`` is read twice.
+    """
+    costs = _checked(costs)
+    content = F.make_valid_utf8(text_or_empty()) if vocabulary else F.col("tokens")
+    load = (F.octet_length(content) if vocabulary else F.coalesce(F.array_size(content), F.lit(0))) + _ROW_LOAD
+    instance = F.xxhash64("doc_id", load, content).alias("instance")
+    rows = docs.select("doc_id", instance, content.alias("tokens"), load.alias("load"))
+    rows, total = _with_mass_repeats_parted(rows, shard_size // 4)
+    shards = max(1, math.ceil(total / shard_size))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
+            yield _pieces(some, vocabulary.encode(some["tokens"]) if vocabulary else some["tokens"], max(costs))
+
+    def pack_shard(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        return _sequences(pieces, costs, key[0].as_py(), shards).cast(arrow_schema)
+
+    types = dict(rows.dtypes) | ({"tokens": "array<int>"} if vocabulary else {})
+    schema = StructType.fromDDL(
+        f"sequence_id long, capacity long, tokens {types['tokens']}, doc_ids array<{types['doc_id']}>, "
+        "offsets array<long>, starts array<long>, instances array<long>"
+    )
+    arrow_schema = to_arrow_schema(schema)
     return (
-        pieces.join(places.withColumnRenamed("doc_id", "key"), ["key", "start"])
-        .groupBy("sequence_id", "capacity")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens"))).alias("held"))
-        .withColumns({"tokens": F.flatten("held.tokens"), "doc_ids": F.col("held.doc_id")})
-        .withColumn("offsets", F.col("held.offset"))
-        .drop("held")
+        rows.mapInArrow(cut, f"doc_id {types['doc_id']}, instance long, start long, tokens {types['tokens']}")
+        .withColumn("shard", F.pmod(F.xxhash64("instance", "start"), F.lit(shards)))
+        .repartition(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(pack_shard, schema)
     )
 
 
@@ -141,3 +165,59 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[i
 def cheapest_length(tokens: int, costs: Mapping[int, float]) -> int:
     """The permitted length of least cost that holds so many tokens; the shorter of two that cost the same."""
     return min((cost, length) for length, cost in costs.items() if length >= tokens)[1]
+
+
+def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
+    costs = dict(training_costs(SEQUENCE_LENGTHS) if costs is None else costs)
+    if not costs or min(costs) < 1:
+        raise ValueError("there must be at least one sequence length, and all must be positive")
+    return costs
+
+
+def _with_mass_repeats_parted(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """Give equal rows an ``instance`` each if their ``load`` is too much for one shard. Also returns all load."""
+    repeats = rows.groupBy("instance").agg(F.sum("load").alias("load"), F.count("*").alias("rows"))
+    is_mass = (F.col("rows") > 1) & (F.col("load") > limit)
+    repeats, measured = materialize_measured(repeats, total=F.sum("load"), masses=F.count_if(is_mass))
+    if not measured["masses"]:
+        release(repeats)
+        return rows, measured["total"] or 0
+    repeated = rows.join(repeats.where(is_mass), "instance", "semi")
+    copies = number_repeats(repeated.select("instance")).join(materialize(repeated.distinct()), "instance")
+    parted = copies.withColumn("instance", F.xxhash64("instance", "copy")).drop("copy")
+    return rows.join(repeats.where(is_mass), "instance", "anti").unionByName(parted), measured["total"]
+
+
+def _pieces(rows: pa.RecordBatch, tokens: pa.Array, longest: int) -> pa.RecordBatch:
+    """The rows' ``tokens`` cut into pieces of at most the longest length, each with its ``start``."""
+    lengths = pc.list_value_length(tokens).fill_null(0).to_numpy()
+    firsts, limits = offsets_of(-(-lengths // longest)), offsets_of(lengths)
+    owners, starts = owners_of(firsts), places_in(firsts) * longest
+    cuts = pa.array(np.append(limits[owners] + starts, limits[-1]), pa.int32())
+    pieces = rows.select(["doc_id", "instance"]).take(owners).append_column("start", pa.array(starts))
+    return pieces.append_column("tokens", pa.ListArray.from_arrays(cuts, tokens.flatten()))
+
+
+def _sequences(pieces: pa.Table, costs: Mapping[int, float], shard: int, shards: int) -> pa.Table:
+    """Pack one shard's pieces, longest first, and join the tokens of each sequence."""
+    lengths = pc.list_value_length(pieces["tokens"]).to_numpy()
+    starts, instances = pieces["start"].to_numpy(), pieces["instance"].to_numpy().copy()
+    order = np.lexsort((starts, instances, -lengths))
+    sequences, offsets, filled = (np.array(part) for part in best_fit(lengths[order].tolist(), costs))
+
+    # Equal rows have equal pieces, which meet here and are numbered alike in every shard.
+    instances[order] += places_in(run_offsets(instances[order] ^ starts[order]))
+    placed = np.lexsort((offsets, sequences))
+    order, firsts = order[placed], pa.array(run_offsets(sequences[placed]), pa.int32())
+    held = pieces.take(order).combine_chunks()
+    return pa.table(
+        {
+            "sequence_id": np.arange(len(filled)) * shards + shard,
+            "capacity": [cheapest_length(tokens, costs) for tokens in filled],
+            "tokens": pa.ListArray.from_arrays(offsets_of(filled), held["tokens"].chunk(0).flatten()),
+            "doc_ids": pa.ListArray.from_arrays(firsts, held["doc_id"].chunk(0)),
+            "offsets": pa.ListArray.from_arrays(firsts, offsets[placed]),
+            "starts": pa.ListArray.from_arrays(firsts, starts[order]),
+            "instances": pa.ListArray.from_arrays(firsts, instances[order]),
+        }
+    )

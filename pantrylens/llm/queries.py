@@ -24,8 +24,9 @@ from pantrylens.llm import (
     toxicity,
     warc,
 )
-from pantrylens.llm.corpus import read_table, text_or_empty, word_count
+from pantrylens.llm.corpus import read_table, text_or_empty
 from pantrylens.llm.license_templates import BASE_PHRASES
+from pantrylens.llm.tokens import Vocabulary
 from pantrylens.sources.scratch import Scratch, materialize
 
 # The sources, in order, take these weights in turn and share 1.5 times the corpus; none is used more than twice.
@@ -57,9 +58,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(docs, model).withColumn("held_out", held_out())
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place the words of all documents into training sequences of 512 to 8,192 slots."""
-    return packing.pack(read_table(spark, folder, "documents").select("doc_id", word_count().alias("size")))
+def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents as training sequences of 512 to 8,192 token ids, by the rank file at the path ``vocabulary``."""
+    return packing.pack_tokens(read_table(spark, folder, "documents"), vocabulary=Vocabulary.read(vocabulary))
 
 
 def draw_mix(docs: DataFrame) -> DataFrame:

@@ -4,9 +4,14 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pantrylens.llm.packing import SEQUENCE_LENGTHS, best_fit, cheapest_length, pack, pack_tokens
 from pantrylens.llm.queries import packed_sequences
-from tests.llm.support import stored, with_clashes, words_of
+from pantrylens.llm.tokens import Vocabulary
+from tests.llm.support import documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, frame
 
 SIZES = "doc_id long, size long"
@@ -38,6 +43,54 @@ def covered(parts: list[tuple[int, int]]) -> int:
     return end
 
 
+def naive_best_fit(lengths: list[int], costs: dict[int, float]) -> list[list[int]]:
+    """Each sequence's pieces, by looking at every open sequence. Of equally tight ones the last used takes a piece."""
+    sequences, capacities = [], []
+    for piece, length in enumerate(lengths):
+        rooms = [capacity - sum(lengths[held] for held in pieces) for capacity, pieces in zip(capacities, sequences)]
+        fitting = [number for number, room in enumerate(rooms) if room >= length]
+        if fitting:
+            sequences[min(fitting, key=lambda number: (rooms[number], -sequences[number][-1]))].append(piece)
+        else:
+            capacities.append(min((n for n in costs if n >= length), key=lambda n: (costs[n] / n, -n)))
+            sequences.append([piece])
+    return sequences
+
+
+def read_back(sequences: list) -> list[tuple]:
+    """The id and the tokens of every packed row."""
+    rows = defaultdict(dict)
+    for row in sequences:
+        assert row.offsets[0] == 0 and len(row.tokens) <= row.capacity
+        limits = pairwise([*row.offsets, len(row.tokens)])
+        for doc_id, instance, start, (first, end) in zip(row.doc_ids, row.instances, row.starts, limits, strict=True):
+            assert start not in rows[doc_id, instance]
+            rows[doc_id, instance][start] = row.tokens[first:end]
+    return [(key[0], [token for start in sorted(parts) for token in parts[start]]) for key, parts in rows.items()]
+
+
+def texts_in(sequences: list) -> list[tuple]:
+    vocabulary = Vocabulary.read()
+    return [(doc_id, vocabulary.decode(tokens)) for doc_id, tokens in read_back(sequences)]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 20), max_size=60), st.dictionaries(st.integers(1, 19), st.integers(1, 30), max_size=3))
+def test_best_fit_equals_the_naive_one(lengths, costs):
+    numbers, _, filled = best_fit(lengths, costs | {20: 22})
+    found = [[piece for piece, number in enumerate(numbers) if number == wanted] for wanted in range(len(filled))]
+    assert found == naive_best_fit(lengths, costs | {20: 22})
+
+
+def test_the_sequences_of_a_shard_are_those_of_the_naive_packing(spark):
+    lengths, costs = sorted(Random(2).choices(range(1, 65), k=300), reverse=True), {16: 20, 32: 34, 64: 70}
+    docs = frame(spark, TOKENS, [(number, [number] * length) for number, length in enumerate(lengths)])
+    expected = [[lengths[piece] for piece in pieces] for pieces in naive_best_fit(lengths, costs)]
+    rows = sorted(pack_tokens(docs, costs).collect())
+    assert [[end - start for start, end in pairwise([*row.offsets, len(row.tokens)])] for row in rows] == expected
+    assert [row.capacity for row in rows] == [min(n for n in costs if n >= sum(held)) for held in expected]
+
+
 def test_a_piece_takes_the_tightest_room_and_not_the_first():
     assert best_fit([6, 7, 3, 4], {10: 10}) == ([0, 1, 1, 0], [0, 0, 7, 6], [10, 10])
 
@@ -70,14 +123,24 @@ def test_the_documents_can_be_read_back_from_their_sequences(spark):
     docs += [(-4, list(range(10_000))), *300 * [(-5, [9, 9, 9])]]
     costs = {16: 20, 32: 34, 64: 70}
 
-    pieces = Counter()
-    for row in pack_tokens(with_clashes(frame(spark, TOKENS, docs)), costs, shard_pieces=200).collect():
-        assert row.capacity == cheapest_length(len(row.tokens), costs) and row.offsets[0] == 0
-        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, len(row.tokens)]), strict=True):
-            pieces[doc_id, *row.tokens[start:end]] += 1
-    assert pieces == Counter(
-        (doc_id, *tokens[start : start + 64]) for doc_id, tokens in docs for start in range(0, len(tokens or []), 64)
-    )
+    sequences = pack_tokens(with_clashes(frame(spark, TOKENS, docs)), costs, shard_size=5000).collect()
+    assert all(row.capacity == cheapest_length(len(row.tokens), costs) for row in sequences)
+    assert Counter(map(repr, read_back(sequences))) == Counter(repr(row) for row in docs if row[1])
+    assert len({row.sequence_id % 8 for row in sequences if -5 in row.doc_ids}) > 4
+    assert_same_rows(pack_tokens(frame(spark, TOKENS, docs[::-1]).repartition(3), costs, shard_size=5000), sequences)
+
+
+def test_odd_texts_can_be_read_back_from_their_sequences(spark):
+    long = " ".join(prose(Random(3), 30_000))
+    rows = [(1, None), (2, ""), (None, "<|endoftext|> é\U0001f345\r\n"), (3, long), (3, long), (3, "same id")]
+    rows += [(4, "x" * 100_000 + " " * 50_000)]
+    sequences = pack_tokens(documents(spark, rows), vocabulary=Vocabulary.read()).collect()
+    assert_same_rows(texts_in(sequences), [(doc_id, text or "") for doc_id, text in rows])
+
+
+def test_a_long_text_gets_the_ids_that_it_would_get_in_one_stretch():
+    vocabulary, text = Vocabulary.read(), "  \n ".join(" ".join(prose(Random(seed), 3)) for seed in range(9000))
+    assert vocabulary.encode(pa.array([text]))[0].as_py()[:-1] == vocabulary._encoding.encode_ordinary(text)
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -85,9 +148,8 @@ def test_an_empty_table_gives_no_rows(spark):
     assert pack_tokens(frame(spark, TOKENS, [])).isEmpty()
 
 
-def test_the_query_places_every_word_with_little_padding(spark, sample):
-    pieces = packed_sequences(spark, sample).collect()
-    sizes = [(doc_id, len(words_of(text))) for doc_id, text in stored(sample, "documents", "doc_id", "text")]
-    assert_valid_packing(pieces, sizes, SEQUENCE_LENGTHS)
-    slots = sum({piece.sequence_id: piece.capacity or 0 for piece in pieces}.values())
-    assert slots < 1.01 * sum(size for _, size in sizes)
+def test_the_query_holds_every_document_with_little_padding(spark, sample):
+    sequences = packed_sequences(spark, sample).collect()
+    assert_same_rows(texts_in(sequences), stored(sample, "documents", "doc_id", "text"))
+    assert {row.capacity for row in sequences} <= set(SEQUENCE_LENGTHS)
+    assert sum(row.capacity for row in sequences) < 1.01 * sum(len(row.tokens) for row in sequences)
