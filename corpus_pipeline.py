@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``, further ones included, whatever their names.
+Every stage reads texts whole, however long they are, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -9,34 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.llm import exact_dedup, jaccard, mixing, packing, quality
-from pantrylens.llm.corpus import read_table, word_count
+from pantrylens.llm.corpus import read_table
 from pantrylens.llm.queries import draw_mix, training_labels
+from pantrylens.llm.tokens import Vocabulary
 from pantrylens.sources.scratch import materialize_step, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+
+    Only the text decides, and null reads as empty, so repeated rows all stay or all go, with or without an id.
+    Without labels nothing is dropped.
+    """
     return quality.keep_good(docs, quality.fit_quality(docs, training_labels(spark, sf_dir)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of the documents with one text."""
+    """Keep the smallest id of the documents with one text.
+
+    Null and empty texts are equal, and a repeated row stays once. A row without an id stays only if no other has
+    its text. Of rows that agree in id and text, a hash of all columns chooses one.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose 5-word shingles link at a similarity of 0.8."""
+    """Keep the smallest id of each group whose 5-word shingles link at a similarity of 0.8.
+
+    Null and wordless texts link with nothing, and rows without an id all stay. Of rows that share an id, that with
+    the greatest text counts, and then a hash of all columns chooses.
+    """
     return jaccard.drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until every source has its target share. Copies keep their id."""
+    """Leave out or repeat whole documents until every source has its target share. Copies keep their id.
+
+    Null is a source and an id like any other, and repeated rows are drawn separately. A null or empty text has no
+    words, and gets its source's rate rounded down.
+    """
     return mixing.repeat_documents(docs, draw_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the words of every copy into training sequences; one row per piece."""
-    return packing.pack(docs.select("doc_id", word_count().alias("size")))
+    """Encode every copy and pack the token ids into training sequences; one row per sequence.
+
+    Every row is placed, also one that is repeated or has no id. A null or empty text is just its end mark, and only a
+    text longer than the longest sequence is cut.
+    """
+    return packing.pack_tokens(docs, vocabulary=Vocabulary.read())
 
 
 STAGES = [
