@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import arrow_lists, flat_lists, run_offsets
-from pantrylens.llm.corpus import text_or_empty, whole_row
+from pantrylens.llm.corpus import row_hash, text_or_empty, whole_row
 from pantrylens.sources.scratch import materialize, materialize_counted, release
 
 MAX_FILTER_BYTES = 128 << 20
@@ -45,7 +45,8 @@ def copy_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
     """Give every document its ``keep_id``, ``group_size``, whether it is ``kept``, and its ``text_sha256``.
 
     Of equal texts the smallest ``doc_id`` stays, and a null id only if there is no other. Rows that agree in
-    both id and text are one document. Other columns are ignored, and an empty table gives no rows.
+    both id and text are one document. A null text is empty, and one of any length is compared whole. Other columns
+    are ignored, and an empty table gives no rows.
     """
     digests, count = materialize_counted(docs.select("doc_id", text_digest().alias("text_sha256")))
     suspect = repeat_filter(digests, count, max_filter_bytes)(F.col("text_sha256"))
@@ -59,13 +60,16 @@ def copy_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
 
 
 def drop_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Keep one row per text, as :func:`copy_groups` chooses it, with all its columns unchanged."""
+    """Keep one row per text, as :func:`copy_groups` chooses it, with all its columns unchanged.
+
+    Of rows that agree in id and normalised text, that with the smallest hash of all its columns stays.
+    """
     digests, count = materialize_counted(docs.select(text_digest().alias("text_sha256")))
     suspect = repeat_filter(digests, count, max_filter_bytes)(text_digest())
     release(digests)
 
     doc_id = F.col("row.doc_id")
-    first = F.min_by("row", F.struct(doc_id.isNull(), doc_id)).alias("row")
+    first = F.min_by("row", F.struct(doc_id.isNull(), doc_id, row_hash())).alias("row")
     chosen = docs.where(suspect).select(text_digest().alias("digest"), whole_row()).groupBy("digest").agg(first)
     return docs.where(~suspect).union(chosen.select("row.*"))
 

@@ -39,7 +39,8 @@ def scan_licenses(
     fewer than eight words must stand there unchanged, and every place where it does is a span.
 
     A-Z match in either case. A null text counts as empty and has no spans. Rows that share an id are one
-    document, with the greatest of their texts; rows without an id are left out. Other columns are ignored.
+    document, with the greatest of their texts; rows without an id are left out. A text of any length is scanned
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     wordings = {template: words for template in templates if (words := _template_words(template))}
     if not wordings:

@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import scramble
-from pantrylens.llm.corpus import number_repeats, whole_row, word_count
+from pantrylens.llm.corpus import number_repeats, row_hash, whole_row, word_count
 from pantrylens.sources.scratch import materialize, materialize_measured
 
 
 def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """What the mix needs of each row: ``doc_id``, ``text_hash``, ``source`` and ``size``, by default in words.
 
-    A null or negative size counts as 0.
+    A text of any length is counted, and later taken, whole. A null text, or a null or negative size, counts as 0.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     return docs.select(*_identity(), size.alias("size"))
@@ -109,12 +109,13 @@ def draw_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int
 def repeat_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
     """Return every document as often as :func:`draw_copies` decided, with its columns unchanged.
 
-    Of rows that agree in ``doc_id``, ``text`` and ``source``, one gets the copies of all.
+    Of rows that agree in ``doc_id``, ``text`` and ``source``, that with the greatest hash of all its columns gets
+    the copies of all.
     """
     key = F.struct("doc_id", "text_hash", "source").alias("key")
     taken = draws.groupBy(key).agg(F.sum("copies").alias("copies")).where("copies > 0")
     keyed = docs.select(F.struct(*_identity()).alias("key"), whole_row())
-    rows = keyed.groupBy("key").agg(F.first("row").alias("row"))
+    rows = keyed.groupBy("key").agg(F.max_by("row", row_hash()).alias("row"))
     return rows.join(taken, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -77,8 +77,8 @@ def scan_secrets(
     ``ledger`` is a folder that lasts between scans; without one, a new ledger lasts for this application. Each
     ledger row is complete in itself, so a scan that stopped can simply be run again.
 
-    A null text counts as empty. Repeated rows and null paths are returned like any other, further columns are
-    ignored, and an empty table gives no rows.
+    A null text counts as empty, and one of any length is scanned whole. Repeated rows and null paths are returned
+    like any other, further columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     folder = Scratch(spark) if ledger is None else Folder(spark, ledger)

@@ -29,7 +29,7 @@ def write_pages(
     The payload is the html in UTF-8, and empty for null. Of equal payloads with at least ``min_revisit_bytes``,
     the smallest id is a response and the others revisit it. Smaller payloads, and pages without an id, are always
     responses. Rows that share an id are one page, with the greatest html. A null url is written as ``about:blank``.
-    Other columns are ignored, and an empty table leaves an empty folder.
+    A page of any length is one whole record. Other columns are ignored, and an empty table leaves an empty folder.
     """
     payload = text_or_empty("html").cast("binary")
     pages = one_per_id(pages.select("page_id", "url", "html"), "page_id", "html").select(

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from pantrylens.llm.exact_dedup import MAX_FILTER_BYTES, copy_groups, drop_copies, repeat_filter, text_digest
 from pantrylens.llm.queries import exact_copies
-from tests.llm.support import assert_matches_definition, documents
-from tests.support import assert_same_rows, sorted_rows
+from tests.llm.support import assert_matches_definition, documents, stored
+from tests.support import assert_same_rows, frame, sorted_rows
 
 LONG = "word " * 300_000
 ROWS = [
@@ -51,3 +53,22 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_matches_its_definition(spark, sample):
     assert_matches_definition(spark, exact_copies, sample)
+
+
+def test_the_groups_match_plain_python(spark, sample):
+    rows = stored(sample, "documents", "doc_id", "text") + [(-doc_id, text) for doc_id, text in ROWS if doc_id]
+    groups = defaultdict(set)
+    for doc_id, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].add(doc_id)
+    expected = [
+        (doc_id, min(ids), len(ids), doc_id == min(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    ]
+    assert_same_rows(copy_groups(documents(spark, rows)), expected)
+
+
+def test_a_tie_in_id_and_text_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(1, "same", source) for source in "abcdefg"]
+    tables = (frame(spark, "doc_id long, text string, source string", some) for some in (rows, rows[::-1]))
+    assert_same_rows(*map(drop_copies, tables))

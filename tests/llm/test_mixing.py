@@ -104,3 +104,11 @@ def test_the_query_brings_every_source_near_its_target(spark, sample):
     assert_same_rows([(row.doc_id, row.size) for row in mix], words.items())
     assert_follows_targets(mix, reshared_targets(sizes))
     assert all(row.taken == row.size * row.copies <= 2 * row.size for row in mix)
+
+
+def test_a_very_long_text_is_taken_whole_and_a_tie_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(1, "word " * 400_000, "web", "long"), *((2, "same text", "books", note) for note in "abcdef")]
+    tables = [frame(spark, f"{DOCUMENTS}, note string", some) for some in (rows, rows[::-1])]
+    forwards, backwards = (rows_of(repeat_documents(docs, draw_mix(docs))) for docs in tables)
+    assert rows[0] in forwards and len(set(forwards)) == 2
+    assert_same_rows(forwards, backwards)

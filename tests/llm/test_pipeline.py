@@ -2,16 +2,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from pantrylens.llm.packing import SEQUENCE_LENGTHS
-from tests.llm.support import stored, words_of
+from tests.llm.support import prose, stored, with_clashes, words_of
 from tests.llm.test_jaccard import brute_force
 from tests.llm.test_mixing import reshared_targets
-from tests.llm.test_packing import assert_valid_packing
-from tests.support import arrow_table
+from tests.llm.test_packing import texts_in
+from tests.support import arrow_table, assert_same_rows, frame
 
 DOCUMENTS = "doc_id long, text string, source string, size string"
 
@@ -37,7 +38,7 @@ def test_every_stage_decides_on_all_that_the_one_before_kept(spark, sample, tmp_
         return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recorded(stage)) for name, stage in corpus_pipeline.STAGES])
-    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, labels)).collect()
+    sequences = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, labels)).collect()
     raw, good, unique, distinct, mixed = inputs
 
     assert Counter(raw) == Counter(docs) >= Counter(good)
@@ -59,7 +60,33 @@ def test_every_stage_decides_on_all_that_the_one_before_kept(spark, sample, tmp_
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2
     assert all(abs(taken[source] - target) <= largest[source] / 2 for source, target in reshared_targets(sizes).items())
 
-    assert_valid_packing(pieces, [(doc_id, len(words_of(text))) for doc_id, text, _ in mixed], SEQUENCE_LENGTHS)
+    assert_same_rows(texts_in(sequences), [(doc_id, text or "") for doc_id, text, _ in mixed])
+
+
+LONG = " ".join(prose(Random(0), 150_000))
+ODD_ROWS = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "twice"), (5, LONG), (6, f"{LONG} more")]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_classifier", [1, 2, None, 3, 3, 4, 5, 6]),
+        ("exact_dedup", [1, None, 3, 5, 6]),
+        ("ngram_jaccard_join", [1, 2, None, 3, 5]),
+        ("source_mixing", [1, 2, None, 3, 3, 4, 5, 6]),
+        ("best_fit_packing", [1, 2, None, 3, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, tmp_path, stage, kept):
+    docs = with_clashes(frame(spark, DOCUMENTS, [(*row, None, "extra") for row in ODD_ROWS]))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, write_corpus(tmp_path, [], [(3, 1), (5, 1), (None, 0)]))
+    expected = [(doc_id, dict(ODD_ROWS)[doc_id]) for doc_id in kept]
+    if stage == "best_fit_packing":
+        assert_same_rows(texts_in(result.collect()), [(doc_id, text or "") for doc_id, text in expected])
+        return
+    assert result.dtypes == docs.dtypes
+    most = 2 if stage == "source_mixing" else 1
+    assert Counter(expected) <= Counter(row[:2] for row in result.collect()) <= Counter(most * expected)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -1,14 +1,20 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pantrylens.llm import quality
+from pantrylens.llm.arrays import text_bytes, word_hashes
 from pantrylens.llm.optimize import minimize
 from pantrylens.llm.quality import fit_quality, keep_good, score_quality
 from pantrylens.llm.queries import quality_scores
-from tests.llm.support import documents, prose, stored
+from tests.llm.support import ascii_lower, documents, prose, stored, words_of
 from tests.support import assert_same_rows, frame, rows_of, sorted_rows
 
 RATINGS = "doc_id long, quality int"
@@ -33,6 +39,70 @@ def graded(spark):
     return docs, fit_quality(docs, ratings, max_rows=300)
 
 
+def plain_features(text: str | None) -> Counter:
+    """A text's share in each bucket, one word and one byte at a time."""
+    words, data, shares = words_of(ascii_lower(text)), (text or "").encode(), Counter()
+    last_seen, last_distance = {}, 0
+    for place, word in enumerate(words):
+        distance = place - last_seen.get(word, place)
+        shares[int(word_hashes(*text_bytes(pa.array([word])))[0][0]) >> 48] += 1 / (len(words) + 10)
+        shares[2**17 + 2 * distance.bit_length() + (0 < distance == last_distance)] += 1 / (len(words) + 10)
+        last_seen[word], last_distance = place, distance
+    for place in range(len(data)):
+        trigram = int.from_bytes((b" " + data + b" ")[place : place + 3])
+        shares[2**16 + trigram * 0x9E3779B1 % 2**32 // 2**16] += 1 / (len(data) + 60)
+    return shares
+
+
+def plain_chances(latent: float, thresholds: list[float]) -> list[float]:
+    """The chance of each grade."""
+    return np.diff([0, *(1 / (1 + math.exp(latent - threshold)) for threshold in thresholds), 1]).tolist()
+
+
+def sparse_rows(rows: list[tuple]) -> pa.Table:
+    batch = pa.record_batch(list(map(list, zip(*rows))), names=["doc_id", "text", "label"])
+    return pa.Table.from_batches(quality._sparse_rows([batch]))
+
+
+def test_the_features_equal_plain_counts():
+    texts = [None, "", " \n", "A b a B a b\tc", "é É é", " ".join(prose(Random(0), 300)), "a b"]
+    for text, row in zip(texts, sparse_rows([(0, text, 0) for text in texts]).to_pylist(), strict=True):
+        assert dict(zip(row["buckets"], row["shares"])) == pytest.approx(dict(plain_features(text)))
+
+
+def test_the_likelihood_and_its_gradient_equal_a_plain_sum_and_its_differences(monkeypatch):
+    rows, objectives, random = graded_texts(12), [], np.random.default_rng(0)
+    monkeypatch.setattr(quality, "minimize", lambda objective, start, tolerance: objectives.append(objective) or start)
+    buckets = len(quality._fit(sparse_rows(rows), ridge=0.5).weights)
+    features = [plain_features(text) for _, text, _ in rows]
+    used = sorted(set().union(*features))
+    scale = {b: 1 / (math.sqrt(sum(shares[b] ** 2 for shares in features) / len(rows)) + 0.05) for b in used}
+
+    def plain_loss(point: np.ndarray) -> float:
+        thresholds, loss = list(accumulate([point[buckets], *np.exp(point[buckets + 1 :])])), 0.0
+        for shares, (_, _, grade) in zip(features, rows):
+            latent = sum(point[bucket] * scale[bucket] * share for bucket, share in shares.items())
+            loss -= math.log(plain_chances(latent, thresholds)[GRADES.index(grade)])
+        return loss + 0.5 / 2 * sum(point[used] ** 2)
+
+    point = np.zeros(buckets + 3)
+    point[[*used, -3, -2, -1]] = random.normal(0, 0.3, len(used) + 3)
+    loss, gradient = objectives[0](point)
+    assert loss == pytest.approx(plain_loss(point), rel=1e-6)
+    for axis in [*random.choice(used, 20), *used[-4:], -3, -2, -1]:
+        step = np.zeros(len(point))
+        step[axis] = 1e-5
+        assert gradient[axis] == pytest.approx((plain_loss(point + step) - plain_loss(point - step)) / 2e-5, abs=1e-4)
+
+
+def test_scores_equal_the_plain_model(graded):
+    docs, model = graded
+    for (_, text, _), row in zip(graded_texts(8), sorted_rows(score_quality(docs, model, min_grade=2))):
+        latent = sum(model.weights[bucket] * share for bucket, share in plain_features(text).items())
+        chances = plain_chances(latent, model.thresholds)
+        assert row[1:3] == pytest.approx((np.dot(chances, GRADES), sum(chances[2:])), abs=1e-4)
+
+
 def test_the_minimiser_finds_the_bottom_of_a_curved_valley():
     def valley(point):
         x, y = point

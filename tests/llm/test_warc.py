@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 from random import Random
 
@@ -166,3 +167,16 @@ def test_the_query_matches_its_definition(spark, sample, tmp_path, empty):
     real = [(page_id + 100, *rest) for page_id, *rest in stored(sample, "pages", "page_id", "url", "html")]
     pq.write_table(arrow_table(PAGES, [] if empty else real + ODD_PAGES), tmp_path / "pages.parquet")
     assert_matches_definition(spark, archived_pages, str(tmp_path))
+
+
+def test_the_query_matches_plain_python(spark, sample, tmp_path):
+    real = stored(sample, "pages", "page_id", "url", "html")
+    pages = ODD_PAGES + [(100 + number, url, html) for number, (_, url, html) in enumerate(real + real[::3])]
+    pq.write_table(arrow_table(PAGES, pages), tmp_path / "pages.parquet")
+    expected, responses = [], {}
+    for page_id, _, html in sorted(pages):
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    assert_same_rows(archived_pages(spark, str(tmp_path)), expected)
