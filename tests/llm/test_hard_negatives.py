@@ -21,7 +21,8 @@ LONG = np.iinfo(np.int64)
 def brute_force(rows: list[tuple], every: int, positives: int = 5, negatives: int = 3) -> list[tuple]:
     triplets = []
     for anchor, label, vector in (row for row in rows if row[0] % every == 0):
-        scores = {key: min(max(sum(x * y for x, y in zip(vector, other)), LONG.min), LONG.max) for key, _, other in rows}
+        products = {key: sum(x * y for x, y in zip(vector, other)) for key, _, other in rows}
+        scores = {key: min(max(product, LONG.min), LONG.max) for key, product in products.items()}
         ranked = sorted((row for row in rows if row[0] != anchor), key=lambda row: (-scores[row[0]], row[0]))
         for positive in [key for key, theirs, _ in ranked if theirs == label][:positives]:
             low, high = 50 * scores[positive], 95 * scores[positive]
@@ -71,7 +72,8 @@ def test_odd_rows(spark):
     usable = [(0, "a", [10, 0]), (1, "a", [10]), (3, "b", [5, 7, 7]), (5, "b", [9, -1]), (7, "b", [4, 0])]
     usable += [(2, "a", []), (4, "c", [0, 0]), (6, "b", [-3, 1]), (8, "d", [2**62, 2**62]), (9, "d", [2**61, 5])]
     usable += [(11, "e", [1, 0])]
-    unusable = [(None, "a", [9, 9]), (12, None, [9, 9]), (14, "b", None), (16, "b", [8, None]), (5, "a", [1]), usable[0]]
+    unusable = [(None, "a", [9, 9]), (12, None, [9, 9]), (14, "b", None), (16, "b", [8, None])]
+    unusable += [(5, "a", [1]), usable[0]]
     rows = with_clashes(frame(spark, ROWS, usable + unusable)).withColumn("anchor", F.lit("extra"))
     expected = brute_force(usable, every=2)
     assert {(0, 1, 1, 5, 100, 90), (0, 1, 2, 3, 100, 50), (8, 9, 1, 11, LONG.max, 2**62)} <= set(expected)
@@ -84,7 +86,9 @@ def test_vectors_that_are_not_finite_are_left_out_and_floors_go_down(spark):
     assert_same_rows(integer_vectors(rows), [(0, 1, [128, -1])])
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "a", [1])], [(0, "a", [1]), (2, "a", [1])]], ids=["empty", "no anchor", "one label"])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, "a", [1])], [(0, "a", [1]), (2, "a", [1])]], ids=["empty", "no anchor", "one label"]
+)
 def test_tables_without_a_triplet_give_no_rows(spark, rows):
     assert mine_hard_negatives(frame(spark, ROWS, rows), F.col("id") % 2 == 0).isEmpty()
 

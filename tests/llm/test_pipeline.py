@@ -64,7 +64,8 @@ def test_every_stage_decides_on_all_that_the_one_before_kept(spark, sample, tmp_
 
 
 LONG = " ".join(prose(Random(0), 150_000))
-ODD_ROWS = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "twice"), (5, LONG), (6, f"{LONG} more")]
+ODD_ROWS = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "twice")]
+ODD_ROWS += [(5, LONG), (6, f"{LONG} more")]
 
 
 @pytest.mark.parametrize(

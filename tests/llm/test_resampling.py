@@ -16,6 +16,7 @@ from pantrylens.llm.queries import benchmark_like_sample
 from tests.llm.support import ascii_lower, documents, prose, stored
 from tests.support import assert_same_rows
 
+AROUND_THE_SEPARATORS = "aZ09/:@[`{ \n\x00\x7f\xa0Éß\U0001f345"
 COLUMNS = ["doc_id", "n_features", "weight", "score", "rank", "n_words"]
 
 
@@ -48,7 +49,7 @@ def brute_force(rows: list[tuple], target: list[str | None], percent: int = 5, m
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aZ09/:@[`{ \n\x00\x7f\xa0Éß\U0001f345", max_size=70), max_size=6), st.integers(1, 4))
+@given(st.lists(st.none() | st.text(AROUND_THE_SEPARATORS, max_size=70), max_size=6), st.integers(1, 4))
 def test_hashes_equal_those_of_the_spelt_out_features(texts, longest):
     column = pa.array(["sliced off", *texts], pa.string())[1:]
     hashes, offsets, words = resampling.feature_hashes(column, resampling.word_splitter(), longest)

@@ -23,7 +23,8 @@ def assert_balanced_and_gapless(rows: list[Row], shards: int, tolerance: float =
         slots[row.shard].append(row.slot)
     mean = loads.total() / shards
     assert set(loads) <= set(range(shards))
-    assert all(abs(loads[shard] - mean) <= max(tolerance * mean, *(row.size for row in rows)) for shard in range(shards))
+    allowed = max(tolerance * mean, *(row.size for row in rows))
+    assert all(abs(loads[shard] - mean) <= allowed for shard in range(shards))
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
