@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantrylens.functions.times import day_of, seconds_between
+from pantrylens.operators.daily_metrics import classify, tally
 from pantrylens.operators.events import is_view, with_fields
 from pantrylens.operators.order_lines import order_headers, with_lines
 from pantrylens.operators.places import PLACE, Place, address_places, place_rows, supplier_places
 from pantrylens.operators.preferences import recipe_tag_sets
+from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.suppliers import tied_offers
-from pantrylens.plans.activity.daily import daily_session_duration, daily_top_item, daily_unique_sessions
+from pantrylens.plans.activity.daily import daily_unique_sessions
 from pantrylens.plans.delivery.regions import MAIN_HUB, distance_to_anchors
 from pantrylens.plans.orders import URGENT
 from pantrylens.sources import Source, Tables
@@ -92,12 +95,23 @@ def events_weighted_by_views(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_traffic(spark: SparkSession, source: Source) -> DataFrame:
-    """Set separately computed metrics beside every day with events; one that a day lacks is null."""
-    return (
-        daily_unique_sessions(spark, source)
-        .join(daily_session_duration(spark, source), "day", "left")
-        .join(daily_top_item(spark, source), "day", "left")
+    """Set separately computed metrics beside every day with events; one that a day lacks is null.
+
+    The log is read once, into a table of tallies from which all three metrics come.
+    """
+    tallies = materialize(tally(classify(Tables(spark, source)["website_activity"])).drop("searches"))
+    sessions = tallies.where("recipe_id is null")
+    days = sessions.groupBy("day").agg(F.count("session_id").alias("session_count"))
+    durations = (
+        sessions.groupBy("session_id")
+        .agg(F.min("first_seen").alias("start"), F.max("last_seen").alias("end"))
+        .groupBy(day_of("start").alias("day"))
+        .agg(F.avg(seconds_between("start", "end")).alias("avg_session_duration"))
     )
+    # A session's tally stands in, with no views of its own, for a day on which no view names a recipe.
+    viewed = tallies.where("views > 0").selectExpr("day", "recipe_id", "if(recipe_id is null, 0, views) as view_count")
+    top_recipes = top_per_group(viewed, ["day"], [F.desc("view_count"), "recipe_id"])
+    return days.join(durations, "day", "left").join(top_recipes, "day", "left")
 
 
 def day_over_day_sessions(spark: SparkSession, source: Source) -> DataFrame:

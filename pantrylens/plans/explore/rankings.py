@@ -10,10 +10,11 @@ from pantrylens.operators.order_lines import most_expensive, priced_lines
 from pantrylens.operators.places import PLACE, address_places
 from pantrylens.operators.preferences import answers
 from pantrylens.operators.ranking import best_with_ties, pivot_ranks, top_per_group
-from pantrylens.operators.sliced import count_of, sliced_window, with_group_totals
+from pantrylens.operators.sliced import with_group_totals
 from pantrylens.plans.explore.selections import typed_orders
 from pantrylens.plans.orders import URGENT
 from pantrylens.sources import Source, Tables
+from pantrylens.sources.scratch import materialize, materialize_counted
 
 _ORDERS_PER_SLICE = 100_000
 
@@ -42,26 +43,41 @@ def latest_orders(spark: SparkSession, source: Source) -> DataFrame:
 def orders_numbered_by_recency(spark: SparkSession, source: Source) -> DataFrame:
     """Number each customer's orders from the newest.
 
-    A customer gets a slice for every so many orders: a range of days, and within a day a range of keys. So an
-    ordinary customer is one slice, which needs no seed.
+    An ordinary customer's orders are numbered by one window. A very busy customer gets a slice for every so many
+    orders: a range of days, and within a day a range of keys. Their orders are numbered per slice, and then moved on
+    by the sizes of the newer slices.
     """
     days_ago, key = -F.unix_date("order_date"), F.col("order_key").cast("double")
-    orders = typed_orders(spark, source)
-    measured = with_group_totals(
-        orders,
-        ["customer_key"],
-        slices=F.ceil(F.count("*") / _ORDERS_PER_SLICE),
-        newest=F.min(days_ago) - 1,
-        days=F.coalesce(F.max(days_ago) - F.min(days_ago) + 2, F.lit(1)),
-        key_range=F.struct(F.min(key).alias("low"), F.max(key).alias("high")),
+    orders, customer = typed_orders(spark, source), F.struct("customer_key").alias("customer")
+    busy, any_busy = materialize_counted(
+        orders.groupBy("customer_key")
+        .agg(
+            F.ceil(F.count("*") / _ORDERS_PER_SLICE).alias("slices"),
+            (F.min(days_ago) - 1).alias("newest"),
+            F.coalesce(F.max(days_ago) - F.min(days_ago) + 2, F.lit(1)).alias("days"),
+            F.min(key).alias("lowest_key"),
+            (F.max(key) - F.min(key) + 1).alias("keys"),
+        )
+        .where("slices > 1")
+        .select(customer, "slices", "newest", "days", "lowest_key", "keys")
     )
+
+    def recency(*groups: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*groups).orderBy(*_newest_first())).cast("bigint")
+
+    if not any_busy:
+        return orders.withColumn("recency", recency("customer_key"))
+
     # Orders without a date stand one day ahead of the newest.
     day_band = F.floor(F.coalesce(days_ago - F.col("newest"), F.lit(0)) / F.ceil(F.col("days") / F.col("slices")))
-    key_share = (key - F.col("key_range.low")) / (F.col("key_range.high") - F.col("key_range.low") + 1)
-    bands = F.struct(day_band, F.floor(key_share * F.expr("slices div days")))
-    sliced = measured.select(*orders.columns, bands.alias("bands"))
-    counted = sliced_window(sliced, ["customer_key"], F.col("bands"), _newest_first(), before={"newer": count_of()})
-    return counted.withColumn("recency", F.coalesce("newer", F.lit(0)) + 1).drop("newer", "bands")
+    key_band = F.floor((key - F.col("lowest_key")) / F.col("keys") * F.expr("slices div days"))
+    bands = F.when(F.col("slices").isNotNull(), F.struct(day_band.alias("day"), key_band.alias("key")))
+    sliced = orders.select("*", customer).join(busy, "customer", "left").withColumn("slice", bands)
+    numbered = materialize(sliced.select(*orders.columns, "slice", recency("customer_key", "slice").alias("recency")))
+    newer = F.sum("count").over(Window.partitionBy("customer").orderBy("slice")) - F.col("count")
+    offsets = materialize(numbered.dropna(subset="slice").groupBy(customer, "slice").count().withColumn("newer", newer))
+    moved = numbered.select("*", customer).join(offsets, ["customer", "slice"], "left")
+    return moved.select(*orders.columns, F.expr("recency + coalesce(newer, 0) as recency"))
 
 
 def recent_orders_side_by_side(spark: SparkSession, source: Source, *, n: int = 3) -> DataFrame:

@@ -7,11 +7,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,6 +107,19 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def written_tables() -> Iterator[list[DataFrame]]:
+    """The DataFrames that are written as Parquet during a block."""
+    write, tables = DataFrameWriter.parquet, []
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        tables.append(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield tables
+
+
 def unit_vector(point: Sequence[float]) -> tuple[float, float, float]:
     lon, lat = map(math.radians, point)
     return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
