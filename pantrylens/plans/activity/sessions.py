@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pantrylens.functions.times import day_of, midnight, seconds, slot_number
+from pantrylens.functions.times import day_of, midnight, seconds, seconds_between, slot_number
 from pantrylens.operators.events import (
     along_sessions,
     is_search,
@@ -17,7 +17,6 @@ from pantrylens.operators.events import (
     session_events,
     session_spans,
     slice_seconds,
-    span_columns,
     with_fields,
 )
 from pantrylens.operators.ranking import top_per_group
@@ -35,25 +34,26 @@ def session_summary(spark: SparkSession, source: Source) -> DataFrame:
         is_search().alias("is_search"),
         is_view().alias("is_view"),
     )
-    signed_in = F.when(F.col("customer_id").isNotNull(), position())
-    ends = {
-        "entry_event": F.min_by("event", position()),
-        "exit_event": F.max_by("event", position()),
-        "customer_id": F.max_by("customer_id", signed_in),
-    }
-    sessions = events.groupBy("session_id")
-    summary = sessions.agg(
-        *span_columns(),
+    event = F.struct("event_timestamp", "event_id", "event")
+    per_recipe = events.groupBy("session_id", "viewed").agg(
+        F.min(event).alias("first"),
+        F.max(event).alias("last"),
+        F.max(F.when(F.col("customer_id").isNotNull(), F.struct(position(), "customer_id"))).alias("signed_in"),
         F.count("*").alias("event_count"),
         F.count_if("is_search").alias("search_count"),
         F.count_if("is_view").alias("view_count"),
-        *(value.alias(name) for name, value in ends.items()),
     )
-    # Ordering by a struct takes a sort, which the distinct count would repeat at each of its steps. Counting rows
-    # here too makes both aggregates read the same shuffle of events.
-    recipes = sessions.agg(F.count_distinct("viewed").alias("recipe_count"), F.count("*").alias("rows"))
-    joined = summary.join(recipes.where("rows > 0").hint("shuffle_hash"), "session_id")
-    return joined.select(*summary.drop(*ends).columns, "recipe_count", *ends)
+    start, end = F.min("first")["event_timestamp"], F.max("last")["event_timestamp"]
+    return per_recipe.groupBy("session_id").agg(
+        start.alias("session_start"),
+        end.alias("session_end"),
+        seconds_between(start, end).alias("duration_seconds"),
+        *(F.sum(name).alias(name) for name in ("event_count", "search_count", "view_count")),
+        F.count("viewed").alias("recipe_count"),
+        F.min("first")["event"].alias("entry_event"),
+        F.max("last")["event"].alias("exit_event"),
+        F.max("signed_in")["customer_id"].alias("customer_id"),
+    )
 
 
 def events_with_session_context(spark: SparkSession, source: Source) -> DataFrame:

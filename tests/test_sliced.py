@@ -13,11 +13,11 @@ from pantrylens.operators.events import SLICE_SETTING
 from pantrylens.operators.ranking import numbered, rank_descending, top_per_group
 from pantrylens.operators.sliced import Fold, count_of, sliced_window, with_group_totals
 from pantrylens.plans.activity.journeys import event_transitions
-from pantrylens.plans.activity.sessions import burst_sessions, events_with_session_context
+from pantrylens.plans.activity.sessions import burst_sessions, events_with_session_context, session_summary
 from pantrylens.plans.delivery.nearest import report_nearest_supplier
-from pantrylens.plans.explore import rankings
+from pantrylens.plans.explore import joins, rankings
 from pantrylens.sources.scratch import materialize
-from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, settings
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, settings, written_tables
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +103,40 @@ def test_orders_are_numbered_alike_in_many_small_slices(spark, monkeypatch, days
     assert_same_rows(result, result.withColumn("recency", plain))
 
 
+@pytest.mark.parametrize("hot_orders", [0, 30_000])
+def test_orders_are_scanned_twice_and_shuffled_once_and_a_hot_customer_is_split(spark, monkeypatch, hot_orders):
+    monkeypatch.setattr(rankings, "_ORDERS_PER_SLICE", 1000)
+    orders = spark.range(90_000).selectExpr(
+        "id as o_orderkey",
+        f"if(id < {hot_orders}, -1, id % 5000) as o_custkey",
+        "date_from_unix_date(id % 400) as o_orderdate",
+        "'' as o_orderpriority",
+    )
+    source = {"orders": materialize(orders)}
+    with written_tables() as written:
+        result = rankings.orders_numbered_by_recency(spark, source)
+    plans = "".join(map(physical_plan, [*written, result]))
+    assert plans.count("FileScan parquet [o_orderkey") == 2
+    (numbering,) = (table for table in [*written, result] if "row_number" in physical_plan(table))
+    assert physical_plan(numbering).count("Exchange hashpartitioning") == 1
+    if hot_orders:
+        assert "Exchange hashpartitioning" not in physical_plan(result)
+        assert numbering.groupBy("customer_key", "slice").count().agg(F.max("count")).first()[0] < 1200
+        assert result.agg(F.max("recency"), F.count_distinct("customer_key", "recency")).first() == (30_000, 90_000)
+
+
+def test_the_daily_traffic_reads_the_log_once(spark, sample):
+    with written_tables() as written:
+        result = joins.daily_traffic(spark, sample)
+    assert [physical_plan(table).count("FileScan") for table in written] == [1]
+    assert "event_timestamp" not in physical_plan(result)
+
+
+def test_the_session_summary_needs_no_join(spark, sample):
+    plan = physical_plan(session_summary(spark, sample))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_the_best_rows_with_ties_take_one_scan_and_one_shuffle(spark, sample):
     plan = physical_plan(rankings.largest_lines_per_order(spark, sample))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
