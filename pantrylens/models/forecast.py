@@ -16,7 +16,6 @@ from pantrylens.sources.scratch import materialize_measured, small_table
 
 _HOUR_SECONDS = 3600
 _WEEK_HOURS = 168
-_WEEKS_FOR_A_TREND = 4
 
 # The candidates for what a week weighs against the one after it, and that share for the errors that decide.
 _DECAYS = (1.0, 0.9, 0.8, 0.6)
@@ -56,23 +55,26 @@ def hourly_session_forecast(spark: SparkSession, source: Source) -> DataFrame:
 def forecast_week(history: np.ndarray) -> np.ndarray:
     """The next row of a weeks-by-hours table, in which the hours before the log begins are NaN.
 
-    Several weightings by recency, and simply repeating the last week, are tried on every earlier week. The one
-    that would have erred least makes the forecast.
+    Several weightings by recency, each with and without a trend, and simply repeating the last week, are tried on
+    every earlier week. The one that would have erred least makes the forecast. Weeks without traffic count like any
+    other, so after a silent week all candidates expect silence.
     """
-    weeks = _completed(history[(history > 0).any(axis=1)].astype(float))
+    weeks = _completed(history.astype(float))
     if not len(weeks):
         return np.zeros(_WEEK_HOURS)
 
     def past_error(predict: Callable[[np.ndarray], np.ndarray]) -> float:
-        errors = [np.abs(predict(weeks[:week]) - weeks[week]).mean() for week in range(1, len(weeks))]
-        return round(_recency(len(errors), _ERROR_DECAY) @ errors, 6)
+        telling = np.flatnonzero(weeks[:-1].any(axis=1)) + 1
+        errors = [np.abs(predict(weeks[:week]) - weeks[week]).mean() for week in telling]
+        return round(_recency(len(weeks), _ERROR_DECAY)[telling] @ errors, 6)
 
-    candidates = [*(partial(_typical_week, decay=decay) for decay in _DECAYS), lambda earlier: earlier[-1]]
-    return min(candidates, key=past_error)(weeks)
+    typical = (partial(_typical_week, decay=decay, trend=trend) for trend in (False, True) for decay in _DECAYS)
+    return min([*typical, lambda earlier: earlier[-1]], key=past_error)(weeks)
 
 
 def _completed(weeks: np.ndarray) -> np.ndarray:
     """Fill a leading part-week up in the shape of the later weeks, at the level of its known hours."""
+    weeks = weeks[~np.isnan(weeks).all(axis=1)]
     if len(weeks) and (unknown := np.isnan(weeks[0])).any():
         shape = weeks[1:].sum(axis=0) + 1
         weeks[0, unknown] = shape[unknown] * weeks[0, ~unknown].sum() / shape[~unknown].sum()
@@ -83,20 +85,27 @@ def _recency(count: int, decay: float) -> np.ndarray:
     return decay ** np.arange(count)[::-1]
 
 
-def _typical_week(weeks: np.ndarray, decay: float) -> np.ndarray:
-    """The last week's level plus the usual change, spread by each hour's usual share.
+def _typical_week(weeks: np.ndarray, decay: float, trend: bool) -> np.ndarray:
+    """The last week's level, with a ``trend`` plus the usual change, spread by each hour's usual share.
 
     Shares, levels and the change are all medians, so an outage or a campaign does not carry over. Only the last
-    week sets the level, and weeks of another shape than it weigh little, so a lasting shift is followed at once.
+    week sets the level, and weeks of another shape than it weigh little, so a lasting shift is followed at once. A
+    quieter week's shape is noisier and weighs less; a silent week has the level 0 and no shape. One change of 0 is
+    assumed, so that a short history claims less.
     """
-    weights = _recency(len(weeks), decay) * _agreement_with_last(weeks)
-    totals = weeks.sum(axis=1, keepdims=True)
-    days = weeks.reshape(len(weeks), 7, 24).sum(axis=2)
+    busy, levels = weeks.any(axis=1), np.zeros(len(weeks))
+    if not busy[-1]:
+        return weeks[-1]
+    totals = weeks[busy].sum(axis=1, keepdims=True)
+    usual_traffic = np.sort(weeks[busy])[:, :-_SPIKE_HOURS].sum(axis=1) + 1
+    volumes = np.minimum(usual_traffic / usual_traffic[-1], 1)
+    weights = _recency(len(weeks), decay)[busy] * _agreement_with_last(weeks[busy]) * volumes
+    days = weeks[busy].reshape(-1, 7, 24).sum(axis=2)
     day_shares = _weighted_median(days / totals, weights)
     open_days = day_shares > 0
-    levels = np.median(days[:, open_days] / day_shares[open_days] if open_days.any() else totals, axis=1)
-    change = np.median(np.diff(levels)) if len(levels) >= _WEEKS_FOR_A_TREND else 0
-    return max(levels[-1] + change, 0) * _weighted_median(weeks / totals, weights)
+    levels[busy] = np.median(days[:, open_days] / day_shares[open_days] if open_days.any() else totals, axis=1)
+    change = np.median([0, *np.diff(levels)]) if trend else 0
+    return max(levels[-1] + change, 0) * _weighted_median(weeks[busy] / totals, weights)
 
 
 def _agreement_with_last(weeks: np.ndarray) -> np.ndarray:
@@ -113,4 +122,7 @@ def _agreement_with_last(weeks: np.ndarray) -> np.ndarray:
 
 
 def _weighted_median(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.quantile(rows, [0.49, 0.51], axis=0, weights=weights, method="inverted_cdf").mean(axis=0)
+    order = np.argsort(rows, axis=0)
+    so_far = np.cumsum(weights[order], axis=0) / weights.sum()
+    middles = np.array([(so_far < share).sum(axis=0) for share in (0.49, 0.51)])
+    return np.take_along_axis(np.sort(rows, axis=0), middles, axis=0).mean(axis=0)
