@@ -46,17 +46,18 @@ def recipe_embeddings(
     return tables["recipe"].join(unit, "recipe_id", "left").select("recipe_id", embedding)
 
 
-def related_recipes(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
+def related_recipes(spark: SparkSession, source: Source, *, n: int = 10, recall: float = 0.97) -> DataFrame:
     """List each recipe's ``n`` closest others by the cosine of their learned vectors, closest first.
 
-    The search does not compare all pairs; it is tuned on each run to find about 97% of the true closest. A recipe
-    with the zero vector has empty lists and is in none.
+    The search does not compare all pairs; it is tuned on each run to find the share ``recall`` of the true closest.
+    A ``recall`` of 1 searches exactly, at the cost of all pairs. A recipe with the zero vector has empty lists and is
+    in none.
     """
     vectors = recipe_embeddings(spark, source).selectExpr("recipe_id", "cast(embedding as array<double>) as vector")
-    return closest_by_cosine(materialize(vectors), n)
+    return closest_by_cosine(materialize(vectors), n, recall)
 
 
-def closest_by_cosine(vectors: DataFrame, n: int) -> DataFrame:
+def closest_by_cosine(vectors: DataFrame, n: int, recall: float = 0.97) -> DataFrame:
     """Add ``related_ids`` and their ``similarities`` to rows of ``recipe_id`` and ``vector``.
 
     Recipes with one vector are searched for once, and only their first few can be in any list.
@@ -67,6 +68,7 @@ def closest_by_cosine(vectors: DataFrame, n: int) -> DataFrame:
         firsts.selectExpr("query", "unit as vector", f"{n + 1} as wanted"),
         leading.selectExpr("recipe_id as item", "unit as vector"),
         depth=n + 1,
+        recall=recall,
     )
     lists = materialize(
         top_per_group(candidates, ["query"], [F.desc("score"), "item"], n + 1, "rank")

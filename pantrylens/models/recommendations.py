@@ -23,15 +23,21 @@ _CARRIED_TAG_VOTES = 0.25
 
 
 def recommend_recipes(
-    spark: SparkSession, source: Source, *, n: int = 10, held_out_days: int = 14, dimensions: int = 16
+    spark: SparkSession,
+    source: Source,
+    *,
+    n: int = 10,
+    held_out_days: int = 14,
+    dimensions: int = 16,
+    recall: float = 0.97,
 ) -> DataFrame:
     """Suggest ``n`` unseen recipes to each customer, by what the viewers of their recipes also viewed.
 
     A walk goes from each of the customer's recipes to one of its viewers, and on to one of their recipes. A
     suggestion scores the chances of ending there, plus a little of its popularity. The whole table of such walks is
     held as low-rank factors, so no partner of a recipe is dropped. Each customer searches the factors for as many
-    recipes as they have seen, and ``n`` more. The last ``held_out_days`` are left unused, for evaluation; pass 0
-    to learn from everything.
+    recipes as they have seen, and ``n`` more; it finds the share ``recall`` of the best, and with 1 all of them. The
+    last ``held_out_days`` are left unused, for evaluation; pass 0 to learn from everything.
     """
     viewed, view_count = materialize_counted(_viewed_before_holdout(Tables(spark, source), held_out_days))
     recipes = materialize(viewed.groupBy("recipe_id").agg(F.count("*").alias("viewers")))
@@ -56,6 +62,7 @@ def recommend_recipes(
             "column as item", scaled(f"sqrt(viewers + {_SHRINKAGE})", f"viewers / {view_count}")
         ),
         depth=2 * n,
+        recall=recall,
     )
     release(recipes, customers, entries, tastes, appeals)
     scored = candidates.selectExpr("query as customer_id", "item as recipe_id", "rint(score * 1e9) / 1e9 as score")

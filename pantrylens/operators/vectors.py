@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +23,9 @@ from pantrylens.sources.scratch import materialize, materialize_counted, release
 # Tasks carry this module's code with them, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The cells' centres are broadcast, and are fitted on a sample of the items. Both bounds affect the cost alone.
-_MOST_CELLS = 2048
+# A cell is divided into at most so many, and the tree of cells gets as many levels as its leaves need.
+_FAN_OUT = 512
+_ITEMS_PER_LEAF = 512
 _ITEMS_PER_CENTRE = 32
 
 _TRIAL_QUERIES = 400
@@ -52,39 +53,34 @@ def factorize(entries: DataFrame, rank: int, passes: int, seed: int = 0) -> tupl
 def best_candidates(queries: DataFrame, items: DataFrame, depth: int, recall: float = 0.97) -> DataFrame:
     """Give each ``query`` at least its ``wanted`` number of ``item`` rows, or all, of high ``score``.
 
-    The score is the inner product of their ``vector`` columns. Items are clustered into cells, and a query takes
-    the best items of its most promising cells. The number of those is measured on every run: a sample of queries
-    is answered exactly, and the cells must hold the share ``recall`` of their best ``depth`` items. Large cells
-    are searched in tiles.
+    The score is the inner product of their ``vector`` columns. Items are clustered into a tree of cells, which gains
+    levels as they grow and stays in tables. At each level a query goes on into its most promising cells, and at the
+    end takes their best items. The numbers of those cells are measured on every run: a sample of queries is answered
+    exactly, and the cells must hold the share ``recall`` of their best ``depth`` items. Large cells are searched in
+    tiles. With a ``recall`` of 1 all items form one cell, so every query is answered exactly.
     """
-    schema = StructType([queries.schema["query"], items.schema["item"]]).add("score", "double").toNullable()
-    items, item_count = materialize_counted(items.select("item", "vector"))
-    queries, query_count = materialize_counted(queries.select("query", "vector", "wanted"))
-    if not item_count or not query_count:
-        return queries.select(F.lit(None).cast(schema).alias("none")).select("none.*").limit(0)
-
-    cells = min(_MOST_CELLS, math.isqrt(item_count))
-    centres = _centres(_sample(items, "item", cells * _ITEMS_PER_CENTRE), cells)
-    placed = materialize(_in_cells(items, centres))
-    sizes = _rows_per_cell(placed, cells)
-    probes = _probes_needed(_sample(queries, "query", _TRIAL_QUERIES), placed, centres, depth, recall)
-    visits = materialize(_visits(queries, centres, sizes, probes))
-    release(items, queries)
-
-    def parts(counts: np.ndarray) -> Column:
-        return F.lit(np.ceil(counts / _TILE_SIDE).clip(1).astype(int).tolist())[F.col("cell").cast("int")]
-
-    def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by("item")
-        scores = _matrix(asking, centres.shape[1]) @ _matrix(held, centres.shape[1]).T
-        query, item = _highest(scores, asking["wanted"].to_numpy())
-        return pa.table([asking["query"].take(query), held["item"].take(item), scores[query, item]], schema.names)
-
-    blocks, shards = parts(_rows_per_cell(visits, cells)), parts(sizes)
-    left = visits.withColumn("block", F.pmod(F.hash("query"), blocks)).withColumn("shard", _each_of(shards))
-    right = placed.withColumn("shard", F.pmod(F.hash("item"), shards)).withColumn("block", _each_of(blocks))
-    tile = "cell", "block", "shard"
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search_tile, schema)
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
+    root = F.lit(0).cast("bigint").alias("cell")
+    items, item_count = materialize_counted(items.select("item", "vector", root))
+    queries, query_count = materialize_counted(queries.select("query", "vector", F.col("wanted").cast("bigint"), root))
+
+    leaf = min(math.isqrt(item_count), _ITEMS_PER_LEAF)
+    levels = math.ceil(math.log(item_count / leaf, _FAN_OUT)) if item_count and query_count and recall < 1 else 0
+    tree = []
+    for levels_left in range(levels, 0, -1):
+        items, cells = _divided(items, leaf, levels_left)
+        tree.append(cells)
+
+    visits = queries
+    for cells, probes in zip(tree, _probes_needed(queries, items, tree, depth, recall) if tree else []):
+        in_turn = Window.partitionBy("query").orderBy(F.desc("score"), "item")
+        lacking = F.sum("size").over(in_turn) - F.col("size") < F.col("wanted")
+        offers = _best_in_cells(visits, cells, probes).withColumn("due", lacking | (F.rank().over(in_turn) <= probes))
+        chosen = materialize(offers.where("due").selectExpr("query", "item as cell"))
+        visits = chosen.join(queries.drop("cell"), "query")
+    leaves = items.withColumn("size", F.lit(1).cast("bigint"))
+    return _best_in_cells(visits, leaves, probes=0).select("query", "item", "score")
 
 
 def _weighted_sums(entries: DataFrame, key: str, rank: int) -> DataFrame:
@@ -119,12 +115,8 @@ def _matrix(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), width)
 
 
-def _sample(rows: DataFrame, key: str, size: int) -> np.ndarray:
-    return _matrix(rows.orderBy(F.xxhash64(key)).limit(size).toArrow(), -1)
-
-
-def _each_of(parts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), parts - 1))
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
 def _tiles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,50 +138,99 @@ def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
-def _in_cells(items: DataFrame, centres: np.ndarray) -> DataFrame:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _tiles_of(batches):
-            yield batch.append_column("cell", pa.array(_nearest_centre(_matrix(batch, -1), centres)))
-
-    return items.mapInArrow(place, items.schema.toNullable().add("cell", "long"))
-
+def _tile_counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
 
-def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
 
+def _divided(items: DataFrame, leaf: int, levels_left: int) -> tuple[DataFrame, DataFrame]:
+    """Divide every ``cell`` by k-means on a sample of its items, so that the levels left end near the ``leaf`` size.
 
-def _highest(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``wanted`` highest scores; ties go to the earlier column."""
-    rows, places = np.nonzero(np.arange(scores.shape[1]) < wanted[:, None])
-    return rows, np.argsort(-scores, axis=1, kind="stable")[rows, places]
+    Returns the items in their new cells, and those as the ``item`` rows of the old ones, with ``vector`` and ``size``.
+    """
 
+    def fit(sample: pa.Table) -> pa.Table:
+        centres = _centres(_matrix(sample.sort_by("draw"), -1), sample["parts"][0].as_py())
+        cell, part = np.full(len(centres), sample["cell"][0].as_py()), np.arange(len(centres))
+        return pa.table({"cell": cell, "part": part, "vector": centres.tolist()})
+
+    def place(held: pa.Table, offered: pa.Table) -> pa.Table:
+        centres = _matrix(offered := offered.sort_by("item"), -1)
+        nearest = _nearest_centre(_matrix(held, centres.shape[1]), centres)
+        return held.select(["item", "vector"]).append_column("cell", offered["item"].take(nearest))
+
+    draw = F.xxhash64("item", F.lit(levels_left)) / 2.0**64 + 0.5
+    parts = F.least(F.ceil(F.pow(F.count("*") / leaf, 1 / levels_left)), F.lit(_FAN_OUT))
+    share = F.greatest(parts * _ITEMS_PER_CENTRE / F.count("*"), F.min(draw))
+    shards = F.ceil(F.count("*") / _TILE_SIDE)
+    plans = materialize(items.groupBy("cell").agg(parts.alias("parts"), share.alias("share"), shards.alias("shards")))
+    planned = items.join(plans, "cell").withColumns({"draw": draw, "shard": F.pmod(F.hash("item"), "shards")})
+    samples = planned.where("draw <= share").groupBy("cell")
+    fitted = samples.applyInArrow(fit, "cell long, part long, vector array<double>")
+    centres = materialize(fitted.select(F.xxhash64("cell", "part").alias("item"), "vector", "cell"))
+
+    offers = centres.join(plans, "cell").withColumn("shard", _each_of("shards"))
+    held, offered = (side.select(*items.columns, "shard").groupBy("cell", "shard") for side in (planned, offers))
+    placed = materialize(held.cogroup(offered).applyInArrow(place, items.schema))
+    sizes = placed.groupBy(F.col("cell").alias("item")).agg(F.count("*").alias("size"))
+    cells = materialize(centres.join(sizes, "item"))
+    release(items, plans, centres)
+    return placed, cells
+
+
+def _best_in_cells(visits: DataFrame, members: DataFrame, probes: int) -> DataFrame:
+    """Per tile of each visited ``cell``: its ``probes`` best members, and more until their sizes reach ``wanted``."""
+    schema = StructType([visits.schema["query"], members.schema["item"]]).toNullable()
+    schema = schema.add("wanted", "long").add("size", "long").add("score", "double")
 
-def _probes_needed(trials: np.ndarray, placed: DataFrame, centres: np.ndarray, depth: int, recall: float) -> int:
-    """How many of its most promising cells a query must visit, going by exact answers to the trial queries."""
+    def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
+        held, width = held.sort_by("item"), len((held if len(held) else asking)["vector"][0])
+        scores, sizes = _matrix(asking, width) @ _matrix(held, width).T, held["size"].to_numpy()
+        order = np.argsort(-scores, axis=1, kind="stable")
+        due = np.cumsum(sizes[order], axis=1) - sizes[order] < asking["wanted"].to_numpy()[:, None]
+        due[:, :probes] = True
+        query, member = np.nonzero(due)[0], order[due]
+        columns = asking["query"].take(query), held["item"].take(member), asking["wanted"].take(query)
+        return pa.table([*columns, sizes[member], scores[query, member]], schema.names)
+
+    tiles = materialize(_tile_counts(visits, "blocks").join(_tile_counts(members, "shards"), "cell"))
+    left = visits.join(tiles, "cell").withColumn("block", F.pmod(F.hash("query"), "blocks"))
+    right = members.join(tiles, "cell").withColumn("shard", F.pmod(F.hash("item"), "shards"))
+    left, right = left.withColumn("shard", _each_of("shards")), right.withColumn("block", _each_of("blocks"))
+    left, right = (side.drop("blocks", "shards").groupBy("cell", "block", "shard") for side in (left, right))
+    return left.cogroup(right).applyInArrow(search_tile, schema)
+
+
+def _probes_needed(queries: DataFrame, items: DataFrame, tree: list[DataFrame], depth: int, recall: float) -> list[int]:
+    """How many of its most promising cells a query must visit at each level, going by exact answers to a few."""
+    trials = _matrix(queries.orderBy(F.xxhash64("query")).limit(_TRIAL_QUERIES).toArrow(), -1)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _tiles_of(batches):
             scores = trials @ _matrix(batch, -1).T
-            trial, item = _highest(scores, np.full(len(trials), depth))
-            yield pa.record_batch({"trial": trial, "cell": batch["cell"].take(item), "score": scores[trial, item]})
-
-    answers = placed.mapInArrow(answer, "trial long, cell long, score double")
-    best = top_per_group(answers, ["trial"], [F.desc("score"), "cell"], depth)
-    trial, cell = np.array(best.drop("score").collect()).T
-    turns = np.argsort(np.argsort(-trials @ centres.T, axis=1, kind="stable"), axis=1)
-    return int(np.quantile(turns[trial, cell], recall, method="higher")) + 1
-
-
-def _visits(queries: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int) -> DataFrame:
-    """Every query with each ``cell`` that it visits: its first ``probes``, and more until they hold enough items."""
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _tiles_of(batches):
-            order = np.argsort(-_matrix(batch, -1) @ centres.T, axis=1, kind="stable")
-            lacking = np.cumsum(sizes[order], axis=1) - sizes[order] < batch["wanted"].to_numpy()[:, None]
-            lacking[:, :probes] = True
-            for turn in np.flatnonzero(lacking.any(axis=0)):
-                yield batch.append_column("cell", pa.array(order[:, turn])).filter(lacking[:, turn])
-
-    return queries.mapInArrow(visit, queries.schema.toNullable().add("cell", "long"))
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :depth]
+            trial, item = np.repeat(np.arange(len(trials)), best.shape[1]), best.ravel()
+            yield pa.record_batch({"trial": trial, "item": batch["cell"].take(item), "score": scores[trial, item]})
+
+    answers = items.mapInArrow(answer, "trial long, item long, score double")
+    needed = top_per_group(answers, ["trial"], [F.desc("score"), "item"], depth)
+    probes = []
+    for cells in reversed(tree):
+        needed = materialize(needed.join(cells, "item"))
+        turns = _turns(trials, needed.toArrow(), cells)
+        probes.append(int(np.quantile(turns, 1 - (1 - recall) / len(tree), method="higher")))
+        needed = needed.selectExpr("trial", "cell as item")
+    return probes[::-1]
+
+
+def _turns(trials: np.ndarray, needed: pa.Table, cells: DataFrame) -> np.ndarray:
+    """For each pair of a ``trial`` and a centre, how many of the cells promise it at least as much."""
+    trial = needed["trial"].to_numpy()
+    promises = np.einsum("ij,ij->i", trials[trial], _matrix(needed, -1))
+    bars = promises - 1e-12 * np.abs(promises)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for scores in (trials @ _matrix(batch, -1).T for batch in _tiles_of(batches)):
+            ahead = [np.count_nonzero(scores[row] >= bar) for row, bar in zip(trial, bars)]
+            yield pa.record_batch({"pair": np.arange(len(trial)), "ahead": ahead})
+
+    return cells.mapInArrow(count, "pair long, ahead long").groupBy("pair").sum("ahead").toArrow()[1].to_numpy()
