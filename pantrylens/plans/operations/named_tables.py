@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.plans.operations.publish import REPORTS, publish_reports
 from pantrylens.sources import Source, Tables
+from pantrylens.sources.editions import edition, fingerprint
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.sinks import Output, output_folder
 
@@ -39,20 +40,20 @@ def reports_from_named_tables(
     """Run the five reports from catalog tables, store them as such, and count the rows and nulls of all those tables.
 
     The tables of a source folder are first entered in the catalog, under ``SOURCE_NAMES``. The reports are
-    published as one edition to ``output``, and only then do the names ``<namespace>.<report>`` move to it. So a
-    further run, with a new ``output``, replaces what the names show and removes no data.
+    published as an edition of ``output``, and only then do the names ``<namespace>.<report>`` move to it. So a run on
+    other sources replaces what the names show and removes no data, and one on the same sources resumes.
     """
     tables = Tables(spark, source)
     tables.require(SOURCE_NAMES)
-    edition = output_folder(spark, output, "reports")
-    with _CATALOG_IN_USE:
+    state = fingerprint(spark, source, SOURCE_NAMES)
+    with _CATALOG_IN_USE, edition(output_folder(spark, output, "reports"), state) as folder:
         if not isinstance(source, Mapping):
             for table, name in SOURCE_NAMES.items():
                 name_table(spark, name, tables.path(table))
             source = SOURCE_NAMES
-        publish_reports(spark, source, output=edition.path)
+        publish_reports(spark, source, output=folder.path)
         for report in REPORTS:
-            name_table(spark, f"{namespace}.{report}", (edition / report).path)
+            name_table(spark, f"{namespace}.{report}", (folder / report).path)
 
         names = [name for name in source.values() if isinstance(name, str)]
         names += [f"{namespace}.{report}" for report in REPORTS]

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from pantrylens.plans.delivery.nearest import report_nearest_supplier
 from pantrylens.plans.delivery.regions import report_regional_customers
 from pantrylens.plans.orders.top_lines import report_urgent_top_parts
 from pantrylens.plans.recipes.suggestions import report_recipe_suggestion
+from pantrylens.session import side_by_side
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.sinks import Output, output_folder, write_atomically
 from pantrylens.sources.tables import COLUMNS
@@ -40,13 +39,7 @@ def publish_reports(spark: SparkSession, source: Source, *, output: Output = Non
     def publish(name: str) -> None:
         write_atomically(REPORTS[name](spark, source), edition, name)
 
-    # The reports are independent, so the small stages of one fill the executors that another leaves idle.
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        unfinished = (name for name in REPORTS if not (edition / name).exists())
-        runs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in unfinished]
-    for run in runs:
-        run.result()
-
+    side_by_side(spark, [partial(publish, name) for name in REPORTS if not (edition / name).exists()])
     counts = (
         spark.read.parquet((edition / name).path).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name in REPORTS

@@ -1,14 +1,19 @@
-"""The Spark session that the command line uses. Jobs give the same results in any other session."""
+"""The Spark session that the command line uses, and how jobs share one. They give the same results in any other."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +30,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Data sources written in Python get their predicates only with this.
     "spark.sql.python.filterPushdown.enabled": "true",
 }
 
@@ -65,3 +71,10 @@ def borrowed_setting(spark: SparkSession, name: str, value: str) -> Iterator[Non
                     spark.conf.unset(name)
                 else:
                     spark.conf.set(name, own)
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at once, so that the small stages of one fill the executors that another leaves idle."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [run.result() for run in runs]
