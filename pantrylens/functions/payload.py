@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from pantrylens.functions import ColumnOrName
+from pantrylens.functions import ColumnOrName, as_column
 
 ANY_FIELDS = MapType(StringType(), StringType())
 
@@ -23,6 +23,11 @@ _MARKER = secrets.token_hex(8)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
+# A variant holds whole numbers of up to 38 digits. A field with a longer one is stored as an object with this key.
+LONG_NUMBER_KEY = "$digits"
+_LONG_NUMBER = r":\s*+(-?[1-9]\d{38,999}+)(?![\d.eE])"
+_UP_TO_LONG_NUMBER = rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[^"])*+){_LONG_NUMBER}'
+
 # JSON types by the first character of a value whose strings are tagged. All other values are numbers.
 _JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array", "n": "null"}
 
@@ -49,8 +54,15 @@ def parse_value(payload: ColumnOrName) -> Column:
         is_marked = F.try_variant_get(parsed, "$[1]", "string") == _MARKER
         return F.when(is_marked, F.try_variant_get(parsed, "$[0]", "variant"))
 
+    wrapped = F.regexp_replace(payload, _UP_TO_LONG_NUMBER, rf'$1:{{"\{LONG_NUMBER_KEY}":"$3"}}')
+    text = F.when(as_column(payload).rlike(r"\d{39}"), wrapped).otherwise(as_column(payload))
     # As the argument of a function over one element, the text is parsed only once.
-    return F.transform(F.array(F.try_parse_json(_enclosed(payload, _MARKER))), first_if_marked)[0]
+    return F.transform(F.array(F.try_parse_json(_enclosed(text, _MARKER))), first_if_marked)[0]
+
+
+def value_text(value: ColumnOrName) -> Column:
+    """The reverse of :func:`parse_value`: a variant as JSON text."""
+    return F.regexp_replace(F.to_json(value), rf'\{{"\{LONG_NUMBER_KEY}":"(-?\d{{39,}})"\}}', "$1")
 
 
 def tag_strings(payload: ColumnOrName) -> Column:

@@ -67,8 +67,9 @@ def merge_duplicate_accounts(spark: SparkSession, source: Source, *, output: Out
     """Fold each person's accounts into one customer, and move their addresses, answers and events to it.
 
     The customer has the smallest id of the group, and each name and the email from the first account that has one.
-    Addresses in one town merge into the first. Answers on one tag merge into one, which is active if any was.
-    Rows of no known account stay as they are. ``<output>/account_map`` maps every account to its customer.
+    Further columns are those of the smallest account. Addresses in one town merge into the first. Answers on one tag
+    merge into one, which is active if any was. Rows of no known account stay as they are.
+    ``<output>/account_map`` maps every account to its customer.
     """
     tables, folder = Tables(spark, source), output_folder(spark, output, "merged")
     tables.require(["customer_data", *_REFERRING])
@@ -92,8 +93,9 @@ def merge_duplicate_accounts(spark: SparkSession, source: Source, *, output: Out
     answers = merged("customer_survey", F.col("tag_id"), F.desc_nulls_last("is_active"))
     events = stored("website_activity", moved(tables.as_stored("website_activity")))
     people = tables["customer_data"].join(account_map, "customer_id").groupBy("merged_id")
-    details = people.agg(*map(_first_given, _DETAILS))
-    customers = write_once(details.withColumnRenamed("merged_id", "customer_id"), folder, "customer_data.parquet")
+    details = people.agg(*map(_first_given, _DETAILS)).withColumnRenamed("merged_id", "customer_id")
+    further = tables.as_stored("customer_data").drop(*_DETAILS)
+    customers = stored("customer_data", details.join(further, "customer_id")).select(*details.columns)
 
     counts = {
         "account_count": (account_map.selectExpr("merged_id as customer_id"), F.count("*")),

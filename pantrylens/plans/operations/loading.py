@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.functions.payload import parse_value, text_fields
+from pantrylens.functions.payload import LONG_NUMBER_KEY, parse_value, text_fields
 from pantrylens.functions.times import day_of
 from pantrylens.operators.events import with_payload
+from pantrylens.session import borrowed_setting
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.folders import Folder
 from pantrylens.sources.scratch import materialize, materialize_counted
@@ -70,16 +71,21 @@ def store_variant_events(spark: SparkSession, source: Source, *, output: Output
     payload that is not exactly one valid JSON value is stored as null. ``results``, ``fatal`` and
     ``previous_recipe_id`` are null unless the payload has them as an integer, a boolean and a string.
 
-    A key that is given twice keeps its last value. For that, this job allows such keys in the session's variants.
+    A key that is given twice keeps its last value. A field with a whole number of more than 38 digits, which a variant
+    cannot hold, is stored as ``{"$digits": "..."}``, and every job reads it as that number.
     """
     folder = output_folder(spark, output, "variant-events")
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = Tables(spark, source)["website_activity"]
-    write_atomically(raw.withColumn("event_details", parse_value("event_details")), folder, "website_activity.parquet")
+    with borrowed_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        parsed = raw.withColumn("event_details", parse_value("event_details"))
+        write_atomically(parsed, folder, "website_activity.parquet")
 
     def field(path: str, kind: str) -> Column:
         return F.try_variant_get("event_details", f"$.{path}", kind)
 
+    def text_field(name: str) -> Column:
+        return F.coalesce(field(f"{name}['{LONG_NUMBER_KEY}']", "string"), field(name, "string")).alias(name)
+
     def typed_field(path: str, kind: str) -> Column:
         return F.when(F.schema_of_variant(field(path, "variant")) == kind.upper(), field(path, kind))
 
@@ -90,8 +96,8 @@ def store_variant_events(spark: SparkSession, source: Source, *, output: Output
         "session_id",
         "event_timestamp",
         F.when(~shape.isin("object", "array"), "scalar").otherwise(shape).alias("payload_type"),
-        field("event", "string").alias("event"),
-        field("recipe_id", "string").alias("recipe_id"),
+        text_field("event"),
+        text_field("recipe_id"),
         typed_field("results", "bigint").alias("results"),
         typed_field("fatal", "boolean").alias("fatal"),
         typed_field("previous.recipe_id", "string").alias("previous_recipe_id"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pantrylens.functions.numbers import whole_number
+from pantrylens.functions.payload import value_text
 from pantrylens.sources.folders import Folder
 
 COLUMNS: dict[str, dict[str, str]] = {
@@ -173,7 +174,7 @@ def _as_declared(name: str, table: DataFrame) -> DataFrame:
 
 def _cast(value: Column, stored: str, declared: str) -> Column:
     if stored == "variant":
-        return F.to_json(value)
+        return value_text(value)
     # Going through text keeps a float's digits as they are written.
     value = value.cast("string") if stored == "float" else value
     return whole_number(value) if declared == "bigint" else value.try_cast(declared)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pantrylens import plain_sql
 from pantrylens.plans.activity.daily import report_daily_activity
+from pantrylens.plans.activity.payloads import parse_events
 from pantrylens.plans.customers.accounts import merge_duplicate_accounts, purge_deleted_accounts
 from pantrylens.plans.operations.loading import store_variant_events
 from pantrylens.plans.operations.named_tables import SOURCE_NAMES, name_table, reports_from_named_tables
@@ -100,9 +101,30 @@ def test_the_daily_report_accepts_the_variant_table(spark, awkward, tmp_path):
     assert_matches_sql(report_daily_activity(spark, tmp_path), awkward, plain_sql.statement("report_daily_activity"))
 
 
-def test_named_tables_show_the_latest_run(spark, awkward, empty):
-    reports_from_named_tables(spark, empty)
-    counts = reports_from_named_tables(spark, awkward)
+def test_whole_numbers_beyond_a_variant_keep_their_digits_and_the_session_its_settings(spark, tmp_path):
+    # These payloads are made up for the test.
+    digits = "1234567890" * 4
+    payloads = [
+        f'{{"note":"a \\": {digits}","recipe_id": {digits},"event":-{digits},"previous":{{"recipe_id":{digits}}}}}',
+        f'{{"recipe_id":"id: {digits}","weight":{digits}.5,"event":{digits[:38]}}}',
+        f'{{"recipe_id":0{digits}}}',
+    ]
+    source = write_source(tmp_path, website_activity=[(n, None, None, text, None) for n, text in enumerate(payloads)])
+    before = spark.conf.getAll
+    read = store_variant_events(spark, source, output=tmp_path / "out")
+    assert spark.conf.getAll == before
+    expected = [(0, f"-{digits}", digits), (1, digits[:38], f"id: {digits}"), (2, None, None)]
+    for events in (read, parse_events(spark, source), parse_events(spark, tmp_path / "out")):
+        assert_same_rows(events.select("event_id", "event", "recipe_id"), expected)
+    assert read.where("previous_recipe_id is not null").isEmpty()
+
+
+def test_named_tables_show_the_latest_run_into_one_output(spark, awkward, empty, tmp_path):
+    reports_from_named_tables(spark, empty, output=tmp_path)
+    reports_from_named_tables(spark, awkward, output=tmp_path)
+    files = set(tmp_path.rglob("*"))
+    counts = reports_from_named_tables(spark, awkward, output=tmp_path)
+    assert set(tmp_path.rglob("*")) == files
     for report in REPORTS:
         assert_matches_sql(spark.table(f"reports.{report}"), awkward, plain_sql.statement(report))
     tables = {name: Tables(spark, awkward).as_stored(table) for table, name in SOURCE_NAMES.items()}
@@ -177,3 +199,12 @@ def test_merging_moves_all_rows_to_the_first_account(spark, tmp_path):
     )
     assert_same_rows(copies["customer_survey"], [(1, None, True), (1, 4, False), *2 * [(None, 4, True)]])
     assert_same_rows(copies["website_activity"].select("event_id", "customer_id"), [(1, 1), (1, 1), (2, 1), (3, 9)])
+
+
+def test_merging_keeps_further_columns_of_the_first_account(spark, empty, tmp_path):
+    # The emails are made up for the test.
+    columns = "tier string, customer_id bigint, first_name string, last_name string, email string"
+    accounts = frame(spark, columns, [("gold", 1, None, None, "a@x.example"), ("free", 2, "Al", None, "a@x.example")])
+    source = {name: Tables(spark, empty)[name] for name in SOURCE_NAMES} | {"customer_data": accounts}
+    merge_duplicate_accounts(spark, source, output=tmp_path)
+    assert rows_of(Tables(spark, tmp_path).as_stored("customer_data")) == [("gold", 1, "Al", None, "a@x.example")]
