@@ -12,17 +12,16 @@ there only, all rank the suppliers alike, so they are instead dealt out along th
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.operators.places import PLACE
 from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.sliced import count_of, slice_count, sliced_window
 from pantrylens.operators.suppliers import CLOSEST_FIRST, closest_to_places
-from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release
+from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release, scan_together
 
 _RESULT = ["customer_id", "supplier_id", "distance_miles"]
 
@@ -58,18 +57,17 @@ def stable_assignment(
     crowds = _crowds(homes, towns.where(F.col("residents") > crowd_size * capacity))
     out_of_options = F.col("supplier_id").isNull()
     applications = arrivals = _apply(homes, options)
-    seats, changed = _Seats(), set()
+    seats, deserted = _Seats(), None
     while True:
         queues, waiting = materialize_measured(
-            _queue_up(applications, capacity),
+            seats.stamped(_queue_up(applications, capacity)),
             rejected=F.count_if("rejected"),
             stuck=F.count_if(out_of_options),
-            suppliers=F.collect_set("supplier_id"),
         )
+        seats.replace(queues, deserted)
         release(arrivals)
-        seated = seats.replace(changed | set(waiting["suppliers"]), queues)
         if not waiting["rejected"]:
-            return seated.select(*_RESULT)
+            return seats.taken().select(*_RESULT)
         if waiting["stuck"]:
             shortlist *= 4
             stuck = homes.join(queues.where(out_of_options), "customer_id", "left_semi")
@@ -79,39 +77,59 @@ def stable_assignment(
 
         rejected = queues.where("rejected")
         individuals = rejected if crowds is None else rejected.join(crowds, "customer_id", "left_anti")
-        moved = _apply(homes.join(individuals, "customer_id", "left_semi"), options, seated.where("has_last_seat"))
+        moved = _apply(homes.join(individuals, "customer_id", "left_semi"), options, seats.last_claims())
         moves = moved.withColumn("leaves", F.lit(None).cast("bigint"))
         if crowds is not None:
-            dealt = _deal(crowds, options, seated.union(rejected), capacity)
-            compared = dealt.join(seated.selectExpr("customer_id", "supplier_id as leaves"), "customer_id", "left")
-            moves = moves.union(compared.where("(supplier_id = leaves) is not true"))
-        arrivals, suppliers = materialize_measured(
-            moves, gain=F.collect_set("supplier_id"), lose=F.collect_set("leaves")
-        )
-        changed = {*suppliers["gain"], *suppliers["lose"]}
-        staying = seated.where(_one_of(changed))
-        if suppliers["lose"]:
+            dealt = _deal(crowds, options, seats.taken().union(rejected), capacity)
+            earlier = seats.taken().selectExpr("customer_id", "supplier_id as leaves")
+            moves = moves.union(dealt.join(earlier, "customer_id", "left").where("(supplier_id = leaves) is not true"))
+        arrivals = materialize(moves)
+        staying = seats.taken(arrivals.selectExpr("explode(array(supplier_id, leaves)) as supplier_id"))
+        if crowds is not None:
             staying = staying.join(arrivals, "customer_id", "left_anti")
+            deserted = arrivals.selectExpr("leaves as supplier_id")
         applications = arrivals.drop("leaves").union(staying.select(*moved.columns))
 
 
 class _Seats:
-    """The accepted applicants, each supplier's in the table of the last pass that queued it."""
+    """The accepted applicants, each supplier's in the table of the last pass that queued it.
+
+    A table of the suppliers names that ``pass``, and the claim of the customer in the ``last`` seat.
+    """
 
     def __init__(self) -> None:
-        self._suppliers_in: dict[DataFrame, set[int]] = {}
+        self._passes = 0
+        self._queues: dict[str, DataFrame] = {}
+        self._suppliers: DataFrame | None = None
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """The rows with the current ``pass``. As text it does not make Spark generate its code anew every time."""
+        return rows.withColumn("pass", F.lit(f"{self._passes:09d}"))
+
+    def replace(self, queues: DataFrame, deserted: DataFrame | None) -> None:
+        """End a pass: take from ``queues`` the seats of its suppliers, and of the ``deserted``, who may have none."""
+        news = queues.select("supplier_id", "pass", F.when(F.col("has_last_seat"), _claim()).alias("last"))
+        for more in (deserted and self.stamped(deserted), self._suppliers):
+            news = news if more is None else news.unionByName(more, allowMissingColumns=True)
+        newest = news.groupBy("supplier_id").agg(F.max(F.struct("pass", "last")).alias("state")).dropna()
+        suppliers, used = materialize_measured(newest.select("supplier_id", "state.*"), passes=F.collect_set("pass"))
+        release(*filter(None, [self._suppliers]), *map(self._queues.pop, self._queues.keys() - used["passes"]))
+        self._queues[f"{self._passes:09d}"], self._suppliers = queues, suppliers
+        self._passes += 1
+
+    def last_claims(self) -> DataFrame:
+        """Each ``supplier_id`` with the claim of its ``last`` customer, which is null while it has room."""
+        return self._suppliers.select("supplier_id", "last")
 
-    def replace(self, suppliers: set[int], queues: DataFrame) -> DataFrame:
-        """Take these suppliers' seats from ``queues``, release the tables that this empties, and return all seats."""
-        earlier = {table: held - suppliers for table, held in self._suppliers_in.items()}
-        release(*(table for table, held in earlier.items() if not held))
-        self._suppliers_in = {table: held for table, held in earlier.items() if held} | {queues: suppliers}
-        current = (table.where(_one_of(held)) for table, held in self._suppliers_in.items())
-        return reduce(DataFrame.union, current).where("not rejected")
+    def taken(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The seats of all suppliers, or of those that ``wanted`` names."""
+        suppliers = self._suppliers if wanted is None else self._suppliers.join(wanted, "supplier_id", "left_semi")
+        queued = scan_together(*self._queues.values())
+        return queued.where("not rejected").join(suppliers, ["supplier_id", "pass"], "left_semi").select(queued.columns)
 
 
-def _one_of(suppliers: set[int]) -> str:
-    return f"supplier_id in ({', '.join(map(str, sorted(suppliers))) or 'null'})"
+def _claim() -> Column:
+    return F.struct("distance_miles", "customer_id")
 
 
 def _options(points: DataFrame, sites: DataFrame, shortlist: int, supplier_count: int) -> DataFrame:
@@ -132,13 +150,12 @@ def _with_id_bands(homes: DataFrame) -> DataFrame:
     return cutter.fit(homes).transform(homes)
 
 
-def _apply(homes: DataFrame, options: DataFrame, last_seats: DataFrame | None = None) -> DataFrame:
+def _apply(homes: DataFrame, options: DataFrame, last_claims: DataFrame | None = None) -> DataFrame:
     """Send each customer to the closest supplier that has room or prefers them to its last customer."""
     choices = homes.join(options, PLACE)
-    if last_seats is not None:
-        claim = F.struct("distance_miles", "customer_id")
-        choices = choices.join(last_seats.select("supplier_id", claim.alias("last")), "supplier_id", "left")
-        choices = choices.where(F.col("list_end") | F.col("last").isNull() | (claim < F.col("last")))
+    if last_claims is not None:
+        choices = choices.join(last_claims, "supplier_id", "left")
+        choices = choices.where(F.col("list_end") | F.col("last").isNull() | (_claim() < F.col("last")))
     return _as_applications(top_per_group(choices, ["customer_id"], [*CLOSEST_FIRST, "list_end"]))
 
 

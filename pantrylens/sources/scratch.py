@@ -107,6 +107,12 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+def scan_together(*tables: DataFrame) -> DataFrame:
+    """Materialized tables of one schema as a single scan, which keeps a plan the same however many they are."""
+    paths = (_FOLDERS[table].path for table in tables)
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the given aggregates during the same pass."""
     observation = Observation()
