@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,10 @@ from pantrylens.operators.daily_metrics import (
     sum_by_day,
     tally,
 )
+from pantrylens.session import side_by_side
 from pantrylens.sources import Tables
 from pantrylens.sources.folders import Folder
+from pantrylens.sources.recent_groups import RecentGroups
 from pantrylens.sources.scratch import Scratch
 from pantrylens.sources.sinks import Output, output_folder
 from pantrylens.sources.upserts import UpsertTable
@@ -52,7 +55,8 @@ class StoredDailyActivity:
     The state is a tally per day and session or recipe, the ids of the searches counted so far, and
     the sums behind each day's means. A late row can change a session on every day that it touches,
     so a load takes back what its sessions added to those sums and adds what they come to now.
-    Sessions are stored in hash buckets and the rest by week; a load opens only those that it has rows for.
+    Sessions are stored by their last day and the rest by week; a load opens only the days of the sessions that it
+    continues, and the weeks that it has rows for.
     """
 
     def __init__(self, folder: Folder):
@@ -61,7 +65,7 @@ class StoredDailyActivity:
         week = week_number("day")
         self._searches = UpsertTable(folder / "searches", _SEARCHES, ["day", "search_id"], partition_by=week)
         self._recipes = UpsertTable(folder / "recipes", _TALLIES, ["day", "recipe_id"], partition_by=week)
-        self._sessions = UpsertTable(folder / "sessions", _TALLIES, ["day", "session_id"], bucket_by="session_id")
+        self._sessions = RecentGroups(folder / "sessions", _TALLIES, "session_id", "day")
         self._report = UpsertTable(folder / "report", _REPORT, ["day"])
 
     def read(self) -> DataFrame:
@@ -98,7 +102,7 @@ class StoredDailyActivity:
 
         of_recipe = F.col("recipe_id").isNotNull()
         old_recipes = self._recipes.read(before=version, matching=load.where(of_recipe).select("day", "recipe_id"))
-        old_sessions = self._sessions.read(before=version, matching=load.where(~of_recipe).select("session_id"))
+        old_sessions = self._sessions.read(load.where(~of_recipe), version, scratch)
         old = scratch.keep(old_recipes.union(old_sessions))
         parts = old.unionByName(load.drop("search_id")).unionByName(corrections, allowMissingColumns=True)
         new = scratch.keep(merge_tallies(parts))
@@ -108,7 +112,6 @@ class StoredDailyActivity:
         stored = self._report.read(matching=new.select("day")).select(*taken_back.columns)
         days = sum_by_day(stored.union(taken_back).union(contributions(new)))
 
-        self._searches.commit(searches, version)
-        self._recipes.commit(new.where(of_recipe), version)
-        self._sessions.commit(new.where(~of_recipe), version)
+        state = {self._searches: searches, self._recipes: new.where(of_recipe), self._sessions: new.where(~of_recipe)}
+        side_by_side(self._spark, [partial(table.commit, rows, version) for table, rows in state.items()])
         self._report.commit(days.select(*metric_columns(), "recipe_views", *DAY_SUMS), version)

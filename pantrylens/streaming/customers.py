@@ -9,7 +9,6 @@ from pantrylens.operators.places import PLACE, customer_places
 from pantrylens.operators.preferences import (
     answers,
     first_recipe_by_tag,
-    leading_answers,
     preference_columns,
     preference_names,
     with_first_recipe,
@@ -21,6 +20,7 @@ from pantrylens.sources.upserts import UpsertTable
 from pantrylens.streaming.runner import CATCH_UP, Pace, run_stream
 
 _ASSIGNMENTS = "customer_id bigint, address_id bigint, supplier_id bigint, distance_miles decimal(7,2)"
+_MOST_TAGS = 1_000_000
 
 
 def stream_nearest_supplier(
@@ -49,20 +49,25 @@ def stream_recipe_suggestion(
 ) -> DataFrame:
     """Keep each customer's ranked preferences and suggested recipe current while their answers arrive.
 
-    The table remembers a customer's first ``n`` answers, which is all that later ones can displace.
+    The stream's state is how often each customer has chosen each tag, which the tags on offer bound. So a batch never
+    reads the table.
     """
     tables, folder = Tables(spark, source), output_folder(spark, output, "recipe-suggestion")
+    if tables["recipe_tags"].count() >= _MOST_TAGS:
+        raise ValueError(f"a survey must offer fewer than {_MOST_TAGS} tags")
     preferences = ", ".join(f"{name} string" for name in preference_names(n))
-    schema = f"customer_id bigint, {preferences}, recipe_name string, leading array<string>"
+    schema = f"customer_id bigint, {preferences}, recipe_name string"
     table = UpsertTable(folder / "table", schema, ["customer_id"], bucket_by="customer_id")
     first_recipes = first_recipe_by_tag(tables["recipe"])
 
-    def store(survey: DataFrame, number: int) -> None:
-        stored = table.read(matching=survey.select("customer_id"))
-        remembered = stored.select("customer_id", F.explode("leading").alias("tag_property"))
-        leading = leading_answers(answers(survey, tables["recipe_tags"]).union(remembered), n)
-        table.commit(with_first_recipe(leading.select("*", *preference_columns(n)), first_recipes), number)
+    def store(changed: DataFrame, number: int) -> None:
+        table.commit(with_first_recipe(changed, first_recipes), number)
 
-    arrivals = tables.stream("customer_survey", pace.files_per_batch).select("customer_id", "tag_id")
-    run_stream(arrivals, folder, pace, store)
-    return table.read().drop("leading")
+    # This counter is exact as long as it may track more items than there are, and it takes room only for those seen.
+    counts = F.expr(f"approx_top_k(tag_property, {_MOST_TAGS}, {_MOST_TAGS}) as counts")
+    first_tags = f"slice(array_sort(filter(counts, tag -> tag.item is not null)), 1, {n})"
+    leading = F.expr(f"flatten(transform({first_tags}, tag -> array_repeat(tag.item, int(least(tag.count, {n})))))")
+    arrivals = answers(tables.stream("customer_survey", pace.files_per_batch), tables["recipe_tags"])
+    chosen = arrivals.groupBy("customer_id").agg(counts).withColumn("leading", leading)
+    run_stream(chosen.select("customer_id", *preference_columns(n)), folder, pace, store)
+    return table.read()

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,9 +18,11 @@ from pantrylens.plans.operations.quality import PREVIEW_ROWS, preview_tables
 from pantrylens.plans.operations.refresh import refresh_daily_activity
 from pantrylens.sources import SchemaError, Tables
 from pantrylens.sources.folders import Folder
+from pantrylens.sources.recent_groups import RecentGroups
+from pantrylens.sources.scratch import Scratch
 from pantrylens.sources.tables import COLUMNS
 from pantrylens.sources.upserts import UpsertTable
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, sql_rows
 
 CLEAN = f"SELECT {', '.join(CLEAN_COLUMNS)} FROM typed_events WHERE day IS NOT NULL AND payload IS NOT NULL"
 QUARANTINED = """
@@ -126,6 +129,37 @@ def test_refresh_resumes_a_stopped_load_of_late_rows(spark, awkward, activity, t
     assert_matches_sql(report, awkward, plain_sql.statement("report_daily_activity"))
 
 
+def test_the_stored_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_path):
+    def sessions(days: int, first: int = 0):
+        """3,000 sessions a day, and a kiosk's that has a row on every day."""
+        key = "if(id % 3000 = 0, 'kiosk', md5(string(id))) as key"
+        return spark.range(3000 * first, 3000 * days).selectExpr(key, "date_from_unix_date(id div 3000) as day")
+
+    rows_read = []
+    for days in (4, 40):
+        table = RecentGroups(Folder(spark, tmp_path / str(days)), "key string, day date", "key", "day")
+        table.commit(sessions(days), 0)
+        batch = sessions(days + 1, first=days).union(sessions(days, first=days - 1).where("key like '0%'"))
+        with Scratch(spark) as scratch:
+            found = table.read(batch, 1, scratch)
+            assert_same_rows(found, sessions(days).join(batch, "key", "left_semi"))
+            files = (file for file in found.inputFiles() if str(tmp_path) in file)
+            rows_read.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert rows_read == [3003, 3039]
+
+
+def test_only_the_newest_form_of_a_stored_group_is_read(spark, tmp_path):
+    schema = "key string, day date, value int"
+    table = RecentGroups(Folder(spark, tmp_path), schema, "key", "day")
+    batches = [[("a", None, 1), ("b", None, 2), (None, None, 3)], [("a", None, 4), *2 * [(None, None, 5)]], []]
+    for version, rows in enumerate(batches):
+        table.commit(frame(spark, schema, rows), version)
+    wanted = frame(spark, "key string", [("a",), ("b",), ("c",), (None,)])
+    with Scratch(spark) as scratch:
+        assert_same_rows(table.read(wanted, 1, scratch), batches[0])
+        assert_same_rows(table.read(wanted, 3, scratch), [("b", None, 2), *batches[1]])
+
+
 def test_the_sample_holds_a_tenth_of_the_sessions_whole(spark, sample, tmp_path):
     activity = Tables(spark, sample)["website_activity"]
     kept = dict(rows_of(sample_sessions(spark, sample, output=tmp_path)))

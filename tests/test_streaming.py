@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,3 +104,12 @@ def test_a_running_stream_picks_up_new_files_and_its_table_can_be_read_meanwhile
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
+
+
+def test_the_suggestion_stream_reads_no_stored_row_for_a_batch(spark, sample, tmp_path):
+    inbox = Inbox(sample, "customer_survey", tmp_path / "in")
+    inbox.deliver(0, 1, 2)
+    with patch.object(UpsertTable, "read", autospec=True, side_effect=UpsertTable.read) as reads:
+        result = customers.stream_recipe_suggestion(spark, inbox.source, pace=Pace(files_per_batch=1))
+    assert reads.call_count == 1
+    assert_matches_sql(result, sample, plain_sql.statement("stream_recipe_suggestion"))
