@@ -4,21 +4,25 @@ Pairing the items of a group is quadratic in its size. Long groups, such as a ki
 catalogue, are therefore not paired out by item. Any number of them still count in full, by three facts:
 
 * Items that lie in exactly the same long groups are interchangeable there, so only such classes are paired.
+* A few likely partners, and those from short groups, set a bar that any further partner must reach. Such a one shares
+  one of the class's few smallest long groups, so only those are searched; to tie, it also needs a small enough id.
 * A class holds its long groups as bits, and one comparison counts 64 groups.
-* A pair needs two shared groups, so the very longest group need not be paired at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.operators.ranking import numbered, top_per_group, with_precedence
+from pantrylens.operators.ranking import numbered, top_per_group
 from pantrylens.operators.sliced import spread
 from pantrylens.sources.scratch import materialize, materialize_measured
 
 _MIN_SHARED = 2
-_MEMBERS_PER_BLOCK = 1000
+_MEMBERS_PER_BLOCK = 256
+
+# With more long groups than these words have bits, groups share a bit, and more pairs are left to count exactly.
+_MOST_WORDS = 16
 
 
 def top_partners(memberships: DataFrame, n: int, long_group: int = 1000) -> DataFrame:
@@ -43,65 +47,86 @@ def top_partners(memberships: DataFrame, n: int, long_group: int = 1000) -> Data
         numbers = numbered(long_groups, [F.desc("size"), "group"], "number")
         pairs = _add_long_groups(pairs, memberships.join(numbers, "group"), n)
     frequent = pairs.where(F.col("shared") >= _MIN_SHARED)
-    return top_per_group(frequent, ["item"], [F.desc("shared"), "partner"], n, "rank")
+    return top_per_group(frequent, ["item"], _best_first(), n, "rank")
 
 
 def _mirrored(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("stack(2, low, high, high, low) as (item, partner)", "shared")
 
 
-def _add_long_groups(pairs: DataFrame, in_long: DataFrame, n: int) -> DataFrame:
-    """Add the pairs that may win on long groups alone, and every pair's count of shared long groups."""
-    items = materialize(in_long.groupBy("item").agg(F.sort_array(F.collect_list("number")).alias("groups")))
-    eligible = items.where(F.size("groups") >= _MIN_SHARED)
-    classes = with_precedence(eligible.groupBy("groups").agg(F.min("item").alias("first")), ["first"], "class")
-    members = eligible.join(classes, "groups").select("class", "item")
+def _best_first() -> list[Column]:
+    return [F.desc("shared"), F.asc("partner")]
 
-    # One more than n throughout, because an item is among the best partners of its own class.
-    order = [F.desc("shared"), "partner"]
-    best_classes = top_per_group(_class_pairs(classes), ["item"], order, n + 1).toDF("class", "other", "shared")
-    leading = top_per_group(members, ["class"], ["item"], n + 1).toDF("other", "partner")
-    best = materialize(top_per_group(best_classes.join(leading, "other"), ["class"], order, n + 1))
-    contenders = members.join(best, "class").where("item != partner")
-
-    in_common = F.coalesce(F.array_size(F.array_intersect("groups", "partner_groups")), F.lit(0))
-    return (
-        pairs.unionByName(contenders.select("item", "partner", F.lit(0).alias("shared")))
-        .groupBy("item", "partner")
-        .agg(F.sum("shared").alias("in_short"))
-        .join(items, "item", "left")
-        .join(items.toDF("partner", "partner_groups"), "partner", "left")
-        .select("item", "partner", (F.col("in_short") + in_common).alias("shared"))
-    )
 
+def _add_long_groups(pairs: DataFrame, in_long: DataFrame, n: int) -> DataFrame:
+    """Each item's best pairs with their shared long groups added, and the pairs that may win on long groups alone."""
+    groups = F.sort_array(F.collect_list("number")).alias("groups")
+    items = numbered(in_long.groupBy("item").agg(groups), ["item"], "id")
+    in_common = F.coalesce(F.array_size(F.array_intersect("groups", "other_groups")), F.lit(0))
+    totals = (
+        pairs.join(items.drop("id"), "item", "left")
+        .join(items.drop("id").toDF("partner", "other_groups"), "partner", "left")
+        .select("item", "partner", (F.col("shared") + in_common).alias("shared"))
+    )
+    known = materialize(top_per_group(totals, ["item"], _best_first(), n, "rank"))
 
-def _class_pairs(classes: DataFrame) -> DataFrame:
-    """The number of long groups that each class shares with itself, and with every other that shares two.
+    eligible = items.where(F.size("groups") >= _MIN_SHARED)
+    floor = F.min(F.greatest("shared", F.lit(_MIN_SHARED))).alias("floor")
+    last_known = eligible.join(known.where(F.col("rank") == n), "item", "left")
+    classes = materialize(last_known.groupBy("groups").agg(F.min("id").alias("class"), floor))
+    members = eligible.join(classes, "groups").select("class", "item", "id")
 
-    Two classes meet, in blocks, in each group that they share, and count a word of 64 groups at the first.
+    # One more than n throughout, because an item is among the best partners of its own class.
+    leading = materialize(top_per_group(members, ["class"], ["id"], n + 1).toDF("other", "partner", "id"))
+
+    def best_of(class_pairs: DataFrame) -> DataFrame:
+        others = classes.selectExpr("class as other", "groups as other_groups")
+        counted = class_pairs.join(classes, "class").join(others, "other").withColumn("shared", in_common)
+        offers = counted.where("shared >= floor").join(leading, "other").select("class", "partner", "id", "shared")
+        return top_per_group(offers, ["class"], _best_first(), n + 1, "rank")
+
+    last_likely = best_of(_likely_pairs(classes, 4 * (n + 1))).where(F.col("rank") == n + 1)
+    bars = classes.join(last_likely, "class", "left").selectExpr("class", "groups", "nvl(shared, floor) as bar", "id")
+    best = materialize(best_of(_pairs_at_the_bar(bars.withColumnRenamed("id", "last_tie"))))
+    contenders = members.join(best, "class").where("item != partner").select("item", "partner", "shared")
+    return known.drop("rank").union(contenders).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+
+
+def _likely_pairs(classes: DataFrame, count: int) -> DataFrame:
+    """Each ``class`` with itself, and with the ``count`` classes of most groups that are in its smallest group."""
+    entries = classes.selectExpr("explode(groups) as number", "class as other", "size(groups) as size")
+    widest = materialize(top_per_group(entries, ["number"], [F.desc("size"), "other"], count))
+    offered = classes.withColumn("number", F.element_at("groups", -1)).join(widest, "number").where("class != other")
+    return offered.select("class", "other").union(classes.select("class", "class"))
+
+
+def _pairs_at_the_bar(classes: DataFrame) -> DataFrame:
+    """Each ``class`` with every ``other`` that may beat its ``bar``, or reach it and be at most ``last_tie``."""
+    classes, last = materialize_measured(classes, group=F.max(F.array_max("groups")), of_classes=F.max("class"))
+    words = min(((last["group"] or 0) >> 6) + 1, _MOST_WORDS)
+    with_bit = "(bits, n) -> bits | shiftleft(1L, int(n % 64))"
+    masks = [f"aggregate(filter(groups, n -> n div 64 % {words} = {word}), 0L, {with_bit})" for word in range(words)]
+    last_tie = F.coalesce("last_tie", F.lit(last["of_classes"]))
+    masked = classes.withColumns({"masks": F.array(*map(F.expr, masks)), "last_tie": last_tie})
+    unshared = " + ".join(f"bit_count(masks[{word}] & ~other_masks[{word}])" for word in range(words))
+    meetings = _meetings(masked, last["of_classes"] or 1)
+    return meetings.where(f"size - ({unshared}) >= bar + int(other > last_tie)").select("class", "other").distinct()
+
+
+def _meetings(classes: DataFrame, last_class: int) -> DataFrame:
+    """The classes beside those in the groups that they search. A group's classes lie in blocks, in the order of ids.
+
+    Two classes whose smallest common group is the nth largest of one of them share at most n: that is its ``reach``.
     """
-    words = (
-        classes.selectExpr("class", "int(groups[0] = 1) as in_longest", "explode(array_remove(groups, 1L)) as number")
-        .groupBy("class", "in_longest", F.expr("number div 64 as word"))
-        .agg(F.collect_list(F.expr("shiftleft(1L, int(number % 64))")).alias("flags"))
-        .withColumn("mask", F.expr("aggregate(flags, 0L, (mask, flag) -> mask | flag)"))
-    )
-    entries = materialize(words.selectExpr("word", "explode(flags) as flag", "class", "in_longest", "mask"))
-    blocks = entries.groupBy("word", "flag").agg(F.ceil(F.count("*") / _MEMBERS_PER_BLOCK).alias("blocks"))
-    entries = entries.join(materialize(blocks), ["word", "flag"])
-
-    keys = ["word", "flag", "block"]
-    lows, highs = (
-        spread(entries.selectExpr("word", "flag", f"{block} as block", "class", "in_longest", "mask"), *keys)
-        for block in ("explode(sequence(0L, blocks - 1))", "pmod(xxhash64(class), blocks)")
-    )
-    both = "(low_mask & high_mask)"
-    between = (
-        lows.toDF(*keys, "low", "low_in_longest", "low_mask")
-        .join(highs.toDF(*keys, "high", "high_in_longest", "high_mask").hint("merge"), keys)
-        .where(f"low < high and ({both} & if(flag > 0, flag - 1, ~flag)) = 0")
-        .groupBy("low", "high")
-        .agg(F.expr(f"sum(bit_count({both})) + max(low_in_longest * high_in_longest) as shared"))
-        .where(F.col("shared") >= _MIN_SHARED)
-    )
-    return _mirrored(between).union(classes.selectExpr("class", "class", "size(groups)"))
+    entries = classes.select("*", F.size("groups").alias("size"), F.posexplode("groups").alias("larger", "number"))
+    entries = materialize(entries.withColumn("reach", F.col("larger") + 1).where("larger > 0").drop("groups", "larger"))
+    blocks = entries.groupBy("number").agg(F.ceil(F.count("*") / _MEMBERS_PER_BLOCK).alias("blocks"))
+    entries = entries.join(materialize(blocks), "number")
+
+    def block_of(member: str) -> str:
+        return f"({member} - 1) * blocks div {last_class}"
+
+    searched = f"sequence(0L, least(if(reach = bar, {block_of('last_tie')}, blocks), blocks - 1))"
+    probes = entries.where("reach >= bar").withColumn("block", F.explode(F.expr(searched)))
+    listed = entries.selectExpr("number", f"{block_of('class')} as block", "class as other", "masks as other_masks")
+    return spread(probes, "number", "block").join(spread(listed, "number", "block").hint("merge"), ["number", "block"])

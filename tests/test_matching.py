@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import combinations, permutations
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,8 +110,8 @@ def test_substitutes_are_all_found_in_a_larger_catalogue(spark, large_sample):
 
 @pytest.mark.parametrize(
     ("long_group", "long_sizes"),
-    [*((size, [90, 80, 50, 25, 20]) for size in (1, 6, 30, 1000)), (10, 200 * [15])],
-    ids=["nearly all long", "many long", "three long", "none long", "200 long"],
+    [*((size, [90, 80, 50, 25, 20]) for size in (1, 6, 30, 1000)), (10, 200 * [15]), (3, 1100 * [4])],
+    ids=["nearly all long", "many long", "three long", "none long", "200 long", "more long groups than bits"],
 )
 def test_top_partners_do_not_depend_on_which_groups_count_as_long(spark, monkeypatch, long_group, long_sizes):
     monkeypatch.setattr(cooccurrence, "_MEMBERS_PER_BLOCK", 9)
@@ -130,3 +131,29 @@ def test_two_groups_of_the_whole_catalogue_are_not_paired_out(spark):
     memberships = spark.range(100_000).select(F.explode(F.lit([1, 2])).alias("group"), F.col("id").alias("item"))
     partners = top_partners(memberships, 2).groupBy("partner", "shared").count()
     assert_same_rows(partners, [(0, 2, 99_999), (1, 2, 99_999), (2, 2, 2)])
+
+
+@pytest.mark.parametrize("items", [1000, 4000])
+def test_differing_long_groups_are_searched_only_where_a_partner_could_reach_the_bar(spark, monkeypatch, items):
+    meet, met = cooccurrence._meetings, []
+
+    def counted(*arguments):
+        meetings = meet(*arguments)
+        met.append(meetings.count())
+        return meetings
+
+    monkeypatch.setattr(cooccurrence, "_meetings", counted)
+    random = np.random.default_rng(0)
+    popularity = 0.06 * items / random.permutation(np.arange(1, items + 1))
+    viewed = random.random((items, 40)) < 1 - np.exp(-popularity)[:, None]
+    shared = viewed.astype(np.float32) @ viewed.T.astype(np.float32) * (1 - np.eye(items, dtype=np.float32))
+    expected = [
+        (item, partner, int(shared[item, partner]), rank)
+        for item in range(items)
+        for rank, partner in enumerate(np.argsort(-shared[item], kind="stable")[:5].tolist(), start=1)
+        if shared[item, partner] >= 2
+    ]
+    memberships = frame(spark, "group int, item int", np.argwhere(viewed.T).tolist())
+    assert_same_rows(top_partners(memberships, 5, long_group=50), expected)
+    print(items, met, (viewed.sum(axis=0) ** 2).sum(), file=open("/tmp/pairs.txt", "a"))
+    assert met[0] < 300 * items
