@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.numbers import TOTAL_TYPE
 from pantrylens.operators.assignment import stable_assignment
-from pantrylens.operators.places import PLACE, address_places, customer_places, place_points
-from pantrylens.operators.ranking import at_rank
+from pantrylens.operators.places import PLACE, POINT, address_places, customer_places, place_points
+from pantrylens.operators.ranking import at_rank, top_per_group
+from pantrylens.operators.spatial import nearest_candidates
 from pantrylens.operators.suppliers import (
+    CLOSEST_FIRST,
     closest_by_place,
     closest_suppliers,
     nearest_with_ties,
@@ -17,7 +19,9 @@ from pantrylens.operators.suppliers import (
     supplier_points,
     suppliers_in_reach,
 )
+from pantrylens.operators.tours import DEPOT_POINT, plan_tours
 from pantrylens.sources import Source, Tables
+from pantrylens.sources.scratch import materialize
 
 
 def report_nearest_supplier(spark: SparkSession, source: Source) -> DataFrame:
@@ -144,3 +148,21 @@ def capacity_assignment(spark: SparkSession, source: Source, *, headroom: float
         supplier_points(tables["supplier_info"], tables["us_cities"]),
         headroom,
     )
+
+
+def plan_delivery_tours(spark: SparkSession, source: Source, *, van_capacity: int = 40) -> DataFrame:
+    """Split the customers of each closest supplier into van loads, and order every tour's stops to keep it short.
+
+    A customer is served at the point of theirs, and from the point of the supplier's (the depot), that are closest;
+    ties go to the smallest coordinates. Tours count from 1 per depot, and stops from 1 per tour. ``leg_miles`` is the
+    way from the stop before, or from the depot.
+    """
+    tables = Tables(spark, source)
+    sites = supplier_points(tables["supplier_info"], tables["us_cities"])
+    pairs = nearest_candidates(place_points(tables["us_cities"]), sites, 1, "supplier_id").dropna(subset="supplier_id")
+    pairs = pairs.withColumnsRenamed(dict(zip(("site_lon", "site_lat"), DEPOT_POINT)))
+    closest_first = [*CLOSEST_FIRST, *POINT, *DEPOT_POINT]
+    offers = materialize(top_per_group(pairs, PLACE, closest_first))
+    located = customer_places(tables["customer_address"]).join(offers, PLACE)
+    served = top_per_group(located, ["customer_id"], closest_first)
+    return plan_tours(served.select("customer_id", "supplier_id", *POINT, *DEPOT_POINT), van_capacity)
