@@ -5,12 +5,16 @@ Events without a session or a timestamp are ignored; the others count once, orde
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.times import day_of, seconds_between
 from pantrylens.operators.events import (
     SAVE,
+    VIEW,
     along_sessions,
     is_named,
     is_search,
@@ -20,8 +24,10 @@ from pantrylens.operators.events import (
     session_events,
     with_fields,
 )
+from pantrylens.operators.sequences import frequent_paths
 from pantrylens.operators.sliced import Fold, count_of
 from pantrylens.sources import Source, Tables
+from pantrylens.sources.scratch import materialize, release
 
 UNKNOWN_EVENT = "(unknown)"
 EXIT = "(exit)"
@@ -137,3 +143,29 @@ def _searches_and_views(spark: SparkSession, source: Source) -> DataFrame:
         search_term().alias("term"),
         "recipe_id",
     )
+
+
+def frequent_session_paths(
+    spark: SparkSession, source: Source, *, min_sessions: int = 20, min_support: float = 0.02
+) -> DataFrame:
+    """Find every sequence of pages and actions that many sessions follow, to discover funnels that nobody has named.
+
+    A step is an event's name in lower case; views count as one kind, and a pageview also names its page. A session
+    follows a path if it has those steps in order, whatever lies between. Paths have any length, and must be followed
+    by ``min_sessions`` and by the share ``min_support`` of all sessions with a step.
+    """
+    name = F.lower("event")
+    page = F.when(name == "pageview", F.concat(F.lit("pageview:"), "page"))
+    step = F.when(is_view(), VIEW).otherwise(F.coalesce(page, name)).alias("step")
+    events = session_events(with_fields(Tables(spark, source)["website_activity"], "event", "page"), step)
+    steps = materialize(events.dropna(subset="step").withColumnRenamed("session_id", "sequence"))
+    sessions = steps.select("sequence").distinct().count()
+    needed = max(min_sessions, math.ceil(Fraction(str(min_support)) * sessions), 1)
+    paths = frequent_paths(steps, ["event_timestamp", "event_id"], needed)
+    release(steps)
+    return paths.select(
+        "path",
+        F.size("path").alias("path_length"),
+        F.col("sequences").alias("session_count"),
+        (F.col("sequences") / max(sessions, 1)).alias("support"),
+    )
