@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -73,6 +75,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]), offsets
 
 
+def text_slices(texts: pa.Array, max_bytes: int = 2 << 20) -> list[pa.Array]:
+    """The texts in consecutive parts of about so many bytes. A longer text stays whole."""
+    ends = np.cumsum(pc.binary_length(texts.cast(pa.large_binary())).fill_null(0).to_numpy())
+    return [texts[start:end] for start, end in pairwise(run_offsets(ends // max_bytes).tolist())]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in the output of :func:`text_bytes`, and the texts' offsets among them.
 

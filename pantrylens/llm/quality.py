@@ -18,10 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.llm.arrays import arrow_lists, flat_lists, list_sums, owners_of, places_in, text_bytes, word_hashes
+from pantrylens.llm.arrays import (
+    arrow_lists,
+    flat_lists,
+    list_sums,
+    owners_of,
+    places_in,
+    text_bytes,
+    text_slices,
+    word_hashes,
+)
 from pantrylens.llm.corpus import SAMPLE_BYTES, bound_batches, labelled_sample
 from pantrylens.llm.optimize import minimize, sigmoid
-from pantrylens.sources.scratch import materialize
 
 _BUCKET_BITS = 16
 _FIRST_TRIGRAM = 1 << _BUCKET_BITS
@@ -102,8 +110,7 @@ def score_quality(
     and is graded by the thresholds alone. A text of any length is read whole. Repeated rows and null ids are scored
     like any other, further columns are ignored, and an empty table gives no rows.
     """
-    with bound_batches(docs.sparkSession):
-        scored = materialize(docs.select("doc_id", _latent_score(docs, model).alias("latent")))
+    scored = docs.select("doc_id", _latent_score(docs, model).alias("latent"))
     tail = model.tail_probability(F.col("latent"), min_grade)
     return scored.select(
         "doc_id",
@@ -115,8 +122,7 @@ def score_quality(
 
 def keep_good(docs: DataFrame, model: QualityModel, min_grade: float = 1, min_probability: float = 0.5) -> DataFrame:
     """The rows that :func:`score_quality` keeps, with all their columns unchanged."""
-    with bound_batches(docs.sparkSession):
-        return materialize(docs.where(model.tail_probability(_latent_score(docs, model), min_grade) >= min_probability))
+    return docs.where(model.tail_probability(_latent_score(docs, model), min_grade) >= min_probability)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -148,10 +154,12 @@ def _repeats(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _latent_score(docs: DataFrame, model: QualityModel) -> Column:
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
+    def scores_of(texts: pa.Array) -> np.ndarray:
+        return sum(list_sums(weights.value[buckets], offsets) * share for buckets, offsets, share in _features(texts))
+
     @F.arrow_udf("double")
     def latent_score(texts: pa.Array) -> pa.Array:
-        parts = (list_sums(weights.value[buckets], offsets) * share for buckets, offsets, share in _features(texts))
-        return pa.array(sum(parts))
+        return pa.array(np.concatenate([scores_of(some) for some in text_slices(texts)]))
 
     return latent_score("text")
 
