@@ -23,6 +23,9 @@ Postings = dict[int, tuple[np.ndarray | slice, np.ndarray]]
 
 # So many scores are accumulated at once, which keeps them in the processor's cache.
 _SCORES_AT_ONCE = 1 << 17
+
+# All rows are copied once per block of queries, so a block is as large as several shards.
+_SHARDS_PER_BLOCK = 8
 _LONG = np.iinfo(np.int64)
 
 
@@ -50,7 +53,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, postings_per_task: int =
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, blocks = _dealt(queries, "block", postings_per_task)
+    queries, blocks = _dealt(queries, "block", _SHARDS_PER_BLOCK * postings_per_task)
     rows, shards = _dealt(rows, "shard", postings_per_task)
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
