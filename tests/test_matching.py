@@ -155,5 +155,4 @@ def test_differing_long_groups_are_searched_only_where_a_partner_could_reach_the
     ]
     memberships = frame(spark, "group int, item int", np.argwhere(viewed.T).tolist())
     assert_same_rows(top_partners(memberships, 5, long_group=50), expected)
-    print(items, met, (viewed.sum(axis=0) ** 2).sum(), file=open("/tmp/pairs.txt", "a"))
     assert met[0] < 300 * items
