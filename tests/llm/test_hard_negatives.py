@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pantrylens import plain_sql
 from pantrylens.llm import hard_negatives
 from pantrylens.llm.corpus import read_table
 from pantrylens.llm.hard_negatives import Vectors, integer_vectors, mine_hard_negatives
 from pantrylens.llm.queries import training_triplets
 from tests.llm.support import stored, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 ROWS = "id long, label string, vector array<long>"
 LONG = np.iinfo(np.int64)
@@ -93,6 +94,7 @@ def test_tables_without_a_triplet_give_no_rows(spark, rows):
     assert mine_hard_negatives(frame(spark, ROWS, rows), F.col("id") % 2 == 0).isEmpty()
 
 
-def test_the_production_settings_match_brute_force(spark, large_sample):
+def test_the_production_settings_match_brute_force_and_their_definition(spark, large_sample):
     result = training_triplets(read_table(spark, large_sample, "embeddings"))
     assert_same_rows(result, brute_force(stored_vectors(large_sample), every=50))
+    assert_matches_sql(result, large_sample, plain_sql.statement("training_triplets"))
