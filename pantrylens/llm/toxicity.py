@@ -27,7 +27,7 @@ from pantrylens.llm.arrays import GOLDEN, find_sorted, owners_of, run_offsets, s
 from pantrylens.llm.corpus import SAMPLE_BYTES, bound_batches, labelled_sample
 from pantrylens.llm.optimize import minimize, sigmoid
 from pantrylens.llm.spelt_text import SPAN, Spelt, spell
-from pantrylens.llm.string_kernel import ORDERS, Weights, folded, kernel_matrix, span_sums
+from pantrylens.llm.string_kernel import ORDERS, Weights, features, folded, kernel_matrix, span_sums
 from pantrylens.sources.scratch import materialize
 
 # In each of the first passes the positive examples are chosen anew, and a share of the landmarks is added.
@@ -36,6 +36,9 @@ _CHOOSING_PASSES = 3
 # Landmarks are examples, and their most telling stretches of these lengths.
 _LANDMARK_LENGTHS = (11, 18, SPAN)
 
+# Every landmark that holds a subsequence leaves this share of the demand for it.
+_DEMAND_LEFT = 0.25
+
 # A toxic text's best span is an example if it beats this share of the clean texts; its others must beat the second.
 _SHARES_TO_BEAT = (0.9, 0.99)
 
@@ -141,8 +144,8 @@ def train(
             bar = np.where(peaks.best, *np.quantile(peaks.margin[clean], _SHARES_TO_BEAT))
             positives = peaks.spans[toxic[peaks.text] & (peaks.margin > bar)]
             room = landmark_count * (turn + 1) // _CHOOSING_PASSES
-            landmarks = _more_landmarks(landmarks, positives, weights, (len(landmarks) + 2 * room) // 3)
-            landmarks = _more_landmarks(landmarks, peaks.spans[violating[: len(positives)]], weights, room)
+            landmarks = _more_landmarks(landmarks, positives, weights, emphasis, (len(landmarks) + 2 * room) // 3)
+            landmarks = _more_landmarks(landmarks, peaks.spans[violating[: len(positives)]], weights, emphasis, room)
         coefficients, bias = fit_svm(positives, negatives, landmarks, emphasis, penalty)
         weights = folded(landmarks, coefficients, emphasis)
 
@@ -242,15 +245,29 @@ def _sums_within(spans: np.ndarray, weights: Weights, width: int) -> np.ndarray:
     return span_sums(spans.ravel(), weights, width).reshape(spans.shape)[:, : SPAN - width + 1]
 
 
-def _more_landmarks(landmarks: np.ndarray, spans: np.ndarray, weights: Weights, size: int) -> np.ndarray:
-    """Fill the landmarks up to ``size`` with the spans' stretches of highest weight, the most frequent first."""
+def _more_landmarks(
+    landmarks: np.ndarray, spans: np.ndarray, weights: Weights, emphasis: Weights, size: int
+) -> np.ndarray:
+    """Fill the landmarks up to ``size`` with the spans' stretches of highest weight.
+
+    Each is the stretch that best matches what the landmarks still lack, so that frequent insults in their many
+    surroundings leave room for rarer ones.
+    """
     offers = [landmarks]
     for length in _LANDMARK_LENGTHS:
         places = _sums_within(spans, weights, length).argmax(axis=1)[:, None] + np.arange(length)
         offers.append(np.pad(np.take_along_axis(spans, places, axis=1), ((0, 0), (0, SPAN - length))))
     distinct, firsts, counts = np.unique(np.vstack(offers), axis=0, return_index=True, return_counts=True)
-    order = np.lexsort((firsts, -counts))
-    return np.vstack([landmarks, distinct[order[firsts[order] >= len(landmarks)]]])[:size]
+    number, offer, value = features(distinct, emphasis)
+    taken = firsts < len(landmarks)
+    norms = np.sqrt(1 + np.bincount(offer, value**2 * emphasis.values[number], len(distinct)))
+    demand = emphasis.values * np.bincount(number, value * counts[offer], len(emphasis.values))
+    np.multiply.at(demand, number[taken[offer]], _DEMAND_LEFT)
+    for _ in range(min(size, len(distinct)) - len(landmarks)):
+        best = np.where(taken, -1, np.bincount(offer, demand[number] * value, len(distinct)) / norms).argmax()
+        taken[best] = True
+        demand[number[offer == best]] *= _DEMAND_LEFT
+    return distinct[taken]
 
 
 def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -140,6 +140,19 @@ def test_any_number_of_hard_clean_examples_is_learned(spark):
     assert max(scores[: len(lookalikes)]) < 0.1 < 0.9 < min(scores[len(lookalikes) :])
 
 
+def test_frequent_insults_leave_landmarks_for_a_rarer_one(spark):
+    random = Random(6)
+
+    def text(insult: str) -> str:
+        return " ".join([*prose(random, 6), insult, *prose(random, 6)])
+
+    insults = 400 * ["nitwit"] + 400 * ["dimwit"] + [f"oaxy{ending}" for ending in prose(random, 60)] + 1500 * [""]
+    labels = frame(spark, LABELS, [(number, int(bool(insult))) for number, insult in enumerate(insults)])
+    model = fit_toxicity(documents(spark, enumerate(map(text, insults))), labels, landmarks=48)
+    scores = scores_of(spark, model, [text(f"oaxy{ending}") for ending in prose(random, 20)] + [text("")])
+    assert scores[-1] < 0.5 <= min(scores[:-1])
+
+
 def test_disguised_insults_are_caught_and_new_clean_sentences_are_not(spark, model):
     disguised = ["NITWIT!", "nitwwit", "block-head", "blocxkhead", "numbsskull", "d1mw1t", "n.i.t.w.i.t", "d i m w i t"]
     assert min(scores_of(spark, model, [f"what some {insult} you are" for insult in disguised])) >= 0.5
