@@ -21,7 +21,8 @@ def search_recipe_catalogue(spark: SparkSession, source: Source, *, n: int = 10)
 
     A recipe matches if it holds all words of the term; ``match_count`` counts all matches. Scores are compared at
     six decimals, and ties go to the smaller id. Terms with the same words are answered once, and only the recipes
-    that hold a term's rarest word are looked at.
+    that hold a term's rarest word are looked at. Postings carry ids alone, so a recipe's words are shuffled as one
+    list. A term of one word matches all its holders, who are already counted, so only its best are kept.
     """
     tables = Tables(spark, source)
     recipes, catalogue = materialize_measured(
@@ -29,9 +30,9 @@ def search_recipe_catalogue(spark: SparkSession, source: Source, *, n: int = 10)
         size=F.count("*"),
         mean_length=F.avg(F.size("held")),
     )
-    postings = recipes.withColumn("word", F.explode(F.array_distinct("held")))
+    postings = recipes.select("recipe_id", F.explode(F.array_distinct("held")).alias("word"))
     rarity = F.log1p((catalogue["size"] - F.count("*") + 0.5) / (F.count("*") + 0.5))
-    rarities = materialize(postings.groupBy("word").agg(rarity.alias("rarity")))
+    rarities = materialize(postings.groupBy("word").agg(rarity.alias("rarity"), F.count("*").alias("holders")))
 
     searched = worded_searches(tables["website_activity"]).select("term").distinct()
     terms = materialize(searched.withColumn("words", F.sort_array(F.array_distinct(_words("term")))))
@@ -50,13 +51,20 @@ def search_recipe_catalogue(spark: SparkSession, source: Source, *, n: int = 10)
         times = F.size("held") - F.size(F.array_remove("held", wanted["word"]))
         return F.when(times > 0, score + wanted["rarity"] * (_SATURATION + 1) * times / (times + _SATURATION * length))
 
-    matches = materialize(
-        postings.join(questions, F.col("word") == F.col("wanted")[0]["word"])
-        .select("words", "recipe_id", F.aggregate("wanted", F.lit(0.0), add_word).alias("score"))
-        .where("score is not null")
-    )
-    best = top_per_group(matches, ["words"], [F.desc(F.round("score", 6)), "recipe_id"], n, "match_rank")
-    answers = best.join(matches.groupBy("words").agg(F.count("*").alias("match_count")), "words")
+    def matches(asked: DataFrame) -> DataFrame:
+        return (
+            postings.join(asked, F.col("word") == F.col("wanted")[0]["word"])
+            .join(recipes, "recipe_id")
+            .select("words", "recipe_id", F.aggregate("wanted", F.lit(0.0), add_word).alias("score"))
+            .where("score is not null")
+        )
+
+    of_one_word = matches(questions.where("size(words) = 1"))
+    of_several = materialize(matches(questions.where("size(words) > 1")))
+    counts = of_several.groupBy("words").agg(F.count("*").alias("match_count"))
+    counts = counts.unionByName(rarities.selectExpr("array(word) as words", "holders as match_count"))
+    best_first = [F.desc(F.round("score", 6)), "recipe_id"]
+    answers = top_per_group(of_one_word.union(of_several), ["words"], best_first, n, "match_rank").join(counts, "words")
     return terms.join(materialize(answers), "words").select("term", "match_rank", "recipe_id", "score", "match_count")
 
 
