@@ -5,6 +5,9 @@ versions of which rules have seen a blob, and what they found. A scan runs only
 that the ledger lacks, appends them, and joins the findings back to every path that holds the blob. So copies
 and unchanged files are scanned once, and changing a rule repeats only that rule. The ledger holds positions,
 never the secrets themselves. All of it is DataFrame operations.
+
+A text that occurs once and is new to the ledger is scanned where it lies. Only the others, which a Bloom filter of
+bounded size picks out, are shuffled to find the one copy and the rules that are due.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pantrylens.functions import evaluated_once
 from pantrylens.llm.corpus import text_or_empty
 from pantrylens.sources.folders import Folder
-from pantrylens.sources.scratch import Scratch, materialize, materialize_counted, release
+from pantrylens.sources.scratch import Scratch, materialize, materialize_measured, release
 
 
 @dataclass(frozen=True)
@@ -63,35 +67,48 @@ RULES = BASE_RULES + FORMAT_RULES
 
 _LEDGER_SCHEMA = "blob binary, versions array<string>, findings array<struct<start:long,end:long,version:string>>"
 
+_BITS_PER_BLOB = 3
+_BLOBS_PER_WORD = 5
+
 
 def scan_secrets(
     docs: DataFrame,
     ledger: str | os.PathLike | None = None,
     rules: Sequence[Rule] = RULES,
     path: Sequence[str] = ("doc_id",),
+    max_filter_words: int = 1 << 21,
 ) -> DataFrame:
     """Give every row its ``path`` (a struct of those columns), its ``blob`` in hex, and its ``findings``.
 
     A finding has ``start`` and ``end`` (code points from 0, end exclusive, of the whole match) and ``kind``. They
     are ordered by start, then as the rules are. For a history, name the revision among the ``path`` columns.
     ``ledger`` is a folder that lasts between scans; without one, a new ledger lasts for this application. Each
-    ledger row is complete in itself, so a scan that stopped can simply be run again.
+    ledger row is complete in itself, so a scan that stopped can simply be run again. At most ``max_filter_words``
+    words of 64 bits are broadcast. They serve five repeated or known blobs each; beyond that more texts are shuffled,
+    and the result is the same.
 
     A null text counts as empty, and one of any length is scanned whole. Repeated rows and null paths are returned
     like any other, further columns are ignored, and an empty table gives no rows.
     """
+    if max_filter_words < 1:
+        raise ValueError("max_filter_words must be positive")
     spark = docs.sparkSession
     folder = Scratch(spark) if ledger is None else Folder(spark, ledger)
     folder.create()
-    blob = F.unhex(F.sha2(text_or_empty(), 256)).alias("blob")
+    blob = evaluated_once(F.unhex(F.sha2(text_or_empty(), 256))).alias("blob")
     texts = docs.select(F.struct(*path).alias("path"), blob, text_or_empty().alias("text"))
     paths = materialize(texts.drop("text"))
 
-    unseen, count = materialize_counted(_unseen(paths, read_ledger(folder), rules))
-    if count:
-        holders = texts.withColumn("holder", F.xxhash64("path")).join(unseen, ["blob", "holder"])
+    is_due = F.size("versions") > 0
+    blobs, counts = materialize_measured(
+        _blobs(paths, read_ledger(folder), rules), due=F.count_if(is_due), familiar=F.count_if("familiar")
+    )
+    if counts["due"]:
+        words = min(counts["familiar"] // _BLOBS_PER_WORD + 1, max_filter_words)
+        matched = match_in_place(texts, blobs.where("familiar"), words, rules)
+        holders = matched.join(blobs.where(is_due), ["blob", "holder"])
         _scan(holders, rules).write.mode("append").parquet(folder.path)
-    release(unseen)
+    release(blobs)
 
     found = materialize(_current_findings(read_ledger(folder), rules))
     return paths.join(found, "blob", "left").select(
@@ -104,18 +121,41 @@ def read_ledger(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(_LEDGER_SCHEMA).parquet(folder.path)
 
 
-def _unseen(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The blobs that some rule ``versions`` have not seen, each with one ``holder`` whose text is to be read."""
-    blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"))
+def match_in_place(texts: DataFrame, familiar: DataFrame, words: int, rules: Sequence[Rule]) -> DataFrame:
+    """Replace the ``text`` by its ``matches`` wherever a filter of ``words`` proves its blob is not ``familiar``."""
+    bits = " | ".join(f"shiftleft(1L, hash(blob, {seed}) & 63)" for seed in range(_BITS_PER_BLOB))
+    slot = {"word": F.pmod(F.xxhash64("blob"), F.lit(words)), "bits": F.expr(bits)}
+    marks = familiar.withColumns(slot).groupBy("word").agg(F.bit_or("bits").alias("marks"))
+    probed = texts.withColumns(slot).join(F.broadcast(marks), "word", "left")
+    is_new = F.expr("(bits & coalesce(marks, 0)) != bits")
+    return probed.withColumn("versions", _versions(rules)).select(
+        "blob",
+        F.xxhash64("path").alias("holder"),
+        F.when(is_new, F.concat(*map(_matches, rules))).alias("matches"),
+        F.when(~is_new, F.col("text")).alias("text"),
+    )
+
+
+def _versions(rules: Sequence[Rule]) -> Column:
+    return F.lit([rule.version for rule in rules])
+
+
+def _blobs(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per blob, the rule ``versions`` that have not seen it, and one ``holder`` whose text is to be read.
+
+    A blob is ``familiar`` if several rows hold it or the ledger knows it.
+    """
+    blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"), F.count("*").alias("copies"))
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
-    versions = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    pending = blobs.join(seen, "blob", "left").select("blob", "holder", versions.alias("versions"))
-    return pending.where("size(versions) > 0")
+    versions = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
+    familiar = F.expr("copies > 1 or seen is not null as familiar")
+    return blobs.join(seen, "blob", "left").select("blob", "holder", versions.alias("versions"), familiar)
 
 
 def _scan(holders: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ledger rows for these texts. A match's position is the running sum of the gaps and matches before it."""
-    matches = holders.select("blob", "versions", F.inline_outer(F.concat(*map(_matches, rules)))).distinct()
+    found = F.coalesce("matches", F.concat(*map(_matches, rules)))
+    matches = holders.select("blob", "versions", F.inline_outer(found)).distinct()
     so_far = Window.partitionBy("blob", "version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     finding = F.struct((F.col("end") - F.col("length")).alias("start"), "end", "version")
     return (
@@ -150,7 +190,7 @@ def _matches(rule: Rule) -> Column:
 
 def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ordered findings of the given rules, for the blobs that have any."""
-    rank = F.array_position(F.lit([rule.version for rule in rules]), F.col("version")).cast("int")
+    rank = F.array_position(_versions(rules), F.col("version")).cast("int")
     kinds = F.lit([rule.kind for rule in rules])
     ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end")))
 

@@ -7,7 +7,7 @@ import re
 from random import Random
 
 from pantrylens.llm.queries import secret_findings
-from pantrylens.llm.secrets import BASE_RULES, Rule, read_ledger, scan_secrets
+from pantrylens.llm.secrets import BASE_RULES, Rule, match_in_place, read_ledger, scan_secrets
 from pantrylens.sources.folders import Folder
 from tests.llm.support import documents, stored
 from tests.support import assert_same_rows, frame, rows_of
@@ -90,6 +90,21 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
         assert scanned_pairs() == 3 * 4
 
 
+def test_few_texts_beside_the_familiar_ones_are_left_to_shuffle(spark):
+    texts = spark.range(5000).selectExpr("id as path", "unhex(sha2(string(id), 256)) as blob", "string(id) as text")
+    matched = match_in_place(texts, texts.where("path < 500"), 100, BASE_RULES).collect()
+    assert all((row.text is None) != (row.matches is None) for row in matched)
+    carried = {int(row.text) for row in matched if row.text}
+    assert carried >= set(range(500)) and len(carried) < 650
+
+
+def test_an_overfull_filter_changes_neither_findings_nor_ledger(spark, tmp_path):
+    rows = [(doc_id, f"{'x' * (doc_id % 400)} token=abcdef") for doc_id in range(700)]
+    found = scan_secrets(documents(spark, rows), tmp_path, BASE_RULES, max_filter_words=1)
+    assert_same_rows(findings_by_id(found), [(doc_id, base_findings(text)) for doc_id, text in rows])
+    assert read_ledger(Folder(spark, tmp_path)).count() == 400
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
 
