@@ -12,6 +12,7 @@ there only, all rank the suppliers alike, so they are instead dealt out along th
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +22,18 @@ from pantrylens.operators.places import PLACE
 from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.sliced import count_of, slice_count, sliced_window
 from pantrylens.operators.suppliers import CLOSEST_FIRST, closest_to_places
-from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release, scan_together
+from pantrylens.session import side_by_side
+from pantrylens.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+    scan_together,
+    small_table,
+)
 
 _RESULT = ["customer_id", "supplier_id", "distance_miles"]
+_RESULT_SCHEMA = "customer_id bigint, supplier_id bigint, distance_miles decimal(7,2)"
 
 # Finer bands would need a quantile summary too large to merge in one task.
 _MOST_ID_BANDS = 1024
@@ -43,18 +53,19 @@ def stable_assignment(
     """
     if headroom < 1:
         raise ValueError("headroom below 1 leaves some customers without a supplier")
-    homes = materialize(homes.join(points, PLACE, "left_semi").select("customer_id", *PLACE).distinct())
-    towns = homes.groupBy(*PLACE).agg(F.count("*").alias("residents"))
-    points, sites = materialize(points.join(towns, PLACE, "left_semi")), materialize(sites)
-    customer_count = homes.select("customer_id").distinct().count()
-    supplier_count = sites.select("supplier_id").distinct().count()
-    options = _options(points, sites, shortlist, supplier_count)
-    if not supplier_count or not customer_count:
-        return homes.join(options, PLACE).select(*_RESULT)
-
-    capacity = math.ceil(headroom * customer_count / supplier_count)
-    homes = _with_id_bands(homes)
-    crowds = _crowds(homes, towns.where(F.col("residents") > crowd_size * capacity))
+    spark = homes.sparkSession
+    homes = homes.join(points, PLACE, "left_semi").select("customer_id", *PLACE).distinct()
+    homes, (sites, supplier_count) = side_by_side(spark, [partial(materialize, homes), partial(_counted_sites, sites)])
+    if not supplier_count or homes.isEmpty():
+        return small_table(spark, [], _RESULT_SCHEMA)
+    options, (homes, capacity, crowds) = side_by_side(
+        spark,
+        [
+            partial(_options, points, homes, sites, shortlist, supplier_count),
+            partial(_demand, homes, headroom, supplier_count, crowd_size),
+        ],
+    )
+
     out_of_options = F.col("supplier_id").isNull()
     applications = arrivals = _apply(homes, options)
     seats, deserted = _Seats(), None
@@ -72,7 +83,7 @@ def stable_assignment(
             shortlist *= 4
             stuck = homes.join(queues.where(out_of_options), "customer_id", "left_semi")
             places = materialize(stuck.select(*PLACE).distinct())
-            longer = _options(points.join(places, PLACE, "left_semi"), sites, shortlist, supplier_count)
+            longer = _options(points, places, sites, shortlist, supplier_count)
             options = materialize(options.join(places, PLACE, "left_anti").unionByName(longer))
 
         rejected = queues.where("rejected")
@@ -132,8 +143,25 @@ def _claim() -> Column:
     return F.struct("distance_miles", "customer_id")
 
 
-def _options(points: DataFrame, sites: DataFrame, shortlist: int, supplier_count: int) -> DataFrame:
-    """Each place's closest suppliers in ``turn``. Where there are more, a copy of the last marks the ``list_end``."""
+def _counted_sites(sites: DataFrame) -> tuple[DataFrame, int]:
+    """The sites as a written table, and the number of suppliers among them."""
+    sites = materialize(sites)
+    return sites, sites.select("supplier_id").distinct().count()
+
+
+def _demand(
+    homes: DataFrame, headroom: float, supplier_count: int, crowd_size: float
+) -> tuple[DataFrame, int, DataFrame | None]:
+    """The homes with their ``id_band``, the capacity of a supplier, and the crowds."""
+    capacity = math.ceil(headroom * homes.select("customer_id").distinct().count() / supplier_count)
+    large_towns = homes.groupBy(*PLACE).count().where(F.col("count") > crowd_size * capacity)
+    homes = _with_id_bands(homes)
+    return homes, capacity, _crowds(homes, large_towns)
+
+
+def _options(points: DataFrame, places: DataFrame, sites: DataFrame, shortlist: int, supplier_count: int) -> DataFrame:
+    """The ``places``' closest suppliers in ``turn``. Where there are more, a copy of the last is the ``list_end``."""
+    points = materialize(points.join(places.select(*PLACE).distinct(), PLACE))
     closest = closest_to_places(points, sites, min(shortlist, max(supplier_count, 1)))
     is_cut_off = (F.col("supplier_rank") == shortlist) & F.lit(shortlist < supplier_count)
     list_end = F.explode(F.when(is_cut_off, F.lit([False, True])).otherwise(F.lit([False])))
