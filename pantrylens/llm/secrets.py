@@ -13,9 +13,11 @@ bounded size picks out, are shuffled to find the one copy and the rules that are
 from __future__ import annotations
 
 import hashlib
+import operator
 import os
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,13 +32,15 @@ from pantrylens.sources.scratch import Scratch, materialize, materialize_measure
 class Rule:
     """Finds the leftmost, non-overlapping matches of a Java pattern, which must not match an empty text.
 
-    A match is dropped if its ``group`` has fewer than ``min_length`` characters.
+    A match is dropped if its ``group`` has fewer than ``min_length`` characters. If ``keywords`` are given, every
+    match must hold one of them as it is spelt; texts without any are then spared the pattern.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    keywords: tuple[str, ...] = ()
 
     @property
     def version(self) -> str:
@@ -47,20 +51,32 @@ class Rule:
 # Assignments to a telling name, cloud access key ids, and long runs of hex digits.
 BASE_RULES = (
     Rule(
-        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+        keywords=(":", "="),
     ),
-    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("access", r"AKIA[A-Z0-9]{16,}", keywords=("AKIA",)),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
 # Published formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,31}-----)?"),
-    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("slack", r"xox[abprs]-[0-9]{6,}-[A-Za-z0-9-]{10,}"),
-    Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("jwt", r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}"),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,31}-----)?",
+        keywords=("PRIVATE KEY",),
+    ),
+    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", keywords=("_",)),
+    Rule("slack", r"xox[abprs]-[0-9]{6,}-[A-Za-z0-9-]{10,}", keywords=("xox",)),
+    Rule("google", r"AIza[A-Za-z0-9_-]{35}", keywords=("AIza",)),
+    Rule(
+        "jwt",
+        r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}",
+        keywords=(".eyJ",),
+    ),
+    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@", keywords=("://",)),
 )
 
 RULES = BASE_RULES + FORMAT_RULES
@@ -184,7 +200,9 @@ def _matches(rule: Rule) -> Column:
             (F.length(part["value"]) >= rule.min_length).alias("passes"),
         )
 
-    applies = F.array_contains("versions", rule.version) & F.col("text").rlike(rule.pattern)
+    text = F.col("text")
+    may_match = reduce(operator.or_, map(text.contains, rule.keywords), F.lit(not rule.keywords))
+    applies = F.array_contains("versions", rule.version) & may_match & text.rlike(rule.pattern)
     return F.when(applies, F.transform(parts, describe)).otherwise(F.array())
 
 
