@@ -47,12 +47,12 @@ def recommend_recipes(
         .join(customers, "customer_id")
         .selectExpr("customer_id as row", "recipe_id as column", f"1 / sqrt(seen * (viewers + {_SHRINKAGE})) as weight")
     )
-    tastes, appeals = factorize(entries, dimensions, passes=3)
+    tastes, appeals = map(materialize, factorize(entries, dimensions, passes=3))
 
     def scaled(factor: str, last: str) -> str:
         # Single precision drops the noise that the order of summing leaves, so that reruns agree.
         vector = f"array_append(transform(vector, value -> value * {factor}), {last})"
-        return f"cast(cast({vector} as array<float>) as array<double>) as vector"
+        return f"cast({vector} as array<float>) as vector"
 
     candidates = best_candidates(
         tastes.join(customers.withColumnRenamed("customer_id", "row"), "row").selectExpr(

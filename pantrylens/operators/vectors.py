@@ -8,6 +8,8 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from pantrylens.operators.ranking import top_per_group
-from pantrylens.sources.scratch import materialize, materialize_counted, release
+from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 # Tasks carry this module's code with them, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,22 +33,75 @@ _ITEMS_PER_CENTRE = 32
 _TRIAL_QUERIES = 400
 _TILE_SIDE = 2048
 
+# About so many queries and items meet in one task. Where items need several, the longest vectors are known in all.
+_QUERIES_PER_TASK = 2**17
+_ITEMS_PER_TASK = 2**18
+_LEADING_ITEMS = 512
 
-def factorize(entries: DataFrame, rank: int, passes: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+# About so many entries of a sparse matrix are multiplied in one task, as whole rows of at most the second number.
+_ENTRIES_PER_BAND = 3_000_000
+_ENTRIES_PER_ROW = 2**17
+
+
+class _Slab(NamedTuple):
+    """Some items of one leaf, which is -1 for the leaders, and the length of their longest vector."""
+
+    leaf: int
+    longest: float
+    items: np.ndarray
+    vectors: np.ndarray
+
+
+def factorize(
+    entries: DataFrame, rank: int, passes: int, seed: int = 0, precision: str = "double"
+) -> tuple[DataFrame, DataFrame]:
     """Reduce the matrix A, given as ``row``, ``column`` and ``weight``, to its ``rank`` main directions V.
 
-    Returns each ``row`` with its ``vector`` in AV, and each ``column`` with its ``vector`` in A'AV. Equal rows get
-    equal vectors. This is subspace iteration from a random start (Halko, Martinsson and Tropp, 2011). Every vector
-    is a sum, which Spark adds up in parts, so a row or column of any length spreads over many tasks.
+    Returns each ``row`` with its ``vector`` in AV, and each ``column`` with its ``vector`` in A'AV; each is computed
+    when it is read. Equal rows get equal vectors. This is subspace iteration from a random start (Halko, Martinsson
+    and Tropp, 2011). Rows are multiplied in bands, so a column's vector travels once per band and not once per entry.
+    If there are several bands, numbers travel as the type ``precision``; sums are always taken in doubles. Very long
+    rows are joined and summed by Spark in parts instead, so a row or column of any length spreads over many tasks.
     """
+    is_long = F.col("count") > _ENTRIES_PER_ROW
+    lengths, counted = materialize_measured(
+        entries.groupBy("row").count(), entries=F.sum("count"), long_rows=F.count_if(is_long)
+    )
+    bands = math.ceil((counted["entries"] or 1) / _ENTRIES_PER_BAND)
+    precision = precision if bands > 1 else "double"
+    long_rows = materialize(lengths.where(is_long).select("row"))
+    loose = materialize(entries.join(long_rows, "row", "left_semi")) if counted["long_rows"] else entries.limit(0)
+    entry = F.struct("column", F.col("weight").cast(precision).alias("weight"))
+    packed = materialize(
+        entries.join(long_rows, "row", "left_anti")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(entry)).alias("held"))
+        .selectExpr(f"pmod(xxhash64(row), {bands}) as band", "row", "held.column as columns", "held.weight as weights")
+    )
+    needs = materialize(packed.select("band", F.explode("columns").alias("column")).distinct())
+    release(lengths, long_rows)
+    compact = F.col("vector").cast(f"array<{precision}>")
+
+    def dealt(table: DataFrame) -> DataFrame:
+        return table.repartition(4 * bands, "band")
+
+    def products(offered: DataFrame, loose_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+        of_long_rows = _weighted_sums(loose_terms, "row", rank)
+        parts = _band_products(dealt(packed), offered, "column", rank).withColumn("vector", compact)
+        parts = parts.repartition("column").withColumn("weight", F.lit(1.0))
+        if counted["long_rows"]:
+            parts = parts.unionByName(loose.join(materialize(of_long_rows), "row").select(*parts.columns))
+        rows = _band_products(dealt(packed), offered, "row", rank).union(of_long_rows)
+        return rows, _weighted_sums(parts, "column", rank)
+
     start = F.array(*(F.xxhash64("column", F.lit(seed), F.lit(axis)) / 2.0**63 for axis in range(rank)))
-    rows = _weighted_sums(entries.withColumn("vector", start), "row", rank)
-    columns = _weighted_sums(entries.join(rows, "row"), "column", rank)
+    rows, columns = products(dealt(needs).withColumn("vector", start), loose.withColumn("vector", start))
+    stored = columns
     for _ in range(passes):
-        earlier = rows, columns
-        rows = _weighted_sums(entries.join(_orthonormal(columns, rank), "column"), "row", rank)
-        columns = _weighted_sums(entries.join(rows, "row"), "column", rank)
-        release(*earlier)
+        earlier, stored = stored, materialize(columns.withColumn("vector", compact))
+        release(earlier)
+        directions = _orthonormal(stored, rank)
+        rows, columns = products(dealt(needs.join(directions, "column")), loose.join(directions, "column"))
     return rows, columns
 
 
@@ -54,16 +109,20 @@ def best_candidates(queries: DataFrame, items: DataFrame, depth: int, recall: fl
     """Give each ``query`` at least its ``wanted`` number of ``item`` rows, or all, of high ``score``.
 
     The score is the inner product of their ``vector`` columns. Items are clustered into a tree of cells, which gains
-    levels as they grow and stays in tables. At each level a query goes on into its most promising cells, and at the
-    end takes their best items. The numbers of those cells are measured on every run: a sample of queries is answered
-    exactly, and the cells must hold the share ``recall`` of their best ``depth`` items. Large cells are searched in
-    tiles. With a ``recall`` of 1 all items form one cell, so every query is answered exactly.
+    levels as they grow and stays in tables. At each level a query goes on into its most promising cells. The leaves
+    of a cell are chosen and searched in the same task, so a query is not copied for each leaf, and only its best
+    items over all of them come back. The numbers of those cells are measured on every run: a sample of queries is
+    answered exactly, and the cells must hold the share ``recall`` of their best ``depth`` items. Large cells are
+    searched in tiles, and their vectors then travel in single precision. With a ``recall`` of 1 all items form one
+    cell, so every query is compared with all.
     """
     if not 0 < recall <= 1:
         raise ValueError("recall must be above 0 and at most 1")
     root = F.lit(0).cast("bigint").alias("cell")
     items, item_count = materialize_counted(items.select("item", "vector", root))
     queries, query_count = materialize_counted(queries.select("query", "vector", F.col("wanted").cast("bigint"), root))
+    if item_count > _ITEMS_PER_TASK or query_count > _QUERIES_PER_TASK:
+        items, queries = (side.withColumn("vector", F.col("vector").cast("array<float>")) for side in (items, queries))
 
     leaf = min(math.isqrt(item_count), _ITEMS_PER_LEAF)
     levels = math.ceil(math.log(item_count / leaf, _FAN_OUT)) if item_count and query_count and recall < 1 else 0
@@ -72,20 +131,44 @@ def best_candidates(queries: DataFrame, items: DataFrame, depth: int, recall: fl
         items, cells = _divided(items, leaf, levels_left)
         tree.append(cells)
 
-    visits = queries
-    for cells, probes in zip(tree, _probes_needed(queries, items, tree, depth, recall) if tree else []):
+    *upper_probes, leaf_probes = _probes_needed(queries, items, tree, depth, recall) if tree else [1]
+    visits = queries.withColumn("is_first", F.lit(True))
+    for cells, probes in zip(tree, upper_probes):
         in_turn = Window.partitionBy("query").orderBy(F.desc("score"), "item")
-        lacking = F.sum("size").over(in_turn) - F.col("size") < F.col("wanted")
-        offers = _best_in_cells(visits, cells, probes).withColumn("due", lacking | (F.rank().over(in_turn) <= probes))
-        chosen = materialize(offers.where("due").selectExpr("query", "item as cell"))
+        lacking, turn = F.sum("size").over(in_turn) - F.col("size") < F.col("wanted"), F.rank().over(in_turn)
+        offers = _best_in_cells(visits, cells, probes).withColumns({"due": lacking | (turn <= probes), "turn": turn})
+        chosen = materialize(offers.where("due").selectExpr("query", "item as cell", "turn = 1 as is_first"))
         visits = chosen.join(queries.drop("cell"), "query")
-    leaves = items.withColumn("size", F.lit(1).cast("bigint"))
-    return _best_in_cells(visits, leaves, probes=0).select("query", "item", "score")
+
+    only_leaf = items.limit(1).selectExpr("cell as item", "vector", "cell", f"{item_count}L as size")
+    length = F.expr("aggregate(vector, 0d, (total, value) -> total + value * value)")
+    leaders = items.orderBy(length.desc(), "item").limit(_LEADING_ITEMS if item_count > _ITEMS_PER_TASK else 0)
+    return _best_in_leaves(visits, tree[-1] if tree else only_leaf, items, leaders.toArrow(), leaf_probes)
 
 
 def _weighted_sums(entries: DataFrame, key: str, rank: int) -> DataFrame:
     sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(rank))
-    return materialize(entries.groupBy(key).agg(F.expr(f"array({sums}) as vector")))
+    return entries.groupBy(key).agg(F.expr(f"array({sums}) as vector"))
+
+
+def _band_products(packed: DataFrame, offered: DataFrame, key: str, rank: int) -> DataFrame:
+    """For each band B and the vectors V of its columns: BV if ``key`` is ``row``, and B'BV if it is ``column``."""
+
+    def multiply(rows: pa.Table, columns: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row")
+        row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["columns"]).to_numpy())
+        column = pc.index_in(pc.list_flatten(rows["columns"]), columns["column"]).to_numpy().astype(np.intp)
+        weights = pc.list_flatten(rows["weights"]).to_numpy()
+        keys = (rows if key == "row" else columns)[key]
+        result = np.empty((len(keys), rank))
+        for axis in range(rank):
+            values = pc.list_element(columns["vector"], axis).to_numpy().astype(np.float64)
+            sums = np.bincount(row, weights * values[column], len(rows))
+            result[:, axis] = sums if key == "row" else np.bincount(column, weights * sums[row], len(columns))
+        return _in_small_batches(pa.table({key: keys, "vector": _lists(result, pa.list_(pa.float64()))}))
+
+    schema = StructType([(packed if key == "row" else offered).schema[key]]).add("vector", ArrayType(DoubleType()))
+    return packed.groupBy("band").cogroup(offered.groupBy("band")).applyInArrow(multiply, schema.toNullable())
 
 
 def _orthonormal(columns: DataFrame, rank: int) -> DataFrame:
@@ -105,14 +188,22 @@ def _orthonormal(columns: DataFrame, rank: int) -> DataFrame:
 
     def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = pa.FixedSizeListArray.from_arrays((_matrix(batch, rank) @ turn).ravel(), rank)
-            yield pa.record_batch({"column": batch["column"], "vector": vectors.cast(pa.list_(pa.float64()))})
+            vectors = _lists(_matrix(batch, rank) @ turn, batch["vector"].type)
+            yield pa.record_batch({"column": batch["column"], "vector": vectors})
 
     return columns.mapInArrow(turned, columns.schema.toNullable())
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), width)
+    return pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64, copy=False).reshape(len(rows), width)
+
+
+def _lists(matrix: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(kind)
+
+
+def _in_small_batches(rows: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(rows.to_batches(max_chunksize=2**15), rows.schema)
 
 
 def _each_of(parts: str) -> Column:
@@ -138,8 +229,8 @@ def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
-def _tile_counts(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
+def _tile_counts(rows: DataFrame, name: str, side: int) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / side).alias(name))
 
 
 def _divided(items: DataFrame, leaf: int, levels_left: int) -> tuple[DataFrame, DataFrame]:
@@ -159,7 +250,10 @@ def _divided(items: DataFrame, leaf: int, levels_left: int) -> tuple[DataFrame,
         return held.select(["item", "vector"]).append_column("cell", offered["item"].take(nearest))
 
     draw = F.xxhash64("item", F.lit(levels_left)) / 2.0**64 + 0.5
-    parts = F.least(F.ceil(F.pow(F.count("*") / leaf, 1 / levels_left)), F.lit(_FAN_OUT))
+    # A query is copied for each cell that it visits above the leaves, so the last level divides the most.
+    leaves = F.count("*") / leaf
+    parts = leaves if levels_left == 1 else F.pow(leaves / _FAN_OUT, 1 / (levels_left - 1))
+    parts = F.least(F.ceil(parts), F.lit(_FAN_OUT))
     share = F.greatest(parts * _ITEMS_PER_CENTRE / F.count("*"), F.min(draw))
     shards = F.ceil(F.count("*") / _TILE_SIDE)
     plans = materialize(items.groupBy("cell").agg(parts.alias("parts"), share.alias("share"), shards.alias("shards")))
@@ -192,7 +286,8 @@ def _best_in_cells(visits: DataFrame, members: DataFrame, probes: int) -> DataFr
         columns = asking["query"].take(query), held["item"].take(member), asking["wanted"].take(query)
         return pa.table([*columns, sizes[member], scores[query, member]], schema.names)
 
-    tiles = materialize(_tile_counts(visits, "blocks").join(_tile_counts(members, "shards"), "cell"))
+    blocks, shards = _tile_counts(visits, "blocks", _TILE_SIDE), _tile_counts(members, "shards", _TILE_SIDE)
+    tiles = materialize(blocks.join(shards, "cell"))
     left = visits.join(tiles, "cell").withColumn("block", F.pmod(F.hash("query"), "blocks"))
     right = members.join(tiles, "cell").withColumn("shard", F.pmod(F.hash("item"), "shards"))
     left, right = left.withColumn("shard", _each_of("shards")), right.withColumn("block", _each_of("blocks"))
@@ -200,6 +295,123 @@ def _best_in_cells(visits: DataFrame, members: DataFrame, probes: int) -> DataFr
     return left.cogroup(right).applyInArrow(search_tile, schema)
 
 
+def _best_in_leaves(
+    visits: DataFrame, leaves: DataFrame, items: DataFrame, leaders: pa.Table, probes: int
+) -> DataFrame:
+    """Per tile of each visited ``cell``: a query's ``wanted`` best items in the leaves that are due for it.
+
+    The ``leaders`` compete in every tile, so that little else comes back, but only a query's first tile returns them.
+    """
+    schema = StructType([visits.schema["query"], items.schema["item"]]).toNullable().add("score", "double")
+
+    def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
+        cells = held.filter(pc.is_valid(held["size"])).sort_by("leaf")
+        centres, sizes = _matrix(cells, -1), cells["size"].to_numpy()
+        width = centres.shape[1]
+        held = held.filter(pc.and_not(pc.is_null(held["size"]), pc.is_in(held["item"], leaders["item"])))
+        leaf = np.append(np.full(len(leaders), -1), pc.index_in(held["leaf"], cells["leaf"]).to_numpy())
+        names = pa.chunked_array(leaders["item"].chunks + held["item"].chunks, held["item"].type).combine_chunks()
+        by_name = pc.sort_indices(names).to_numpy()
+        names, leaf = names.take(by_name), leaf[by_name]
+        slabs = _slabs(np.vstack([_matrix(leaders, width), _matrix(held, width)])[by_name], leaf)
+
+        vectors, wanted, answers = _matrix(asking, width), asking["wanted"].to_numpy(), []
+        askers, is_first = asking["query"].combine_chunks(), asking["is_first"].to_numpy()
+        for group in _similarly_wanting(wanted):
+            promises = vectors[group] @ centres.T
+            due = _due_leaves(promises, sizes, wanted[group], probes)
+            query, item, score = _best_in_slabs(vectors[group], wanted[group], slabs, due, promises.argmax(axis=1))
+            kept = is_first[group[query]] | (leaf[item] >= 0)
+            columns = [askers.take(group[query[kept]]), names.take(item[kept]), score[kept]]
+            answers.append(pa.table(columns, schema.names))
+        return _in_small_batches(pa.concat_tables(answers))
+
+    kind = items.schema["vector"].dataType
+    centres = leaves.select(F.col("item").alias("leaf"), F.col("vector").cast(kind), "cell", "size")
+    shards = centres.groupBy("cell").agg(F.ceil(F.sum("size") / _ITEMS_PER_TASK).alias("shards"))
+    tiles = materialize(_tile_counts(visits, "blocks", _QUERIES_PER_TASK).join(shards, "cell"))
+    members = items.withColumnRenamed("cell", "leaf").join(centres.select("leaf", "cell"), "leaf").join(tiles, "cell")
+    left = (
+        visits.join(tiles, "cell")
+        .withColumns({"block": F.pmod(F.hash("query"), "blocks"), "shard": _each_of("shards")})
+        .withColumn("is_first", F.expr("is_first and shard = 0"))
+    )
+    right = (
+        members.withColumn("shard", F.pmod(F.hash("item"), "shards"))
+        .unionByName(centres.join(tiles, "cell").withColumn("shard", _each_of("shards")), allowMissingColumns=True)
+        .withColumn("block", _each_of("blocks"))
+    )
+    # Spark would merge these partitions by their bytes, which say little about the work in them.
+    partitions, tile = 4 * (tiles.agg(F.expr("sum(blocks * shards)")).first()[0] or 1), ["cell", "block", "shard"]
+    left, right = (side.drop("blocks", "shards").repartition(partitions, *tile) for side in (left, right))
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search_tile, schema)
+
+
+def _runs(order: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    """``order``, cut wherever the label changes."""
+    return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
+
+
+def _similarly_wanting(wanted: np.ndarray) -> Iterator[np.ndarray]:
+    """The queries in groups whose lists are of similar length and fit in memory together."""
+    for run in _runs(np.argsort(wanted, kind="stable"), np.frexp(wanted)[1]):
+        step = max(1, 128 * _TILE_SIDE // max(32, wanted[run[-1]]))
+        yield from np.split(run, range(step, len(run), step))
+
+
+def _slabs(vectors: np.ndarray, leaf: np.ndarray) -> list[_Slab]:
+    """The items of each leaf in pieces of bounded size, those with the longest vectors first."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    runs, step = _runs(np.lexsort((-lengths, leaf)), leaf), _TILE_SIDE // 4
+    pieces = (run[start : start + step] for run in runs for start in range(0, len(run), step))
+    slabs = (_Slab(leaf[piece[0]], lengths[piece[0]], piece, vectors[piece]) for piece in pieces)
+    return sorted(slabs, key=lambda slab: -slab.longest)
+
+
+def _due_leaves(promises: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, probes: int) -> np.ndarray:
+    """By leaf and query: whether it is among the ``probes`` most promising, or needed to reach ``wanted`` items."""
+    place = max(len(sizes) - probes, 0)
+    due = promises >= np.partition(promises, place, axis=1)[:, [place]]
+    lacking = np.flatnonzero(due @ sizes < wanted)
+    order = np.argsort(-promises[lacking], axis=1, kind="stable")
+    due[lacking[:, None], order] = np.cumsum(sizes[order], axis=1) - sizes[order] < wanted[lacking, None]
+    return np.ascontiguousarray(due.T)
+
+
+def _best_in_slabs(
+    vectors: np.ndarray, wanted: np.ndarray, slabs: list[_Slab], due: np.ndarray, best_leaf: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query, item and score of each query's ``wanted`` best items among the leaders and in its ``due`` leaves.
+
+    The leaders and a query's best leaf give it a floor. Slabs whose vectors are too short to reach that are skipped.
+    """
+    floor, reach, most = np.full(len(vectors), -np.inf), np.linalg.norm(vectors, axis=1) * (1 + 1e-9), wanted.max()
+    found, unsorted = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))], 0
+
+    def best_so_far() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        query, item, score = map(np.concatenate, zip(*found))
+        order = np.flatnonzero(score >= floor[query])
+        order = order[np.lexsort((item[order], -score[order], query[order]))]
+        query, item, score = query[order], item[order], score[order]
+        room = wanted[query] - (np.arange(len(query)) - np.searchsorted(query, np.arange(len(vectors)))[query])
+        floor[query[room == 1]] = score[room == 1]
+        return query[room > 0], item[room > 0], score[room > 0]
+
+    for is_opening, slab in product((True, False), slabs):
+        is_due = is_opening if slab.leaf < 0 else due[slab.leaf] & ((best_leaf == slab.leaf) == is_opening)
+        asking = np.flatnonzero(is_due & (reach * slab.longest >= floor))
+        if not len(asking):
+            continue
+        scores = vectors[asking] @ slab.vectors.T
+        if is_opening and len(slab.items) >= most > 0:
+            floor[asking] = np.maximum(floor[asking], np.partition(scores, -most, axis=1)[:, -most])
+        query, member = np.divmod(np.flatnonzero(scores >= floor[asking, None]), len(slab.items))
+        found.append((asking[query], slab.items[member], scores[query, member]))
+        if (unsorted := unsorted + len(query)) > 4 * most * len(vectors):
+            found, unsorted = [best_so_far()], 0
+    return best_so_far()
+
+
 def _probes_needed(queries: DataFrame, items: DataFrame, tree: list[DataFrame], depth: int, recall: float) -> list[int]:
     """How many of its most promising cells a query must visit at each level, going by exact answers to a few."""
     trials = _matrix(queries.orderBy(F.xxhash64("query")).limit(_TRIAL_QUERIES).toArrow(), -1)
@@ -216,21 +428,23 @@ def _probes_needed(queries: DataFrame, items: DataFrame, tree: list[DataFrame],
     probes = []
     for cells in reversed(tree):
         needed = materialize(needed.join(cells, "item"))
-        turns = _turns(trials, needed.toArrow(), cells)
+        turns = _turns(trials, needed.toArrow(), cells, among_siblings=cells is tree[-1])
         probes.append(int(np.quantile(turns, 1 - (1 - recall) / len(tree), method="higher")))
         needed = needed.selectExpr("trial", "cell as item")
     return probes[::-1]
 
 
-def _turns(trials: np.ndarray, needed: pa.Table, cells: DataFrame) -> np.ndarray:
-    """For each pair of a ``trial`` and a centre, how many of the cells promise it at least as much."""
-    trial = needed["trial"].to_numpy()
+def _turns(trials: np.ndarray, needed: pa.Table, cells: DataFrame, among_siblings: bool) -> np.ndarray:
+    """For each pair of a ``trial`` and a centre, how many of the cells, or its siblings, promise at least as much."""
+    trial, parents = needed["trial"].to_numpy(), needed["cell"].to_numpy()
     promises = np.einsum("ij,ij->i", trials[trial], _matrix(needed, -1))
     bars = promises - 1e-12 * np.abs(promises)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for scores in (trials @ _matrix(batch, -1).T for batch in _tiles_of(batches)):
-            ahead = [np.count_nonzero(scores[row] >= bar) for row, bar in zip(trial, bars)]
+        for batch in _tiles_of(batches):
+            scores, cell = trials @ _matrix(batch, -1).T, batch["cell"].to_numpy()
+            rivals = (cell == parent if among_siblings else True for parent in parents)
+            ahead = [np.count_nonzero(rival & (scores[row] >= bar)) for row, bar, rival in zip(trial, bars, rivals)]
             yield pa.record_batch({"pair": np.arange(len(trial)), "ahead": ahead})
 
     return cells.mapInArrow(count, "pair long, ahead long").groupBy("pair").sum("ahead").toArrow()[1].to_numpy()
