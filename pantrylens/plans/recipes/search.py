@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions import ColumnOrName
 from pantrylens.operators.events import worded_searches
-from pantrylens.operators.ranking import top_per_group
+from pantrylens.operators.ranking import numbered, top_per_group
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.scratch import materialize, materialize_measured
 
@@ -15,14 +20,18 @@ from pantrylens.sources.scratch import materialize, materialize_measured
 _SATURATION = 1.2
 _LENGTH_EFFECT = 0.75
 
+# About so many terms and recipes meet in one task.
+_TERMS_PER_TILE = 2**16
+_RECIPES_PER_TILE = 2**14
+
 
 def search_recipe_catalogue(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
     """Answer every term that visitors searched for with its best recipes, by BM25 over their names and tags.
 
     A recipe matches if it holds all words of the term; ``match_count`` counts all matches. Scores are compared at
     six decimals, and ties go to the smaller id. Terms with the same words are answered once, and only the recipes
-    that hold a term's rarest word are looked at. Postings carry ids alone, so a recipe's words are shuffled as one
-    list. A term of one word matches all its holders, who are already counted, so only its best are kept.
+    that hold a term's rarest word are looked at. Terms and recipes meet in tiles, each of which returns a term's best
+    matches there and their number, so the pairs of terms and recipes are never shuffled or stored.
     """
     tables = Tables(spark, source)
     recipes, catalogue = materialize_measured(
@@ -36,36 +45,80 @@ def search_recipe_catalogue(spark: SparkSession, source: Source, *, n: int = 10)
 
     searched = worded_searches(tables["website_activity"]).select("term").distinct()
     terms = materialize(searched.withColumn("words", F.sort_array(F.array_distinct(_words("term")))))
-    questions = materialize(
+    answerable = (
         terms.select("words", F.explode("words").alias("word"))
         .join(rarities, "word")
         .groupBy("words")
         .agg(F.sort_array(F.collect_set(F.struct("rarity", "word")), asc=False).alias("wanted"))
         .where("size(wanted) = size(words)")
     )
+    questions = numbered(answerable.withColumn("word", F.col("wanted")[0]["word"]), ["word", "words"], "question")
+    questions = questions.withColumn("block", F.expr(f"question div {_TERMS_PER_TILE}"))
 
-    length = 1 - _LENGTH_EFFECT + _LENGTH_EFFECT * F.size("held") / F.lit(catalogue["mean_length"])
+    routes = materialize(questions.select("word", "block").distinct())
+    holders = materialize(postings.join(routes, "word").select("recipe_id", "block").distinct())
+    tiles, counted = materialize_measured(
+        holders.groupBy("block").agg(F.ceil(F.count("*") / _RECIPES_PER_TILE).alias("shards")), tiles=F.sum("shards")
+    )
+    length = 1 - _LENGTH_EFFECT + _LENGTH_EFFECT * F.size("held") / F.lit(catalogue["mean_length"] or 1.0)
+    shard = F.pmod(F.xxhash64("recipe_id"), "shards").alias("shard")
+    held = holders.join(recipes, "recipe_id").join(tiles, "block")
+    held = held.select("block", shard, "recipe_id", "held", length.alias("length"))
+    asked = questions.join(tiles, "block")
+    asked = asked.selectExpr("block", "explode(sequence(0, shards - 1)) as shard", "question", "wanted")
+    partitions, tile = 4 * (counted["tiles"] or 1), ["block", "shard"]
+    asked, held = (side.repartition(partitions, *tile).groupBy(*tile) for side in (asked, held))
+    found = materialize(_best_in_tiles(asked, held, n))
+
+    counts = found.groupBy("question").agg(F.sum("matches").alias("match_count"))
+    best_first = [F.desc(F.round("score", 6)), "recipe_id"]
+    answers = top_per_group(found.drop("matches"), ["question"], best_first, n, "match_rank")
+    counted_terms = terms.join(questions, "words").select("term", "question").join(counts, "question")
+    return counted_terms.join(answers, "question").select("term", "match_rank", "recipe_id", "score", "match_count")
 
-    def add_word(score: Column, wanted: Column) -> Column:
-        """A word that the recipe lacks makes the score null."""
-        times = F.size("held") - F.size(F.array_remove("held", wanted["word"]))
-        return F.when(times > 0, score + wanted["rarity"] * (_SATURATION + 1) * times / (times + _SATURATION * length))
 
-    def matches(asked: DataFrame) -> DataFrame:
-        return (
-            postings.join(asked, F.col("word") == F.col("wanted")[0]["word"])
-            .join(recipes, "recipe_id")
-            .select("words", "recipe_id", F.aggregate("wanted", F.lit(0.0), add_word).alias("score"))
-            .where("score is not null")
+def _best_in_tiles(asked: GroupedData, held: GroupedData, n: int) -> DataFrame:
+    """Each question's ``n`` best matches in every tile. The first of them has the number of all ``matches`` there."""
+
+    def search_tile(questions: pa.Table, recipes: pa.Table) -> pa.Table:
+        recipes, size = recipes.sort_by("recipe_id"), len(recipes)
+        words = pc.list_flatten(recipes["held"]).combine_chunks().dictionary_encode()
+        owners = np.repeat(np.arange(size), pc.list_value_length(recipes["held"]).to_numpy())
+        postings, times = np.unique(words.indices.to_numpy().astype(np.int64) * size + owners, return_counts=True)
+        holders, starts = postings % size, np.searchsorted(postings, np.arange(len(words.dictionary) + 1) * size)
+        damping = _SATURATION * recipes["length"].to_numpy()
+        spans = dict(zip(words.dictionary.to_pylist(), map(slice, starts[:-1], starts[1:])))
+
+        @lru_cache(maxsize=256)
+        def times_held(word: str) -> np.ndarray:
+            return np.bincount(holders[spans[word]], times[spans[word]], size)
+
+        numbers, best, best_scores, counts = [], [], [], []
+        for number, wanted in zip(questions["question"].to_pylist(), questions["wanted"].to_pylist()):
+            if any(entry["word"] not in spans for entry in wanted):
+                continue
+            matches = holders[spans[wanted[0]["word"]]]
+            for entry in wanted[1:]:
+                matches = matches[times_held(entry["word"])[matches] > 0]
+            scores = np.zeros(len(matches))
+            for entry in wanted:
+                repeats = times_held(entry["word"])[matches]
+                scores += entry["rarity"] * (_SATURATION + 1) * repeats / (repeats + damping[matches])
+            leading = np.argsort(-np.floor(scores * 1e6 + 0.5), kind="stable")[:n]
+            numbers += [number] * len(leading)
+            best += matches[leading].tolist()
+            best_scores += scores[leading].tolist()
+            counts += [0 if turn else len(matches) for turn in range(len(leading))]
+        return pa.table(
+            {
+                "question": pa.array(numbers, pa.int64()),
+                "recipe_id": recipes["recipe_id"].take(pa.array(best, pa.int64())),
+                "score": pa.array(best_scores, pa.float64()),
+                "matches": pa.array(counts, pa.int64()),
+            }
         )
 
-    of_one_word = matches(questions.where("size(words) = 1"))
-    of_several = materialize(matches(questions.where("size(words) > 1")))
-    counts = of_several.groupBy("words").agg(F.count("*").alias("match_count"))
-    counts = counts.unionByName(rarities.selectExpr("array(word) as words", "holders as match_count"))
-    best_first = [F.desc(F.round("score", 6)), "recipe_id"]
-    answers = top_per_group(of_one_word.union(of_several), ["words"], best_first, n, "match_rank").join(counts, "words")
-    return terms.join(materialize(answers), "words").select("term", "match_rank", "recipe_id", "score", "match_count")
+    return asked.cogroup(held).applyInArrow(search_tile, "question long, recipe_id string, score double, matches long")
 
 
 def _words(text: ColumnOrName) -> Column:

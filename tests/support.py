@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -120,6 +120,34 @@ def written_tables() -> Iterator[list[DataFrame]]:
         yield tables
 
 
+def shuffled_megabytes(job: Callable[[], DataFrame]) -> float:
+    """The uncompressed size of all that a job shuffles, for its intermediate tables and for its result."""
+    write, sizes = DataFrameWriter.parquet, []
+
+    def measure(rows: DataFrame) -> None:
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
+        pending = [execution.executedPlan()]
+        while pending:
+            node = pending.pop()
+            name, children = node.nodeName(), node.children()
+            pending += [children.apply(place) for place in range(children.size())]
+            if name == "AdaptiveSparkPlan":
+                pending.append(node.executedPlan())
+            elif name.endswith("QueryStage"):
+                pending.append(node.plan())
+            elif name == "Exchange":
+                sizes.append(node.metrics().apply("dataSize").value())
+
+    def measure_and_write(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        measure(writer._df)
+
+    with patch.object(DataFrameWriter, "parquet", measure_and_write):
+        measure(job())
+    return sum(sizes) / 1e6
+
+
 def unit_vector(point: Sequence[float]) -> tuple[float, float, float]:
     lon, lat = map(math.radians, point)
     return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
