@@ -11,7 +11,7 @@ from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.sliced import with_group_totals
 from pantrylens.operators.vectors import best_candidates, factorize
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.scratch import materialize, release
+from pantrylens.sources.scratch import materialize, materialize_step, release
 
 # How much a recipe's place in browsing says about it, where its name and tags say 1.
 _BROWSING_SAY = 0.3
@@ -53,8 +53,8 @@ def related_recipes(spark: SparkSession, source: Source, *, n: int = 10, recall:
     A ``recall`` of 1 searches exactly, at the cost of all pairs. A recipe with the zero vector has empty lists and is
     in none.
     """
-    vectors = recipe_embeddings(spark, source).selectExpr("recipe_id", "cast(embedding as array<double>) as vector")
-    return closest_by_cosine(materialize(vectors), n, recall)
+    vectors = materialize_step(recipe_embeddings, spark, source).withColumnRenamed("embedding", "vector")
+    return closest_by_cosine(vectors, n, recall).withColumn("vector", F.col("vector").cast("array<double>"))
 
 
 def closest_by_cosine(vectors: DataFrame, n: int, recall: float = 0.97) -> DataFrame:
@@ -62,7 +62,8 @@ def closest_by_cosine(vectors: DataFrame, n: int, recall: float = 0.97) -> DataF
 
     Recipes with one vector are searched for once, and only their first few can be in any list.
     """
-    leading = materialize(top_per_group(_unit_vectors(vectors), ["vector"], ["recipe_id"], n + 1, "turn"))
+    usable = _unit_vectors(vectors).select("recipe_id", "vector")
+    leading = _unit_vectors(materialize(top_per_group(usable, ["vector"], ["recipe_id"], n + 1, "turn")))
     firsts = leading.where("turn = 1").withColumnRenamed("recipe_id", "query")
     candidates = best_candidates(
         firsts.selectExpr("query", "unit as vector", f"{n + 1} as wanted"),
@@ -89,8 +90,9 @@ def _is_another_recipe(entry: Column) -> Column:
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
     """The rows whose ``vector`` is finite and not zero, with its direction as ``unit``."""
+    length = F.expr("sqrt(aggregate(vector, 0d, (total, value) -> total + double(value) * value))")
     return (
-        rows.withColumn("length", F.expr("sqrt(aggregate(vector, 0d, (total, value) -> total + value * value))"))
+        rows.withColumn("length", length)
         .where("length > 0 and length < double('inf')")
         .withColumn("unit", F.expr("transform(vector, value -> value / length)"))
     )
