@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pantrylens.operators.cooccurrence import top_partners
 from pantrylens.operators.events import recipe_links, recipe_views
 from pantrylens.operators.graphs import pagerank
-from pantrylens.operators.preferences import customer_tag_sets, recipe_tag_sets
-from pantrylens.operators.ranking import top_per_group
+from pantrylens.operators.preferences import active_tags, recipe_tag_sets
+from pantrylens.operators.ranking import numbered, top_per_group
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.scratch import materialize, materialize_measured
 
@@ -74,17 +74,25 @@ def recipe_pagerank(spark: SparkSession, source: Source, *, damping: float = 0.8
 
 
 def preference_view_match(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure per day how often customers view recipes that share a tag with their stated preferences."""
+    """Measure per day how often customers view recipes that share a tag with their stated preferences.
+
+    Views are counted by day, customer and recipe before they meet any tags. The counts carry only the numbers of
+    their recipe's tags that somebody wishes for, and a customer's tags never travel with them.
+    """
     tables = Tables(spark, source)
-    wishes = materialize(customer_tag_sets(tables["customer_survey"], tables["recipe_tags"]))
+    stated = materialize(active_tags(tables["customer_survey"], tables["recipe_tags"]))
+    codes = numbered(stated.select("tag").distinct(), ["tag"], "code").selectExpr("tag", "int(code) as code")
+    wishes = materialize(stated.join(codes, "tag").groupBy("customer_id").agg(F.collect_set("code").alias("wishes")))
+    carried = recipe_tag_sets(tables["recipe"]).select("recipe_id", F.explode_outer("tags").alias("tag"))
+    recipes = carried.join(codes, "tag", "left").groupBy("recipe_id").agg(F.collect_set("code").alias("tags"))
+    counts = _dated_views(tables, "customer_id").groupBy("day", "customer_id", "recipe_id").count()
     return (
-        _dated_views(tables, "customer_id")
-        .join(wishes.withColumnRenamed("tags", "wishes"), "customer_id")
-        .join(recipe_tag_sets(tables["recipe"]), "recipe_id")
+        counts.join(materialize(recipes), "recipe_id")
+        .join(wishes, "customer_id")
         .groupBy("day")
         .agg(
-            F.count("*").alias("view_count"),
-            F.count_if(F.arrays_overlap("wishes", "tags")).alias("matching_views"),
+            F.sum("count").alias("view_count"),
+            F.sum(F.when(F.arrays_overlap("wishes", "tags"), F.col("count")).otherwise(0)).alias("matching_views"),
         )
         .withColumn("match_rate", F.col("matching_views") / F.col("view_count"))
     )
