@@ -2,29 +2,44 @@
 
 A sequence follows a path if it has the path's steps in order, whatever lies between. It is enough to match each step
 as early as possible, so all that matters of a sequence is its rest after the match. Every pass extends all frequent
-paths by one step, and sequences with the same rest travel as one row.
+paths by one step.
 
-No row holds a whole sequence. A sequence is cut into blocks, and a rest reaches only to the end of its block; a table
-of *jumps* says where each step comes next after that. So a kiosk's session is spread like any other rows.
+A sequence has a rest for every path that it follows, which is far more than the sequence itself. So those of ordinary
+length are stored once, and every pass finds their rests again, as places, by walking the tree of the paths so far.
+
+No row holds a long sequence. It is cut into blocks, and a stored rest reaches only to the end of its block; a table
+of *jumps* says where each step comes next after that. So a kiosk's session is spread like any other rows. If the tree
+grows too large to hand to every task, all sequences go this way, and those with the same rest travel as one row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.operators.ranking import numbered
-from pantrylens.operators.sliced import Fold, sliced_window
+from pantrylens.operators.sliced import Fold, sliced_window, spread
 from pantrylens.sources.scratch import materialize, materialize_counted, release
 
 _BLOCK_STEPS = 128
 _BLOCKS_PER_SLICE = 4096
 
+# A sequence is walked if it has at most so many blocks, while the tree has at most so many paths.
+_WALKED_BLOCKS = 16
+_WALKED_PATHS = 100_000
+_STEPS_AT_ONCE = 2**21
+
 _AFTER_FIRST = "slice(rest, int(array_position(rest, code)) + 1, size(rest)) as rest"
 
+# By a path's length and id, the last code and the id of each frequent path that is one step longer.
+_Tree = dict[tuple[int, int], list[tuple[int, int]]]
+
 
 def frequent_paths(steps: DataFrame, order: Sequence[str], min_sequences: int) -> DataFrame:
     """Every ``path`` that at least ``min_sequences`` follow, and the number of those ``sequences``.
@@ -34,9 +49,28 @@ def frequent_paths(steps: DataFrame, order: Sequence[str], min_sequences: int) -
     common = steps.groupBy("step").agg(F.count_distinct("sequence").alias("n")).where(F.col("n") >= min_sequences)
     codes = numbered(common.select("step"), ["step"], "code").withColumn("code", F.col("code").cast("int"))
     blocks = _blocks(steps.join(codes, "step").select("sequence", *order, "code"), order)
+    return _grown_paths(blocks, codes, min_sequences, _WALKED_BLOCKS)
+
+
+def _grown_paths(all_blocks: DataFrame, codes: DataFrame, min_sequences: int, walked_blocks: int) -> DataFrame:
+    """The frequent paths, level by level. Only sequences of more than ``walked_blocks`` have their rests stored."""
+    is_walked = F.col("block_count") <= walked_blocks
+    wholes = materialize(
+        spread(
+            all_blocks.where(is_walked)
+            .groupBy("sequence")
+            .agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "rest")))["rest"]).alias("codes")),
+            "codes",
+        )
+        .groupBy("codes")
+        .agg(F.count("*").alias("sequences"))
+    )
+    blocks = materialize(all_blocks.where(~is_walked).drop("sequence", "block_count"))
     jumps = materialize(_jumps(blocks))
+    tree: _Tree = {}
+    path_count = 0
 
-    paths = steps.sparkSession.range(1).select("id", F.array().cast(f"array<{codes.dtypes[0][1]}>").alias("path"))
+    paths = blocks.sparkSession.range(1).select("id", F.array().cast(f"array<{codes.dtypes[0][1]}>").alias("path"))
     rests = blocks.where("block = first_block").selectExpr("0L as id", "rest", "onward", "1L as sequences")
     levels = []
     while True:
@@ -44,7 +78,9 @@ def frequent_paths(steps: DataFrame, order: Sequence[str], min_sequences: int) -
         beyond = rests.withColumnRenamed("rest", "passed").withColumnRenamed("onward", "origin").join(jumps, "origin")
         extended = within.union(beyond.where("not array_contains(passed, code)").select(*within.columns))
         paths, found = materialize_counted(
-            extended.groupBy("id", "code")
+            extended.select("id", "code", "sequences")
+            .union(_walked_counts(wholes, tree, len(levels)))
+            .groupBy("id", "code")
             .agg(F.sum("sequences").alias("sequences"))
             .where(F.col("sequences") >= min_sequences)
             .join(paths.select("id", "path"), "id")
@@ -54,8 +90,14 @@ def frequent_paths(steps: DataFrame, order: Sequence[str], min_sequences: int) -
         )
         levels.append(paths.select("path", "sequences"))
         if not found:
-            release(rests, jumps)
+            release(rests, jumps, blocks, wholes)
             return reduce(DataFrame.union, levels)
+        if walked_blocks:
+            if (path_count := path_count + found) > _WALKED_PATHS:
+                release(rests, jumps, blocks, wholes)
+                return _grown_paths(all_blocks, codes, min_sequences, walked_blocks=0)
+            for parent, code, path in paths.select("parent", "code", "id").collect():
+                tree.setdefault((len(levels) - 1, parent), []).append((code, path))
         earlier, rests = rests, materialize(
             extended.withColumnRenamed("id", "parent")
             .join(paths.select("parent", "code", "id"), ["parent", "code"])
@@ -66,6 +108,41 @@ def frequent_paths(steps: DataFrame, order: Sequence[str], min_sequences: int) -
         release(earlier)
 
 
+def _walked_counts(wholes: DataFrame, tree: _Tree, length: int) -> DataFrame:
+    """In parts, how many ``sequences`` follow the path ``id`` of this length and then have the step ``code``."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        steps, sizes = pc.list_flatten(batch["codes"]).to_numpy(), pc.list_value_length(batch["codes"]).to_numpy()
+        ends, copies = np.cumsum(sizes), batch["sequences"].to_numpy()
+        by_code = np.argsort(steps, kind="stable")
+        runs = np.split(by_code, np.flatnonzero(np.diff(steps[by_code])) + 1)
+        places = {int(steps[run[0]]): np.append(run, len(steps)) for run in runs}
+
+        def after(code: int, followers: np.ndarray, rests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            following = places[code][np.searchsorted(places[code], rests)]
+            follows = following < ends[followers]
+            return followers[follows], following[follows] + 1
+
+        counts, pending = [], [(0, 0, list(places), np.arange(len(batch)), ends - sizes)]
+        while pending:
+            depth, path, possible, *state = pending.pop()
+            if depth == length:
+                counts += [(path, code, copies[after(code, *state)[0]].sum()) for code in possible]
+            elif len(state[0]):
+                # Only a step that is frequent after a path can be frequent after one of its extensions.
+                children = {code: child for code, child in tree.get((depth, path), ()) if code in places}
+                pending += [(depth + 1, child, children, *after(code, *state)) for code, child in children.items()]
+        counts = np.array(counts, np.int64).reshape(-1, 3)
+        return pa.record_batch(list(counts[counts[:, 2] > 0].T), ["id", "code", "sequences"])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = max(1, len(batch) * _STEPS_AT_ONCE // len(pc.list_flatten(batch["codes"])))
+            yield from (count(batch.slice(start, rows)) for start in range(0, len(batch), rows))
+
+    return wholes.mapInArrow(walk, "id long, code long, sequences long").withColumn("code", F.col("code").cast("int"))
+
+
 def _blocks(steps: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each ``block`` of a sequence with its codes as ``rest``. ``onward`` names it if the sequence goes on after it."""
     placed = numbered(steps, ["sequence", *order], "place")
@@ -78,7 +155,12 @@ def _blocks(steps: DataFrame, order: Sequence[str]) -> DataFrame:
     # Blocks are cut from all sequences in a row, so only one sequence goes on after any block.
     joined = blocks.join(materialize(ends.where("first_block < last_block")), "sequence", "left")
     return joined.selectExpr(
-        "block", "rest", "coalesce(first_block, block) as first_block", "if(block < last_block, block, null) as onward"
+        "sequence",
+        "block",
+        "rest",
+        "coalesce(first_block, block) as first_block",
+        "coalesce(last_block - first_block, 0) + 1 as block_count",
+        "if(block < last_block, block, null) as onward",
     )
 
 

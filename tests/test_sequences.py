@@ -11,7 +11,7 @@ import pytest
 
 from pantrylens.operators import sequences
 from pantrylens.plans.activity.journeys import frequent_session_paths
-from tests.support import assert_same_rows, frame, sql_rows
+from tests.support import assert_same_rows, frame, shuffled_megabytes, sql_rows
 
 STEPS = """
     SELECT list(
@@ -47,6 +47,24 @@ def test_paths_run_across_small_blocks_and_far_jumps(spark, monkeypatch):
     assert_same_rows(sequences.frequent_paths(steps, ["turn"], 6), plain_paths(lists, 6))
 
 
+def random_sequences(spark, count, length):
+    random = Random(1)
+    lists = [random.choices("abc", k=length) for _ in range(count)]
+    rows = [(number, place, step) for number, steps in enumerate(lists) for place, step in enumerate(steps)]
+    return lists, frame(spark, "sequence int, turn int, step string", rows)
+
+
+def test_a_sequence_is_not_shuffled_for_every_path_that_it_follows(spark):
+    _, steps = random_sequences(spark, 400, 24)
+    assert shuffled_megabytes(lambda: sequences.frequent_paths(steps, ["turn"], 388)) < 1.5
+
+
+def test_paths_stay_complete_if_their_tree_grows_too_large_to_walk(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "_WALKED_PATHS", 5)
+    lists, steps = random_sequences(spark, 50, 6)
+    assert_same_rows(sequences.frequent_paths(steps, ["turn"], 15), plain_paths(lists, 15))
+
+
 @pytest.mark.parametrize("source", ["awkward", "sample"])
 def test_session_paths_match_the_plain_search(spark, request, source):
     folder = request.getfixturevalue(source)
