@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pantrylens.operators.events import recipe_views
 from pantrylens.operators.preferences import customer_tag_sets, recipe_tag_sets
-from pantrylens.operators.ranking import top_per_group
+from pantrylens.operators.ranking import numbered, top_per_group
 from pantrylens.operators.vectors import best_candidates, factorize
+from pantrylens.operators.votes import leading_sums
 from pantrylens.sources import Source, Tables
 from pantrylens.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
@@ -83,7 +84,7 @@ def infer_preferences(spark: SparkSession, source: Source, *, n: int = 3, hold_o
     if hold_out_every:
         stated = stated.where(F.col("customer_id") % hold_out_every != 0)
     stated, counted = materialize_measured(stated, customers=F.count("*"))
-    stated_tags = materialize(stated.select(F.explode("tags").alias("tag")).groupBy("tag").count())
+    stated_tags, tag_count = materialize_counted(stated.select(F.explode("tags").alias("tag")).groupBy("tag").count())
     viewed = materialize(_known_views(tables).select("customer_id", "recipe_id").distinct())
 
     surveyed_views = viewed.join(stated, "customer_id")
@@ -94,20 +95,32 @@ def infer_preferences(spark: SparkSession, source: Source, *, n: int = 3, hold_o
         .groupBy("recipe_id", "tag")
         .agg(F.sum("votes").alias("votes"))
     )
+    codes = numbered(stated_tags, ["tag"], "code").selectExpr("tag", "count", "int(code - 1) as code")
     model = materialize(
-        votes.join(surveyed_views.groupBy("recipe_id").count(), "recipe_id", "left")
-        .selectExpr("recipe_id", "tag", f"votes / (coalesce(count, 0) + {_SHRINKAGE}) as score")
+        votes.join(codes, "tag")
+        .groupBy("recipe_id")
+        .agg(F.collect_list(F.struct("code", "votes")).alias("ballot"))
+        .join(surveyed_views.groupBy("recipe_id").count(), "recipe_id", "left")
+        .select(
+            F.col("recipe_id").alias("voter"),
+            F.col("ballot.code").alias("codes"),
+            F.col("ballot.votes").alias("votes"),
+            F.expr(f"coalesce(count, 0) + {_SHRINKAGE} as divisor"),
+        )
     )
 
-    unsurveyed = viewed.join(stated, "customer_id", "left_anti")
+    unsurveyed = materialize(viewed.join(stated, "customer_id", "left_anti"))
+    most_common = codes.orderBy(F.desc("count"), "tag").take(n)
     common = [
         F.struct(F.lit(tag).alias("tag"), F.lit(customers / counted["customers"] / _SHRINKAGE).alias("score"))
-        for tag, customers in stated_tags.orderBy(F.desc("count"), "tag").take(n)
+        for tag, customers, _ in most_common
     ]
     fallback = F.inline(F.array(*common).cast("array<struct<tag:string,score:double>>"))
+    members = unsurveyed.selectExpr("customer_id as `group`", "recipe_id as voter")
     scores = (
-        unsurveyed.join(model, "recipe_id")
-        .drop("recipe_id")
+        leading_sums(members, model, tag_count, n, also=[code for _, _, code in most_common])
+        .join(codes, "code")
+        .selectExpr("`group` as customer_id", "tag", "score")
         .unionByName(unsurveyed.select("customer_id").distinct().select("customer_id", fallback))
         .groupBy("customer_id", "tag")
         .agg(F.rint(F.sum("score") * 1e9).alias("score"))
