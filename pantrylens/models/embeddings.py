@@ -11,11 +11,14 @@ from pantrylens.operators.ranking import top_per_group
 from pantrylens.operators.sliced import with_group_totals
 from pantrylens.operators.vectors import best_candidates, factorize
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.scratch import materialize, materialize_step, release
+from pantrylens.sources.scratch import materialize, materialize_counted, materialize_step, release
 
 # How much a recipe's place in browsing says about it, where its name and tags say 1.
 _BROWSING_SAY = 0.3
 
+# The counts of at most so many features are broadcast, so that most entries are weighted where they lie.
+_COMMON_FEATURES = 50_000
+
 
 def recipe_embeddings(
     spark: SparkSession, source: Source, *, dimensions: int = 32, passes: int = 2, seed: int = 0
@@ -28,17 +31,19 @@ def recipe_embeddings(
     """
     tables = Tables(spark, source)
     recipes = recipe_tag_sets(tables["recipe"])
-    features = materialize(_content_features(recipes).union(_browsing_features(tables)))
+    features, entry_count = materialize_counted(_content_features(recipes).union(_browsing_features(tables)))
     spread = materialize(features.groupBy("feature").agg(F.count("*").alias("recipes")))
     weight = F.log2(1 + F.col("times")) * F.log1p(tables["recipe"].count() / F.col("recipes"))
-    weighted = features.join(spread, "feature").withColumn("weight", weight)
+    common = F.broadcast(spread.where(F.col("recipes") > entry_count / _COMMON_FEATURES))
+    of_rare = features.join(common, "feature", "left_anti").join(spread, "feature")
+    weighted = features.join(common, "feature").union(of_rare).withColumn("weight", weight)
     entries = materialize(
         with_group_totals(weighted, ["recipe_id", "say"], length=F.expr("sqrt(sum(weight * weight))")).selectExpr(
             "recipe_id as row", "xxhash64(feature) as column", "say * weight / length as weight"
         )
     )
-    factors, of_features = factorize(entries, dimensions, passes, seed)
-    release(features, spread, entries, of_features)
+    factors, _ = factorize(entries, dimensions, passes, seed, precision="float")
+    release(features, spread, entries)
 
     unit = _unit_vectors(factors).selectExpr("row as recipe_id", "cast(unit as array<float>) as unit")
     zero = F.array_repeat(F.lit(0.0).cast("float"), dimensions)

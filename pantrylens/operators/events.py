@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
@@ -121,12 +121,32 @@ def session_spans(activity: DataFrame) -> DataFrame:
 def recipe_links(activity: DataFrame) -> DataFrame:
     """How often (``weight``) a session's view of the recipe ``source`` is followed by one of ``target``.
 
-    A view that follows no view of another recipe has a null source, so every viewed recipe is a target.
+    A view that follows no view of another recipe has a null source, so every viewed recipe is a target. Views are
+    shuffled once, by slice of their session; only each slice's first and last recipe go on to meet the next slice.
     """
-    views = session_events(recipe_views(activity).dropna(subset="recipe_id"), "recipe_id")
-    source = F.nullif(F.col("previous.recipe_id"), F.col("recipe_id"))
+    time_slice = slot_number("event_timestamp", slice_seconds(activity)).alias("slice")
+    order = ["event_timestamp", "event_id", "recipe_id"]
+    in_slice = Window.partitionBy("session_id", "slice").orderBy(*order)
+    earlier = F.struct(*(F.lag(column).over(in_slice).alias(column) for column in order))
+    views = (
+        in_sessions(recipe_views(activity).dropna(subset="recipe_id"))
+        .select("session_id", time_slice, *order)
+        .withColumn("is_repeat", earlier == F.struct(*order))
+        .withColumn("previous", F.lag("recipe_id").over(in_slice))
+        .withColumn("is_last", F.lead("recipe_id").over(in_slice).isNull())
+    )
+    within = views.where("previous is not null and not is_repeat").select("previous", "recipe_id")
+    across = (
+        views.groupBy("session_id", "slice")
+        .agg(
+            F.expr("max(if(previous is null, recipe_id, null)) as opening"),
+            F.expr("max(if(is_last, recipe_id, null)) as closing"),
+        )
+        .select(F.lag("closing").over(Window.partitionBy("session_id").orderBy("slice")), "opening")
+    )
+    source = F.nullif(F.col("previous"), F.col("recipe_id"))
     return (
-        along_sessions(views, before={"previous": latest("recipe_id")})
+        within.union(across)
         .groupBy(source.alias("source"), F.col("recipe_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
