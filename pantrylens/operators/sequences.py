frequent_session_paths: count from blocks, not from single steps

Symptom: The job read about eight times as many rows as the event log holds.
Evidence: Two stored tables with a row per step were scanned six times to count, sort and number them, and each pass walked finished branches of the path tree again.
Fix: Sort the steps once into blocks and take all counts and numbers from those; passes skip finished branches, and paths get their step names once at the end.
Effect: at 1 GB of input CPU 1632 -> 1047 s, shuffle 5.19 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 1.61 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 369 -> 436 MB; at 6 GB of input CPU 7072 -> 4100 s, shuffle 33.83 -> 23.79 GB, spill 0.16 -> 0.05 GB, read 35.23 -> 9.50 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1330 -> 934 s, shuffle 4.76 -> 3.76 GB, spill 0.00 -> 0.01 GB, read 5.62 -> 1.81 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -10,22 +10,25 @@ length are stored once, and every pass finds their rests again, as places, by wa
 No row holds a long sequence. It is cut into blocks, and a stored rest reaches only to the end of its block; a table
 of *jumps* says where each step comes next after that. So a kiosk's session is spread like any other rows. If the tree
 grows too large to hand to every task, all sequences go this way, and those with the same rest travel as one row.
+
+Single steps are only sorted into blocks. Everything is counted and numbered from those, which are far fewer.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pantrylens.operators.ranking import numbered
-from pantrylens.operators.sliced import Fold, sliced_window, spread
-from pantrylens.sources.scratch import materialize, materialize_counted, release
+from pantrylens.operators.sliced import Fold, sliced_window, spread, with_group_totals
+from pantrylens.sources.scratch import materialize, materialize_counted, release, scan_together
 
 _BLOCK_STEPS = 128
 _BLOCKS_PER_SLICE = 4096
@@ -41,36 +44,54 @@ _AFTER_FIRST = "slice(rest, int(array_position(rest, code)) + 1, size(rest)) as
 _Tree = dict[tuple[int, int], list[tuple[int, int]]]
 
 
-def frequent_paths(steps: DataFrame, order: Sequence[str], min_sequences: int) -> DataFrame:
-    """Every ``path`` that at least ``min_sequences`` follow, and the number of those ``sequences``.
+def frequent_paths(
+    steps: DataFrame, order: Sequence[str], min_sequences: int, min_support: float = 0, support: str | None = None
+) -> DataFrame:
+    """Every ``path`` that ``min_sequences`` and the share ``min_support`` of all follow, and how many ``sequences`` do.
 
-    ``steps`` has a row per ``step`` of each ``sequence``, whose place there the columns ``order`` decide.
+    ``steps`` has a row per ``step`` of each ``sequence``, whose place there the columns ``order`` decide. The sort
+    reads it twice, so it should be a scan or end in a shuffle. If ``support`` names a column, that gets the share.
     """
-    common = steps.groupBy("step").agg(F.count_distinct("sequence").alias("n")).where(F.col("n") >= min_sequences)
-    codes = numbered(common.select("step"), ["step"], "code").withColumn("code", F.col("code").cast("int"))
-    blocks = _blocks(steps.join(codes, "step").select("sequence", *order, "code"), order)
-    return _grown_paths(blocks, codes, min_sequences, _WALKED_BLOCKS)
-
-
-def _grown_paths(all_blocks: DataFrame, codes: DataFrame, min_sequences: int, walked_blocks: int) -> DataFrame:
-    """The frequent paths, level by level. Only sequences of more than ``walked_blocks`` have their rests stored."""
-    is_walked = F.col("block_count") <= walked_blocks
-    wholes = materialize(
-        spread(
-            all_blocks.where(is_walked)
-            .groupBy("sequence")
-            .agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "rest")))["rest"]).alias("codes")),
-            "codes",
-        )
-        .groupBy("codes")
-        .agg(F.count("*").alias("sequences"))
+    blocks, counted = _blocks(steps, order), Observation()
+    lengths = blocks.groupBy("sequence").count().observe(counted, F.count("*").alias("sequences"))
+    long = materialize(lengths.where(F.col("count") > _WALKED_BLOCKS))
+    total = counted.get["sequences"]
+    needed = max(min_sequences, math.ceil(Fraction(str(min_support)) * total), 1)
+
+    long_blocks = materialize(blocks.join(long, "sequence", "left_semi"))
+    ordinary = blocks.join(long, "sequence", "left_anti")
+    codes = _codes(ordinary, long_blocks, needed)
+    paths = _grown_paths(ordinary, long_blocks, codes, needed, _WALKED_PATHS)
+    if paths is None:
+        paths = _grown_paths(blocks.limit(0), blocks, codes, needed, walked_paths=0)
+    release(blocks, long, long_blocks)
+
+    named = (
+        paths.select("id", F.size("path").alias("length"), "sequences", F.posexplode("path").alias("place", "code"))
+        .join(codes, "code")
+        .groupBy("length", "id", "sequences")
+        .agg(_in_order("step", "place").alias("path"))
+        .select("path", "sequences")
     )
-    blocks = materialize(all_blocks.where(~is_walked).drop("sequence", "block_count"))
+    return named.withColumn(support, F.col("sequences") / max(total, 1)) if support else named
+
+
+def _grown_paths(
+    walked: DataFrame, stored: DataFrame, codes: DataFrame, min_sequences: int, walked_paths: int
+) -> DataFrame | None:
+    """The frequent paths in codes, level by level, from the blocks that are ``walked`` or have their rests ``stored``.
+
+    The result is ``None`` if the tree outgrows ``walked_paths``. With 0, no tree is kept.
+    """
+    lists = _coded(spread(walked, "sequence"), codes).groupBy("sequence")
+    lists = lists.agg(_in_order("code", "block", "place").alias("codes"))
+    wholes = materialize(spread(lists.groupBy("codes").agg(F.count("*").alias("sequences")), "codes"))
+    blocks = _linked(_coded(stored, codes).groupBy("sequence", "block").agg(_in_order("code", "place").alias("rest")))
     jumps = materialize(_jumps(blocks))
     tree: _Tree = {}
     path_count = 0
 
-    paths = blocks.sparkSession.range(1).select("id", F.array().cast(f"array<{codes.dtypes[0][1]}>").alias("path"))
+    paths = blocks.sparkSession.range(1).select("id", F.array().cast("array<int>").alias("path"))
     rests = blocks.where("block = first_block").selectExpr("0L as id", "rest", "onward", "1L as sequences")
     levels = []
     while True:
@@ -79,23 +100,22 @@ def _grown_paths(all_blocks: DataFrame, codes: DataFrame, min_sequences: int, wa
         extended = within.union(beyond.where("not array_contains(passed, code)").select(*within.columns))
         paths, found = materialize_counted(
             extended.select("id", "code", "sequences")
-            .union(_walked_counts(wholes, tree, len(levels)))
+            .union(_walked_counts(wholes, _live_branches(tree, len(levels)), len(levels)))
             .groupBy("id", "code")
             .agg(F.sum("sequences").alias("sequences"))
             .where(F.col("sequences") >= min_sequences)
             .join(paths.select("id", "path"), "id")
-            .join(codes, "code")
-            .selectExpr("id as parent", "code", "array_append(path, step) as path", "sequences")
+            .selectExpr("id as parent", "code", "array_append(path, code) as path", "sequences")
             .withColumn("id", F.monotonically_increasing_id())
         )
-        levels.append(paths.select("path", "sequences"))
+        levels.append(paths)
         if not found:
             release(rests, jumps, blocks, wholes)
-            return reduce(DataFrame.union, levels)
-        if walked_blocks:
-            if (path_count := path_count + found) > _WALKED_PATHS:
-                release(rests, jumps, blocks, wholes)
-                return _grown_paths(all_blocks, codes, min_sequences, walked_blocks=0)
+            return scan_together(*levels)
+        if walked_paths:
+            if (path_count := path_count + found) > walked_paths:
+                release(rests, jumps, blocks, wholes, *levels)
+                return None
             for parent, code, path in paths.select("parent", "code", "id").collect():
                 tree.setdefault((len(levels) - 1, parent), []).append((code, path))
         earlier, rests = rests, materialize(
@@ -108,6 +128,15 @@ def _grown_paths(all_blocks: DataFrame, codes: DataFrame, min_sequences: int, wa
         release(earlier)
 
 
+def _live_branches(tree: _Tree, length: int) -> _Tree:
+    """The part of the tree that leads to a path of this length. Other branches have nothing left to count."""
+    live: _Tree = {}
+    for (depth, path), children in sorted(tree.items(), reverse=True):
+        if kept := [(code, child) for code, child in children if depth + 1 == length or (depth + 1, child) in live]:
+            live[depth, path] = kept
+    return live
+
+
 def _walked_counts(wholes: DataFrame, tree: _Tree, length: int) -> DataFrame:
     """In parts, how many ``sequences`` follow the path ``id`` of this length and then have the step ``code``."""
 
@@ -144,24 +173,38 @@ def _walked_counts(wholes: DataFrame, tree: _Tree, length: int) -> DataFrame:
 
 
 def _blocks(steps: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each ``block`` of a sequence with its codes as ``rest``. ``onward`` names it if the sequence goes on after it."""
-    placed = numbered(steps, ["sequence", *order], "place")
-    blocks = materialize(
-        placed.groupBy("sequence", F.expr(f"place div {_BLOCK_STEPS} as block")).agg(
-            F.sort_array(F.collect_list(F.struct("place", "code")))["code"].alias("rest")
-        )
-    )
-    ends = blocks.groupBy("sequence").agg(F.min("block").alias("first_block"), F.max("block").alias("last_block"))
-    # Blocks are cut from all sequences in a row, so only one sequence goes on after any block.
-    joined = blocks.join(materialize(ends.where("first_block < last_block")), "sequence", "left")
-    return joined.selectExpr(
-        "sequence",
-        "block",
-        "rest",
-        "coalesce(first_block, block) as first_block",
-        "coalesce(last_block - first_block, 0) + 1 as block_count",
-        "if(block < last_block, block, null) as onward",
-    )
+    """Each ``block`` of a ``sequence`` with its ``steps``. Block numbers rise along the sequence, with gaps."""
+    # The step breaks ties, so that a repeated task gives the same places.
+    placed = steps.orderBy("sequence", *order, "step").withColumn("id", F.monotonically_increasing_id())
+    cut = placed.selectExpr("sequence", "step", f"id div {_BLOCK_STEPS} as block", f"id % {_BLOCK_STEPS} as place")
+    return materialize(cut.groupBy("sequence", "block").agg(_in_order("step", "place").alias("steps")))
+
+
+def _codes(ordinary: DataFrame, long: DataFrame, min_sequences: int) -> DataFrame:
+    """A ``code`` for each ``step`` that so many sequences may have. No other step can be part of a frequent path.
+
+    An upper bound is enough, so an ordinary sequence counts once for each of its few blocks, which needs no shuffle.
+    """
+    held = "sequence", F.explode(F.array_distinct("steps")).alias("step")
+    holders = ordinary.select(*held).union(long.select(*held).distinct())
+    common = holders.groupBy("step").agg(F.count("sequence").alias("n")).where(F.col("n") >= min_sequences)
+    return numbered(common.select("step"), ["step"], "code").withColumn("code", F.col("code").cast("int"))
+
+
+def _coded(blocks: DataFrame, codes: DataFrame) -> DataFrame:
+    """A row for each step that has a ``code``, with its ``place`` in its block."""
+    return blocks.select("sequence", "block", F.posexplode("steps").alias("place", "step")).join(codes, "step")
+
+
+def _in_order(value: str, *order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*order, value)))[value]
+
+
+def _linked(blocks: DataFrame) -> DataFrame:
+    """Number each ``block`` without gaps. ``onward`` names it if the sequence goes on after it."""
+    blocks = numbered(blocks, ["sequence", "block"], "block")
+    ends = with_group_totals(blocks, ["sequence"], first_block=F.min("block"), last_block=F.max("block"))
+    return materialize(ends.selectExpr("block", "rest", "first_block", "if(block < last_block, block, null) as onward"))
 
 
 def _jumps(blocks: DataFrame) -> DataFrame:

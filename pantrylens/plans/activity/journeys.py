@@ -5,9 +5,6 @@ Events without a session or a timestamp are ignored; the others count once, orde
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +24,6 @@ from pantrylens.operators.events import (
 from pantrylens.operators.sequences import frequent_paths
 from pantrylens.operators.sliced import Fold, count_of
 from pantrylens.sources import Source, Tables
-from pantrylens.sources.scratch import materialize, release
 
 UNKNOWN_EVENT = "(unknown)"
 EXIT = "(exit)"
@@ -158,14 +154,8 @@ def frequent_session_paths(
     page = F.when(name == "pageview", F.concat(F.lit("pageview:"), "page"))
     step = F.when(is_view(), VIEW).otherwise(F.coalesce(page, name)).alias("step")
     events = session_events(with_fields(Tables(spark, source)["website_activity"], "event", "page"), step)
-    steps = materialize(events.dropna(subset="step").withColumnRenamed("session_id", "sequence"))
-    sessions = steps.select("sequence").distinct().count()
-    needed = max(min_sessions, math.ceil(Fraction(str(min_support)) * sessions), 1)
-    paths = frequent_paths(steps, ["event_timestamp", "event_id"], needed)
-    release(steps)
+    steps = events.dropna(subset="step").withColumnRenamed("session_id", "sequence")
+    paths = frequent_paths(steps, ["event_timestamp", "event_id"], min_sessions, min_support, "support")
     return paths.select(
-        "path",
-        F.size("path").alias("path_length"),
-        F.col("sequences").alias("session_count"),
-        (F.col("sequences") / max(sessions, 1)).alias("support"),
+        "path", F.size("path").alias("path_length"), F.col("sequences").alias("session_count"), "support"
     )

@@ -122,6 +122,15 @@ def written_tables() -> Iterator[list[DataFrame]]:
 
 def shuffled_megabytes(job: Callable[[], DataFrame]) -> float:
     """The uncompressed size of all that a job shuffles, for its intermediate tables and for its result."""
+    return _plan_total(job, "Exchange", "dataSize") / 1e6
+
+
+def scanned_rows(job: Callable[[], DataFrame]) -> int:
+    """The rows that a job reads from Parquet files, for the tables that it writes and for its result."""
+    return _plan_total(job, "Scan parquet", "numOutputRows")
+
+
+def _plan_total(job: Callable[[], DataFrame], operator: str, metric: str) -> int:
     write, sizes = DataFrameWriter.parquet, []
 
     def measure(rows: DataFrame) -> None:
@@ -136,8 +145,8 @@ def shuffled_megabytes(job: Callable[[], DataFrame]) -> float:
                 pending.append(node.executedPlan())
             elif name.endswith("QueryStage"):
                 pending.append(node.plan())
-            elif name == "Exchange":
-                sizes.append(node.metrics().apply("dataSize").value())
+            elif name.startswith(operator):
+                sizes.append(node.metrics().apply(metric).value())
 
     def measure_and_write(writer: DataFrameWriter, path: str) -> None:
         write(writer, path)
@@ -145,7 +154,7 @@ def shuffled_megabytes(job: Callable[[], DataFrame]) -> float:
 
     with patch.object(DataFrameWriter, "parquet", measure_and_write):
         measure(job())
-    return sum(sizes) / 1e6
+    return sum(sizes)
 
 
 def unit_vector(point: Sequence[float]) -> tuple[float, float, float]:

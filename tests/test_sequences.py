@@ -11,7 +11,7 @@ import pytest
 
 from pantrylens.operators import sequences
 from pantrylens.plans.activity.journeys import frequent_session_paths
-from tests.support import assert_same_rows, frame, shuffled_megabytes, sql_rows
+from tests.support import assert_same_rows, frame, scanned_rows, shuffled_megabytes, sql_rows
 
 STEPS = """
     SELECT list(
@@ -65,6 +65,27 @@ def test_paths_stay_complete_if_their_tree_grows_too_large_to_walk(spark, monkey
     assert_same_rows(sequences.frequent_paths(steps, ["turn"], 15), plain_paths(lists, 15))
 
 
+def test_single_steps_are_read_only_to_be_sorted(spark, tmp_path):
+    step = "if(id % 100 = 0, 'start', string(id)) as step"
+    spark.range(10_000).selectExpr("id div 100 as sequence", "id as turn", step).write.parquet(str(tmp_path / "steps"))
+    steps = spark.read.parquet(str(tmp_path / "steps"))
+    assert 10_000 <= scanned_rows(lambda: sequences.frequent_paths(steps, ["turn"], 50)) < 25_000
+
+
+def test_finished_branches_are_not_walked_again():
+    tree = {(0, 0): [(1, 0), (2, 1)], (1, 0): [(1, 0), (2, 1)], (1, 1): [(1, 2)], (2, 1): [(1, 0), (2, 1)]}
+    assert sequences._live_branches(tree, 3) == {(0, 0): [(1, 0)], (1, 0): [(2, 1)], (2, 1): [(1, 0), (2, 1)]}
+
+
+def test_paths_with_nulls_repeated_rows_and_no_rows(spark):
+    rows = [(1, 1, "a"), (1, 1, "a"), (1, 2, None), (1, 3, ""), (2, None, "a"), (2, 1, "a"), (2, 2, ""), (2, 3, "x")]
+    rows += [(3, 1, None), (None, 1, "a"), (None, 2, "x")]
+    steps = frame(spark, "sequence int, turn int, step string", rows)
+    expected = [(["a"], 3), ([""], 2), (["a", "a"], 2), (["a", ""], 2), (["a", "a", ""], 2)]
+    assert_same_rows(sequences.frequent_paths(steps, ["turn"], 2), expected)
+    assert_same_rows(sequences.frequent_paths(steps.limit(0), ["turn"], 2), [])
+
+
 @pytest.mark.parametrize("source", ["awkward", "sample"])
 def test_session_paths_match_the_plain_search(spark, request, source):
     folder = request.getfixturevalue(source)
